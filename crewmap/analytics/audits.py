@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from crewmap.fleet.drivers import contractor_people
 from crewmap.fleet.quarantine import with_foreign_drivers
-from crewmap.functions.times import HOUR, MINUTE, period_start
-from crewmap.operators.keyed import first_per_key, look_up, mark_known, summarize
+from crewmap.functions.times import HOUR, MINUTE, instant, period_start, to_wall_clock
+from crewmap.layer.points import technician_positions
+from crewmap.operators.keyed import first_per_key, last_per_key, look_up, mark_known, summarize, unknown_to
 from crewmap.rules import DEFAULT_RULES, Rules
+from crewmap.sources.availability import unit_records
 from crewmap.sources.payloads import WHOLE_PAYLOAD
 from crewmap.sources.roster import lines_with_phone
-from crewmap.sources.telematics import reported_drivers, validate_reports
+from crewmap.sources.telematics import accepted_reports, reported_drivers, validate_reports
 
 
 def first_vehicles(drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -107,6 +110,58 @@ def key_collisions(
     )
 
 
+def keys_in_use(
+    reports: DataFrame,
+    contractor: DataFrame,
+    roster: DataFrame,
+    schedules: DataFrame,
+    run_time: datetime,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Every ``external_id`` that a feed brings, or that has a shift which is not over yet."""
+    is_ahead = F.col("end_time") >= to_wall_clock(instant(run_time), rules.time_zone)
+    mentions = (
+        reported_drivers(reports),
+        contractor_people(contractor),
+        lines_with_phone(roster).withColumnRenamed("phone", "external_id"),
+        schedules.where("is_deleted = 0").where(is_ahead),
+    )
+    return reduce(DataFrame.union, (rows.select("external_id") for rows in mentions))
+
+
+def unmentioned_drivers(
+    drivers: DataFrame,
+    vehicles: DataFrame,
+    used_keys: DataFrame,
+    matches: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The drivers with neither a key in use nor a matching employee: people who have probably left.
+
+    No merge ever removes a driver, so ``has_point`` marks those who would stay on the map for good.
+    """
+    unmentioned = unknown_to(unknown_to(drivers, used_keys, "external_id"), matches, "driver_id")
+    located = technician_positions(drivers, vehicles, rules)
+    return mark_known(unmentioned, located, "driver_id", "has_point").select(
+        "driver_id", "external_id", "name", "company", "updated_at", "has_point"
+    )
+
+
+def unknown_units(availability: DataFrame, vehicles: DataFrame, reports: DataFrame) -> DataFrame:
+    """The serials that send availability but that no stored vehicle carries.
+
+    ``reported_asset`` is the asset that telematics last saw with the serial, in upper or lower case.
+    """
+    heard = summarize(
+        unit_records(availability), "serial_no", "count(*) AS records", "max(polled_at) AS last_heard"
+    )
+    carriers = accepted_reports(reports).selectExpr("upper(serial_no) AS folded", "seq", "asset_id")
+    unknown = unknown_to(heard, vehicles, "serial_no").withColumn("folded", F.upper("serial_no"))
+    return look_up(unknown, last_per_key(carriers, "folded", "seq"), "folded").selectExpr(
+        *heard.columns, "asset_id AS reported_asset"
+    )
+
+
 def feed_health(
     polls: dict[str, DataFrame],
     reports: DataFrame,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmap.analytics.shifts import with_shifts
@@ -15,6 +15,7 @@ from crewmap.operators.keyed import last_per_key, look_up, summarize
 from crewmap.operators.timeline import (
     Timeline,
     as_of_join,
+    following,
     last_known,
     max_before,
     previous,
@@ -52,7 +53,7 @@ def position_fixes(reports: DataFrame) -> DataFrame:
 
 def history_of(fixes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per asset and ``fix_time``, with its local date. A later report corrects an earlier."""
-    latest = last_per_key(fixes.selectExpr(*_FIX_COLUMNS), ["asset_id", "fix_time"], "seq")
+    latest = last_per_key(fixes.selectExpr(*_FIX_COLUMNS), ["fix_time", "asset_id"], "seq")
     dated = latest.withColumn("local_date", local_date("fix_time", rules.time_zone))
     return dated.selectExpr(*_FIX_COLUMNS[:2], "local_date", *_FIX_COLUMNS[2:])
 
@@ -111,6 +112,56 @@ def trips(history: DataFrame, longest_pause: int = 10 * MINUTE) -> DataFrame:
     ).select("asset_id", "start_time", "end_time", "fixes", "external_id", "distance_km")
 
 
+def stops(history: DataFrame, drift_km: float = 0.5) -> DataFrame:
+    """Runs of standing fixes at one place. ``left_by`` is the next fix's time, null if there is none.
+
+    Parked vehicles report rarely, so no pause ends a stop; standing somewhere else does.
+    """
+    fixes = history.select("asset_id", "fix_time", "latitude", "longitude", "is_moving")
+    same_place = distance_km("before.latitude", "before.longitude") <= drift_km
+    standing = (
+        Timeline.of(fixes, "asset_id", "fix_time")
+        .look(before=previous("struct(latitude, longitude, is_moving)"), next_time=following("fix_time"))
+        .where("is_moving = 0")
+        .with_columns(continues=F.expr("before.is_moving = 0") & same_place)
+        .look(start_time=last_known("IF(continues, NULL, fix_time)"))
+    )
+    return summarize(
+        standing.rows,
+        ["asset_id", "start_time"],
+        "max(fix_time) AS end_time",
+        "max_by(next_time, fix_time) AS left_by",
+        "count(*) AS fixes",
+        "avg(latitude) AS latitude",
+        "avg(longitude) AS longitude",
+    )
+
+
+def spikes(history: DataFrame, top_speed_kmh: float = 200.0, least_km: float = 5.0) -> DataFrame:
+    """Fixes that could not have been reached from either neighbour, though those two agree.
+
+    Short hops are left out, since ordinary inaccuracy makes them look fast between close fixes.
+    """
+    fixes = history.select("asset_id", "fix_time", "seq", "latitude", "longitude")
+    fix = "struct(latitude, longitude, unix_micros(fix_time) AS micros)"
+    placed = (
+        Timeline.of(fixes, "asset_id", "fix_time")
+        .look(before=previous(fix), after=following(fix))
+        .rows.where("before IS NOT NULL AND after IS NOT NULL")
+        .withColumn("own", F.expr(fix))
+    )
+
+    def km(one: str, other: str) -> Column:
+        return distance_km(f"{other}.latitude", f"{other}.longitude", f"{one}.latitude", f"{one}.longitude")
+
+    def is_leap(earlier: str, later: str) -> Column:
+        reach = F.expr(f"greatest(({later}.micros - {earlier}.micros) / {HOUR} * {top_speed_kmh}, {least_km})")
+        return km(earlier, later) > reach
+
+    found = placed.where(is_leap("before", "own") & is_leap("own", "after") & ~is_leap("before", "after"))
+    return found.select(*fixes.columns, km("before", "own").alias("off_by_km"))
+
+
 def daily_distance(history: DataFrame) -> DataFrame:
     """Kilometres per asset and local day by odometer. A reading that goes back adds nothing."""
     readings = history.where("odometer > 0").select("asset_id", "fix_time", "local_date", "odometer")
@@ -131,7 +182,7 @@ def activity_at_fixes(
     heard = unit_records(availability).selectExpr(
         "serial_no", "polled_at AS fix_time", "payload_id", "pos", "status"
     )
-    statuses = last_per_key(heard, ["serial_no", "fix_time"], ["payload_id", "pos"])
+    statuses = last_per_key(heard, ["fix_time", "serial_no"], ["payload_id", "pos"])
     fixes = history.select("asset_id", "fix_time", "external_id", "serial_no")
     with_status = as_of_join(fixes, statuses.drop("payload_id", "pos"), "serial_no", "fix_time")
     return with_shifts(with_status.drop("serial_no"), schedules, "fix_time", rules).selectExpr(

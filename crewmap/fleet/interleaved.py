@@ -146,7 +146,7 @@ def _vehicle_changes(accepted: DataFrame, linked: DataFrame, drivers: DataFrame)
 def _serial_runs(accepted: DataFrame) -> DataFrame:
     """The periods, ``since`` and ``until``, in which reports gave an asset each of its serials."""
     serials = accepted.select("asset_id", "polled_at", "seq", "serial_no")
-    per_poll = last_per_key(serials, ["asset_id", "polled_at"], "seq")
+    per_poll = last_per_key(serials, ["polled_at", "asset_id"], "seq")
     runs = value_runs(per_poll, "asset_id", "polled_at", "serial_no", "polled_at")
     return runs.selectExpr("asset_id", "serial_no", "polled_at AS since", "run_end AS until")
 
@@ -168,7 +168,7 @@ def _statuses_received(
         "serial_no", "payload_id", "pos", "polled_at AS heard_at", "status"
     )
     arrival = ["heard_at", "payload_id", "pos"]
-    per_poll = last_per_key(records, ["serial_no", "heard_at"], arrival)
+    per_poll = last_per_key(records, ["heard_at", "serial_no"], arrival)
     still_open = look_up(
         periods.where("until IS NULL"), last_per_key(records, "serial_no", arrival), "serial_no"
     )

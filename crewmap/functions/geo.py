@@ -55,11 +55,13 @@ def point_geometry() -> Column:
     )
 
 
-def distance_km(other_latitude: str, other_longitude: str) -> Column:
+def distance_km(
+    other_latitude: str, other_longitude: str, latitude: str = "latitude", longitude: str = "longitude"
+) -> Column:
     """The haversine distance from a position to the one in the two named columns."""
     haversine = f"""
-        pow(sin(radians({other_latitude} - latitude) / 2), 2)
-        + cos(radians(latitude)) * cos(radians({other_latitude}))
-        * pow(sin(radians({other_longitude} - longitude) / 2), 2)
+        pow(sin(radians({other_latitude} - {latitude}) / 2), 2)
+        + cos(radians({latitude})) * cos(radians({other_latitude}))
+        * pow(sin(radians({other_longitude} - {longitude}) / 2), 2)
     """
     return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(greatest(0, least(1, {haversine}))))")

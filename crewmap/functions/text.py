@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 # A national phone number, without its country prefix.
 PHONE_LENGTH = 8
 
-_SURROUNDING_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
-_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
+# The last white space character of Unicode is the ideographic space.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\u3000") + 1))))
+
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+
+
+def if_matching(text: Column | str, pattern: str) -> Column:
+    """The text if all of it matches a regular expression, else null."""
+    text = F.expr(text) if isinstance(text, str) else text
+    return F.when(F.rlike(text, F.lit(rf"\A{pattern}\z")), text)
 
 
 def non_empty(text: Column | str) -> Column:
@@ -23,8 +31,8 @@ def or_else(text: Column | str, fallback: str) -> Column:
 
 
 def strip(text: Column | str) -> Column:
-    """Remove surrounding white space of every kind; ``trim`` only knows the blank."""
-    return F.regexp_replace(text, _SURROUNDING_SPACE, "")
+    """Remove surrounding white space of every kind, not only blanks."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def mentions(text: Column | str, word: str) -> Column:
@@ -60,4 +68,4 @@ def email_name(email: Column | str) -> Column:
 
 def parse_decimal(text: Column | str) -> Column:
     """A plain decimal number, or null. A cast alone would also accept 'NaN' and '7d'."""
-    return F.regexp_substr(text, F.lit(_DECIMAL)).cast("double")
+    return if_matching(text, _DECIMAL).cast("double")

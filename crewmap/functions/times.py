@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crewmap.functions.text import if_matching
+
 # Lengths of time in microseconds, the resolution of Spark's timestamps.
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -15,9 +17,9 @@ DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
+_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
-_YEAR_MONTH_DAY = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
+_YEAR_MONTH_DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -37,14 +39,14 @@ def instant(moment: datetime) -> Column:
 
 def parse_instant(text: Column | str) -> Column:
     """An ISO 8601 date and time with seconds, in UTC unless it has an offset; otherwise null."""
-    with_offset = F.regexp_substr(text, F.lit(rf"{_ISO_TIME}{_ISO_OFFSET}\z"))
-    without_offset = F.regexp_substr(text, F.lit(rf"{_ISO_TIME}\z"))
-    return F.try_to_timestamp(F.coalesce(with_offset, F.concat(without_offset, F.lit("Z"))))
+    with_offset = if_matching(text, rf"{_ISO_TIME}{_ISO_OFFSET}")
+    without_offset = F.concat(if_matching(text, _ISO_TIME), F.lit("Z"))
+    return F.try_to_timestamp(F.coalesce(with_offset, without_offset))
 
 
 def parse_date(text: Column | str) -> Column:
     """Year-month-day with a four-digit year and optional padding; otherwise null."""
-    return F.regexp_substr(text, F.lit(_YEAR_MONTH_DAY)).try_cast("date")
+    return if_matching(text, _YEAR_MONTH_DAY).try_cast("date")
 
 
 def wall_micros(wall_time: Column | str) -> Column:

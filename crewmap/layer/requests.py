@@ -65,9 +65,10 @@ def read_requests(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
     """The edits in a folder of request bodies, each with ``send_order`` and its ``payload``'s name."""
     id_field = rules.object_id_field
     bodies = (
-        spark.read.schema("body STRING, send_order INT, op STRING")
-        .text(folder)
-        .selectExpr("*", "op || '-' || md5(body) AS payload")
+        spark.read.schema("body STRING")
+        .text(folder, recursiveFileLookup=True)
+        .selectExpr("body", "regexp_extract(_metadata.file_path, 'op=([a-z]+)/[^/]+$') AS op")
+        .selectExpr("*", f"{_SEND_ORDER} AS send_order", "op || '-' || md5(body) AS payload")
     )
     request = ("op", "send_order", "payload")
     features = bodies.where("op != 'delete'").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crewmap.operators.keyed import look_up, summarize
-from crewmap.session import materialize, materialize_counted
+from crewmap.session import as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,25 +18,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     out, and a node with very many neighbours is only ever aggregated, never collected.
     """
     passes = []
-    edges, remaining = _between_different_nodes(edges)
-    while remaining:
-        groups = materialize(_join_lowest_neighbour(edges, seed=len(passes)))
+    edges = _between_different_nodes(edges)
+    while not edges.isEmpty():
+        groups = as_table(_join_lowest_neighbour(edges, seed=len(passes)))
         passes.append(groups)
         for end, other in ("ab", "ba"):
             relabelled = look_up(edges, groups.toDF(end, "component"), end, "inner")
             edges = relabelled.selectExpr(f"component AS {end}", other)
-        edges, remaining = _between_different_nodes(edges)
+        edges = _between_different_nodes(edges)
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for groups in reversed(passes):
-        merged = look_up(groups, labels.toDF("component", "merged_into"), "component")
-        labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
+        labels = _relabel(groups, labels)
     return labels
 
 
-def _between_different_nodes(edges: DataFrame) -> tuple[DataFrame, int]:
+def _between_different_nodes(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_counted(ordered.distinct())
+    return as_table(ordered.distinct())
 
 
 def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
@@ -45,3 +44,9 @@ def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
         f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS lower_end",
     )
     return summarize(offers, "node", f"min_by(lower_end, xxhash64({seed}, lower_end)) AS component")
+
+
+def _relabel(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Move each node on to wherever its group has gone."""
+    moved = look_up(groups, labels.toDF("component", "moved_to"), "component")
+    return moved.selectExpr("node", "coalesce(moved_to, component) AS component")

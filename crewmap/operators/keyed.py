@@ -23,23 +23,35 @@ def summarize(rows: DataFrame, keys: Names, *aggregates: str) -> DataFrame:
 def last_per_key(rows: DataFrame, keys: Names, order: Names, *aggregates: str) -> DataFrame:
     """The row of each key that sorts last, plus any further aggregates over all the key's rows.
 
-    As an aggregate, this leaves one row per key and task before anything is shuffled.
+    Every task reduces its rows to one per key before anything is shuffled. Nulls sort first.
     """
-    return _pick("max_by", rows, as_list(keys), as_list(order), aggregates)
+    return _pick(rows, as_list(keys), as_list(order), aggregates, last=True)
 
 
 def first_per_key(rows: DataFrame, keys: Names, order: Names, *aggregates: str) -> DataFrame:
-    """The row of each key that sorts first, nulls before all values. See ``last_per_key``."""
-    return _pick("min_by", rows, as_list(keys), as_list(order), aggregates)
+    """The row of each key that sorts first. See ``last_per_key``."""
+    return _pick(rows, as_list(keys), as_list(order), aggregates, last=False)
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, where rows with the same key are copies. Cheaper than a wide ``distinct``."""
+    return first_per_key(rows, key, key)
 
 
 def _pick(
-    choose: str, rows: DataFrame, keys: list[str], order: list[str], aggregates: Sequence[str]
+    rows: DataFrame, keys: list[str], order: list[str], aggregates: Sequence[str], last: bool
 ) -> DataFrame:
-    values = ", ".join(name for name in rows.columns if name not in keys)
-    picked = f"{choose}(struct({values}), struct({', '.join(order)})) AS _picked"
-    grouped = summarize(rows, keys, picked, *aggregates)
-    return grouped.selectExpr(*keys, "_picked.*", *grouped.columns[len(keys) + 1 :])
+    values = [name for name in rows.columns if name not in keys]
+    if aggregates or rows.isStreaming:
+        choose = "max_by" if last else "min_by"
+        picked = f"{choose}(struct({', '.join(values)}), struct({', '.join(order)})) AS _picked"
+        grouped = summarize(rows, keys, picked, *aggregates)
+        return grouped.selectExpr(*keys, "_picked.*", *grouped.columns[len(keys) + 1 :])
+    # Spark turns 'rank = 1' into a group limit on both sides of the shuffle. On wide rows that is
+    # twice as fast as the aggregate, and unused columns can still be pruned.
+    ordering = ", ".join(f"{term} DESC" if last else term for term in order)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").selectExpr(*keys, *values)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:

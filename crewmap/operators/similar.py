@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from crewmap.session import materialize
+from crewmap.session import materialize, spread
 
 MAX_EDITS = 2
 
@@ -18,24 +18,36 @@ def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     Texts are paired through signatures that any two within the distance must share, and the pairs
     are then measured. Repeated texts are signed once.
     """
-    left, right = (materialize(side.select("text").distinct()) for side in (left, right))
+    left, right = (_distinct_texts(side) for side in (left, right))
     longest = _LONGEST_BY_DELETION
-    probes = _deletions(left.where(f"length(text) <= {longest}")).unionByName(
+    probes = _deletions(left.where(f"length(text) <= {longest}")).union(
         _thirds(left.where(f"length(text) > {longest}"), slack=0)
     )
-    index = _deletions(right.where(f"length(text) <= {longest + MAX_EDITS}")).unionByName(
+    index = _deletions(right.where(f"length(text) <= {longest + MAX_EDITS}")).union(
         _thirds(right.where(f"length(text) > {longest - MAX_EDITS}"), slack=MAX_EDITS)
     )
+    # The optimizer does not see how signing multiplies the rows, and might broadcast them.
+    candidates = probes.toDF("left_hash", "signature").hint("merge").join(
+        index.toDF("right_hash", "signature"), "signature"
+    )
     return (
-        probes.toDF("left_text", "signature")
-        .join(index.toDF("right_text", "signature").hint("merge"), "signature")
-        .select("left_text", "right_text")
+        candidates.select("left_hash", "right_hash")
         .distinct()
-        .selectExpr("*", f"levenshtein(left_text, right_text, {MAX_EDITS}) AS distance")
+        .join(left.toDF("left_text", "left_hash"), "left_hash")
+        .join(right.toDF("right_text", "right_hash"), "right_hash")
+        .selectExpr(
+            "left_text", "right_text", f"levenshtein(left_text, right_text, {MAX_EDITS}) AS distance"
+        )
         .where("distance >= 0")
     )
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """Each text once, with the hash that stands in for it during the large shuffle."""
+    texts = rows.select("text").distinct().selectExpr("text", "xxhash64(text) AS text_hash")
+    return spread(materialize(texts), "text_hash")
+
+
 def _deletions(texts: DataFrame) -> DataFrame:
     """Sign a text by everything left after deleting up to two characters.
 
@@ -43,10 +55,10 @@ def _deletions(texts: DataFrame) -> DataFrame:
     parts do not pile up under one signature. A place past the end deletes nothing.
     """
     return (
-        texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS first")
-        .selectExpr("text", "first", "overlay(text, '', first, 1) AS shorter")
+        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
+        .selectExpr("*", "overlay(text, '', first, 1) AS shorter")
         .selectExpr("*", "explode(sequence(first, greatest(first, length(text)))) AS second")
-        .selectExpr("text", "xxhash64(overlay(shorter, '', second, 1)) AS signature")
+        .selectExpr("text_hash", "xxhash64(overlay(shorter, '', second, 1)) AS signature")
     )
 
 
@@ -56,12 +68,12 @@ def _thirds(texts: DataFrame, slack: int) -> DataFrame:
     With slack, it is signed as every text that much longer or shorter would be, and that far moved.
     """
     return (
-        texts.selectExpr("text", "explode(array(0, 1, 2)) AS third")
+        texts.selectExpr("*", "explode(array(0, 1, 2)) AS third")
         .selectExpr("*", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) AS size")
         .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS moved")
         .selectExpr("*", "size DIV 3 AS width")
         .selectExpr(
-            "text",
+            "text_hash",
             "xxhash64(size, third, substring(text, 1 + third * width + moved, width)) AS signature",
         )
     )

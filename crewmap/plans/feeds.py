@@ -59,16 +59,20 @@ class Upsert(Step):
     def rejects(self, fleet: Fleet, rows: DataFrame) -> DataFrame:
         """What the feed leaves out, as quarantine rows."""
 
+    def merge(self, fleet: Fleet, rows: DataFrame, used_ids: tuple[int, int]) -> None:
+        """Write the drivers, and then the vehicles that link to them."""
+        fleet.write_drivers(self.merge_drivers(fleet, rows, used_ids[0]))
+        fleet.write_vehicles(self.merge_vehicles(fleet, rows, used_ids[1]))
+
     def apply(self, fleet: Fleet, part: str) -> None:
         spark = self.run.spark
-        rows, (driver_id, vehicle_id) = concurrently(spark, self.prepared, fleet.used_ids)
+        rows, used_ids = concurrently(spark, self.prepared, fleet.used_ids)
         rejects = self.rejects(fleet, rows)
-
-        def merge() -> None:
-            fleet.write_drivers(self.merge_drivers(fleet, rows, driver_id))
-            fleet.write_vehicles(self.merge_vehicles(fleet, rows, vehicle_id))
-
-        concurrently(spark, merge, lambda: self.run.quarantine(part, rejects))
+        concurrently(
+            spark,
+            lambda: self.merge(fleet, rows, used_ids),
+            lambda: self.run.quarantine(part, rejects),
+        )
 
     def apply_to_drivers(self, fleet: Fleet) -> None:
         """Merge only the drivers."""

@@ -88,8 +88,11 @@ def check_feeds(run: Run) -> DataFrame:
     return run.quarantine(run.label("check"), reduce(DataFrame.unionByName, rejects))
 
 
-def export_state(run: Run, database: Database) -> list[DataFrame]:
+def export_state(run: Run, database: Database | None = None) -> list[DataFrame]:
     """Copy drivers and vehicles to a relational database, and return both as read from there."""
+    database = database or Database.from_session(run.spark)
+    if database is None:
+        raise ValueError("Set spark.crewmap.database.url to the database to export to.")
     fleet = run.fleet()
 
     def export(table: str, rows: DataFrame, id_column: str) -> DataFrame:

@@ -39,6 +39,22 @@ class LayerSync:
         )
         return edits
 
+    def update_copy(
+        self, draft: Draft, part: str, drivers: DataFrame, vehicles: DataFrame, time: datetime | None = None
+    ) -> int:
+        """Write the edits, and the layer after them into a draft.
+
+        Returns the highest object id that the copy had ever held before; new ones lie above it.
+        """
+        edits, (highest,) = concurrently(
+            self.run.spark,
+            lambda: self.write_edits(part, drivers, vehicles, time),
+            self.features.selectExpr("greatest(max(object_id), 0)").first,
+        )
+        ids_above = draft.raise_note("highest object id", highest)
+        draft.write("layer", apply_edits(self.features, edits, ids_above))
+        return ids_above
+
 
 def reconcile_layer(run: Run) -> DataFrame:
     """Write the edits that bring the published layer in line with the current state."""
@@ -82,23 +98,11 @@ def layer_copy(run: Run, version: Version) -> DataFrame:
     return version["layer"] if "layer" in version else run.inputs["layer_features"]
 
 
-def highest_object_id(draft: Draft, features: DataFrame) -> int:
-    """The highest object id that the layer copy has ever held, so that none is used twice."""
-    highest = features.selectExpr("greatest(max(object_id), 0)").first()[0]
-    return draft.raise_note("highest object id", highest)
-
-
 def update_layer_copy(run: Run) -> Version:
     """Merge the current edits into the table copy of the layer, as a new version of it."""
 
     def change(draft: Draft) -> None:
-        fleet, features = run.fleet(), layer_copy(run, draft)
-        sync = LayerSync(run, features)
-        edits, ids_above = concurrently(
-            run.spark,
-            lambda: sync.write_edits(draft.run, fleet.drivers, fleet.vehicles),
-            lambda: highest_object_id(draft, features),
-        )
-        draft.write("layer", apply_edits(features, edits, ids_above))
+        fleet = run.fleet()
+        LayerSync(run, layer_copy(run, draft)).update_copy(draft, draft.run, fleet.drivers, fleet.vehicles)
 
     return run.update("layer", "layer-copy", change)

@@ -31,6 +31,8 @@ class Run:
         time: datetime,
         rules: Rules = DEFAULT_RULES,
     ) -> None:
+        if str(output_location).rstrip("/") == str(input_location).rstrip("/"):
+            raise ValueError("The output location must not be the input location.")
         self.spark = spark
         self.inputs = Inputs(spark, input_location, rules)
         self.state_location = str(state_location).rstrip("/")

@@ -1,23 +1,43 @@
 """Every job and report as a function of ``(spark, folder)`` that returns its result.
 
-These are the quickest way to see what a job does with a folder of input tables. Jobs run for real,
-against a fresh state in the cluster's shared folder, so the input is never changed.
+Jobs run for real, but with their state and output in the cluster's shared folder. So a query shows
+what a job would do, and changes neither the input nor the live state.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from crewmap.fleet.state import RUN_COLUMNS
 from crewmap.plans import Run
+from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import scratch_folder
 
-# Queries read no clock, so that their results can be compared from one day to the next.
-RUN_TIME = datetime(2024, 10, 28, 12, tzinfo=UTC)
 
+@dataclass(frozen=True)
+class Setup:
+    """The time and rules of a query, and the state location to take drivers and vehicles from.
 
-def trial_run(spark: SparkSession, folder: str, time: datetime = RUN_TIME) -> Run:
+    By default they come from the input folder, and the time is fixed so that results can be repeated.
+    """
+
+    time: datetime = datetime(2024, 10, 28, 12, tzinfo=UTC)
+    rules: Rules = DEFAULT_RULES
+    state_location: str | None = None
+
+
+DEFAULT_SETUP = Setup()
+
+
+def trial_run(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> Run:
     """A run on the folder's input whose state and output go to a new scratch folder."""
-    scratch = scratch_folder(spark)
-    return Run(spark, folder, f"{scratch}/state", f"{scratch}/output", time)
+    state, output = scratch_folder(spark), scratch_folder(spark)
+    run = Run(spark, folder, state, output, setup.time, setup.rules)
+    if setup.state_location:
+        live = Run(spark, folder, setup.state_location, output, setup.time).fleet()
+        run.inputs["drivers"] = live.drivers.drop(*RUN_COLUMNS)
+        run.inputs["vehicles"] = live.vehicles.drop(*RUN_COLUMNS)
+    return run

@@ -5,41 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.analytics import audits, sketches
+from crewmap.operators.keyed import without_copies
 from crewmap.plans import history, ingest
-from crewmap.queries import trial_run
-from crewmap.sources.inputs import Inputs
+from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
 from crewmap.sources.payloads import records_of
 from crewmap.sources.telematics import flatten_reports
 
 
-def flatten_telematics_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+def flatten_telematics_vehicles(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each telematics report once, as a flat vehicle row with its reject reason."""
-    return flatten_reports(Inputs(spark, folder)["telematics_reports"]).distinct()
+    run = trial_run(spark, folder, setup)
+    return without_copies(flatten_reports(run.inputs["telematics_reports"]), "seq")
 
 
-def scan_contractor_json(spark: SparkSession, folder: str) -> DataFrame:
+def scan_contractor_json(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The records of the contractor's readable responses."""
-    return records_of(Inputs(spark, folder).contractor_entries())
+    run = trial_run(spark, folder, setup)
+    return records_of(run.inputs.contractor_entries())
 
 
-def scan_availability_xml(spark: SparkSession, folder: str) -> DataFrame:
+def scan_availability_xml(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The records of the readable availability responses."""
-    return records_of(Inputs(spark, folder).availability_entries()).drop("reject_reason")
+    run = trial_run(spark, folder, setup)
+    return records_of(run.inputs.availability_entries()).drop("reject_reason")
 
 
-def scan_roster_csv(spark: SparkSession, folder: str) -> DataFrame:
+def scan_roster_csv(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The lines of the readable roster files."""
-    return records_of(Inputs(spark, folder).roster_entries())
+    run = trial_run(spark, folder, setup)
+    return records_of(run.inputs.roster_entries())
 
 
-def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_rows(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Every unreadable payload and rejected record of the four feeds, with its reason."""
-    return ingest.check_feeds(trial_run(spark, folder))
+    return ingest.check_feeds(trial_run(spark, folder, setup))
 
 
-def archive_telematics_json(spark: SparkSession, folder: str) -> DataFrame:
+def archive_telematics_json(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The main fields of each report, as read back from the raw JSON archive."""
-    return history.archive_reports(trial_run(spark, folder)).selectExpr(
+    return history.archive_reports(trial_run(spark, folder, setup)).selectExpr(
         "seq",
         "polled_at",
         "asset_id",
@@ -53,39 +57,43 @@ def archive_telematics_json(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def feed_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+def feed_key_collisions(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The driver keys under which one company's feed would overwrite another's person."""
-    inputs = Inputs(spark, folder)
+    run = trial_run(spark, folder, setup)
     return audits.key_collisions(
-        inputs["drivers"],
-        inputs["telematics_reports"],
-        inputs.contractor_entries(),
-        inputs.roster_entries(),
+        run.inputs["drivers"],
+        run.inputs["telematics_reports"],
+        run.inputs.contractor_entries(),
+        run.inputs.roster_entries(),
+        run.rules,
     )
 
 
-def feed_health_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def feed_health_hourly(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Polls, records and rejects of the three minute feeds, hour by hour."""
-    inputs = Inputs(spark, folder)
+    run = trial_run(spark, folder, setup)
     return audits.feed_health(
-        {feed: inputs[f"{feed}_payloads"] for feed in ("contractor", "availability")},
-        inputs["telematics_reports"],
-        inputs.contractor_entries(),
-        inputs.availability_entries(),
-        inputs["drivers"],
+        {feed: run.inputs[f"{feed}_payloads"] for feed in ("contractor", "availability")},
+        run.inputs["telematics_reports"],
+        run.inputs.contractor_entries(),
+        run.inputs.availability_entries(),
+        run.inputs["drivers"],
+        run.rules,
     )
 
 
-def approx_active_fleet(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_fleet(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """About how many vehicles and drivers report per hour, per day and overall."""
-    return sketches.active_fleet(history.update_fleet_sketches(trial_run(spark, folder)))
+    return sketches.active_fleet(history.update_fleet_sketches(trial_run(spark, folder, setup)))
 
 
-def approx_report_delay(spark: SparkSession, folder: str) -> DataFrame:
+def approx_report_delay(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """About how old positions are on arrival, per day and signal source."""
-    return sketches.report_delays(Inputs(spark, folder)["telematics_reports"])
+    run = trial_run(spark, folder, setup)
+    return sketches.report_delays(run.inputs["telematics_reports"], run.rules)
 
 
-def approx_chatty_assets(spark: SparkSession, folder: str) -> DataFrame:
+def approx_chatty_assets(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The units and shared accounts that flood the telematics feed."""
-    return sketches.chatty_keys(Inputs(spark, folder)["telematics_reports"])
+    run = trial_run(spark, folder, setup)
+    return sketches.chatty_keys(run.inputs["telematics_reports"])

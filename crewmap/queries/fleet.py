@@ -11,44 +11,44 @@ from crewmap.fleet.state import driver_outcomes, new_keys, vehicle_differences,
 from crewmap.layer.points import map_points
 from crewmap.plans import ingest
 from crewmap.plans.feeds import Contractor, Roster, Telematics
-from crewmap.queries import trial_run
-from crewmap.sources.inputs import Inputs
+from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
+from crewmap.staff.matching import match_employees
 from crewmap.storage.database import Database
 
 
-def ingest_telematics(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_telematics(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The vehicles after the telematics feed."""
-    return vehicle_outcomes(ingest.ingest_telematics(trial_run(spark, folder)))
+    return vehicle_outcomes(ingest.ingest_telematics(trial_run(spark, folder, setup)))
 
 
-def ingest_contractor(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_contractor(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The vehicles after the contractor's feed."""
-    return vehicle_outcomes(ingest.ingest_contractor(trial_run(spark, folder)))
+    return vehicle_outcomes(ingest.ingest_contractor(trial_run(spark, folder, setup)))
 
 
-def ingest_roster(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_roster(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The vehicles after the partner's rosters."""
-    return vehicle_outcomes(ingest.ingest_roster(trial_run(spark, folder)))
+    return vehicle_outcomes(ingest.ingest_roster(trial_run(spark, folder, setup)))
 
 
-def merge_drivers_telematics(spark: SparkSession, folder: str) -> DataFrame:
+def merge_drivers_telematics(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The drivers after the telematics feed."""
-    return driver_outcomes(ingest.ingest_drivers(trial_run(spark, folder), Telematics))
+    return driver_outcomes(ingest.ingest_drivers(trial_run(spark, folder, setup), Telematics))
 
 
-def merge_drivers_contractor(spark: SparkSession, folder: str) -> DataFrame:
+def merge_drivers_contractor(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The drivers after the contractor's feed."""
-    return driver_outcomes(ingest.ingest_drivers(trial_run(spark, folder), Contractor))
+    return driver_outcomes(ingest.ingest_drivers(trial_run(spark, folder, setup), Contractor))
 
 
-def merge_drivers_roster(spark: SparkSession, folder: str) -> DataFrame:
+def merge_drivers_roster(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The drivers after the partner's rosters."""
-    return driver_outcomes(ingest.ingest_drivers(trial_run(spark, folder), Roster))
+    return driver_outcomes(ingest.ingest_drivers(trial_run(spark, folder, setup), Roster))
 
 
-def refresh_availability(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_availability(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each vehicle's status after the availability feed, and whether that changed it."""
-    run = trial_run(spark, folder)
+    run = trial_run(spark, folder, setup)
     vehicles = ingest.refresh_availability(run)["vehicles"]
     reported = run.outputs.read("changed_statuses", "vehicle_id BIGINT, new_status STRING")
     return vehicles.join(reported, "vehicle_id", "left").selectExpr(
@@ -56,9 +56,9 @@ def refresh_availability(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def update_position_by_serial(spark: SparkSession, folder: str) -> DataFrame:
+def update_position_by_serial(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each vehicle's position and status after taking both from the availability feed."""
-    return ingest.update_positions(trial_run(spark, folder))["vehicles"].selectExpr(
+    return ingest.update_positions(trial_run(spark, folder, setup))["vehicles"].selectExpr(
         "vehicle_id",
         "serial_no",
         "status",
@@ -71,11 +71,11 @@ def update_position_by_serial(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rebuild_state_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def rebuild_state_from_feeds(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The map points of drivers and vehicles that were built from the feeds alone."""
-    run = trial_run(spark, folder)
+    run = trial_run(spark, folder, setup)
     state = ingest.rebuild_state(run)
-    points = map_points(state["drivers"], state["vehicles"], run.inputs["schedules"], run.time)
+    points = map_points(state["drivers"], state["vehicles"], run.inputs["schedules"], run.time, run.rules)
     return points.selectExpr(
         "external_id",
         "asset_id",
@@ -96,27 +96,27 @@ def rebuild_state_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+def assign_surrogate_ids(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The ids that the telematics feed's new drivers and vehicles get."""
-    inputs = Inputs(spark, folder)
-    return new_keys(inputs["drivers"], inputs["vehicles"], inputs["telematics_reports"])
+    run = trial_run(spark, folder, setup)
+    return new_keys(run.inputs["drivers"], run.inputs["vehicles"], run.inputs["telematics_reports"])
 
 
-def diff_state_versions(spark: SparkSession, folder: str) -> DataFrame:
+def diff_state_versions(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """What the telematics feed really changes, by comparing the versions before and after it."""
-    run = trial_run(spark, folder)
+    run = trial_run(spark, folder, setup)
     older = ingest.adopt_state(run)
     newer = ingest.ingest_telematics(run)
     return vehicle_differences(older["vehicles"], newer["vehicles"])
 
 
-def sync_state_database(spark: SparkSession, folder: str) -> DataFrame:
+def sync_state_database(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each vehicle with its driver, as read back from the database that both were copied to.
 
     Without a database in the session's settings, a single-process session uses an embedded one.
     """
     database = Database.from_session(spark) or Database.embedded(spark, f"db-{uuid.uuid4().hex}")
-    drivers, vehicles = ingest.export_state(trial_run(spark, folder), database)
+    drivers, vehicles = ingest.export_state(trial_run(spark, folder, setup), database)
     return vehicles.join(drivers, "driver_id").selectExpr(
         "vehicle_id",
         "driver_id",
@@ -133,13 +133,41 @@ def sync_state_database(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def vehicle_for_driver(spark: SparkSession, folder: str) -> DataFrame:
+def vehicle_for_driver(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Every driver's number of vehicles, and the first of them."""
-    inputs = Inputs(spark, folder)
-    return audits.first_vehicles(inputs["drivers"], inputs["vehicles"])
+    run = trial_run(spark, folder, setup)
+    return audits.first_vehicles(run.inputs["drivers"], run.inputs["vehicles"])
 
 
-def state_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+def state_integrity_audit(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The stored rows with a missing key, a repeated key or a broken link."""
-    inputs = Inputs(spark, folder)
+    inputs = trial_run(spark, folder, setup).inputs
     return audits.integrity_findings(inputs["drivers"], inputs["vehicles"], inputs["layer_features"])
+
+
+def dormant_drivers(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """The stored drivers whom no feed, employee or coming shift mentions any more."""
+    run = trial_run(spark, folder, setup)
+    inputs = run.inputs
+    return audits.unmentioned_drivers(
+        inputs["drivers"],
+        inputs["vehicles"],
+        audits.keys_in_use(
+            inputs["telematics_reports"],
+            inputs.contractor_entries(),
+            inputs.roster_entries(),
+            inputs["schedules"],
+            run.time,
+            run.rules,
+        ),
+        match_employees(inputs["employees"], inputs["drivers"], run.rules),
+        run.rules,
+    )
+
+
+def unknown_tracking_units(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """The units whose availability reaches no vehicle, with the vehicle that each probably sits in."""
+    inputs = trial_run(spark, folder, setup).inputs
+    return audits.unknown_units(
+        inputs.availability_entries(), inputs["vehicles"], inputs["telematics_reports"]
+    )

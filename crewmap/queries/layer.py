@@ -2,72 +2,77 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.analytics import coverage
 from crewmap.layer import edits, points, results
-from crewmap.plans import learning, map_sync
-from crewmap.queries import RUN_TIME, trial_run
-from crewmap.sources.inputs import Inputs
+from crewmap.plans import Run, learning, map_sync
+from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
+
+
+def _points(run: Run) -> DataFrame:
+    inputs = run.inputs
+    return points.map_points(inputs["drivers"], inputs["vehicles"], inputs["schedules"], run.time, run.rules)
 
 
-def _points(inputs: Inputs, run_time: datetime = RUN_TIME) -> DataFrame:
-    return points.map_points(inputs["drivers"], inputs["vehicles"], inputs["schedules"], run_time)
+def _wanted(run: Run) -> DataFrame:
+    return edits.wanted_features(_points(run), run.rules)
 
 
-def _edits_of_kind(inputs: Inputs, op: str) -> DataFrame:
-    every_edit = edits.reconcile(edits.wanted_features(_points(inputs)), inputs["layer_features"])
+def _edits_of_kind(run: Run, op: str) -> DataFrame:
+    every_edit = edits.reconcile(_wanted(run), run.inputs["layer_features"], run.rules)
     return edits.flat(every_edit.where(f"op = '{op}'").drop("op"))
 
 
-def driver_map_points(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def driver_map_points(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Where each technician is and whether they are on shift, newest position first."""
-    return points.newest_first(_points(Inputs(spark, folder), run_time))
+    run = trial_run(spark, folder, setup)
+    return points.newest_first(_points(run))
 
 
-def map_exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
+def map_exclusion_reasons(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Why each driver is or is not on the map."""
-    inputs = Inputs(spark, folder)
-    return points.exclusion_reasons(inputs["drivers"], inputs["vehicles"])
+    run = trial_run(spark, folder, setup)
+    return points.exclusion_reasons(run.inputs["drivers"], run.inputs["vehicles"], run.rules)
 
 
-def sync_telematics_to_map(spark: SparkSession, folder: str) -> DataFrame:
+def sync_telematics_to_map(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The edits for the map after the telematics feed."""
-    return edits.edit_overview(map_sync.sync_telematics_to_map(trial_run(spark, folder)))
+    return edits.edit_overview(map_sync.sync_telematics_to_map(trial_run(spark, folder, setup)))
 
 
-def run_minute_cycle(spark: SparkSession, folder: str) -> DataFrame:
+def run_minute_cycle(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The edits for the map after all three minute feeds."""
-    return edits.edit_overview(map_sync.run_minute_cycle(trial_run(spark, folder)))
+    return edits.edit_overview(map_sync.run_minute_cycle(trial_run(spark, folder, setup)))
 
 
-def reconcile_layer(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_layer(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The edits that bring the map in line with the stored drivers and vehicles."""
-    return edits.edit_overview(map_sync.reconcile_layer(trial_run(spark, folder)))
+    return edits.edit_overview(map_sync.reconcile_layer(trial_run(spark, folder, setup)))
 
 
-def project_feature_updates(spark: SparkSession, folder: str) -> DataFrame:
+def project_feature_updates(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Everything that each changed feature is rewritten with."""
-    return _edits_of_kind(Inputs(spark, folder), "update")
+    run = trial_run(spark, folder, setup)
+    return _edits_of_kind(run, "update")
 
 
-def project_feature_adds(spark: SparkSession, folder: str) -> DataFrame:
+def project_feature_adds(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Everything that each new feature starts with."""
-    adds = _edits_of_kind(Inputs(spark, folder), "add")
+    run = trial_run(spark, folder, setup)
+    adds = _edits_of_kind(run, "add")
     return adds.selectExpr(*edits.ATTRIBUTES_OF_ADDS, "x", "y", "wkid")
 
 
-def publish_layer_edits(spark: SparkSession, folder: str) -> DataFrame:
+def publish_layer_edits(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each edit with the request that carries it, as read back from the written requests."""
-    published = edits.flat(map_sync.publish_layer_edits(trial_run(spark, folder)))
+    published = edits.flat(map_sync.publish_layer_edits(trial_run(spark, folder, setup)))
     return published.select("op", "object_id", "asset_id", "send_order", "name", "x", "y", "payload")
 
 
-def apply_layer_edits(spark: SparkSession, folder: str) -> DataFrame:
+def apply_layer_edits(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The table copy of the layer after the edits; added features show no ``stored_id``."""
-    return edits.flat(map_sync.update_layer_copy(trial_run(spark, folder))["layer"]).selectExpr(
+    return edits.flat(map_sync.update_layer_copy(trial_run(spark, folder, setup))["layer"]).selectExpr(
         "IF(action = 'added', NULL, object_id) AS stored_id",
         "asset_id",
         "id",
@@ -87,38 +92,42 @@ def apply_layer_edits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def layer_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+def layer_attribute_drift(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The outdated texts on the map that no edit is going to refresh."""
-    inputs = Inputs(spark, folder)
-    return edits.attribute_drift(edits.wanted_features(_points(inputs)), inputs["layer_features"])
+    run = trial_run(spark, folder, setup)
+    return edits.attribute_drift(_wanted(run), run.inputs["layer_features"], run.rules)
 
 
-def summarize_edit_results(spark: SparkSession, folder: str) -> DataFrame:
+def summarize_edit_results(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """How many updates of each request succeeded."""
-    return results.results_per_request(Inputs(spark, folder)["edit_results"])
+    run = trial_run(spark, folder, setup)
+    return results.results_per_request(run.inputs["edit_results"])
 
 
-def report_edit_failures(spark: SparkSession, folder: str) -> DataFrame:
+def report_edit_failures(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Every failed update with its error, one row per detail line."""
-    return results.failure_details(Inputs(spark, folder)["edit_results"])
+    run = trial_run(spark, folder, setup)
+    return results.failure_details(run.inputs["edit_results"])
 
 
-def failed_edit_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def failed_edit_backlog(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The features whose latest update failed, and for how long they have been failing."""
-    inputs = Inputs(spark, folder)
-    return results.failure_backlog(inputs["edit_results"], inputs["layer_features"])
+    run = trial_run(spark, folder, setup)
+    return results.failure_backlog(run.inputs["edit_results"], run.inputs["layer_features"])
 
 
-def nearest_safety_leader(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_safety_leader(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The nearest active safety leader for each technician who may not work alone."""
-    return coverage.nearest_leaders(_points(Inputs(spark, folder)))
+    run = trial_run(spark, folder, setup)
+    return coverage.nearest_leaders(_points(run))
 
 
-def technician_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+def technician_density_grid(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Technicians per map cell, for a zoomed-out view."""
-    return coverage.density_grid(_points(Inputs(spark, folder)))
+    run = trial_run(spark, folder, setup)
+    return coverage.density_grid(_points(run))
 
 
-def standby_site_centres(spark: SparkSession, folder: str) -> DataFrame:
+def standby_site_centres(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each technician's nearest among twelve learned standby centres."""
-    return learning.place_standby_centres(trial_run(spark, folder))
+    return learning.place_standby_centres(trial_run(spark, folder, setup))

@@ -5,80 +5,96 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.analytics import activity, coverage, movement
-from crewmap.plans import history, learning
-from crewmap.queries import RUN_TIME, trial_run
-from crewmap.sources.inputs import Inputs
+from crewmap.plans import Run, history, learning
+from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
 
 
-def _history(inputs: Inputs) -> DataFrame:
-    return movement.history_of(movement.position_fixes(inputs["telematics_reports"]))
+def _history(run: Run) -> DataFrame:
+    return movement.history_of(movement.position_fixes(run.inputs["telematics_reports"]), run.rules)
 
 
-def position_history(spark: SparkSession, folder: str) -> DataFrame:
+def position_history(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Every vehicle's fixes, as read back from the history table."""
-    return history.load_position_history(trial_run(spark, folder))
+    return history.load_position_history(trial_run(spark, folder, setup))
 
 
-def late_report_audit(spark: SparkSession, folder: str) -> DataFrame:
+def late_report_audit(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """How often late reports overwrote each vehicle's newer position."""
-    return movement.late_reports(Inputs(spark, folder)["telematics_reports"])
+    run = trial_run(spark, folder, setup)
+    return movement.late_reports(run.inputs["telematics_reports"])
 
 
-def driver_assignment_history(spark: SparkSession, folder: str) -> DataFrame:
+def driver_assignment_history(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Who had which vehicle from when to when."""
-    return movement.assignments(Inputs(spark, folder)["telematics_reports"])
+    run = trial_run(spark, folder, setup)
+    return movement.assignments(run.inputs["telematics_reports"])
 
 
-def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:
+def vehicle_trips(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each vehicle's trips with their driver and length."""
-    return movement.trips(_history(Inputs(spark, folder)))
+    run = trial_run(spark, folder, setup)
+    return movement.trips(_history(run))
 
 
-def daily_vehicle_distance(spark: SparkSession, folder: str) -> DataFrame:
+def vehicle_stops(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """Where and for how long each vehicle stood between its trips."""
+    return movement.stops(_history(trial_run(spark, folder, setup)))
+
+
+def position_spikes(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """The fixes that threw a vehicle across the map and back."""
+    return movement.spikes(_history(trial_run(spark, folder, setup)))
+
+
+def daily_vehicle_distance(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The kilometres that each vehicle drove per day."""
-    return movement.daily_distance(_history(Inputs(spark, folder)))
+    run = trial_run(spark, folder, setup)
+    return movement.daily_distance(_history(run))
 
 
-def work_site_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def work_site_clusters(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The depots and work sites at which vehicles often stand."""
-    return coverage.work_sites(_history(Inputs(spark, folder)))
+    run = trial_run(spark, folder, setup)
+    return coverage.work_sites(_history(run))
 
 
-def positions_with_activity(spark: SparkSession, folder: str) -> DataFrame:
+def positions_with_activity(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Every past position with its driver's shift and its unit's status at that moment."""
-    inputs = Inputs(spark, folder)
-    availability = inputs.availability_entries()
-    return movement.activity_at_fixes(_history(inputs), inputs["schedules"], availability)
+    run = trial_run(spark, folder, setup)
+    availability = run.inputs.availability_entries()
+    return movement.activity_at_fixes(_history(run), run.inputs["schedules"], availability, run.rules)
 
 
-def hourly_map_replay(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_map_replay(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The map as it stood at every full hour."""
-    inputs = Inputs(spark, folder)
-    return movement.map_replay(_history(inputs), inputs["drivers"], inputs["schedules"])
+    run = trial_run(spark, folder, setup)
+    return movement.map_replay(_history(run), run.inputs["drivers"], run.inputs["schedules"], run.rules)
 
 
-def silent_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+def silent_vehicles(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The technicians' vehicles whose point on the map is too old to trust."""
-    inputs = Inputs(spark, folder)
+    run = trial_run(spark, folder, setup)
     return movement.silent_since(
-        inputs["vehicles"],
-        inputs["drivers"],
-        inputs["telematics_reports"],
-        inputs.contractor_entries(),
-        RUN_TIME,
+        run.inputs["vehicles"],
+        run.inputs["drivers"],
+        run.inputs["telematics_reports"],
+        run.inputs.contractor_entries(),
+        run.time,
     )
 
 
-def availability_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def availability_intervals(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The periods in which each tracking unit was active or inactive."""
-    return activity.status_periods(Inputs(spark, folder).availability_entries())
+    run = trial_run(spark, folder, setup)
+    return activity.status_periods(run.inputs.availability_entries())
 
 
-def contractor_login_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def contractor_login_sessions(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Which contractor person was logged in to which vehicle, and when they were seen."""
-    return activity.login_sessions(Inputs(spark, folder).contractor_entries())
+    run = trial_run(spark, folder, setup)
+    return activity.login_sessions(run.inputs.contractor_entries())
 
 
-def predict_unit_availability(spark: SparkSession, folder: str) -> DataFrame:
+def predict_unit_availability(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The last day's availability polls next to what the earlier ones forecast for them."""
-    return learning.forecast_availability(trial_run(spark, folder)).drop("hour", "mean")
+    return learning.forecast_availability(trial_run(spark, folder, setup)).drop("hour", "mean")

@@ -5,32 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.analytics import shifts
-from crewmap.queries import RUN_TIME
-from crewmap.sources.inputs import Inputs
+from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
 
 
-def shift_staffing_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def shift_staffing_timeline(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """How many people are on shift at each post over time."""
-    return shifts.staffing_timeline(Inputs(spark, folder)["schedules"])
+    run = trial_run(spark, folder, setup)
+    return shifts.staffing_timeline(run.inputs["schedules"])
 
 
-def safety_leader_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def safety_leader_gaps(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """When a post is staffed without a safety leader."""
-    inputs = Inputs(spark, folder)
-    return shifts.leader_gaps(inputs["schedules"], inputs["drivers"])
+    run = trial_run(spark, folder, setup)
+    return shifts.leader_gaps(run.inputs["schedules"], run.inputs["drivers"])
 
 
-def overlapping_shifts(spark: SparkSession, folder: str) -> DataFrame:
+def overlapping_shifts(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The pairs of shifts for which one person is booked at once."""
-    return shifts.double_bookings(Inputs(spark, folder)["schedules"])
+    run = trial_run(spark, folder, setup)
+    return shifts.double_bookings(run.inputs["schedules"])
 
 
-def on_call_hours(spark: SparkSession, folder: str) -> DataFrame:
+def on_call_hours(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each person's real on-call time per day."""
-    return shifts.hours_on_call(Inputs(spark, folder)["schedules"])
+    run = trial_run(spark, folder, setup)
+    return shifts.hours_on_call(run.inputs["schedules"], run.rules)
 
 
-def competence_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def competence_rollup(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Technicians per course, with how many may work alone and are on shift."""
-    inputs = Inputs(spark, folder)
-    return shifts.competence_by_group(inputs["drivers"], inputs["schedules"], RUN_TIME)
+    run = trial_run(spark, folder, setup)
+    return shifts.competence_by_group(run.inputs["drivers"], run.inputs["schedules"], run.time, run.rules)

@@ -5,66 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.fleet.state import untouched
-from crewmap.functions.times import instant
-from crewmap.plans import ingest, learning
-from crewmap.queries import RUN_TIME, trial_run
-from crewmap.sources.inputs import Inputs
+from crewmap.plans import Run, ingest, learning
+from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
 from crewmap.staff import identity, matching, qualifications
 
 
-def _matches(inputs: Inputs) -> DataFrame:
-    return matching.match_employees(inputs["employees"], inputs["drivers"])
+def _matches(run: Run) -> DataFrame:
+    return matching.match_employees(run.inputs["employees"], run.inputs["drivers"], run.rules)
 
 
-def normalize_employee_records(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_employee_records(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The staff list with comparable keys, real birth dates and the technician flag."""
-    return matching.normalize_employees(Inputs(spark, folder)["employees"]).select(
+    run = trial_run(spark, folder, setup)
+    return matching.normalize_employees(run.inputs["employees"]).select(
         "seq", "employee_id", "phone_key", "display_phone", "email_key", "date_of_birth", "is_montor"
     )
 
 
-def match_employee_driver(spark: SparkSession, folder: str) -> DataFrame:
+def match_employee_driver(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The driver that each employee matches, by which rule, and whether it may be enriched."""
-    matches = _matches(Inputs(spark, folder))
+    run = trial_run(spark, folder, setup)
+    matches = _matches(run)
     return matches.select("seq", "employee_id", "rule", "match_key", "driver_id", "outcome")
 
 
-def employee_match_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def employee_match_conflicts(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The matches that could well be wrong."""
-    return matching.match_conflicts(_matches(Inputs(spark, folder)))
+    run = trial_run(spark, folder, setup)
+    return matching.match_conflicts(_matches(run))
 
 
-def suggest_employee_matches(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_employee_matches(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Drivers with nearly the same email name as an employee who matched nobody."""
-    inputs = Inputs(spark, folder)
-    return identity.suggest_matches(_matches(inputs), inputs["drivers"])
+    run = trial_run(spark, folder, setup)
+    return identity.suggest_matches(_matches(run), run.inputs["drivers"])
 
 
-def driver_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def driver_identity_clusters(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The groups of driver records that are one person."""
-    return identity.identity_clusters(Inputs(spark, folder)["drivers"])
+    run = trial_run(spark, folder, setup)
+    return identity.identity_clusters(run.inputs["drivers"])
 
 
-def resolve_access_level(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_access_level(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each employee's safety cards reduced to one access code and label."""
-    return qualifications.access_levels(Inputs(spark, folder)["safety_cards"])
+    run = trial_run(spark, folder, setup)
+    return qualifications.access_levels(run.inputs["safety_cards"])
 
 
-def derive_capability_flags(spark: SparkSession, folder: str) -> DataFrame:
+def derive_capability_flags(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Who is a safety leader, may work alone, or is a learner."""
-    return qualifications.capability_flags(resolve_access_level(spark, folder))
+    return qualifications.capability_flags(resolve_access_level(spark, folder, setup))
 
 
-def course_list(spark: SparkSession, folder: str) -> DataFrame:
+def course_list(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The catalogue courses that each employee has completed."""
-    inputs = Inputs(spark, folder)
-    people = inputs["employees"].select("employee_id").dropna().distinct()
-    return qualifications.with_courses(people, inputs["course_completions"])
+    run = trial_run(spark, folder, setup)
+    people = run.inputs["employees"].select("employee_id").dropna().distinct()
+    return qualifications.with_courses(people, run.inputs["course_completions"], run.rules)
 
 
-def enrich_qualifications(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_qualifications(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The drivers after the nightly enrichment."""
-    return ingest.enrich_qualifications(trial_run(spark, folder))["drivers"].selectExpr(
+    return ingest.enrich_qualifications(trial_run(spark, folder, setup))["drivers"].selectExpr(
         "driver_id",
         "email",
         "job_position",
@@ -79,19 +82,20 @@ def enrich_qualifications(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def qualification_changes(spark: SparkSession, folder: str) -> DataFrame:
+def qualification_changes(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Who would gain or lose something if the enrichment ran now. Nothing is written."""
-    inputs = Inputs(spark, folder)
+    run = trial_run(spark, folder, setup)
     enriched = qualifications.enrich_drivers(
-        qualifications.remember_qualifications(untouched(inputs["drivers"])),
-        _matches(inputs),
-        inputs["safety_cards"],
-        inputs["course_completions"],
-        instant(RUN_TIME),
+        qualifications.remember_qualifications(untouched(run.inputs["drivers"])),
+        _matches(run),
+        run.inputs["safety_cards"],
+        run.inputs["course_completions"],
+        run.now,
+        run.rules,
     )
     return qualifications.qualification_shifts(enriched)
 
 
-def predict_missing_technicians(spark: SparkSession, folder: str) -> DataFrame:
+def predict_missing_technicians(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each driver's learned chance of being a technician."""
-    return learning.find_missing_technicians(trial_run(spark, folder)).drop("label")
+    return learning.find_missing_technicians(trial_run(spark, folder, setup)).drop("label")

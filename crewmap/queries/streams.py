@@ -7,33 +7,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.layer.edits import edit_overview
-from crewmap.queries import RUN_TIME, trial_run
+from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
 from crewmap.streaming.alerts import MovingWhileInactive, SilenceAlerts
 from crewmap.streaming.layer import LayerEdits, Ticks
 from crewmap.streaming.positions import GeofenceCrossings, LatestPositions, PositionWindows
 from crewmap.streaming.upserts import AllFeeds, ContractorUpserts, StatusChanges, TelematicsUpserts
 
-TICKS = Ticks(first=RUN_TIME - timedelta(days=3), every=timedelta(hours=12), last=RUN_TIME)
 
-
-def stream_telematics_upserts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_telematics_upserts(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The vehicles after streaming in the telematics feed."""
-    return TelematicsUpserts(trial_run(spark, folder)).catch_up().result()
+    return TelematicsUpserts(trial_run(spark, folder, setup)).catch_up().result()
 
 
-def stream_contractor_upserts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_contractor_upserts(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The vehicles after streaming in the contractor's feed."""
-    return ContractorUpserts(trial_run(spark, folder)).catch_up().result()
+    return ContractorUpserts(trial_run(spark, folder, setup)).catch_up().result()
 
 
-def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_status_changes(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Every change that the availability feed makes to a vehicle's status."""
-    return StatusChanges(trial_run(spark, folder)).catch_up().result()
+    return StatusChanges(trial_run(spark, folder, setup)).catch_up().result()
 
 
-def stream_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def stream_all_feeds(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The vehicles and their drivers after the three minute feeds, taken in the order polled."""
-    return AllFeeds(trial_run(spark, folder)).catch_up().finish().result().selectExpr(
+    return AllFeeds(trial_run(spark, folder, setup)).catch_up().finish().result().selectExpr(
         "stored_id",
         "asset_id",
         "driver_key",
@@ -48,32 +46,33 @@ def stream_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_layer_edits(spark: SparkSession, folder: str, ticks: Ticks = TICKS) -> DataFrame:
-    """The edits that the map gets at each tick."""
-    stream = LayerEdits(trial_run(spark, folder), ticks)
+def stream_layer_edits(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """The edits that the map gets every twelve hours of the three days up to the run time."""
+    ticks = Ticks(first=setup.time - timedelta(days=3), every=timedelta(hours=12), last=setup.time)
+    stream = LayerEdits(trial_run(spark, folder, setup), ticks)
     return edit_overview(stream.catch_up().finish().result(), "tick")
 
 
-def stream_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_positions(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each vehicle's newest position by its own clock."""
-    return LatestPositions(trial_run(spark, folder)).catch_up().result()
+    return LatestPositions(trial_run(spark, folder, setup)).catch_up().result()
 
 
-def stream_position_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_position_windows(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Reporting and moving vehicles per quarter hour and map cell."""
-    return PositionWindows(trial_run(spark, folder)).catch_up().result()
+    return PositionWindows(trial_run(spark, folder, setup)).catch_up().result()
 
 
-def stream_geofence_crossings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_geofence_crossings(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each time that a vehicle leaves or enters the visible area."""
-    return GeofenceCrossings(trial_run(spark, folder)).catch_up().result()
+    return GeofenceCrossings(trial_run(spark, folder, setup)).catch_up().result()
 
 
-def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each silence of over two hours, ended or not."""
-    return SilenceAlerts(trial_run(spark, folder)).catch_up().result()
+    return SilenceAlerts(trial_run(spark, folder, setup)).catch_up().result()
 
 
-def stream_moving_while_inactive(spark: SparkSession, folder: str) -> DataFrame:
+def stream_moving_while_inactive(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The availability records that say 'inactive' while the vehicle was moving."""
-    return MovingWhileInactive(trial_run(spark, folder)).catch_up().result()
+    return MovingWhileInactive(trial_run(spark, folder, setup)).catch_up().result()

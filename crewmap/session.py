@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams run for months, so Spark must reclaim the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default keeps all streaming state on the heap, which a backlog of reports would exhaust.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a call site for every column expression adds seconds to a one-minute cycle.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A cycle has several hundred generated classes; the default cache of 100 recompiles them all.
@@ -67,18 +71,28 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen.get["rows"]
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Write rows to a table in the shared folder and read them back.
+
+    A checkpoint inherits the size estimate of its plan, which a loop of joins multiplies without
+    end. A table has its real size, so loops use this instead.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(payloads: DataFrame) -> DataFrame:
-    """Give every core something to parse when payloads compress into only a few splits."""
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() * 2 > cores:
-        return payloads
-    return payloads.repartition(cores, "payload_id")
+def spread(rows: DataFrame, key: str = "payload_id") -> DataFrame:
+    """Give every core a share of rows that are costly to work on but fill only a few splits."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() * 2 > cores else rows.repartition(cores, key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

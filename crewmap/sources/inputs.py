@@ -27,6 +27,7 @@ class Inputs:
         self.spark = spark
         self.rules = rules
         self.folder = Folder(spark, root)
+        self._given: dict[str, DataFrame] = {}
         read_pages = partial(layer.read_layer_pages, id_field=rules.object_id_field)
         self._raw_forms = {
             "telematics_reports": {
@@ -44,11 +45,17 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A dataset with its declared schema. Raises ``MissingInput`` at once if it is absent."""
+        if name in self._given:
+            return self._given[name]
         if self.has_table(name):
             path = self.folder.path(f"{name}.parquet")
             return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
         return self._read_raw(self.spark.read, name)
 
+    def __setitem__(self, name: str, rows: DataFrame) -> None:
+        """Take a table from somewhere else, such as a database, instead of from the location."""
+        self._given[name] = rows
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A dataset as a stream of its files, oldest first."""
         reader = self.spark.readStream
@@ -61,8 +68,8 @@ class Inputs:
         return self._read_raw(reader, name)
 
     def has_table(self, name: str) -> bool:
-        """Whether the dataset is there as a Parquet table."""
-        return self.folder.exists(f"{name}.parquet")
+        """Whether the dataset is there as a table rather than as raw files."""
+        return name in self._given or self.folder.exists(f"{name}.parquet")
 
     def contractor_entries(self) -> DataFrame:
         """The parsed contractor feed."""

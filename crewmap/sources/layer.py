@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewmap import schemas
-from crewmap.sources.payloads import Reader
+from crewmap.sources.payloads import Reader, parse_json
 
 
 def quoted(field: str) -> str:
@@ -41,10 +42,9 @@ def read_layer_pages(
     ``id_field`` is the service's name for the object id. A file holds one page, or one per line.
     An unreadable page fails the job, since its features would otherwise all be added again.
     """
-    pages = (
-        reader.schema(f"features ARRAY<{service_feature(id_field)}>")
-        .options(multiLine=not page_per_line, mode="FAILFAST")
-        .json(folder)
+    pages = reader.text(folder, wholetext=not page_per_line)
+    features = F.coalesce(
+        parse_json("value", f"STRUCT<features ARRAY<{service_feature(id_field)}>>")["features"],
+        F.expr("raise_error('Unreadable page of the layer export: ' || _metadata.file_name)"),
     )
-    features = "coalesce(features, raise_error('A page of the layer export has no feature list.'))"
-    return split_object_id(pages.selectExpr(f"inline({features})"), id_field)
+    return split_object_id(pages.select(F.inline(features)), id_field)

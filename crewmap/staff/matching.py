@@ -9,7 +9,7 @@ from crewmap.fleet.state import seniority
 from crewmap.functions.access import is_technician
 from crewmap.functions.text import PHONE_LENGTH, display_phone, email_key, phone_key
 from crewmap.functions.times import parse_date
-from crewmap.operators.keyed import first_per_key, look_up, summarize
+from crewmap.operators.keyed import look_up, summarize
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import materialize
 
@@ -83,8 +83,13 @@ def drivers_by_match_key(drivers: DataFrame) -> DataFrame:
         "prevent_update",
         "seniority",
     ).where("match_key != ''")
-    fitting = first_per_key(keys, ["rule", "match_key"], "seniority", "count(*) AS fitting_drivers")
-    return fitting.drop("seniority")
+    return summarize(
+        keys,
+        ["match_key", "rule"],
+        "min_by(driver_id, seniority) AS driver_id",
+        "min_by(prevent_update, seniority) AS prevent_update",
+        "count(*) AS fitting_drivers",
+    )
 
 
 def match_employees(

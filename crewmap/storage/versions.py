@@ -104,6 +104,7 @@ class Draft(Version):
             self._save(_manifest_name(self.number + 1))
         except FileExistsError as taken:
             raise ConcurrentUpdate(f"Another run has published {taken}.") from taken
+        _log.info("%s published version %d of %s.", self.run, self.number + 1, self.store.folder.root)
         return self.store.version(self.number + 1)
 
     def _save(self, manifest_name: str) -> None:

@@ -106,6 +106,39 @@ class BatchFold(StreamJob):
         return parts.where(f"run BETWEEN '{self.name}-' AND '{self.name}-{last}'").drop("run")
 
 
+class Backlog:
+    """Input that waits in a draft until the time at which it was polled has its turn."""
+
+    def __init__(self, draft: Draft) -> None:
+        self._draft = draft
+        self._table = f"{draft.run}_backlog"
+        self._taken_note = f"{draft.run} backlog taken until"
+
+    def __bool__(self) -> bool:
+        return self._table in self._draft
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store more rows and return all that are waiting. A row whose turn has passed is due next."""
+        taken = self._draft.notes.get(self._taken_note)
+        earliest = "NULL" if taken is None else taken + 1
+        rows = rows.selectExpr("*", f"greatest(unix_micros(polled_at), {earliest}) AS due")
+        self._draft.write(self._table, self._waiting().unionByName(rows) if self else rows)
+        return self._waiting().drop("due")
+
+    def take(self, until: int | None) -> DataFrame:
+        """Remove and return the rows due up to a time in microseconds, or all of them for ``None``."""
+        waiting = self._waiting()
+        if until is None:
+            del self._draft.tables[self._table]
+            return waiting.drop("due")
+        self._draft.raise_note(self._taken_note, until)
+        return waiting.where(f"due <= {until}").drop("due")
+
+    def _waiting(self) -> DataFrame:
+        stored, taken = self._draft[self._table], self._draft.notes.get(self._taken_note)
+        return stored if taken is None else stored.where(f"due > {taken}")
+
+
 def advance_clocks(batch: DataFrame, draft: Draft, *feeds: str) -> list[int | None]:
     """Each feed's latest ``polled_at`` so far, in microseconds; ``None`` until it has sent a row."""
     latest = dict(summarize(batch, "feed", "max(unix_micros(polled_at))").collect())

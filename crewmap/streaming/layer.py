@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import takewhile
 from typing import Self
 
@@ -13,15 +14,14 @@ from pyspark.sql import functions as F
 
 from crewmap import schemas
 from crewmap.fleet.state import Fleet
-from crewmap.functions.times import epoch_micros, in_utc
-from crewmap.layer.edits import apply_edits
+from crewmap.functions.times import epoch_micros, in_utc, instant
 from crewmap.plans.feeds import Telematics
-from crewmap.plans.map_sync import LayerSync, highest_object_id, layer_copy
+from crewmap.plans.map_sync import LayerSync, layer_copy
 from crewmap.plans.run import Run
 from crewmap.session import concurrently
-from crewmap.storage.outputs import empty_table
 from crewmap.storage.versions import Draft, Version
-from crewmap.streaming.upserts import FleetStream
+from crewmap.streaming.base import Backlog
+from crewmap.streaming.upserts import ReportStream
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Ticks:
         return next(self.after(tick), None) is None
 
 
-class LayerEdits(FleetStream):
+class LayerEdits(ReportStream):
     """On each tick, merge the reports polled so far and write the edits for the map.
 
     A tick runs as soon as a later report shows that its own are complete. ``finish`` runs the ticks
@@ -54,7 +54,6 @@ class LayerEdits(FleetStream):
 
     name = "layer_edits"
 
-    WAITING = "layer_edits_waiting"
     _LAST_TICK = "layer_edits last tick"
     _PUBLISHED_IDS = "layer_edits highest published object id"
 
@@ -62,35 +61,30 @@ class LayerEdits(FleetStream):
         super().__init__(run)
         self.ticks = ticks
 
-    def source(self, files_per_batch: int | None) -> DataFrame:
-        return self.run.inputs.stream("telematics_reports", files_per_batch)
-
-    def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
-        draft = fleet.draft
-        draft.write(self.WAITING, self._unmerged(draft).unionByName(batch))
-        clock = draft[self.WAITING].selectExpr("max(unix_micros(polled_at))").first()[0]
-        for tick in self.ticks.after(self._last_tick(draft)):
-            if clock is None or epoch_micros(tick) >= clock or self.ticks.is_last(tick):
-                break
-            self._tick(fleet, tick)
+    def merge_reports(self, reports: DataFrame, fleet: Fleet) -> None:
+        clock = Backlog(fleet.draft).add(reports).selectExpr("max(unix_micros(polled_at))").first()[0]
+        if clock is not None:
+            self._run_ticks(fleet, lambda tick: epoch_micros(tick) < clock and not self.ticks.is_last(tick))
 
     def finish(self) -> Self:
         def run_due_ticks(draft: Draft) -> None:
-            coming = self.ticks.after(self._last_tick(draft))
-            for tick in takewhile(lambda tick: tick <= self.run.time, coming):
-                self._tick(Fleet(draft, self.run.inputs), tick)
+            fleet = Fleet(draft, self.run.inputs)
+            self._run_ticks(fleet, lambda tick: tick <= self.run.time)
+            fleet.complete()
 
         self.between_batches(run_due_ticks)
         return self
 
     def result(self) -> DataFrame:
-        """The edits of every ``tick``. Features that the stream added show no ``object_id``,
-        because the map service will have given them other ids than the layer copy has.
+        """The edits of every ``tick``.
+
+        Features that the stream added show no ``object_id``, because the map service will have given
+        them other ids than the layer copy has.
         """
         version = self.store.latest()
         done = self._last_tick(version)
         parts = self.run.outputs.read("edits", f"op STRING, {schemas.LAYER_FEATURES}")
-        edits = parts.where(f"run BETWEEN '{self.name}-' AND '{self._part(done) if done else ''}'")
+        edits = parts.where(f"run BETWEEN 'tick-' AND '{self._part(done) if done else ''}'")
         published = version.notes.get(self._PUBLISHED_IDS, 0)
         return edits.withColumns(
             {
@@ -99,33 +93,30 @@ class LayerEdits(FleetStream):
             }
         ).drop("run")
 
-    def _tick(self, fleet: Fleet, tick: datetime) -> None:
-        draft, part = fleet.draft, self._part(tick)
-        due = self._unmerged(draft)
-        if not self.ticks.is_last(tick):
-            due = due.where(f"polled_at <= timestamp_micros({epoch_micros(tick)})")
+    def _run_ticks(self, fleet: Fleet, is_due: Callable[[datetime], bool]) -> None:
+        """Run the due ticks, writing each one's edits while the next one's reports are merged."""
+        unwritten: list[Callable[[], None]] = []
+        for tick in takewhile(is_due, self.ticks.after(self._last_tick(fleet.draft))):
+            concurrently(self.run.spark, partial(self._merge_until, fleet, tick), *unwritten)
+            unwritten = [partial(self._edit_layer, fleet.draft, fleet.drivers, fleet.vehicles, tick)]
+        for write_edits in unwritten:
+            write_edits()
+
+    def _merge_until(self, fleet: Fleet, tick: datetime) -> None:
+        if backlog := Backlog(fleet.draft):
+            due = backlog.take(until=None if self.ticks.is_last(tick) else epoch_micros(tick))
+            Telematics(self.run, due, now=instant(tick)).merge(fleet, due, fleet.used_ids())
+
+    def _edit_layer(self, draft: Draft, drivers: DataFrame, vehicles: DataFrame, tick: datetime) -> None:
         features = layer_copy(self.run, draft)
-        _, ids_above = concurrently(
-            self.run.spark,
-            lambda: Telematics(self.run, due, now=F.lit(tick)).apply(fleet, part),
-            lambda: highest_object_id(draft, features),
-        )
-        edits = LayerSync(self.run, features).write_edits(part, fleet.drivers, fleet.vehicles, tick)
-        draft.write("layer", apply_edits(features, edits, ids_above))
+        ids_above = LayerSync(self.run, features).update_copy(draft, self._part(tick), drivers, vehicles, tick)
         draft.notes.setdefault(self._PUBLISHED_IDS, ids_above)
         draft.notes[self._LAST_TICK] = tick.isoformat()
 
-    def _unmerged(self, draft: Draft) -> DataFrame:
-        """The waiting reports that no tick has taken yet."""
-        if self.WAITING not in draft:
-            return empty_table(self.run.spark, schemas.TELEMATICS_REPORTS)
-        done = self._last_tick(draft)
-        waiting = draft[self.WAITING]
-        return waiting.where(f"polled_at > timestamp_micros({epoch_micros(done)})") if done else waiting
-
     def _last_tick(self, version: Version) -> datetime | None:
         noted = version.notes.get(self._LAST_TICK)
         return datetime.fromisoformat(noted) if noted else None
 
-    def _part(self, tick: datetime) -> str:
-        return f"{self.name}-{epoch_micros(tick):018d}"
+    @staticmethod
+    def _part(tick: datetime) -> str:
+        return f"tick-{epoch_micros(tick):018d}"

@@ -18,7 +18,7 @@ from crewmap.session import concurrently, materialize, spread
 from crewmap.sources.availability import parse_availability
 from crewmap.sources.contractor import parse_contractor
 from crewmap.storage.versions import Draft, VersionStore
-from crewmap.streaming.base import BatchFold, advance_clocks
+from crewmap.streaming.base import Backlog, BatchFold, advance_clocks
 
 
 class FleetStream(BatchFold):
@@ -40,34 +40,43 @@ class FleetStream(BatchFold):
         return vehicle_outcomes(self.store.latest())
 
 
-class _RedeliveredTelematics(Telematics):
-    """A batch that may repeat earlier reports, whose rejects are in the quarantine already."""
+class ReportStream(FleetStream):
+    """A stream of telematics reports, any of which may be delivered again in a later batch."""
 
-    filed: DataFrame
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return self.run.inputs.stream("telematics_reports", files_per_batch)
+
+    @abstractmethod
+    def merge_reports(self, reports: DataFrame, fleet: Fleet) -> None:
+        """Apply one batch of reports to the fleet."""
+
+    def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
+        concurrently(
+            self.run.spark,
+            lambda: self.merge_reports(batch, fleet),
+            lambda: self._quarantine_once(batch, fleet.draft, part),
+        )
 
-    def rejects(self, fleet: Fleet, rows: DataFrame) -> DataFrame:
-        return materialize(super().rejects(fleet, rows).join(self.filed, "source_id", "left_anti"))
+    def _quarantine_once(self, reports: DataFrame, draft: Draft, part: str) -> None:
+        """File the rejects. Earlier parts are consulted only if this batch reaches back into them."""
+        note = f"{self.name} highest rejected seq"
+        rejects, filed_until = materialize(quarantine.telematics_rejects(reports)), draft.notes.get(note)
+        lowest, highest = rejects.selectExpr("min(source_id)", "max(source_id)").first()
+        if lowest is not None and filed_until is not None and lowest <= filed_until:
+            filed = self.logged("quarantine", quarantine.QUARANTINE).where(f"source_id >= {lowest}")
+            rejects = materialize(rejects.join(filed, ["feed", "source_id"], "left_anti"))
+        self.run.quarantine(part, rejects)
+        draft.raise_note(note, highest)
 
 
-class TelematicsUpserts(FleetStream):
+class TelematicsUpserts(ReportStream):
     """Fold telematics reports into the fleet. Per key the highest ``seq`` wins across batches."""
 
     name = "telematics_upserts"
 
-    def source(self, files_per_batch: int | None) -> DataFrame:
-        return self.run.inputs.stream("telematics_reports", files_per_batch)
-
-    def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
-        note = f"{self.name} highest seq"
-        seen = fleet.draft.notes.get(note)
-        lowest, highest = batch.selectExpr("min(seq)", "max(seq)").first()
-        fleet.draft.raise_note(note, highest)
-        if seen is None or lowest is None or lowest > seen:
-            step = Telematics(self.run, batch)
-        else:
-            step = _RedeliveredTelematics(self.run, batch)
-            step.filed = self.logged("quarantine", quarantine.QUARANTINE).where(f"source_id >= {lowest}")
-        step.apply(fleet, part)
+    def merge_reports(self, reports: DataFrame, fleet: Fleet) -> None:
+        feed = Telematics(self.run, reports)
+        feed.merge(fleet, feed.prepared(), fleet.used_ids())
 
 
 class ContractorUpserts(FleetStream):
@@ -119,7 +128,6 @@ class AllFeeds(FleetStream):
     name = "all_feeds"
 
     FEEDS = ("availability", "contractor", "telematics")
-    WAITING = "all_feeds_waiting"
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         stream = self.run.inputs.stream
@@ -133,26 +141,17 @@ class AllFeeds(FleetStream):
         return availability.union(contractor).unionByName(reports, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
-        draft = fleet.draft
-        clocks = advance_clocks(batch, draft, *self.FEEDS)
-        arrived = draft.plus(self.WAITING, batch)
-        if None in clocks:
-            draft.write(self.WAITING, arrived)
-            return
-        is_due = f"unix_micros(polled_at) < {min(clocks)}"
-        concurrently(
-            self.run.spark,
-            lambda: self._merge_in_order(arrived.where(is_due), fleet, part),
-            lambda: draft.write(self.WAITING, arrived.where(f"NOT {is_due}")),
-        )
+        backlog = Backlog(fleet.draft)
+        clocks = advance_clocks(backlog.add(batch), fleet.draft, *self.FEEDS)
+        if None not in clocks:
+            self._merge_in_order(backlog.take(until=min(clocks) - 1), fleet, part)
 
     def finish(self) -> Self:
         def release(draft: Draft) -> None:
             part = f"{self.name}-{draft.position(self.name):012d}-finish"
-            self._merge_in_order(draft[self.WAITING], Fleet(draft, self.run.inputs), part)
-            del draft.tables[self.WAITING]
+            self._merge_in_order(Backlog(draft).take(until=None), Fleet(draft, self.run.inputs), part)
 
-        if self.WAITING in self.store.latest():
+        if Backlog(Draft(self.store, self.name)):
             self.between_batches(release)
         return self
 

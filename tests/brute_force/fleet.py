@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tests.brute_force import feeds, layer, staff
-from tests.brute_force.common import NOW, default, get, grouped, pick
+from tests.brute_force.common import NOW, default, get, grouped, pick, wall_clock
 from tests.brute_force.state import VEHICLE_COLUMNS, State, driver_rank, is_new
 
 
@@ -98,6 +98,36 @@ def vehicle_for_driver(tables):
     return rows
 
 
+def dormant_drivers(tables):
+    coming = [s for s in tables["schedules"] if s["end_time"] and s["end_time"] >= wall_clock(NOW)]
+    keys = {row["external_id"] for row in feeds.flatten_telematics_vehicles(tables)}
+    keys |= {row["external_id"] for row in feeds.scan_contractor_json(tables) if row["skilled"]}
+    keys |= {row["phone"] for row in feeds.scan_roster_csv(tables) if row["reject_reason"] != "no_phone"}
+    keys |= {shift["external_id"] for shift in coming if shift["is_deleted"] == 0}
+    matched = {row["driver_id"] for row in staff.match_employee_driver(tables)}
+    located = {row["driver_id"] for row in layer.driver_map_points(tables)}
+    return [
+        {**driver, "has_point": driver["driver_id"] in located}
+        for driver in tables["drivers"]
+        if driver["external_id"] not in keys - {None} and driver["driver_id"] not in matched
+    ]
+
+
+def unknown_tracking_units(tables):
+    carried = {vehicle["serial_no"] for vehicle in tables["vehicles"]}
+    seen_on = {(row["serial_no"] or "").upper(): row["asset_id"] for row in feeds.accepted(tables)}
+    return [
+        {
+            "serial_no": serial,
+            "records": len(own),
+            "last_heard": max(row["polled_at"] for row in own),
+            "reported_asset": seen_on.get(serial.upper()),
+        }
+        for serial, own in grouped(feeds.unit_records(tables), "serial_no").items()
+        if serial not in carried
+    ]
+
+
 def state_integrity_audit(tables):
     found = []
     for entity, table, id_column, key in (

@@ -116,6 +116,40 @@ def vehicle_trips(tables):
     ]
 
 
+def vehicle_stops(tables):
+    stops = []
+    for own in grouped(position_history(tables), "asset_id").values():
+        for before, fix, after in zip([None, *own], own, [*own[1:], None]):
+            if fix["is_moving"]:
+                continue
+            if not before or before["is_moving"] or haversine(before, fix) > 0.5:
+                stops.append([])
+            stops[-1].append({**fix, "left_by": get(after, "fix_time")})
+    return [
+        pick(
+            stop[-1],
+            "asset_id left_by",
+            start_time=stop[0]["fix_time"],
+            end_time=stop[-1]["fix_time"],
+            fixes=len(stop),
+            **mean_position(stop),
+        )
+        for stop in stops
+    ]
+
+
+def position_spikes(tables):
+    def is_leap(a, b):
+        return haversine(a, b) > max(5, 200 * ((b["fix_time"] - a["fix_time"]) / HOUR))
+
+    return [
+        {**fix, "off_by_km": haversine(before, fix)}
+        for own in grouped(position_history(tables), "asset_id").values()
+        for before, fix, after in zip(own, own[1:], own[2:])
+        if is_leap(before, fix) and is_leap(fix, after) and not is_leap(before, after)
+    ]
+
+
 def daily_vehicle_distance(tables):
     last, readings = {}, []
     for fix in position_history(tables):

@@ -1,7 +1,9 @@
 import pytest
 
 from crewmap import build_session
-from tests.odd_world import OddWorld
+from crewmap.plans import Run
+from crewmap.rules import DEFAULT_RULES
+from tests.odd_world import NOW, OddWorld
 from tests.support import World, sample_folder
 
 
@@ -10,7 +12,8 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -23,6 +26,31 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    originals = {}
+
+    def change(values):
+        for name, value in values.items():
+            originals.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def new_run(spark, tmp_path):
+    """Make runs that share this test's state and output locations."""
+
+    def make(folder, time=NOW, rules=DEFAULT_RULES):
+        return Run(spark, folder, tmp_path / "state", tmp_path / "output", time, rules)
+
+    return make
+
+
 @pytest.fixture(scope="session")
 def odd_world(spark, tmp_path_factory):
     return World.write(tmp_path_factory.mktemp("odd"), **OddWorld(seed=1).tables())
