@@ -193,6 +193,7 @@ def feed_health(
         "count_if(pos >= 0 AND reject_reason IS NOT NULL) AS rejected",
         f"count_if(pos = {WHOLE_PAYLOAD}) AS unreadable",
     )
+    # By now there is one row per feed and hour, however large the feeds are.
     next_hour = "lead(unix_micros(hour)) OVER (PARTITION BY feed ORDER BY hour)"
     counts = ("minutes_polled", "records", "rejected", "unreadable")
     return (

@@ -155,8 +155,8 @@ def spikes(history: DataFrame, top_speed_kmh: float = 200.0, least_km: float = 5
         return distance_km(f"{other}.latitude", f"{other}.longitude", f"{one}.latitude", f"{one}.longitude")
 
     def is_leap(earlier: str, later: str) -> Column:
-        reach = F.expr(f"greatest(({later}.micros - {earlier}.micros) / {HOUR} * {top_speed_kmh}, {least_km})")
-        return km(earlier, later) > reach
+        hours = f"({later}.micros - {earlier}.micros) / {HOUR}"
+        return km(earlier, later) > F.expr(f"greatest({hours} * {top_speed_kmh}, {least_km})")
 
     found = placed.where(is_leap("before", "own") & is_leap("own", "after") & ~is_leap("before", "after"))
     return found.select(*fixes.columns, km("before", "own").alias("off_by_km"))

@@ -144,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     ending.add_argument("--every", help="keep running and look for input this often, such as '1 minute'")
     ending.add_argument("--finish", action="store_true", help="take the input as complete up to the run time")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes of a feed")
-    stream.add_argument("--tick-seconds", type=int, default=60, help="how often layer_edits refreshes the map")
+    stream.add_argument("--tick-seconds", type=int, default=60, help="the time between ticks of layer_edits")
     return parser
 
 

@@ -38,6 +38,11 @@ OVERVIEW_GRID = Grid(8, 4)
 SITE_GRID = Grid(512, 256)
 
 
+def is_finite() -> Column:
+    """Whether both coordinates are real numbers, and not null, NaN or infinite."""
+    return F.expr("abs(latitude) + abs(longitude) < DOUBLE('Infinity')")
+
+
 def in_region(rules: Rules) -> Column:
     """Whether a position can place a technician; trackers send longitude 0 for 'unknown'."""
     return F.expr(f"latitude > {rules.south_border} AND longitude != 0")

@@ -6,14 +6,21 @@ and updates, and comma-separated object ids for deletes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewmap import schemas
 from crewmap.layer.edits import ATTRIBUTES_OF_ADDS
 from crewmap.operators.keyed import summarize
 from crewmap.rules import DEFAULT_RULES, Rules
-from crewmap.sources.layer import quoted, service_feature, split_object_id
+from crewmap.sources.layer import (
+    from_service,
+    service_attributes,
+    service_feature,
+    service_geometry,
+    service_name,
+)
 
 MOST_EDITS_PER_REQUEST = 1000
 
@@ -23,9 +30,11 @@ _SEND_ORDER = "CASE op WHEN 'add' THEN 1 WHEN 'delete' THEN 2 WHEN 'update' THEN
 _TARGET_FILL = 0.9
 
 
-def _feature_json(attributes: list[str]) -> str:
+def _feature_json(attributes: Iterable[str], rules: Rules) -> str:
     """SQL for an edit as JSON. Nulls are written out, since that is how a value gets cleared."""
-    feature = f"struct(struct({', '.join(attributes)}) AS attributes, geometry)"
+    fields = ", ".join(f"{name} AS {service_name(name, rules)}" for name in attributes)
+    geometry = f"CAST(geometry AS {service_geometry(rules)})"
+    feature = f"struct(struct({fields}) AS attributes, {geometry} AS geometry)"
     return f"to_json({feature}, map('ignoreNullFields', 'false'))"
 
 
@@ -37,16 +46,13 @@ def request_bodies(
     Edits are hashed into as many lots as their number calls for, so that none has to be ranked among
     all the others. A lot that still runs over is cut into several requests.
     """
-    id_field = rules.object_id_field
-    added = _feature_json([f"attributes.{name}" for name in ATTRIBUTES_OF_ADDS])
-    updated = _feature_json(
-        [f"object_id AS {quoted(id_field)}"]
-        + [f"attributes.{name}" for name in schemas.FEATURE_ATTRIBUTES if name != id_field]
-    )
+    added = _feature_json(ATTRIBUTES_OF_ADDS, rules)
+    updated = _feature_json(service_attributes(rules), rules)
+    # There are three ops, so this is at most three rows.
     lots_per_op = summarize(edits, "op", f"ceil(count(*) / {_TARGET_FILL * most_edits}D) AS lots")
-    items = edits.join(F.broadcast(lots_per_op), "op").selectExpr(
+    items = edits.select("*", "attributes.*").join(F.broadcast(lots_per_op), "op").selectExpr(
         "op",
-        "pmod(xxhash64(object_id, attributes.asset_id), lots) AS lot",
+        "pmod(xxhash64(object_id, asset_id), lots) AS lot",
         f"""CASE op WHEN 'add' THEN {added} WHEN 'update' THEN {updated}
                     ELSE CAST(object_id AS STRING) END AS item""",
     )
@@ -63,7 +69,6 @@ def request_bodies(
 
 def read_requests(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The edits in a folder of request bodies, each with ``send_order`` and its ``payload``'s name."""
-    id_field = rules.object_id_field
     bodies = (
         spark.read.schema("body STRING")
         .text(folder, recursiveFileLookup=True)
@@ -72,9 +77,9 @@ def read_requests(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
     )
     request = ("op", "send_order", "payload")
     features = bodies.where("op != 'delete'").select(
-        *request, F.inline(F.from_json("body", f"ARRAY<{service_feature(id_field)}>"))
+        *request, F.inline(F.from_json("body", f"ARRAY<{service_feature(rules)}>"))
     )
     deletes = bodies.where("op = 'delete'").selectExpr(
         *request, "explode(CAST(split(body, ',') AS ARRAY<BIGINT>)) AS object_id"
     )
-    return split_object_id(features, id_field).unionByName(deletes, allowMissingColumns=True)
+    return from_service(features, rules).unionByName(deletes, allowMissingColumns=True)

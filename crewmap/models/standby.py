@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewmap.functions.geo import is_finite
 from crewmap.operators.keyed import summarize
 from crewmap.session import materialize_counted
 
@@ -28,7 +31,7 @@ def learn_centres(positions: DataFrame, count: int = 12, seed: int = 1) -> DataF
     k-means does the search. It may stop early or leave a centre without technicians, so its answer
     is then checked, and corrected until every centre is in use and has settled.
     """
-    placed = positions.selectExpr(*_PLANE).where("NOT isnan(x - x + y - y)")
+    placed = positions.where(is_finite()).selectExpr(*_PLANE)
     places, distinct = materialize_counted(summarize(placed, ["x", "y"], "count(*) AS people"))
     count = min(count, distinct)
     centres: list[Centre] = [(0.0, 0.0)][:count]
@@ -50,7 +53,7 @@ def _improve(places: DataFrame, centres: list[Centre], count: int) -> list[Centr
         "sum(x * people) / sum(people)",
         "sum(y * people) / sum(people)",
     ).collect()
-    settled = all(abs(complex(x, y) - complex(*centres[no])) <= _SETTLED_KM for no, x, y in means)
+    settled = all(math.dist((x, y), centres[no]) <= _SETTLED_KM for no, x, y in means)
     if len(means) == count:
         return None if settled else [(x, y) for _, x, y in means]
     farthest = assigned.orderBy(F.desc("nearest.distance_km"), "x", "y").take(count - len(means))

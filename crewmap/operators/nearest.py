@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmap.functions.geo import EARTH_RADIUS_KM, distance_km
+from crewmap.functions.geo import EARTH_RADIUS_KM, distance_km, is_finite
 from crewmap.operators.keyed import first_per_key, look_up, summarize
 from crewmap.session import materialize
 
@@ -59,7 +59,7 @@ def _in_space(rows: DataFrame, top_width: float) -> DataFrame:
     """Add 3D coordinates in kilometres, and their place on the finest grid."""
     finest_width = top_width / 2 ** (_BITS_PER_LEVEL * _DEEPEST_LEVEL)
     return (
-        rows.where("NOT isnan(sin(latitude + longitude))")
+        rows.where(is_finite())
         .selectExpr(
             "*",
             f"{EARTH_RADIUS_KM} * cos(radians(latitude)) * cos(radians(longitude)) AS x",

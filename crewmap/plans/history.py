@@ -27,6 +27,7 @@ def load_position_history(run: Run) -> DataFrame:
     reader = run.spark.read.schema(days.schema)
     if run.outputs.exists("position_history"):
         arrived = materialize(days)
+        # One value per calendar day; as literals they keep all other days from being read.
         touched = [day for (day,) in arrived.select("local_date").distinct().collect()]
         stored = reader.parquet(folder).where(F.col("local_date").isin(touched))
         days = history_of(arrived.unionByName(stored), run.rules)

@@ -9,5 +9,6 @@ WITH numbered AS (
     FROM numbered
     GROUP BY asset_id, external_id, run
 )
-SELECT * EXCLUDE (reports), lead(valid_from) OVER (PARTITION BY asset_id ORDER BY first_seq) AS valid_to, reports
+SELECT * EXCLUDE (reports),
+    lead(valid_from) OVER (PARTITION BY asset_id ORDER BY first_seq) AS valid_to, reports
 FROM runs

@@ -16,7 +16,8 @@ SELECT DISTINCT
     r.location.signal_source AS signal_source,
     r.odometer.value / 1000 AS odometer,
     fuel_type, fuel_consumption,
-    CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+    CASE WHEN regexp_full_match(
+             time_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
          THEN try_cast(regexp_replace(time_text, '(T[\d:.]+)$', '\1Z') AS TIMESTAMPTZ)
     END AS location_timestamp,
     CASE WHEN coalesce(asset_id, '') = '' THEN 'no_asset'

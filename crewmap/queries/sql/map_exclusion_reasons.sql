@@ -5,7 +5,8 @@ SELECT d.driver_id, p.vehicle_id,
          WHEN p.driver_id IS NULL THEN 'out_of_region'
          WHEN (p.external_id != '' AND p.asset_id != '') IS NOT TRUE THEN 'missing_key'
          WHEN row_number() OVER (
-             PARTITION BY p.asset_id, p.external_id != '' ORDER BY p.last_updated NULLS FIRST, p.vehicle_id DESC
+             PARTITION BY p.asset_id, p.external_id != ''
+             ORDER BY p.last_updated NULLS FIRST, p.vehicle_id DESC
          ) > 1 THEN 'shared_asset'
          WHEN p.last_updated IS NULL THEN 'no_time'
          WHEN p.longitude > 8 THEN 'hidden'

@@ -8,7 +8,8 @@ WITH judged AS (
     ) ON leader = external_id
     GROUP BY ALL
 ), numbered AS (
-    SELECT *, count(*) FILTER (NOT unled) OVER (PARTITION BY vakt_location ORDER BY from_time) AS gap FROM judged
+    SELECT *, count(*) FILTER (NOT unled) OVER (PARTITION BY vakt_location ORDER BY from_time) AS gap
+    FROM judged
 )
 SELECT vakt_location, min(from_time) AS from_time, max(to_time) AS to_time,
     list_unique(flatten(list(present)))::BIGINT AS people

@@ -10,7 +10,8 @@ WITH arrays AS (
         list_transform(
             [item ->> '$.LastPosition.TimestampUtc', item ->> '$.LoggedInPerson.VehicleLoggedInSinceUtc'],
             lambda t: CASE
-                WHEN regexp_full_match(t, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+                WHEN regexp_full_match(
+                    t, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
                 THEN try_cast(regexp_replace(t, '(T[\d:.]+)$', '\1Z') AS TIMESTAMPTZ) END
         ) AS times
     FROM elements

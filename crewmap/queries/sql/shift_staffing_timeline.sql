@@ -1,6 +1,8 @@
 -- Each post's time cut into stretches with a steady number of people.
 WITH counted AS (
-    SELECT vakt_location, from_time, to_time, count(external_id) AS on_shift FROM {{post_presence}} GROUP BY ALL
+    SELECT vakt_location, from_time, to_time, count(external_id) AS on_shift
+    FROM {{post_presence}}
+    GROUP BY ALL
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY vakt_location ORDER BY from_time)
         - row_number() OVER (PARTITION BY vakt_location, on_shift ORDER BY from_time) AS stretch

@@ -49,12 +49,15 @@ class Rules:
     # What the map service calls the attribute that holds a feature's object id.
     object_id_field: str = "OBJECTID"
 
+    # Our name and the map service's, for the fields of a feature that it names differently.
+    layer_fields: tuple[tuple[str, str], ...] = ()
+
     @classmethod
     def from_json(cls, text: str) -> Rules:
         """Build rules from a JSON object; settings that it leaves out keep their defaults."""
         values = json.loads(text)
-        if "courses" in values:
-            values["courses"] = tuple((course_id, label) for course_id, label in values["courses"])
+        for name in values.keys() & {"courses", "layer_fields"}:
+            values[name] = tuple(dict(values[name]).items())
         return cls(**values)
 
 

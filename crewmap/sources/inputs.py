@@ -28,7 +28,7 @@ class Inputs:
         self.rules = rules
         self.folder = Folder(spark, root)
         self._given: dict[str, DataFrame] = {}
-        read_pages = partial(layer.read_layer_pages, id_field=rules.object_id_field)
+        read_pages = partial(layer.read_layer_pages, rules=rules)
         self._raw_forms = {
             "telematics_reports": {
                 "telematics_reports": telematics.read_report_files,
@@ -41,6 +41,7 @@ class Inputs:
             "safety_cards": {"safety_cards": staff.read_card_files},
             "course_completions": {"course_completions": self._read_every_course},
             "layer_features": {"layer_features": read_pages},
+            "edit_results": {"edit_results": layer.read_answer_files},
         }
 
     def __getitem__(self, name: str) -> DataFrame:

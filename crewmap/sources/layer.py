@@ -1,4 +1,4 @@
-"""Exports of the map layer: JSON pages of features."""
+"""What the map service sends: exported pages of features, and its answers to updates."""
 
 from __future__ import annotations
 
@@ -6,45 +6,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmap import schemas
-from crewmap.sources.payloads import Reader, parse_json
+from crewmap.rules import DEFAULT_RULES, Rules
+from crewmap.sources.payloads import Reader, parse_json, read_payload_files
 
+_ANSWER = """
+    STRUCT<updateResults ARRAY<STRUCT<
+        objectId BIGINT, success BOOLEAN,
+        error STRUCT<code INT, description STRING, details ARRAY<STRING>>>>>
+"""
 
-def quoted(field: str) -> str:
-    """A field name as an identifier, whatever characters it holds."""
-    return "`" + field.replace("`", "``") + "`"
 
+def service_name(field: str, rules: Rules) -> str:
+    """What the map service calls one of our fields, quoted as an identifier."""
+    name = {"object_id": rules.object_id_field, **dict(rules.layer_fields)}.get(field, field)
+    return "`" + name.replace("`", "``") + "`"
 
-def service_feature(id_field: str) -> str:
-    """The type of a feature as the map service sees it, with the object id among its attributes."""
-    own_field = "" if id_field in schemas.FEATURE_ATTRIBUTES else f"{quoted(id_field)} BIGINT, "
-    attributes = f"STRUCT<{own_field}{schemas.ATTRIBUTE_FIELDS}>"
-    return f"STRUCT<attributes {attributes}, geometry {schemas.GEOMETRY}>"
 
+def service_attributes(rules: Rules) -> dict[str, str]:
+    """Our names and types of the service's attributes, of which the object id is one."""
+    own_name = service_name("object_id", rules)
+    others = {n: kind for n, kind in schemas.FEATURE_ATTRIBUTES.items() if service_name(n, rules) != own_name}
+    return {"object_id": "BIGINT", **others}
 
-def split_object_id(features: DataFrame, id_field: str) -> DataFrame:
-    """Move the object id out of ``attributes`` into a column of its own."""
-    others = [name for name in features.columns if name != "attributes"]
-    if id_field in schemas.FEATURE_ATTRIBUTES:
-        return features.selectExpr(f"attributes.{id_field} AS object_id", "attributes", *others)
-    # A cast renames by position, so an id field such as 'ID' cannot be confused with 'id'.
-    renamed = f"CAST(attributes AS STRUCT<object_id BIGINT, {schemas.ATTRIBUTE_FIELDS}>) AS given"
-    attributes = ", ".join(f"given.{name}" for name in schemas.FEATURE_ATTRIBUTES)
-    return features.selectExpr(renamed, *others).selectExpr(
-        "given.object_id", f"struct({attributes}) AS attributes", *others
+
+def service_geometry(rules: Rules) -> str:
+    """The type of a geometry as the service writes it."""
+    return schemas.GEOMETRY.replace("spatial_reference", service_name("spatial_reference", rules))
+
+
+def service_feature(rules: Rules) -> str:
+    """The type of a feature as the service writes it."""
+    fields = (f"{service_name(name, rules)} {kind}" for name, kind in service_attributes(rules).items())
+    return f"STRUCT<attributes STRUCT<{', '.join(fields)}>, geometry {service_geometry(rules)}>"
+
+
+def from_service(features: DataFrame, rules: Rules) -> DataFrame:
+    """Give the service's features our field names, and the object id a column of its own."""
+    sent = service_attributes(rules)
+    fields = ", ".join(f"{name} {kind}" for name, kind in sent.items())
+    attributes = (f"sent.{n if n in sent else 'object_id'} AS {n}" for n in schemas.FEATURE_ATTRIBUTES)
+    # A cast renames by position, so that a field such as 'ID' cannot be confused with 'id'.
+    return features.selectExpr("*", f"CAST(attributes AS STRUCT<{fields}>) AS sent").selectExpr(
+        "* EXCEPT (attributes, geometry, sent)",
+        "sent.object_id",
+        f"struct({', '.join(attributes)}) AS attributes",
+        f"CAST(geometry AS {schemas.GEOMETRY}) AS geometry",
     )
 
 
 def read_layer_pages(
-    reader: Reader, folder: str, id_field: str, page_per_line: bool = False
+    reader: Reader, folder: str, rules: Rules = DEFAULT_RULES, page_per_line: bool = False
 ) -> DataFrame:
-    """Features from exported pages, shaped like the ``layer_features`` table.
+    """Features from exported pages, one per file or per line, shaped like ``layer_features``.
 
-    ``id_field`` is the service's name for the object id. A file holds one page, or one per line.
     An unreadable page fails the job, since its features would otherwise all be added again.
     """
     pages = reader.text(folder, wholetext=not page_per_line)
     features = F.coalesce(
-        parse_json("value", f"STRUCT<features ARRAY<{service_feature(id_field)}>>")["features"],
+        parse_json("value", f"STRUCT<features ARRAY<{service_feature(rules)}>>")["features"],
         F.expr("raise_error('Unreadable page of the layer export: ' || _metadata.file_name)"),
     )
-    return split_object_id(pages.select(F.inline(features)), id_field)
+    return from_service(pages.select(F.inline(features)), rules)
+
+
+def read_answer_files(reader: Reader, folder: str) -> DataFrame:
+    """Update results from numbered files, one per request, shaped like ``edit_results``."""
+    results = F.inline(parse_json("body", _ANSWER)["updateResults"])
+    answers = read_payload_files(reader, folder).select("payload_id", "polled_at", results)
+    return answers.selectExpr(
+        "payload_id AS call_id", "objectId AS object_id", "polled_at AS sent_at", "success", "error"
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmap import schemas
@@ -16,10 +18,16 @@ from crewmap.sources.payloads import (
 )
 
 
+def _parse(text: Column | str, schema: str) -> Column:
+    """Parse JSON whose fields are the schema's in camel case, as the staff system writes them."""
+    as_sent = re.sub(r"_([a-z])", lambda letter: letter[1].upper(), schema)
+    return parse_json(text, as_sent).cast(schema)
+
+
 def read_employee_files(reader: Reader, folder: str) -> DataFrame:
     """Employees from numbered pages, each a JSON array. An unreadable page fails the job."""
     page = F.coalesce(
-        parse_json("body", f"ARRAY<STRUCT<{schemas.EMPLOYEE_FIELDS}>>"),
+        _parse("body", f"ARRAY<STRUCT<{schemas.EMPLOYEE_FIELDS}>>"),
         F.expr("raise_error('Unreadable page of the staff list: ' || payload_id)"),
     )
     return (
@@ -33,7 +41,7 @@ def read_card_files(reader: Reader, folder: str) -> DataFrame:
     """Cards from one ``<employee_id>.json`` array per person; null if it cannot be read."""
     return read_files(reader, folder).select(
         F.regexp_replace("file_name", r"\.json\z", "").alias("employee_id"),
-        parse_json(utf8_text("content"), schemas.CARD_LIST).alias("cards"),
+        _parse(utf8_text("content"), schemas.CARD_LIST).alias("cards"),
     )
 
 
@@ -42,5 +50,5 @@ def read_completion_folders(reader: Reader, folder: str) -> DataFrame:
 
     An unreadable file fails the job: skipping it would take the course away from everyone in it.
     """
-    reader = reader.schema(schemas.COURSE_COMPLETIONS).options(multiLine=True, mode="FAILFAST")
-    return reader.json(folder).select("course_id", "employee_id")
+    reader = reader.schema("course_id STRING, employeeId STRING").options(multiLine=True, mode="FAILFAST")
+    return reader.json(folder).selectExpr("course_id", "employeeId AS employee_id")

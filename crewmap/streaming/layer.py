@@ -108,8 +108,8 @@ class LayerEdits(ReportStream):
             Telematics(self.run, due, now=instant(tick)).merge(fleet, due, fleet.used_ids())
 
     def _edit_layer(self, draft: Draft, drivers: DataFrame, vehicles: DataFrame, tick: datetime) -> None:
-        features = layer_copy(self.run, draft)
-        ids_above = LayerSync(self.run, features).update_copy(draft, self._part(tick), drivers, vehicles, tick)
+        sync = LayerSync(self.run, layer_copy(self.run, draft))
+        ids_above = sync.update_copy(draft, self._part(tick), drivers, vehicles, tick)
         draft.notes.setdefault(self._PUBLISHED_IDS, ids_above)
         draft.notes[self._LAST_TICK] = tick.isoformat()
 

@@ -77,7 +77,8 @@ class PositionWindows(StreamJob):
 
     A fix whose time is more than an hour from its poll goes to a side table, before it can drag the
     watermark ahead. The others cannot be more than two hours out of order, so none is ever dropped.
-    Grouping by vehicle first makes the distinct counts exact without keeping a set per cell.
+    Grouping by report, then vehicle, then cell counts exactly without keeping a set per cell, and
+    each step shrinks its input before the shuffle.
     """
 
     name = "position_windows"
@@ -91,27 +92,25 @@ class PositionWindows(StreamJob):
     _WINDOW = "15 minutes"
     _CLOCK_SLACK = HOUR
 
-    # Spark numbers a query's stateful operators from its end: per cell, per vehicle, copies.
-    _PER_VEHICLE_OPERATOR = 1
+    # Spark numbers a query's stateful operators from its end: per cell, per vehicle, per report.
+    _PER_REPORT_OPERATOR = 2
 
     def writers(self, files_per_batch: int | None) -> dict[str, DataStreamWriter]:
         fixes = position_fixes(self.run.inputs.stream("telematics_reports", files_per_batch))
         timely = f"abs(unix_micros(polled_at) - unix_micros(fix_time)) <= {self._CLOCK_SLACK}"
-        per_vehicle = (
+        per_report = (
             fixes.where(timely)
             .withColumns(OVERVIEW_GRID.cell())
-            .select("seq", "fix_time", "cell_y", "cell_x", "asset_id", "is_moving")
             .withWatermark("fix_time", f"{2 * self._CLOCK_SLACK // SECOND + 1} seconds")
-            .dropDuplicates(["seq", "fix_time"])
-            .groupBy(F.window("fix_time", self._WINDOW), "cell_y", "cell_x", "asset_id")
-            .agg(F.expr("count(*) AS reports"), F.expr("max(is_moving) AS is_moving"))
+            .groupBy(F.window("fix_time", self._WINDOW), "cell_y", "cell_x", "asset_id", "is_moving", "seq")
+            .count()
         )
         untimely = (
             fixes.where(f"NOT {timely}")
             .withWatermark("polled_at", f"{self._CLOCK_SLACK // SECOND} seconds")
             .dropDuplicates(["seq", "polled_at"])
         )
-        tables = {self.name: self._per_cell(per_vehicle), self.SET_ASIDE: untimely}
+        tables = {self.name: self._per_cell(per_report), self.SET_ASIDE: untimely}
         return {
             table: rows.writeStream.format("parquet").option("path", self.run.outputs.path(table))
             for table, rows in tables.items()
@@ -120,14 +119,16 @@ class PositionWindows(StreamJob):
     def result(self) -> DataFrame:
         """The closed windows from the output table, and the open ones from the query's state."""
         state = self.run.spark.read.format("statestore").load(
-            self.checkpoint(self.name), operatorId=self._PER_VEHICLE_OPERATOR
+            self.checkpoint(self.name), operatorId=self._PER_REPORT_OPERATOR
         )
-        still_open = state.selectExpr("key.*", "value.count AS reports", "value.max AS is_moving")
         closed = self.run.spark.read.schema(self.COUNTS).parquet(self.run.outputs.path(self.name))
-        return closed.unionByName(self._per_cell(still_open))
+        return closed.unionByName(self._per_cell(state.select("key.*")))
 
     @staticmethod
-    def _per_cell(per_vehicle: DataFrame) -> DataFrame:
+    def _per_cell(per_report: DataFrame) -> DataFrame:
+        per_vehicle = per_report.groupBy("window", "cell_y", "cell_x", "asset_id").agg(
+            F.expr("count(*) AS reports"), F.expr("max(is_moving) AS is_moving")
+        )
         counts = per_vehicle.groupBy("window", "cell_y", "cell_x").agg(
             F.expr("sum(reports) AS reports"),
             F.expr("count(*) AS assets"),

@@ -86,7 +86,8 @@ class State:
         driver_id = self._link(record["external_id"], "contractor")
         if not record["reject_reason"] and driver_id is not None:
             columns = "license_plate make status latitude longitude speed direction location_timestamp"
-            self._put_vehicle(record["asset_id"], pick(record, columns, driver_id=driver_id, last_updated=now))
+            values = pick(record, columns, driver_id=driver_id, last_updated=now)
+            self._put_vehicle(record["asset_id"], values)
 
     def take_roster(self, line):
         if line["reject_reason"] == "no_phone":

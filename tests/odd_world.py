@@ -83,10 +83,11 @@ class OddWorld:
         return [(n, self.mostly(t, self.poll_time(), share=0.05)) for n, t in zip(self.ids(count), times)]
 
     def drivers(self):
+        keys = [*self.keys[:38], "ab", "00123456"]
         return [
             {
                 "driver_id": driver_id,
-                "external_id": self.mostly(self.one_of(*self.keys[:38], "ab", "00123456"), None, "", "@", share=0.1),
+                "external_id": self.mostly(self.one_of(*keys), None, "", "@", share=0.1),
                 "name": self.text("name"),
                 "email": self.email(),
                 "phone_number": self.phone(),
@@ -216,7 +217,8 @@ class OddWorld:
             items += self.mostly([], [None], [7, {}])
             body = json.dumps(items, ensure_ascii=self.one_of(True, False), indent=self.one_of(None, 1))
             broken = (None, "", body[:-1], body + body, body + "]", '{"Message":"busy"}', "<html>", "null")
-            rows.append({"payload_id": payload_id, "polled_at": polled_at, "body": self.mostly(body, *broken)})
+            body = self.mostly(body, *broken)
+            rows.append({"payload_id": payload_id, "polled_at": polled_at, "body": body})
         return rows
 
     def xml_unit(self, polled_at):
@@ -243,7 +245,8 @@ class OddWorld:
             body = self.one_of("", '<?xml version="1.0" encoding="UTF-8"?>\n', "<!-- a -->") + root
             wrong_root = root.replace("Positions>", "Fault>")
             broken = (None, "", body[:-12], body + root, body + "x", wrong_root, "<Positions/>")
-            rows.append({"payload_id": payload_id, "polled_at": polled_at, "body": self.mostly(body, *broken)})
+            body = self.mostly(body, *broken)
+            rows.append({"payload_id": payload_id, "polled_at": polled_at, "body": body})
         return rows
 
     def roster_line(self, header):
@@ -289,14 +292,16 @@ class OddWorld:
 
     def card(self):
         names = ("LfS", "AfA", "GP2", "AT", "AT", "lfs", "AT ", "", None)
-        approvals = [self.mostly({"short_name": self.one_of(*names)}, None) for _ in range(self.random.randrange(3))]
+        count = self.random.randrange(3)
+        approvals = [self.mostly({"short_name": self.one_of(*names)}, None) for _ in range(count)]
         area = self.one_of("Lærling trinn 1", "Nett, Lærling trinn 1b", "LÆRLING trinn 2", "Nett", None)
-        return self.mostly({"area_of_validity": area, "approvals": self.mostly(approvals, None)}, None, share=0.1)
+        card = {"area_of_validity": area, "approvals": self.mostly(approvals, None)}
+        return self.mostly(card, None, share=0.1)
 
     def safety_cards(self):
         return [
-            {"employee_id": person, "cards": self.mostly([self.card() for _ in range(n % 4)], None, share=0.1)}
-            for n, person in enumerate([*self.people[5:], "", "stranger"])
+            {"employee_id": key, "cards": self.mostly([self.card() for _ in range(n % 4)], None, share=0.1)}
+            for n, key in enumerate([*self.people[5:], "", "stranger"])
         ]
 
     def course_completions(self):
@@ -334,19 +339,22 @@ class OddWorld:
             )
         return rows
 
+    def error(self):
+        return {
+            "code": self.one_of(1000, None),
+            "description": self.text("why"),
+            "details": self.one_of(None, [], ["locked", None, "locked"], ["too long"]),
+        }
+
     def edit_results(self, features):
         objects = [feature["object_id"] for feature in features[:20]] + [1, 2]
-        details = (None, [], ["locked", None, "locked"], ["too long"])
         return [
             {
                 "call_id": call_id,
                 "object_id": object_id,
                 "sent_at": self.near(sent_at),
                 "success": self.one_of(True, False, None),
-                "error": self.mostly(
-                    {"code": self.one_of(1000, None), "description": self.text("why"), "details": self.one_of(*details)},
-                    None,
-                ),
+                "error": self.mostly(self.error(), None),
             }
             for call_id, sent_at in self.polls(25)
             for object_id in self.random.sample(objects, self.random.randrange(1, 9))

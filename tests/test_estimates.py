@@ -42,8 +42,9 @@ def test_fleet_sizes_from_sketches_loaded_in_overlapping_parts(new_run, world, t
     periods, rows = grouped(placed, "grain period_start"), rows_of(active_fleet(sketches))
     assert len(rows) == len(periods)
     for row in rows:
+        own = periods[row["grain"], row["period_start"]]
         for kind, path in KEYS.items():
-            true = len({get(report, path) for report in periods[row["grain"], row["period_start"]]} - {None, ""})
+            true = len({get(report, path) for report in own} - {None, ""})
             assert abs(row[f"{kind}s"] - true) <= max(2, 0.05 * true)
 
 
@@ -112,7 +113,8 @@ def test_technicians_are_recognised_without_seeing_test_labels(spark, new_run, s
     assert len(rows) == len(tables["drivers"])
     assert all(0 <= row["score"] <= 1 for row in rows)
     by_label = grouped((row for row in rows if row["split"] == "test"), "label")
-    wins = [(a["score"] > b["score"]) + (a["score"] == b["score"]) / 2 for a in by_label[1] for b in by_label[0]]
+    pairs = [(a["score"], b["score"]) for a in by_label[1] for b in by_label[0]]
+    wins = [(a > b) + (a == b) / 2 for a, b in pairs]
     (reported,) = values(run.outputs.read("technician_quality", "roc_area DOUBLE"), "roc_area")
     assert fmean(wins) >= 0.8
     assert reported == pytest.approx(fmean(wins), abs=0.01)
@@ -123,14 +125,15 @@ def test_technicians_are_recognised_without_seeing_test_labels(spark, new_run, s
         for driver in tables["drivers"]
     ]
     other = World.write(tmp_path / "flipped", **{**tables, "drivers": flipped})
-    scores = dict(values(staff_queries.predict_missing_technicians(spark, other.folder), "driver_id", "score"))
+    again = staff_queries.predict_missing_technicians(spark, other.folder)
+    scores = dict(values(again, "driver_id", "score"))
     assert scores == pytest.approx({row["driver_id"]: row["score"] for row in rows}, abs=1e-6)
 
 
 def test_drivers_are_scored_even_without_any_label(spark, tmp_path):
     world = World.write(tmp_path, drivers=[{"driver_id": 1, "is_montor": 1}])
-    ((split, score),) = values(staff_queries.predict_missing_technicians(spark, world.folder), "split", "score")
-    assert (split, score) == ("unlabelled", pytest.approx(0.5))
+    scored = staff_queries.predict_missing_technicians(spark, world.folder)
+    assert values(scored, "split", "score") == [("unlabelled", pytest.approx(0.5))]
 
 
 def test_availability_is_forecast_without_seeing_test_answers(spark, new_run, sample_world, tmp_path):
@@ -145,7 +148,9 @@ def test_availability_is_forecast_without_seeing_test_answers(spark, new_run, sa
     assert reported == [pytest.approx(error)]
 
     silenced = [
-        {**row, "body": (row["body"] or "").replace("DriverAvailable", "Other")} if row["polled_at"] >= test_from else row
+        {**row, "body": (row["body"] or "").replace("DriverAvailable", "Other")}
+        if row["polled_at"] >= test_from
+        else row
         for row in sample_world.tables["availability_payloads"]
     ]
     other = World.write(tmp_path / "silenced", availability_payloads=silenced)

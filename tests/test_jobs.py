@@ -31,7 +31,8 @@ def without(world, missing, folder):
 
 
 def lines_in(folder):
-    return [line for file in Path(folder).rglob("part-*") for line in file.read_text("utf-8").split("\n") if line]
+    texts = (file.read_text("utf-8") for file in Path(folder).rglob("part-*"))
+    return [line for text in texts for line in text.split("\n") if line]
 
 
 @pytest.mark.parametrize(
@@ -75,7 +76,8 @@ def test_a_cycle_stopped_between_feeds_resumes(new_run, odd_world, monkeypatch):
     assert_same_rows(driver_outcomes(run.store().latest()), expected.driver_rows())
     assert_same_rows(vehicle_outcomes(run.store().latest()).drop("action"), expected.vehicle_rows())
     filed = run.outputs.read("quarantine", QUARANTINE).where("feed != 'map'").drop("raw", "run")
-    assert_same_rows(filed, [row for row in brute_feeds.quarantine_bad_rows(tables) if row["feed"] != "roster"])
+    rejects = brute_feeds.quarantine_bad_rows(tables)
+    assert_same_rows(filed, [row for row in rejects if row["feed"] != "roster"])
 
 
 def test_a_rerun_changes_nothing_but_a_later_run_does(new_run, odd_world):

@@ -66,11 +66,13 @@ def test_as_of_join_at_the_same_moment(spark, strictly_before, at_five):
 
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, dice):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 2000)]
-    edges += [(dice.randrange(5000, 5400), dice.randrange(5000, 5400)) for _ in range(150)] + [(9, 9), (-1, -1)]
+    edges += [(dice.randrange(5000, 5400), dice.randrange(5000, 5400)) for _ in range(150)]
+    edges += [(9, 9), (-1, -1)]
     neighbours = grouped([{"a": a, "b": b} for x, y in edges if x != y for a, b in ((x, y), (y, x))], "a")
     expected = components(list(neighbours), lambda node: [edge["b"] for edge in neighbours[node]])
     found = grouped(rows_of(connected_components(frame(spark, "a BIGINT, b BIGINT", *edges))), "component")
-    assert sorted(sorted(row["node"] for row in own) for own in found.values()) == sorted(map(sorted, expected))
+    members = [sorted(row["node"] for row in own) for own in found.values()]
+    assert sorted(members) == sorted(map(sorted, expected))
 
 
 def test_nearest_in_crowds_at_the_pole_and_across_the_date_line(spark, dice):
@@ -80,8 +82,8 @@ def test_nearest_in_crowds_at_the_pole_and_across_the_date_line(spark, dice):
         for number in range(count):
             north, east, spread = dice.choice(areas)
             east += dice.uniform(-180, 180) if north > 89 else dice.uniform(-spread, spread)
-            position = {"latitude": north + dice.uniform(-spread, spread), "longitude": (east + 180) % 360 - 180}
-            rows.append({id_column: number, **position})
+            north += dice.uniform(-spread, spread)
+            rows.append({id_column: number, "latitude": north, "longitude": (east + 180) % 360 - 180})
         return rows
 
     points, targets = scatter("point_id", 300), scatter("target_id", 600)

@@ -16,6 +16,8 @@ BRUTE_FORCE = {
     if hasattr(module, name)
 }
 
+WITH_SQL = [name for name in QUERIES if sql.has_statement(name.removeprefix("stream_"))]
+
 # Their form is free; what must hold for them is tested with the jobs that write them.
 FREE_COLUMNS = ("raw", "payload", "new_id")
 
@@ -38,7 +40,7 @@ def test_on_odd_rows(spark, odd_world, name):
     assert_same_rows(answer(spark, name, odd_world), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name.removeprefix("stream_"))])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_against_sql(spark, sample_world, name):
     expected = answer_of_sql(name.removeprefix("stream_"), sample_world)
     assert expected

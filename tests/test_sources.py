@@ -1,12 +1,14 @@
 """Raw files give the same rows as tables do. All payloads here are made up, many broken on purpose."""
 
 import json
+import re
 from datetime import UTC, datetime
 
 import pytest
 
 from crewmap import Rules, schemas
 from crewmap.layer.edits import feature_overview, flat
+from crewmap.layer.requests import request_bodies
 from crewmap.sources.availability import parse_availability
 from crewmap.sources.contractor import parse_contractor
 from crewmap.sources.inputs import Inputs, MissingInput
@@ -26,6 +28,11 @@ def land(folder, name, content):
     path.write_bytes(content.encode() if isinstance(content, str) else content)
 
 
+def as_sent(value):
+    """JSON with its field names in camel case."""
+    return re.sub(r'_([a-z])(?=\w*":)', lambda letter: letter[1].upper(), json.dumps(value))
+
+
 def payloads(spark, *bodies):
     return frame(spark, schemas.PAYLOADS, *((number, NOW, body) for number, body in enumerate(bodies)))
 
@@ -46,8 +53,8 @@ def test_a_file_without_a_number_is_an_error(spark, tmp_path):
 
 def test_telematics_responses_are_numbered_by_file_and_place(spark, tmp_path, new_run):
     fix = {"latitude": 62, "longitude": 6.5, "timestamp": "2024-10-28T11:59:00Z"}
-    first = {"items": [{"asset_id": "a", "location": {}, "odometer": {}}, {"asset_id": "b", "location": None}]}
-    land(tmp_path, "in/telematics_reports/7_20241028T115900Z.json", "﻿" + json.dumps(first))
+    first = [{"asset_id": "a", "location": {}, "odometer": {}}, {"asset_id": "b", "location": None}]
+    land(tmp_path, "in/telematics_reports/7_20241028T115900Z.json", "\ufeff" + json.dumps({"items": first}))
     land(tmp_path, "in/telematics_reports/8_20241028T120000Z.json", '{"items": [{"asset_id": "cut')
     land(tmp_path, "in/telematics_reports/9_20241028T120000Z.json", {"items": []})
     last = {"items": [{"asset_id": "a", "location": fix, "odometer": {"value": 12500}}]}
@@ -68,13 +75,13 @@ def test_telematics_responses_are_numbered_by_file_and_place(spark, tmp_path, ne
 def test_staff_files_equal_the_tables(spark, odd_world, tmp_path):
     tables = odd_world.tables
     employees = [{k: v for k, v in row.items() if k != "seq"} for row in tables["employees"]]
-    land(tmp_path, "employees/9.json", employees[:40])
-    land(tmp_path, "employees/10.json", employees[40:])
+    land(tmp_path, "employees/9.json", as_sent(employees[:40]))
+    land(tmp_path, "employees/10.json", as_sent(employees[40:]))
     cards = {row["employee_id"]: row["cards"] for row in tables["safety_cards"] if row["employee_id"]}
     for person, own in cards.items():
-        land(tmp_path, f"safety_cards/{person}.json", "<html>Timed out</html>" if own is None else own)
+        land(tmp_path, f"safety_cards/{person}.json", "Timed out" if own is None else as_sent(own))
     for course, passed in grouped(tables["course_completions"], "course_id").items():
-        listed = [{"employee_id": row["employee_id"]} for row in passed]
+        listed = [{"employeeId": row["employee_id"]} for row in passed]
         land(tmp_path, f"course_completions/course_id={course}/all.json", listed)
 
     inputs = Inputs(spark, tmp_path)
@@ -88,8 +95,8 @@ def test_staff_files_equal_the_tables(spark, odd_world, tmp_path):
 @pytest.mark.parametrize(
     ("name", "file", "content"),
     [
-        ("employees", "1.json", '[{"employee_id": "cut'),
-        ("course_completions", "course_id=C41/all.json", '[{"employee_id": "cut'),
+        ("employees", "1.json", '[{"employeeId": "cut'),
+        ("course_completions", "course_id=C41/all.json", '[{"employeeId": "cut'),
         ("layer_features", "1.json", '{"features": [{"attri'),
         ("layer_features", "1.json", '{"error": {"code": 498}}'),
     ],
@@ -113,6 +120,29 @@ def test_layer_pages_equal_the_table(spark, odd_world, tmp_path, id_field, page_
     assert_same_rows(flat(read), rows_of(flat(Inputs(spark, odd_world.folder)["layer_features"])))
 
 
+def test_the_service_may_name_fields_its_own_way(spark, tmp_path):
+    names = {"asset_id": "assetid", "spatial_reference": "spatialReference"}
+    rules = Rules.from_json(json.dumps({"object_id_field": "id", "layer_fields": names}))
+    geometry = {"x": 6.0, "y": 62.0, "spatialReference": {"wkid": 4326}}
+    feature = {"attributes": {"id": 5, "assetid": "van"}, "geometry": geometry}
+    land(tmp_path, "layer_features/1.json", {"features": [feature]})
+
+    read = Inputs(spark, tmp_path, rules)["layer_features"]
+    assert values(flat(read), "object_id", "id", "asset_id", "wkid") == [(5, 5, "van", 4326)]
+    (body,) = values(request_bodies(read.selectExpr("*", "'update' AS op"), rules), "body")
+    (sent,) = json.loads(body)
+    assert sent["geometry"] == geometry
+    assert {name: value for name, value in sent["attributes"].items() if value} == feature["attributes"]
+
+
+def test_answers_to_updates_are_read_from_files(spark, tmp_path):
+    error = {"code": 1000, "description": "locked", "details": ["try later"]}
+    results = [{"objectId": 1, "success": True}, {"objectId": 2, "error": error}]
+    land(tmp_path, "edit_results/41_20241028T120000Z.json", {"updateResults": results})
+    read = Inputs(spark, tmp_path)["edit_results"]
+    assert values(read) == [(41, 1, NOW, True, None), (41, 2, NOW, None, error)]
+
+
 def test_both_passes_of_the_repeated_hour_show_the_same_local_time(spark):
     summer, winter = (datetime(2024, 10, 27, hour, 30, 0, 5000, UTC) for hour in (0, 1))
     rows = ({"attributes": {"last_updated": round(time.timestamp() * 1000)}} for time in (summer, winter))
@@ -124,7 +154,8 @@ def test_both_passes_of_the_repeated_hour_show_the_same_local_time(spark):
 def test_contractor_readings_are_zero_only_when_left_out(spark):
     positions = ({}, {"LastPosition": None}, {"LastPosition": {"Bearing": None, "SpeedKmh": 3}})
     wrongly_typed = {"Id": "seven", "RegNumber": "AB1", "LastPosition": {"SpeedKmh": 4}}
-    entries = parse_contractor(payloads(spark, json.dumps([*positions, wrongly_typed]), "[{'Id': 1}]", "[NaN]"))
+    body = json.dumps([*positions, wrongly_typed])
+    entries = parse_contractor(payloads(spark, body, "[{'Id': 1}]", "[NaN]"))
     assert values(entries.where("pos >= 0"), "speed", "direction") == [(0, 0), (0, 0), (3, None), (4, 0)]
     assert values(entries.where("pos < 0"), "raw") == ["[{'Id': 1}]", "[NaN]"]
 
