@@ -91,7 +91,7 @@ def double_bookings(schedules: DataFrame) -> DataFrame:
         "b.start_time AS b_start",
         "b.end_time AS b_end",
         "b.vakt_location AS b_location",
-        "timestampdiff(SECOND, b.start_time, least(a.end_time, b.end_time)) AS overlap_seconds",
+        "(least(a.end_time, b.end_time) - b.start_time) DIV INTERVAL 1 SECOND AS overlap_seconds",
         "a.vakt_location <=> b.vakt_location AS same_location",
     )
 

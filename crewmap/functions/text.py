@@ -14,10 +14,14 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\u3000") + 1))))
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 
 
+def as_column(value: Column | str) -> Column:
+    """A column, given as one or by its name."""
+    return F.expr(value) if isinstance(value, str) else value
+
+
 def if_matching(text: Column | str, pattern: str) -> Column:
     """The text if all of it matches a regular expression, else null."""
-    text = F.expr(text) if isinstance(text, str) else text
-    return F.when(F.rlike(text, F.lit(rf"\A{pattern}\z")), text)
+    return F.when(F.rlike(text, F.lit(rf"\A{pattern}\z")), as_column(text))
 
 
 def non_empty(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crewmap.functions.text import if_matching
+from crewmap.functions.text import as_column, if_matching
 
 # Lengths of time in microseconds, the resolution of Spark's timestamps.
 SECOND = 1_000_000
@@ -50,8 +50,12 @@ def parse_date(text: Column | str) -> Column:
 
 
 def wall_micros(wall_time: Column | str) -> Column:
-    """A wall-clock time in microseconds since the wall clock showed 1970."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_WALL_EPOCH), wall_time)
+    """A wall-clock time in microseconds since the wall clock showed 1970.
+
+    ``timestampdiff`` would first read both times in the session's zone, with its clock changes.
+    """
+    elapsed = as_column(wall_time) - F.expr(_WALL_EPOCH)
+    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def to_wall_clock(moment: Column | str, zone: str) -> Column:

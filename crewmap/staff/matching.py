@@ -82,7 +82,7 @@ def drivers_by_match_key(drivers: DataFrame) -> DataFrame:
         "driver_id",
         "prevent_update",
         "seniority",
-    ).where("match_key != ''")
+    ).where("match_key NOT IN ('', '@')")
     return summarize(
         keys,
         ["match_key", "rule"],

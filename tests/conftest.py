@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Neither UTC nor the fleet's zone, so that any reliance on the session's zone shows.
-            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.session.timeZone": "Europe/Helsinki",
         }
     )
     session.sparkContext.setLogLevel("OFF")
