@@ -51,13 +51,18 @@ def upsert_drivers(
     )
 
 
+def last_reported_people(reports: DataFrame) -> DataFrame:
+    """Each person's details from their last report."""
+    return last_per_key(reported_drivers(reports).drop("polled_at"), "external_id", "seq")
+
+
 def merge_telematics_drivers(
-    drivers: DataFrame, reports: DataFrame, now: Column, ids_above: int, rules: Rules = DEFAULT_RULES
+    drivers: DataFrame, people: DataFrame, now: Column, ids_above: int, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Whoever drives one of the own vehicles becomes an own driver, unless locked."""
-    people = reported_drivers(reports).withColumn("updated_at", now).drop("polled_at")
-    latest = last_per_key(people.withColumnRenamed("seq", "report_seq"), "external_id", "report_seq")
-    changes = latest.withColumn("company", F.lit(rules.own_company))
+    """Merge ``last_reported_people``. Whoever drives an own vehicle becomes an own driver, unless locked."""
+    changes = people.withColumnRenamed("seq", "report_seq").withColumns(
+        {"company": F.lit(rules.own_company), "updated_at": now}
+    )
     return upsert_drivers(drivers, changes, ids_above, allowed=f"{UNLOCKED} AND {NEWER_REPORT}")
 
 

@@ -86,12 +86,16 @@ def telematics_changes(latest_reports: DataFrame, drivers: DataFrame) -> DataFra
     )
 
 
+def last_accepted_reports(reports: DataFrame) -> DataFrame:
+    """Each asset's last accepted report, as a flat row."""
+    return last_per_key(accepted_reports(reports).drop("polled_at"), "asset_id", "seq")
+
+
 def merge_telematics_vehicles(
-    vehicles: DataFrame, drivers: DataFrame, reports: DataFrame, ids_above: int
+    vehicles: DataFrame, drivers: DataFrame, latest_reports: DataFrame, ids_above: int
 ) -> DataFrame:
-    """Overwrite each vehicle with its last accepted report."""
-    latest = last_per_key(accepted_reports(reports).drop("polled_at"), "asset_id", "seq")
-    changes = telematics_changes(latest, drivers)
+    """Overwrite each vehicle with its row of ``last_accepted_reports``."""
+    changes = telematics_changes(latest_reports, drivers)
     return upsert_vehicles(vehicles, changes, ids_above, allowed=NEWER_REPORT)
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 # A national phone number, without its country prefix.
 PHONE_LENGTH = 8
 
-# The last white space character of Unicode is the ideographic space.
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\u3000") + 1))))
-
+_SPACE = r"[\s\x1c-\x1f]"
+_SURROUNDING_SPACE = rf"(?U)\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 
 
@@ -36,7 +35,7 @@ def or_else(text: Column | str, fallback: str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove surrounding white space of every kind, not only blanks."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    return F.regexp_replace(text, _SURROUNDING_SPACE, "")
 
 
 def mentions(text: Column | str, word: str) -> Column:

@@ -31,6 +31,10 @@ class Step(ABC):
     def read(self) -> DataFrame:
         """The input of the step."""
 
+    def prepare(self) -> None:
+        """Do the work that needs no state, such as parsing, once and ahead of ``apply``."""
+        self.rows = materialize(self.rows)
+
     @abstractmethod
     def apply(self, fleet: Fleet, part: str) -> None:
         """Change the fleet, and file rejects and reports under the name ``part``."""
@@ -43,40 +47,32 @@ class Upsert(Step):
         super().__init__(run, rows)
         self.now = run.now if now is None else now
 
-    def prepared(self) -> DataFrame:
-        """The rows in a form that is cheap to read three times, so payloads are parsed once."""
-        return materialize(self.rows)
-
     @abstractmethod
-    def merge_drivers(self, fleet: Fleet, rows: DataFrame, ids_above: int) -> DataFrame:
+    def merge_drivers(self, fleet: Fleet, ids_above: int) -> DataFrame:
         """The fleet's drivers after the feed."""
 
     @abstractmethod
-    def merge_vehicles(self, fleet: Fleet, rows: DataFrame, ids_above: int) -> DataFrame:
+    def merge_vehicles(self, fleet: Fleet, ids_above: int) -> DataFrame:
         """The fleet's vehicles after the feed, once its drivers have been merged."""
 
     @abstractmethod
-    def rejects(self, fleet: Fleet, rows: DataFrame) -> DataFrame:
+    def rejects(self, fleet: Fleet) -> DataFrame:
         """What the feed leaves out, as quarantine rows."""
 
-    def merge(self, fleet: Fleet, rows: DataFrame, used_ids: tuple[int, int]) -> None:
+    def merge(self, fleet: Fleet) -> None:
         """Write the drivers, and then the vehicles that link to them."""
-        fleet.write_drivers(self.merge_drivers(fleet, rows, used_ids[0]))
-        fleet.write_vehicles(self.merge_vehicles(fleet, rows, used_ids[1]))
+        driver_id, vehicle_id = fleet.used_ids()
+        fleet.write_drivers(self.merge_drivers(fleet, driver_id))
+        fleet.write_vehicles(self.merge_vehicles(fleet, vehicle_id))
 
-    def apply(self, fleet: Fleet, part: str) -> None:
-        spark = self.run.spark
-        rows, used_ids = concurrently(spark, self.prepared, fleet.used_ids)
-        rejects = self.rejects(fleet, rows)
-        concurrently(
-            spark,
-            lambda: self.merge(fleet, rows, used_ids),
-            lambda: self.run.quarantine(part, rejects),
-        )
+    def merge_only_drivers(self, fleet: Fleet) -> None:
+        """Write the drivers and leave the vehicles as they are."""
+        driver_id, _ = fleet.used_ids()
+        fleet.write_drivers(self.merge_drivers(fleet, driver_id))
 
-    def apply_to_drivers(self, fleet: Fleet) -> None:
-        """Merge only the drivers."""
-        fleet.write_drivers(self.merge_drivers(fleet, self.rows, fleet.used_ids()[0]))
+    def apply(self, fleet: Fleet, part: str) -> None:
+        rejects = self.rejects(fleet)
+        concurrently(self.run.spark, lambda: self.merge(fleet), lambda: self.run.quarantine(part, rejects))
 
 
 class Telematics(Upsert):
@@ -84,22 +80,29 @@ class Telematics(Upsert):
 
     name = "telematics"
 
+    def __init__(self, run: Run, rows: DataFrame | None = None, now: Column | None = None) -> None:
+        super().__init__(run, rows, now)
+        self.people = drivers.last_reported_people(self.rows)
+        self.assets = vehicles.last_accepted_reports(self.rows)
+
     def read(self) -> DataFrame:
         return self.run.inputs["telematics_reports"]
 
-    def prepared(self) -> DataFrame:
-        """A table is read in place, since each pass needs different columns of it."""
-        return self.rows if self.run.inputs.has_table("telematics_reports") else super().prepared()
+    def prepare(self) -> None:
+        """This is by far the largest feed, so only its last report per key is stored."""
+        self.people, self.assets = concurrently(
+            self.run.spark, lambda: materialize(self.people), lambda: materialize(self.assets)
+        )
 
-    def merge_drivers(self, fleet: Fleet, rows: DataFrame, ids_above: int) -> DataFrame:
+    def merge_drivers(self, fleet: Fleet, ids_above: int) -> DataFrame:
         rules = self.run.rules
-        return drivers.merge_telematics_drivers(fleet.drivers, rows, self.now, ids_above, rules)
+        return drivers.merge_telematics_drivers(fleet.drivers, self.people, self.now, ids_above, rules)
 
-    def merge_vehicles(self, fleet: Fleet, rows: DataFrame, ids_above: int) -> DataFrame:
-        return vehicles.merge_telematics_vehicles(fleet.vehicles, fleet.drivers, rows, ids_above)
+    def merge_vehicles(self, fleet: Fleet, ids_above: int) -> DataFrame:
+        return vehicles.merge_telematics_vehicles(fleet.vehicles, fleet.drivers, self.assets, ids_above)
 
-    def rejects(self, fleet: Fleet, rows: DataFrame) -> DataFrame:
-        return quarantine.telematics_rejects(rows)
+    def rejects(self, fleet: Fleet) -> DataFrame:
+        return quarantine.telematics_rejects(self.rows)
 
 
 class Contractor(Upsert):
@@ -110,17 +113,16 @@ class Contractor(Upsert):
     def read(self) -> DataFrame:
         return self.run.inputs.contractor_entries()
 
-    def merge_drivers(self, fleet: Fleet, rows: DataFrame, ids_above: int) -> DataFrame:
-        rules = self.run.rules
-        return drivers.merge_contractor_drivers(fleet.drivers, rows, self.now, ids_above, rules)
+    def merge_drivers(self, fleet: Fleet, ids_above: int) -> DataFrame:
+        return drivers.merge_contractor_drivers(fleet.drivers, self.rows, self.now, ids_above, self.run.rules)
 
-    def merge_vehicles(self, fleet: Fleet, rows: DataFrame, ids_above: int) -> DataFrame:
+    def merge_vehicles(self, fleet: Fleet, ids_above: int) -> DataFrame:
         return vehicles.merge_contractor_vehicles(
-            fleet.vehicles, fleet.drivers, rows, self.now, ids_above, self.run.rules
+            fleet.vehicles, fleet.drivers, self.rows, self.now, ids_above, self.run.rules
         )
 
-    def rejects(self, fleet: Fleet, rows: DataFrame) -> DataFrame:
-        return quarantine.contractor_rejects(rows, fleet.drivers, self.run.rules)
+    def rejects(self, fleet: Fleet) -> DataFrame:
+        return quarantine.contractor_rejects(self.rows, fleet.drivers, self.run.rules)
 
 
 class Roster(Upsert):
@@ -131,14 +133,14 @@ class Roster(Upsert):
     def read(self) -> DataFrame:
         return self.run.inputs.roster_entries()
 
-    def merge_drivers(self, fleet: Fleet, rows: DataFrame, ids_above: int) -> DataFrame:
-        return drivers.merge_roster_drivers(fleet.drivers, rows, self.now, ids_above, self.run.rules)
+    def merge_drivers(self, fleet: Fleet, ids_above: int) -> DataFrame:
+        return drivers.merge_roster_drivers(fleet.drivers, self.rows, self.now, ids_above, self.run.rules)
 
-    def merge_vehicles(self, fleet: Fleet, rows: DataFrame, ids_above: int) -> DataFrame:
-        return vehicles.merge_roster_vehicles(fleet.vehicles, fleet.drivers, rows, self.now, ids_above)
+    def merge_vehicles(self, fleet: Fleet, ids_above: int) -> DataFrame:
+        return vehicles.merge_roster_vehicles(fleet.vehicles, fleet.drivers, self.rows, self.now, ids_above)
 
-    def rejects(self, fleet: Fleet, rows: DataFrame) -> DataFrame:
-        return quarantine.roster_rejects(rows)
+    def rejects(self, fleet: Fleet) -> DataFrame:
+        return quarantine.roster_rejects(self.rows)
 
 
 class Availability(Step):
@@ -150,12 +152,12 @@ class Availability(Step):
         return self.run.inputs.availability_entries()
 
     def apply(self, fleet: Fleet, part: str) -> None:
-        entries, before = materialize(self.rows), fleet.vehicles
-        changed = vehicles.status_differences(before, entries)
+        before = fleet.vehicles
+        changed = vehicles.status_differences(before, self.rows)
         concurrently(
             self.run.spark,
-            lambda: fleet.write_vehicles(vehicles.merge_availability(before, entries)),
-            lambda: self.run.quarantine(part, quarantine.availability_rejects(entries)),
+            lambda: fleet.write_vehicles(vehicles.merge_availability(before, self.rows)),
+            lambda: self.run.quarantine(part, quarantine.availability_rejects(self.rows)),
             lambda: self.run.outputs.write("changed_statuses", part, changed),
         )
 
@@ -173,6 +175,9 @@ class Enrichment(Step):
     def read(self) -> DataFrame:
         return self.run.inputs["employees"]
 
+    def prepare(self) -> None:
+        """Nothing can be done ahead, since everything starts from matching the drivers."""
+
     def apply(self, fleet: Fleet, part: str) -> None:
         run, before = self.run, fleet.drivers
         matches = materialize(match_employees(self.rows, before, run.rules))

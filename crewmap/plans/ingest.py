@@ -22,9 +22,11 @@ def apply_steps(run: Run, job: str, *steps: Step, from_nothing: bool = False) ->
     def change(fleet: Fleet) -> None:
         if from_nothing:
             fleet.forget()
-        for step in steps:
-            part = f"{run.label(job)}-{step.name}"
-            fleet.draft.resumable(step.name, partial(step.apply, fleet, part))
+        remaining = [step for step in steps if not fleet.draft.resume_after(step.name)]
+        concurrently(run.spark, *(step.prepare for step in remaining))
+        for step in remaining:
+            step.apply(fleet, f"{run.label(job)}-{step.name}")
+            fleet.draft.mark_done(step.name)
 
     return run.update_fleet(job, change)
 
@@ -67,7 +69,7 @@ def rebuild_state(run: Run) -> Version:
 
 def ingest_drivers(run: Run, feed: type[Upsert]) -> Version:
     """Upsert only the drivers of a feed."""
-    return run.update_fleet(f"{feed.name}-drivers", feed(run).apply_to_drivers)
+    return run.update_fleet(f"{feed.name}-drivers", feed(run).merge_only_drivers)
 
 
 def update_positions(run: Run) -> Version:

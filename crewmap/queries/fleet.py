@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.analytics import audits
-from crewmap.fleet.state import driver_outcomes, new_keys, vehicle_differences, vehicle_outcomes
+from crewmap.fleet.outcomes import driver_outcomes, new_keys, vehicle_differences, vehicle_outcomes
 from crewmap.layer.points import map_points
 from crewmap.plans import ingest
 from crewmap.plans.feeds import Contractor, Roster, Telematics

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,11 +46,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and (in_use is None or f"/{urlparse(named).path.strip('./')}/" not in in_use):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="crewmap-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="crewmap-"))
     return context.getCheckpointDir()
 
 
@@ -100,6 +103,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended by the time the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

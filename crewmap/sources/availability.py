@@ -43,9 +43,10 @@ def parse_availability(payloads: DataFrame) -> DataFrame:
     """
     return (
         explode_entries(payloads, _positions("body"), "body", "payload_id", "polled_at")
-        .withColumns({child: non_empty(strip(f"record.{child}")) for child in _CHILDREN})
+        .withColumns({child: strip(f"record.{child}") for child in _CHILDREN})
         .withColumns(
             {
+                "SerialNo": non_empty("SerialNo"),
                 "latitude": parse_decimal("Latitude"),
                 "longitude": parse_decimal("Longitude"),
                 "direction": parse_decimal("Direction"),

@@ -89,14 +89,16 @@ class Draft(Version):
         self.notes[name] = max(known, default=None)
         return self.notes[name]
 
-    def resumable(self, step: str, work: Callable[[], None]) -> None:
-        """Do one step of a long run, or take its result over from an attempt that stopped."""
-        marker = f"steps/{self.number + 1:012d}-{self.run}-{step}.json"
-        if self.store.folder.exists(marker):
-            self._load(marker)
-        else:
-            work()
-            self._save(marker)
+    def mark_done(self, step: str) -> None:
+        """Record the draft as it stands after one step of a long run."""
+        self._save(self._step_name(step))
+
+    def resume_after(self, step: str) -> bool:
+        """Take over the draft of an earlier attempt of this run, if that got past the step."""
+        is_done = self.store.folder.exists(self._step_name(step))
+        if is_done:
+            self._load(self._step_name(step))
+        return is_done
 
     def publish(self) -> Version:
         """Make all tables of the draft visible at once."""
@@ -107,6 +109,9 @@ class Draft(Version):
         _log.info("%s published version %d of %s.", self.run, self.number + 1, self.store.folder.root)
         return self.store.version(self.number + 1)
 
+    def _step_name(self, step: str) -> str:
+        return f"steps/{self.number + 1:012d}-{self.run}-{step}.json"
+
     def _save(self, manifest_name: str) -> None:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         manifest = json.dumps({"run": self.run, "notes": self.notes, "tables": tables})

@@ -105,7 +105,7 @@ class LayerEdits(ReportStream):
     def _merge_until(self, fleet: Fleet, tick: datetime) -> None:
         if backlog := Backlog(fleet.draft):
             due = backlog.take(until=None if self.ticks.is_last(tick) else epoch_micros(tick))
-            Telematics(self.run, due, now=instant(tick)).merge(fleet, due, fleet.used_ids())
+            Telematics(self.run, due, now=instant(tick)).merge(fleet)
 
     def _edit_layer(self, draft: Draft, drivers: DataFrame, vehicles: DataFrame, tick: datetime) -> None:
         sync = LayerSync(self.run, layer_copy(self.run, draft))

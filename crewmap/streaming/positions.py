@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -84,6 +86,7 @@ class PositionWindows(StreamJob):
     name = "position_windows"
 
     SET_ASIDE = "untimely_fixes"
+    STILL_OPEN = "open_position_windows"
     COUNTS = """
         window_start TIMESTAMP, cell_y BIGINT, cell_x BIGINT, reports BIGINT, assets BIGINT,
         moving_assets BIGINT
@@ -116,13 +119,19 @@ class PositionWindows(StreamJob):
             for table, rows in tables.items()
         }
 
+    def finish(self) -> Self:
+        """Write the windows that the watermark has not closed yet, as they stand at the run time."""
+        self.run.outputs.write(self.STILL_OPEN, self.run.label(self.name), self._open_windows())
+        return self
+
     def result(self) -> DataFrame:
         """The closed windows from the output table, and the open ones from the query's state."""
-        state = self.run.spark.read.format("statestore").load(
-            self.checkpoint(self.name), operatorId=self._PER_REPORT_OPERATOR
-        )
         closed = self.run.spark.read.schema(self.COUNTS).parquet(self.run.outputs.path(self.name))
-        return closed.unionByName(self._per_cell(state.select("key.*")))
+        return closed.unionByName(self._open_windows())
+
+    def _open_windows(self) -> DataFrame:
+        reader = self.run.spark.read.format("statestore").option("operatorId", self._PER_REPORT_OPERATOR)
+        return self._per_cell(reader.load(self.checkpoint(self.name)).select("key.*"))
 
     @staticmethod
     def _per_cell(per_report: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from crewmap.analytics.activity import status_changes
 from crewmap.fleet import interleaved, quarantine
-from crewmap.fleet.state import Fleet, vehicle_outcomes, vehicles_with_drivers
+from crewmap.fleet.outcomes import vehicle_outcomes, vehicles_with_drivers
+from crewmap.fleet.state import Fleet
 from crewmap.fleet.vehicles import merge_availability
 from crewmap.plans.feeds import Contractor, Telematics
 from crewmap.session import concurrently, materialize, spread
@@ -76,7 +77,8 @@ class TelematicsUpserts(ReportStream):
 
     def merge_reports(self, reports: DataFrame, fleet: Fleet) -> None:
         feed = Telematics(self.run, reports)
-        feed.merge(fleet, feed.prepared(), fleet.used_ids())
+        feed.prepare()
+        feed.merge(fleet)
 
 
 class ContractorUpserts(FleetStream):
@@ -89,7 +91,9 @@ class ContractorUpserts(FleetStream):
 
     def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
         entries = parse_contractor(spread(batch), self.run.rules)
-        Contractor(self.run, entries, now=F.col("polled_at")).apply(fleet, part)
+        feed = Contractor(self.run, entries, now=F.col("polled_at"))
+        feed.prepare()
+        feed.apply(fleet, part)
 
 
 class StatusChanges(FleetStream):

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from crewmap import Rules, schemas
+from crewmap.fleet.outcomes import driver_outcomes, vehicle_outcomes
 from crewmap.fleet.quarantine import QUARANTINE
-from crewmap.fleet.state import driver_outcomes, vehicle_outcomes
 from crewmap.layer.edits import ATTRIBUTES_OF_ADDS, edit_overview
 from crewmap.layer.requests import request_bodies
 from crewmap.plans import feeds, history, ingest, map_sync

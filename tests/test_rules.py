@@ -80,6 +80,7 @@ def test_each_feed_reads_the_lock_its_own_way(spark, table):
     rows = ({"driver_id": n, "external_id": key, "prevent_update": locks[key]} for n, key in enumerate(locks))
     stored, now = untouched(table("drivers", *rows)), times.instant(NOW)
     reports = ({"seq": n, "driver": {"external_id": key}} for n, key in enumerate(locks))
+    reported = driver_merges.last_reported_people(table("telematics_reports", *reports))
     listed = frame(spark, CONTRACTOR_ENTRIES, *((1, n, True, key) for n, key in enumerate(locks)))
     rostered = frame(spark, ROSTER_ENTRIES, *((1, n, key) for n, key in enumerate(locks)))
 
@@ -87,7 +88,7 @@ def test_each_feed_reads_the_lock_its_own_way(spark, table):
         return values(merge(stored, feed, now, 9).orderBy("driver_id"), "action")
 
     only_open = ["updated", "locked", "locked"]
-    assert actions(driver_merges.merge_telematics_drivers, table("telematics_reports", *reports)) == only_open
+    assert actions(driver_merges.merge_telematics_drivers, reported) == only_open
     assert actions(driver_merges.merge_contractor_drivers, listed) == only_open
     assert actions(driver_merges.merge_roster_drivers, rostered) == ["updated"] * 3
 
@@ -104,7 +105,8 @@ def test_a_late_report_overwrites_a_newer_position_and_clears_the_driver(table):
 
     stored = table("vehicles", {"vehicle_id": 1, "asset_id": "van", "driver_id": 5, "status": "active"})
     reports = table("telematics_reports", report(1, "10:00"), report(2, "09:00"))
-    merged = vehicle_merges.merge_telematics_vehicles(untouched(stored), table("drivers"), reports, 1)
+    latest = vehicle_merges.last_accepted_reports(reports)
+    merged = vehicle_merges.merge_telematics_vehicles(untouched(stored), table("drivers"), latest, 1)
     assert values(merged, "last_updated", "driver_id", "status") == [(NOW.replace(hour=9), None, "active")]
 
 

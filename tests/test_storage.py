@@ -58,6 +58,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
+    assert shared_folder(spark) == shared_folder(spark)
 
 
 def test_a_database_does_not_print_its_password():

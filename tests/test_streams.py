@@ -7,8 +7,8 @@ from itertools import pairwise
 import pytest
 
 from crewmap import schemas
+from crewmap.fleet.outcomes import driver_outcomes
 from crewmap.fleet.quarantine import QUARANTINE
-from crewmap.fleet.state import driver_outcomes
 from crewmap.layer.edits import edit_overview
 from crewmap.plans import ingest
 from crewmap.storage.versions import Draft
@@ -104,6 +104,8 @@ def test_windows_close_once_and_untimely_fixes_are_set_aside(spark, new_run, lan
     expected = streams.stream_position_windows(landing.tables)
     assert_same_rows(stream.result(), expected)
     assert 0 < spark.read.parquet(run.outputs.path(stream.name)).count() < len(expected)
+    still_open = run.outputs.read(stream.finish().STILL_OPEN, stream.COUNTS).drop("run")
+    assert_same_rows(still_open.union(spark.read.parquet(run.outputs.path(stream.name))), expected)
     fixes = movement.fixes(landing.tables)
     untimely = [fix for fix in fixes if abs(fix["polled_at"] - fix["fix_time"]) > timedelta(hours=1)]
     assert_same_rows(spark.read.parquet(run.outputs.path(stream.SET_ASIDE)), untimely)
