@@ -85,7 +85,7 @@ def check_feeds(run: Run) -> DataFrame:
     """Quarantine what the four feeds would be refused for, without changing the state."""
     fleet = run.fleet()
     upserts = [feed(run) for feed in (Telematics, Contractor, Roster)]
-    rejects = [feed.rejects(fleet, feed.rows) for feed in upserts]
+    rejects = [feed.rejects(fleet) for feed in upserts]
     rejects.append(availability_rejects(run.inputs.availability_entries()))
     return run.quarantine(run.label("check"), reduce(DataFrame.unionByName, rejects))
 
