@@ -33,6 +33,7 @@ JOBS = {
         ingest.update_positions,
         ingest.enrich_qualifications,
         ingest.adopt_state,
+        ingest.start_empty,
         ingest.rebuild_state,
         ingest.export_state,
         ingest.check_feeds,

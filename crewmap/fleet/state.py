@@ -53,7 +53,8 @@ class Fleet:
     """Drivers and vehicles inside a draft version.
 
     Until the state has a version of its own, they are the ``drivers`` and ``vehicles`` tables of the
-    seed location, or empty if it has neither.
+    seed location. Starting from nothing has to be asked for with ``forget``, because an empty fleet
+    deletes the whole map.
     """
 
     def __init__(self, draft: Draft, seed: Inputs) -> None:
@@ -104,6 +105,6 @@ class Fleet:
         if name in self.draft:
             table = self.draft[name]
             return table if self.draft.tables[name].run == self.draft.run else untouched(table)
-        if self._seed and (self._seed.has_table("drivers") or self._seed.has_table("vehicles")):
+        if self._seed:
             return untouched(self._seed[name])
         return untouched(empty_table(self.draft.store.spark, schemas.TABLES[name]))

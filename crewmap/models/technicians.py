@@ -1,4 +1,4 @@
-"""Who is a technician, judged by what they drive and how often they are on call.
+"""Who is a technician, going by what they drive and how often they are on call.
 
 The flag normally comes from the staff list. A driver whom no employee was ever matched to never
 gets it, and stays off the map; a high score points such people out.

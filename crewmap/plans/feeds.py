@@ -7,6 +7,7 @@ before it has written anything.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
@@ -80,16 +81,23 @@ class Telematics(Upsert):
 
     name = "telematics"
 
-    def __init__(self, run: Run, rows: DataFrame | None = None, now: Column | None = None) -> None:
-        super().__init__(run, rows, now)
-        self.people = drivers.last_reported_people(self.rows)
-        self.assets = vehicles.last_accepted_reports(self.rows)
-
     def read(self) -> DataFrame:
         return self.run.inputs["telematics_reports"]
 
+    @cached_property
+    def people(self) -> DataFrame:
+        """The last report of each person."""
+        return drivers.last_reported_people(self.rows)
+
+    @cached_property
+    def assets(self) -> DataFrame:
+        """The last accepted report of each asset."""
+        return vehicles.last_accepted_reports(self.rows)
+
     def prepare(self) -> None:
-        """This is by far the largest feed, so only its last report per key is stored."""
+        """This is by far the largest feed, so of a table only the last report per key is stored."""
+        if not self.run.inputs.has_table("telematics_reports"):
+            super().prepare()
         self.people, self.assets = concurrently(
             self.run.spark, lambda: materialize(self.people), lambda: materialize(self.assets)
         )

@@ -36,6 +36,11 @@ def adopt_state(run: Run) -> Version:
     return apply_steps(run, "adopt")
 
 
+def start_empty(run: Run) -> Version:
+    """Publish a version without drivers and vehicles, for the feeds to fill."""
+    return apply_steps(run, "start", from_nothing=True)
+
+
 def ingest_telematics(run: Run) -> Version:
     """Upsert the telematics feed into drivers and vehicles."""
     return apply_steps(run, "telematics", Telematics(run))

@@ -1,5 +1,5 @@
 -- The periods in which a post has people but no safety leader.
-WITH judged AS (
+WITH marked AS (
     SELECT vakt_location, from_time, to_time, list(external_id) AS present,
         count(external_id) > 0 AND count(leader) = 0 AS unled
     FROM {{post_presence}}
@@ -9,7 +9,7 @@ WITH judged AS (
     GROUP BY ALL
 ), numbered AS (
     SELECT *, count(*) FILTER (NOT unled) OVER (PARTITION BY vakt_location ORDER BY from_time) AS gap
-    FROM judged
+    FROM marked
 )
 SELECT vakt_location, min(from_time) AS from_time, max(to_time) AS to_time,
     list_unique(flatten(list(present)))::BIGINT AS people

@@ -61,8 +61,7 @@ def derive_capability_flags(spark: SparkSession, folder: str, setup: Setup = DEF
 def course_list(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The catalogue courses that each employee has completed."""
     run = trial_run(spark, folder, setup)
-    people = run.inputs["employees"].select("employee_id").dropna().distinct()
-    return qualifications.with_courses(people, run.inputs["course_completions"], run.rules)
+    return qualifications.course_lists(run.inputs["employees"], run.inputs["course_completions"], run.rules)
 
 
 def enrich_qualifications(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:

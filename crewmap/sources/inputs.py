@@ -69,8 +69,8 @@ class Inputs:
         return self._read_raw(reader, name)
 
     def has_table(self, name: str) -> bool:
-        """Whether the dataset is there as a table rather than as raw files."""
-        return name in self._given or self.folder.exists(f"{name}.parquet")
+        """Whether the location has the dataset as a table rather than as raw files."""
+        return self.folder.exists(f"{name}.parquet")
 
     def contractor_entries(self) -> DataFrame:
         """The parsed contractor feed."""

@@ -74,25 +74,22 @@ def capability_flags(levels: DataFrame) -> DataFrame:
     )
 
 
-def with_courses(
-    people: DataFrame, completions: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Add ``courses``, the labels of completed courses in catalogue order, and ``course_count``."""
-    passed = (
-        completions.where(F.col("course_id").isin([course_id for course_id, _ in rules.courses]))
-        .groupBy("employee_id")
-        .agg(F.expr("collect_set(course_id) AS passed"))
-    )
+def completed_courses(completions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per employee with any catalogue course: the labels in catalogue order, and their number."""
     in_order = (F.when(F.array_contains("passed", key), label) for key, label in rules.courses)
-    return (
-        look_up(people, passed, "employee_id")
-        .withColumn("passed", F.array_compact(F.array(*in_order)))
-        .selectExpr(
-            "* EXCEPT (passed)", "array_join(passed, ', ') AS courses", "size(passed) AS course_count"
-        )
+    in_catalogue = completions.where(F.col("course_id").isin([key for key, _ in rules.courses]))
+    return summarize(in_catalogue, "employee_id", "collect_set(course_id) AS passed").select(
+        "employee_id", F.concat_ws(", ", *in_order).alias("courses"), F.size("passed").alias("course_count")
     )
 
 
+def course_lists(employees: DataFrame, completions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``completed_courses`` for everyone on the staff list, including those who have none."""
+    people = employees.select("employee_id").dropna().distinct()
+    listed = people.join(completed_courses(completions, rules), "employee_id", "left")
+    return listed.fillna({"courses": "", "course_count": 0})
+
+
 def enrich_drivers(
     drivers: DataFrame,
     matches: DataFrame,
@@ -119,8 +116,10 @@ def enrich_drivers(
     first_email = "min_by(email, IF(trim(email) = '', NULL, seq)) AS first_email"
     latest = last_per_key(applied, "driver_id", "seq", first_email)
     levels = access_levels(safety_cards).drop("approvals", "last_area")
-    changes = with_courses(look_up(latest, levels, "employee_id"), completions, rules).withColumns(
+    qualifications = levels.join(completed_courses(completions, rules), "employee_id", "full")
+    changes = look_up(latest, qualifications, "employee_id").withColumns(
         {
+            "courses": or_else("courses", ""),
             "access_group_short": or_else("access_group_short", NOT_GIVEN),
             "access_group_name": or_else("access_group_name", NOT_GIVEN),
             "updated_at": now,

@@ -113,7 +113,7 @@ class MovingWhileInactive(BatchFold):
             lambda: advance_clocks(batch, draft, "availability", "telematics"),
         )
         near = events_near(records, movements, "serial_no", "polled_at", self.REACH, "struct(seq, asset_id)")
-        judged = materialize(
+        counted = materialize(
             near.selectExpr(
                 *self._RECORD,
                 "near_count AS moving_reports",
@@ -127,11 +127,11 @@ class MovingWhileInactive(BatchFold):
         if reports_at is not None and records_at is not None:
             oldest_record = min(records_at, reports_at - self.REACH)
             is_spent = f"unix_micros(polled_at) < {oldest_record - self.REACH}"
-        flagged = judged.where(f"{is_settled} AND moving_reports > 0")
+        flagged = counted.where(f"{is_settled} AND moving_reports > 0")
         concurrently(
             spark,
             lambda: self.run.outputs.write(self.name, part, flagged),
-            lambda: draft.write("open_records", judged.where(f"NOT {is_settled}")),
+            lambda: draft.write("open_records", counted.where(f"NOT {is_settled}")),
             lambda: draft.write("movements", movements.where(f"NOT {is_spent}")),
         )
 

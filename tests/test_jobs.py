@@ -53,6 +53,16 @@ def test_missing_input_ends_the_run_before_any_write(new_run, odd_world, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["input"]
 
 
+def test_an_empty_fleet_has_to_be_asked_for(new_run, odd_world, tmp_path):
+    write_table(tmp_path / "input" / "roster_files.parquet", "roster_files", odd_world.tables["roster_files"])
+    run = new_run(tmp_path / "input")
+    with pytest.raises(MissingInput, match="drivers"):
+        ingest.ingest_roster(run)
+    ingest.start_empty(run)
+    expected = fleet.ingest_roster({**odd_world.tables, "drivers": [], "vehicles": []})
+    assert_same_rows(vehicle_outcomes(ingest.ingest_roster(run)), expected)
+
+
 def test_a_cycle_stopped_between_feeds_resumes(new_run, odd_world, monkeypatch):
     def lose_power(*_):
         raise OSError("power cut")
