@@ -17,6 +17,8 @@ from crewmap.storage.versions import Draft
 
 RUN_COLUMNS = ("report_seq", "action")
 
+_TABLES = ("drivers", "vehicles")
+
 
 def untouched(table: DataFrame) -> DataFrame:
     """A driver or vehicle table as it stands at the start of a run."""
@@ -53,13 +55,21 @@ class Fleet:
     """Drivers and vehicles inside a draft version.
 
     Until the state has a version of its own, they are the ``drivers`` and ``vehicles`` tables of the
-    seed location. Starting from nothing has to be asked for with ``forget``, because an empty fleet
-    deletes the whole map.
+    seed location, which must be there: an empty fleet by accident would delete the whole map.
+    Without a seed the fleet starts from nothing, but ids once in use are not handed out again.
     """
 
-    def __init__(self, draft: Draft, seed: Inputs) -> None:
+    def __init__(self, draft: Draft, seed: Inputs | None) -> None:
         self.draft = draft
-        self._seed: Inputs | None = seed
+        if seed is None and "drivers" in draft:
+            self.used_ids()
+            for name in _TABLES:
+                del draft.tables[name]
+        self._starting = {
+            name: seed[name] if seed else empty_table(draft.store.spark, schemas.TABLES[name])
+            for name in _TABLES
+            if name not in draft
+        }
 
     @property
     def drivers(self) -> DataFrame:
@@ -79,17 +89,9 @@ class Fleet:
         """Replace the vehicles of the draft."""
         self.draft.write("vehicles", vehicles)
 
-    def forget(self) -> None:
-        """Start from empty tables. Ids that were ever in use are still not handed out again."""
-        if "drivers" in self.draft:
-            self.used_ids()
-        self._seed = None
-        for name in ("drivers", "vehicles"):
-            self.draft.tables.pop(name, None)
-
     def complete(self) -> None:
         """Copy in a seed table that the run did not change, so that every version has both."""
-        for name in ("drivers", "vehicles"):
+        for name in _TABLES:
             if name not in self.draft:
                 self.draft.write(name, self._read(name))
 
@@ -102,9 +104,7 @@ class Fleet:
         )
 
     def _read(self, name: str) -> DataFrame:
-        if name in self.draft:
-            table = self.draft[name]
-            return table if self.draft.tables[name].run == self.draft.run else untouched(table)
-        if self._seed:
-            return untouched(self._seed[name])
-        return untouched(empty_table(self.draft.store.spark, schemas.TABLES[name]))
+        if name not in self.draft:
+            return untouched(self._starting[name])
+        table = self.draft[name]
+        return table if self.draft.tables[name].run == self.draft.run else untouched(table)

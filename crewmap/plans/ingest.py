@@ -20,15 +20,13 @@ def apply_steps(run: Run, job: str, *steps: Step, from_nothing: bool = False) ->
     """Apply steps in order and publish the outcome. A stopped run resumes after its last step."""
 
     def change(fleet: Fleet) -> None:
-        if from_nothing:
-            fleet.forget()
         remaining = [step for step in steps if not fleet.draft.resume_after(step.name)]
         concurrently(run.spark, *(step.prepare for step in remaining))
         for step in remaining:
             step.apply(fleet, f"{run.label(job)}-{step.name}")
             fleet.draft.mark_done(step.name)
 
-    return run.update_fleet(job, change)
+    return run.update_fleet(job, change, from_nothing)
 
 
 def adopt_state(run: Run) -> Version:

@@ -57,11 +57,11 @@ class Run:
         """Publish a job's change to a store as one new version, unless that was done before."""
         return self.store(store).update(job, epoch_micros(self.time), change, self.label(job))
 
-    def update_fleet(self, job: str, change: Callable[[Fleet], None]) -> Version:
+    def update_fleet(self, job: str, change: Callable[[Fleet], None], from_nothing: bool = False) -> Version:
         """Publish a job's change to drivers and vehicles as one new version of both."""
 
         def change_draft(draft: Draft) -> None:
-            fleet = Fleet(draft, self.inputs)
+            fleet = Fleet(draft, None if from_nothing else self.inputs)
             change(fleet)
             fleet.complete()
 
