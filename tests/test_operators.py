@@ -22,7 +22,11 @@ def dice():
     return random.Random(7)
 
 
-def test_sliced_looks_equal_plain_windows(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_sliced_looks_equal_plain_windows(spark, settings, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(timeline, "_MOST_BROADCAST_SUMMARIES", 0)
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(6000).selectExpr(
         "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE STRING(id % 500) END AS k",
         "IF(id < 5, id, id * id + 4000000000000000000) AS t",

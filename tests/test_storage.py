@@ -3,11 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crewmap.session import shared_folder
 from crewmap.storage.database import Database
 from crewmap.storage.versions import ConcurrentUpdate, Draft, VersionStore
-from tests.support import values
+from crewmap.streaming.base import Backlog
+from tests.support import frame, values
 
 
 @pytest.fixture
@@ -50,6 +52,33 @@ def test_an_overtaken_update_is_applied_again_on_top(spark, store):
     assert sorted(values(store.update("writer", 0, overtaken)["log"], "id")) == [1, 2]
 
 
+def test_a_row_that_misses_its_turn_is_taken_at_the_next(spark, store):
+    def polled(*micros):
+        rows = frame(spark, "id BIGINT", *((moment,) for moment in micros))
+        return rows.selectExpr("id", "timestamp_micros(id) AS polled_at")
+
+    backlog = Backlog(Draft(store, "stream"))
+    backlog.add(polled(10, 20, 30))
+    assert sorted(values(backlog.take(until=20), "id")) == [10, 20]
+    backlog.add(polled(15, 40))
+    assert sorted(values(backlog.take(until=30), "id")) == [15, 30]
+    assert values(backlog.take(until=None), "id") == [40]
+    assert not backlog
+
+
+def test_a_table_that_a_repeated_task_filled_twice_is_loaded_again(spark, monkeypatch):
+    database, save = Database.embedded(spark, "repeated"), DataFrameWriter.save
+
+    def save_twice_once(writer):
+        monkeypatch.undo()
+        save(writer)
+        spark.range(2).write.jdbc(database.url, "numbers", mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    database.replace("numbers", spark.range(5))
+    assert sorted(values(database.read(spark, "numbers", "id", (0, 4)), "id")) == [0, 1, 2, 3, 4]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
