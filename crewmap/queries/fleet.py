@@ -113,7 +113,8 @@ def diff_state_versions(spark: SparkSession, folder: str, setup: Setup = DEFAULT
 def sync_state_database(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each vehicle with its driver, as read back from the database that both were copied to.
 
-    Without a database in the session's settings, a single-process session uses an embedded one.
+    A database in the session's settings really has its two tables replaced. Without one, a
+    single-process session uses an embedded database.
     """
     database = Database.from_session(spark) or Database.embedded(spark, f"db-{uuid.uuid4().hex}")
     drivers, vehicles = ingest.export_state(trial_run(spark, folder, setup), database)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap import schemas
@@ -28,7 +26,6 @@ class Inputs:
         self.rules = rules
         self.folder = Folder(spark, root)
         self._given: dict[str, DataFrame] = {}
-        read_pages = partial(layer.read_layer_pages, rules=rules)
         self._raw_forms = {
             "telematics_reports": {
                 "telematics_reports": telematics.read_report_files,
@@ -40,7 +37,7 @@ class Inputs:
             "employees": {"employees": staff.read_employee_files},
             "safety_cards": {"safety_cards": staff.read_card_files},
             "course_completions": {"course_completions": self._read_every_course},
-            "layer_features": {"layer_features": read_pages},
+            "layer_features": {"layer_features": self._read_layer_export},
             "edit_results": {"edit_results": layer.read_answer_files},
         }
 
@@ -90,8 +87,14 @@ class Inputs:
                 return read(reader, self.folder.path(folder))
         raise MissingInput(f"There is no {name} in {self.folder.root}.")
 
+    def _read_layer_export(self, reader: payloads.Reader, folder: str) -> DataFrame:
+        # Even an empty layer has one page, so a folder without any is an export that failed.
+        if not self.folder.last_match("layer_features/*.json"):
+            raise MissingInput(f"There are no pages in {folder}.")
+        return layer.read_layer_pages(reader, folder, self.rules)
+
     def _read_every_course(self, reader: payloads.Reader, folder: str) -> DataFrame:
         for course_id, label in self.rules.courses:
-            if not self.folder.exists(f"course_completions/course_id={course_id}"):
+            if not self.folder.last_match(f"course_completions/course_id={course_id}/*.json"):
                 raise MissingInput(f"There are no completions of {label} in {folder}.")
         return staff.read_completion_folders(reader, folder)

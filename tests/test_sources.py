@@ -108,6 +108,13 @@ def test_input_that_must_be_whole_fails_when_it_is_not(spark, tmp_path, name, fi
         rows.collect()
 
 
+@pytest.mark.parametrize("folder", ["layer_features", "course_completions/course_id=C41"])
+def test_a_folder_that_a_failed_fetch_left_empty_counts_as_missing(spark, tmp_path, folder):
+    (tmp_path / folder).mkdir(parents=True)
+    with pytest.raises(MissingInput):
+        Inputs(spark, tmp_path, Rules(courses=(("C41", "Truck"),)))[folder.split("/")[0]]
+
+
 @pytest.mark.parametrize(("id_field", "page_size"), [("OBJECTID", 7), ("Feature.Id `1`", 100), ("ID", 1)])
 def test_layer_pages_equal_the_table(spark, odd_world, tmp_path, id_field, page_size):
     features = [
