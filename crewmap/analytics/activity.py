@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crewmap.functions.times import SECOND
-from crewmap.operators.keyed import look_up, summarize
+from crewmap.operators.keyed import summarize
+from crewmap.operators.pairs import pair_up
 from crewmap.operators.timeline import Timeline, previous, value_runs
 from crewmap.sources.availability import unit_records
 
@@ -42,7 +43,7 @@ def status_changes(vehicles: DataFrame, availability: DataFrame) -> DataFrame:
     )
     carriers = vehicles.selectExpr("vehicle_id", "serial_no", "status AS stored_status")
     return (
-        look_up(candidates, carriers, "serial_no", "inner")
+        pair_up(candidates, carriers, "serial_no")
         .selectExpr(
             "vehicle_id",
             *_ARRIVAL,

@@ -22,6 +22,7 @@ from crewmap.operators.timeline import (
     value_runs,
 )
 from crewmap.rules import DEFAULT_RULES, Rules
+from crewmap.session import materialize
 from crewmap.sources.availability import unit_records
 from crewmap.sources.telematics import accepted_reports
 
@@ -53,8 +54,12 @@ def position_fixes(reports: DataFrame) -> DataFrame:
 
 def history_of(fixes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per asset and ``fix_time``, with its local date. A later report corrects an earlier."""
-    latest = last_per_key(fixes.selectExpr(*_FIX_COLUMNS), ["fix_time", "asset_id"], "seq")
-    dated = latest.withColumn("local_date", local_date("fix_time", rules.time_zone))
+    return with_local_date(last_per_key(fixes.select(*_FIX_COLUMNS), ["fix_time", "asset_id"], "seq"), rules)
+
+
+def with_local_date(fixes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Fixes in the columns of the history."""
+    dated = fixes.withColumn("local_date", local_date("fix_time", rules.time_zone))
     return dated.selectExpr(*_FIX_COLUMNS[:2], "local_date", *_FIX_COLUMNS[2:])
 
 
@@ -115,9 +120,10 @@ def trips(history: DataFrame, longest_pause: int = 10 * MINUTE) -> DataFrame:
 def stops(history: DataFrame, drift_km: float = 0.5) -> DataFrame:
     """Runs of standing fixes at one place. ``left_by`` is the next fix's time, null if there is none.
 
-    Parked vehicles report rarely, so no pause ends a stop; standing somewhere else does.
+    Parked vehicles report rarely, so no pause ends a stop; standing somewhere else does. A stop lies at
+    the mean of its fixes, and its person is that of the first.
     """
-    fixes = history.select("asset_id", "fix_time", "latitude", "longitude", "is_moving")
+    fixes = history.select("asset_id", "fix_time", "external_id", "latitude", "longitude", "is_moving")
     same_place = distance_km("before.latitude", "before.longitude") <= drift_km
     standing = (
         Timeline.of(fixes, "asset_id", "fix_time")
@@ -131,6 +137,7 @@ def stops(history: DataFrame, drift_km: float = 0.5) -> DataFrame:
         ["asset_id", "start_time"],
         "max(fix_time) AS end_time",
         "max_by(next_time, fix_time) AS left_by",
+        "min_by(external_id, fix_time) AS external_id",
         "count(*) AS fixes",
         "avg(latitude) AS latitude",
         "avg(longitude) AS longitude",
@@ -178,18 +185,26 @@ def daily_distance(history: DataFrame) -> DataFrame:
 def activity_at_fixes(
     history: DataFrame, schedules: DataFrame, availability: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each fix with its driver's shift and its unit's last known status at that moment."""
+    """Each fix with its driver's shift and its unit's last known status at that moment.
+
+    Vehicles with a shared key and a reset clock can have very many fixes at one moment, which could
+    not be split by time. So each key is asked about each moment once.
+    """
     heard = unit_records(availability).selectExpr(
         "serial_no", "polled_at AS fix_time", "payload_id", "pos", "status"
     )
     statuses = last_per_key(heard, ["fix_time", "serial_no"], ["payload_id", "pos"])
-    fixes = history.select("asset_id", "fix_time", "external_id", "serial_no")
-    with_status = as_of_join(fixes, statuses.drop("payload_id", "pos"), "serial_no", "fix_time")
-    return with_shifts(with_status.drop("serial_no"), schedules, "fix_time", rules).selectExpr(
+    keys = "serial_no", "external_id"
+    fixes = materialize(history.select("asset_id", "fix_time", *keys))
+    units, people = (fixes.select(key, "fix_time").dropna().distinct() for key in keys)
+    units = as_of_join(units, statuses.drop("payload_id", "pos"), "serial_no", "fix_time")
+    on_shift = with_shifts(people, schedules, "fix_time", rules).where("shift_count > 0")
+    with_status = look_up(fixes, units.dropna(), ["serial_no", "fix_time"])
+    return look_up(with_status, on_shift, ["external_id", "fix_time"]).selectExpr(
         "asset_id",
         "fix_time",
         "external_id",
-        "shift_count",
+        "coalesce(shift_count, 0) AS shift_count",
         "vakt_location",
         "status",
         "IF(shift_count > 0 OR status = 'active', 1, 0) AS is_active",

@@ -53,6 +53,15 @@ def visible(rules: Rules) -> Column:
     return F.expr(f"IF(longitude > {rules.east_border} OR latitude < {rules.south_border}, 0, 1)")
 
 
+def in_space() -> dict[str, Column]:
+    """The columns ``x``, ``y`` and ``z`` in kilometres, in which no pole or date line is special."""
+    return {
+        "x": F.expr(f"{EARTH_RADIUS_KM} * cos(radians(latitude)) * cos(radians(longitude))"),
+        "y": F.expr(f"{EARTH_RADIUS_KM} * cos(radians(latitude)) * sin(radians(longitude))"),
+        "z": F.expr(f"{EARTH_RADIUS_KM} * sin(radians(latitude))"),
+    }
+
+
 def point_geometry() -> Column:
     """A position in the form that the map layer stores."""
     return F.expr(

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmap.functions.times import wall_micros
-from crewmap.operators.keyed import Names, look_up, summarize
-from crewmap.operators.timeline import Timeline, max_before, min_from, running_sum
+from crewmap.operators.keyed import Names, as_list, look_up, summarize
+from crewmap.operators.pairs import pair_up
+from crewmap.operators.timeline import Timeline, last_known, max_before, min_from, running_sum
 from crewmap.session import materialize
 
-_BITS_PER_LENGTH_CLASS = 2
-_INTERVALS_PER_SALT = 500
+STARTS_PER_BLOCK = 16
 
 
 def without_overlap(intervals: DataFrame, keys: Names) -> DataFrame:
@@ -28,6 +27,16 @@ def without_overlap(intervals: DataFrame, keys: Names) -> DataFrame:
     )
 
 
+def merged_periods(intervals: DataFrame, keys: Names) -> DataFrame:
+    """Join each key's intervals that touch or overlap."""
+    keys, bounds = as_list(keys), ["start_time", "end_time"]
+    ordered = Timeline.of(intervals.select(*keys, *bounds).distinct(), keys, bounds)
+    opened = last_known("IF(previous_end >= start_time, NULL, start_time)")
+    pieces = ordered.look(previous_end=max_before("end_time")).look(opened=opened).rows
+    periods = summarize(pieces, [*keys, "opened"], "max(end_time) AS end_time")
+    return periods.withColumnRenamed("opened", "start_time")
+
+
 def level_changes(intervals: DataFrame, key: str, **weights: str) -> DataFrame:
     """For each key and ``time``, by how much the summed weights of running intervals change.
 
@@ -96,52 +105,36 @@ def events_near(
     return look_up(probes, answers, [key, time])
 
 
-def overlapping_pairs(intervals: DataFrame, key: str) -> DataFrame:
-    """Each pair of a key's distinct wall-clock intervals that share time, as structs ``a < b``.
+def start_candidates(covers: DataFrame, starts: DataFrame, keys: Names) -> DataFrame:
+    """The pairs of ``starts_within``, marked as ``within``, and at most two blocks of others per cover.
 
-    Two intervals overlap when the later one starts inside the earlier. Intervals are classed by
-    length, and each class cuts time into cells about as long as its members. An interval lies in at
-    most two cells, and a start is tested against one cell per class that its key uses. Candidates
-    therefore stay in proportion to the real overlaps, and crowded cells are salted by their size.
+    A key's starts are ranked by time, so those within a cover have consecutive ranks. The cover meets
+    just the blocks of ranks in that range, however long it is and whatever else its key holds.
+    """
+    keys = as_list(keys)
+    ends = covers.selectExpr(*keys, "a", "stack(2, a.start_time, a.end_time) AS time", "0 AS opens")
+    edges = ends.unionByName(starts.selectExpr(*keys, "b", "b.start_time AS time", "1 AS opens"), True)
+    # Equal starts are ranked in no particular order, so their ranks must be settled once.
+    ranked = materialize(Timeline.of(edges, keys, ["time", "opens"]).look(rank=running_sum("opens")).rows)
+    spans = summarize(ranked.where("opens = 0"), [*keys, "a"], "min(rank) + 1 AS low", "max(rank) AS high")
+    blocks = f"explode(sequence(low DIV {STARTS_PER_BLOCK}, high DIV {STARTS_PER_BLOCK})) AS block"
+    placed = ranked.where("opens = 1").selectExpr(*keys, "b", "rank", f"rank DIV {STARTS_PER_BLOCK} AS block")
+    paired = pair_up(spans.where("low <= high").selectExpr("*", blocks), placed, [*keys, "block"])
+    return paired.selectExpr(*keys, "a", "b", "rank BETWEEN low AND high AS within")
+
+
+def starts_within(covers: DataFrame, starts: DataFrame, keys: Names) -> DataFrame:
+    """Pair each distinct half-open interval ``a`` with the intervals ``b`` of its key that start in it.
+
+    Both are structs with a ``start_time`` and an ``end_time``. The work is in proportion to the number
+    of intervals plus the number of pairs returned.
     """
+    return start_candidates(covers, starts, keys).where("within").drop("within")
+
+
+def overlapping_pairs(intervals: DataFrame, key: str) -> DataFrame:
+    """Each pair of a key's distinct intervals that share time, as structs ``a < b``."""
     others = [name for name in intervals.columns if name not in {key, "start_time", "end_time"}]
-    whole = f"struct({', '.join(['start_time', 'end_time', *others])})"
-    step = _BITS_PER_LENGTH_CLASS
-    spans = materialize(
-        intervals.where("end_time > start_time")
-        .distinct()
-        .withColumns({"low": wall_micros("start_time"), "high": wall_micros("end_time")})
-        .selectExpr(
-            key,
-            f"{whole} AS span",
-            "low",
-            "high",
-            f"CAST(ceil(log2(high - low) / {step}) AS INT) * {step} AS bits",
-        )
-    )
-    cell = [key, "bits", "cell"]
-    covers = spans.selectExpr(
-        key,
-        "bits",
-        "explode(sequence(shiftright(low, bits), shiftright(high - 1, bits))) AS cell",
-        "span AS a",
-    )
-    classes = summarize(spans, key, "collect_set(bits) AS classes")
-    starts = (
-        look_up(spans, classes, key, "inner")
-        .selectExpr(key, "explode(classes) AS bits", "low", "span AS b")
-        .selectExpr(key, "bits", "shiftright(low, bits) AS cell", "b")
-    )
-    crowded = summarize(
-        covers.select(cell).unionByName(starts.select(cell)),
-        cell,
-        f"ceil(count(*) / {_INTERVALS_PER_SALT}) AS salts",
-    ).where("salts > 1")
-    salted_covers = look_up(covers, crowded, cell).selectExpr(
-        *cell, "pmod(xxhash64(a), coalesce(salts, 1)) AS salt", "a"
-    )
-    copied_starts = look_up(starts, crowded, cell).selectExpr(
-        *cell, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt", "b"
-    )
-    pairs = salted_covers.join(copied_starts, [*cell, "salt"])
-    return pairs.where("a < b AND b.start_time < a.end_time").select(key, "a", "b")
+    spans = intervals.where("end_time > start_time").select(key, F.struct("start_time", "end_time", *others))
+    spans = spans.distinct()
+    return starts_within(spans.toDF(key, "a"), spans.toDF(key, "b"), key).where("a < b")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmap.functions.geo import EARTH_RADIUS_KM, distance_km, is_finite
+from crewmap.functions.geo import distance_km, in_space, is_finite
 from crewmap.operators.keyed import first_per_key, look_up, summarize
 from crewmap.session import materialize
 
@@ -60,12 +60,7 @@ def _in_space(rows: DataFrame, top_width: float) -> DataFrame:
     finest_width = top_width / 2 ** (_BITS_PER_LEVEL * _DEEPEST_LEVEL)
     return (
         rows.where(is_finite())
-        .selectExpr(
-            "*",
-            f"{EARTH_RADIUS_KM} * cos(radians(latitude)) * cos(radians(longitude)) AS x",
-            f"{EARTH_RADIUS_KM} * cos(radians(latitude)) * sin(radians(longitude)) AS y",
-            f"{EARTH_RADIUS_KM} * sin(radians(latitude)) AS z",
-        )
+        .withColumns(in_space())
         .selectExpr("*", *(f"floor({axis} / {finest_width}D) AS grid_{axis}" for axis in _AXES))
     )
 

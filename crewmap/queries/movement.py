@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewmap.analytics import activity, coverage, movement
+from crewmap.analytics import activity, coverage, lone_work, movement
 from crewmap.plans import Run, history, learning
 from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
 
@@ -41,6 +41,12 @@ def vehicle_stops(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP
     return movement.stops(_history(trial_run(spark, folder, setup)))
 
 
+def lone_work_audit(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """How long technicians who may not work alone stood at each stop without a qualified colleague."""
+    run = trial_run(spark, folder, setup)
+    return lone_work.time_alone(movement.stops(_history(run)), run.inputs["drivers"])
+
+
 def position_spikes(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The fixes that threw a vehicle across the map and back."""
     return movement.spikes(_history(trial_run(spark, folder, setup)))

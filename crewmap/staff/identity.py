@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from crewmap.functions.text import PHONE_LENGTH, email_name, phone_key
 from crewmap.operators.components import connected_components
 from crewmap.operators.keyed import look_up, summarize
+from crewmap.operators.pairs import pair_up
 from crewmap.operators.similar import similar_texts
 from crewmap.session import materialize
 from crewmap.staff.qualifications import NOT_GIVEN
@@ -56,9 +57,7 @@ def suggest_matches(matches: DataFrame, drivers: DataFrame) -> DataFrame:
     """For each unmatched employee, every driver whose email name is at most two edits away."""
     employee_names = _email_names(matches.where("outcome = 'unmatched'"), "seq")
     driver_names = _email_names(drivers, "driver_id")
-    return (
-        similar_texts(employee_names, driver_names)
-        .join(employee_names.withColumnRenamed("text", "left_text"), "left_text")
-        .join(driver_names.withColumnRenamed("text", "right_text"), "right_text")
-        .select("seq", "driver_id", "distance")
-    )
+    alike = similar_texts(employee_names, driver_names)
+    wanted = pair_up(employee_names.toDF("seq", "left_text"), alike, "left_text").drop("left_text")
+    suggested = pair_up(wanted, driver_names.toDF("driver_id", "right_text"), "right_text")
+    return suggested.select("seq", "driver_id", "distance")

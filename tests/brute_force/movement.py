@@ -16,6 +16,7 @@ from tests.brute_force.common import (
     is_visible,
     pick,
     wall_clock,
+    works_alone,
 )
 from tests.brute_force.layer import in_cells, mean_position
 from tests.brute_force.shifts import Schedule
@@ -129,6 +130,7 @@ def vehicle_stops(tables):
         pick(
             stop[-1],
             "asset_id left_by",
+            external_id=stop[0]["external_id"],
             start_time=stop[0]["fix_time"],
             end_time=stop[-1]["fix_time"],
             fixes=len(stop),
@@ -138,6 +140,31 @@ def vehicle_stops(tables):
     ]
 
 
+def lone_work_audit(tables):
+    return time_alone(vehicle_stops(tables), tables["drivers"])
+
+
+def time_alone(stops, drivers):
+    people = {row["external_id"]: row for row in sorted(drivers, key=lambda row: -row["driver_id"])}
+    staffed = [
+        people[stop["external_id"]] | stop
+        for stop in stops
+        if stop["end_time"] > stop["start_time"] and stop["external_id"] in people.keys() - {None}
+    ]
+    companions = [stop for stop in staffed if works_alone(stop["access_group_short"])]
+    rows = []
+    for stop in staffed:
+        if stop["is_montor"] == 1 and not works_alone(stop["access_group_short"]):
+            near = [(c["start_time"], c["end_time"]) for c in companions if haversine(stop, c) <= 0.5]
+            reached, gaps = stop["start_time"], [timedelta()]
+            for since, until in [*sorted(near), (stop["end_time"], stop["end_time"])]:
+                gaps.append(max(min(since, stop["end_time"]) - reached, timedelta()))
+                reached = max(reached, until)
+            alone, longest = (gap // timedelta(seconds=1) for gap in (sum(gaps, timedelta()), max(gaps)))
+            rows.append({**stop, "alone_seconds": alone, "longest_alone_seconds": longest})
+    return rows
+
+
 def position_spikes(tables):
     def is_leap(a, b):
         return haversine(a, b) > max(5, 200 * ((b["fix_time"] - a["fix_time"]) / HOUR))

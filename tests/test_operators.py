@@ -6,13 +6,17 @@ from itertools import combinations
 
 import pytest
 
+from crewmap import schemas
+from crewmap.analytics.lone_work import time_alone
 from crewmap.operators import timeline
 from crewmap.operators.components import connected_components
-from crewmap.operators.intervals import overlapping_pairs
+from crewmap.operators.intervals import STARTS_PER_BLOCK, overlapping_pairs, start_candidates
 from crewmap.operators.nearest import nearest_within
+from crewmap.operators.pairs import pair_up
 from crewmap.operators.similar import similar_texts
 from crewmap.operators.upsert import ID_LANES, with_new_ids
-from tests.brute_force.common import components, grouped, haversine
+from tests.brute_force import movement
+from tests.brute_force.common import NOW, components, grouped, haversine
 from tests.brute_force.staff import levenshtein
 from tests.support import assert_same_rows, frame, rows_of, values
 
@@ -129,7 +133,7 @@ def test_similar_texts_of_every_length(spark, dice):
     assert_same_rows(similar_texts(*sides), expected)
 
 
-def test_overlaps_in_a_cell_so_crowded_that_it_is_salted(spark, dice):
+def test_overlaps_in_a_crowd_and_of_every_length(spark, dice):
     start = datetime(2024, 1, 1)
     crowd = {(start + timedelta(seconds=n), start + timedelta(hours=8)) for n in range(300)}
     others = set()
@@ -143,6 +147,50 @@ def test_overlaps_in_a_cell_so_crowded_that_it_is_salted(spark, dice):
     assert pairs == [(a, b) for a, b in combinations(spans, 2) if b[0] < a[1]]
 
 
+@pytest.mark.parametrize(("long_from", "pairs"), [(-(10**9), 20_001), (-1, 40_001)])
+def test_one_long_interval_among_many_short_ones_costs_only_its_own_pairs(spark, long_from, pairs):
+    bounds = f"IF(id < 0, {long_from}, 10 * id) AS start_time", "IF(id < 0, 10000000, 5) AS length"
+    spans = spark.range(-1, 20_000).selectExpr(*bounds)
+    spans = spans.selectExpr("'shared' AS k", "struct(start_time, start_time + length AS end_time)")
+    candidates = start_candidates(spans.toDF("k", "a"), spans.toDF("k", "b"), "k")
+    ((tested, within),) = values(candidates.selectExpr("count(*) AS tested", "count_if(within) AS within"))
+    assert within == pairs
+    assert tested <= pairs + 2 * STARTS_PER_BLOCK * 20_001
+
+
+def test_the_pairs_of_one_key_are_all_made_and_spread_over_the_tasks(spark):
+    left = spark.range(1010).selectExpr("IF(id < 1000, 0, nullif(id, 1009)) AS k", "id AS a")
+    right = spark.range(1005).selectExpr("IF(id < 1000, 0, nullif(id, 1004)) AS k", "id AS b")
+    paired = pair_up(left, right, "k", rows_per_tile=100).selectExpr("*", "spark_partition_id() AS task")
+    tasks = rows_of(paired.selectExpr("task", "a * 2000 + b AS pair", "1 AS one").groupBy("task").sum())
+    assert sum(task["sum(one)"] for task in tasks) == 1000 * 1000 + 4
+    one_side = 1000 * sum(range(1000)) + sum(range(1000, 1004))
+    assert sum(task["sum(pair)"] for task in tasks) == 2001 * one_side
+    assert max(task["sum(one)"] for task in tasks) < 1000 * 1000 / 4
+
+
+def test_time_alone_at_a_depot_and_around_the_edge_of_reach(spark, dice):
+    drivers = [
+        {"driver_id": key, "external_id": str(key % 8), "is_montor": 1, "access_group_short": level}
+        for key, level in enumerate(["LfS", None, "AT", "xAFAx", "", "GP2", None, None, "AT", "LfS"])
+    ]
+    stops = []
+    for key in range(400):
+        north, east, spread = dice.choice([(62, 6, 0.0005), (62, 6, 0.02), (0, 180, 0.008)])
+        start = NOW + timedelta(minutes=dice.randrange(600))
+        stop = {"asset_id": str(key), "external_id": str(dice.randrange(9)), "start_time": start}
+        stop["end_time"] = start + timedelta(seconds=dice.choice([0, 600, 1234.5, 3600]))
+        stop["latitude"] = north + dice.uniform(-spread, spread)
+        stops.append({**stop, "longitude": (east + dice.uniform(-spread, spread) + 180) % 360 - 180})
+    expected = movement.time_alone(stops, drivers)
+    assert any(row["alone_seconds"] > row["longest_alone_seconds"] for row in expected)
+    assert any(row["alone_seconds"] == 0 for row in expected)
+
+    described = "asset_id STRING, external_id STRING, start_time TIMESTAMP, end_time TIMESTAMP"
+    placed = frame(spark, f"{described}, latitude DOUBLE, longitude DOUBLE", *stops)
+    assert_same_rows(time_alone(placed, frame(spark, schemas.DRIVERS, *drivers)), expected)
+
+
 def test_ids_stay_unique_when_keys_share_a_lane(spark):
     keys = spark.range(3 * ID_LANES).selectExpr("STRING(id) AS key")
     ids = dict(values(with_new_ids(keys, "key", "new_id", above=2**40)))
