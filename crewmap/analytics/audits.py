@@ -17,7 +17,7 @@ from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.sources.availability import unit_records
 from crewmap.sources.payloads import WHOLE_PAYLOAD
 from crewmap.sources.roster import lines_with_phone
-from crewmap.sources.telematics import accepted_reports, reported_drivers, validate_reports
+from crewmap.sources.telematics import accepted_reports, report_entries, reported_drivers
 
 
 def first_vehicles(drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -174,9 +174,8 @@ def feed_health(
 
     ``polls`` holds the raw payload tables by feed, since a response without records is a poll too.
     """
-    checked_reports = validate_reports(reports).selectExpr("seq", "0 AS pos", "polled_at", "reject_reason")
     entries = {
-        "telematics": checked_reports.distinct(),
+        "telematics": report_entries(reports).drop("raw").distinct(),
         "contractor": with_foreign_drivers(contractor, drivers, rules),
         "availability": availability,
     }

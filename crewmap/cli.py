@@ -16,7 +16,7 @@ from crewmap.queries import Setup, feeds, fleet, layer, movement, shifts, staff,
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import build_session
 from crewmap.streaming import alerts, positions, upserts
-from crewmap.streaming.layer import LayerEdits, Ticks
+from crewmap.streaming.layer import LayerEdits, LiveMap, MapStream, Ticks
 
 JOBS = {
     job.__name__: job
@@ -26,6 +26,7 @@ JOBS = {
         map_sync.reconcile_layer,
         map_sync.publish_layer_edits,
         map_sync.update_layer_copy,
+        map_sync.settle_requests,
         ingest.ingest_telematics,
         ingest.ingest_contractor,
         ingest.ingest_roster,
@@ -35,10 +36,14 @@ JOBS = {
         ingest.adopt_state,
         ingest.start_empty,
         ingest.rebuild_state,
+        ingest.repair_state,
         ingest.export_state,
         ingest.check_feeds,
+        ingest.check_telematics_responses,
         history.archive_reports,
+        history.archive_responses,
         history.load_position_history,
+        history.compact_position_history,
         history.update_fleet_sketches,
         learning.find_missing_technicians,
         learning.forecast_availability,
@@ -49,6 +54,7 @@ JOBS = {
 STREAMS = {
     stream.name: stream
     for stream in (
+        LiveMap,
         upserts.AllFeeds,
         upserts.TelematicsUpserts,
         upserts.ContractorUpserts,
@@ -76,23 +82,27 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a batch job against the live state."""
-    JOBS[options.name](_run(spark, options))
+    job, run = JOBS[options.name], _run(spark, options)
+    if job is map_sync.settle_requests:
+        job(run, options.answers)
+    else:
+        job(run)
 
 
 def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the input continuously, or catch up with it and stop."""
     run, kind = _run(spark, options), STREAMS[options.name]
-    if kind is LayerEdits:
-        stream = LayerEdits(run, Ticks(first=run.time, every=timedelta(seconds=options.tick_seconds)))
+    if issubclass(kind, MapStream):
+        every, grace = timedelta(seconds=options.tick_seconds), timedelta(seconds=options.grace_seconds)
+        stream = kind(run, Ticks(first=run.time, every=every, grace=grace))
     else:
         stream = kind(run)
     if options.every:
-        stream.start(options.every, options.files_per_batch)
-        spark.streams.awaitAnyTermination()
-        return
-    stream.catch_up(options.files_per_batch)
-    if options.finish:
-        stream.finish()
+        stream.follow(options.every, options.files_per_batch)
+    elif options.finish:
+        stream.catch_up(options.files_per_batch).finish()
+    else:
+        stream.catch_up(options.files_per_batch).keep_time(run.time)
 
 
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,14 +148,16 @@ def _parser() -> argparse.ArgumentParser:
         )
         return command
 
-    add("job", run_job, JOBS, writes=True)
+    job = add("job", run_job, JOBS, writes=True)
+    job.add_argument("--answers", help="where settle_requests finds the answers, if not in the input")
     add("query", run_query, QUERIES, writes=False)
     stream = add("stream", run_stream, STREAMS, writes=True)
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", help="keep running and look for input this often, such as '1 minute'")
     ending.add_argument("--finish", action="store_true", help="take the input as complete up to the run time")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes of a feed")
-    stream.add_argument("--tick-seconds", type=int, default=60, help="the time between ticks of layer_edits")
+    stream.add_argument("--tick-seconds", type=int, default=60, help="the time between ticks of the map")
+    stream.add_argument("--grace-seconds", type=int, default=5, help="how long a tick waits for its input")
     return parser
 
 

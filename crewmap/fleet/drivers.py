@@ -16,7 +16,7 @@ from crewmap.sources.telematics import reported_drivers
 # An unknown lock flag locks too.
 UNLOCKED = "prevent_update = 0"
 
-# Within one run, a report never gives way to one with a lower number that is delivered after it.
+# In a stream, a report never gives way to one with a lower number that is delivered after it.
 NEWER_REPORT = "(report_seq IS NULL OR report_seq < change.report_seq)"
 
 # What a driver starts with, until the nightly enrichment knows better.
@@ -57,12 +57,18 @@ def last_reported_people(reports: DataFrame) -> DataFrame:
 
 
 def merge_telematics_drivers(
-    drivers: DataFrame, people: DataFrame, now: Column, ids_above: int, rules: Rules = DEFAULT_RULES
+    drivers: DataFrame,
+    people: DataFrame,
+    now: Column,
+    ids_above: int,
+    rules: Rules = DEFAULT_RULES,
+    streamed: bool = False,
 ) -> DataFrame:
     """Merge ``last_reported_people``. Whoever drives an own vehicle becomes an own driver, unless locked."""
-    changes = people.withColumnRenamed("seq", "report_seq").withColumns(
-        {"company": F.lit(rules.own_company), "updated_at": now}
-    )
+    changes = people.withColumns({"company": F.lit(rules.own_company), "updated_at": now})
+    if not streamed:
+        return upsert_drivers(drivers, changes, ids_above, allowed=UNLOCKED)
+    changes = changes.withColumnRenamed("seq", "report_seq")
     return upsert_drivers(drivers, changes, ids_above, allowed=f"{UNLOCKED} AND {NEWER_REPORT}")
 
 

@@ -27,14 +27,13 @@ from crewmap.operators.upsert import update
 from crewmap.rules import Rules
 from crewmap.session import concurrently, materialize
 from crewmap.sources.availability import unit_records
-from crewmap.sources.telematics import accepted_reports, reported_drivers
+from crewmap.sources.telematics import accepted_reports
 
 
-def driver_sightings(reports: DataFrame, contractor: DataFrame, rules: Rules) -> DataFrame:
+def driver_sightings(reported_people: DataFrame, contractor: DataFrame, rules: Rules) -> DataFrame:
     """Per driver key: the last details sent, ``first_seen``, and when telematics ``claimed_at``."""
-    reported = reported_drivers(reports).selectExpr(
-        "* EXCEPT (seq)", "true AS is_report", "seq AS source_id", "0 AS pos"
-    )
+    reported = reported_people.selectExpr("*", "true AS is_report", "0 AS pos")
+    reported = reported.withColumnRenamed("seq", "source_id")
     listed = contractor_people(contractor).selectExpr(
         "polled_at",
         "external_id",

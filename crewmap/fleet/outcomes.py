@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from crewmap.fleet.state import RUN_COLUMNS, highest_ids, stored_id
+from crewmap.fleet.state import RUN_COLUMNS, Fleet, highest_ids, stored_id
 from crewmap.operators.keyed import look_up, summarize, unknown_to
 from crewmap.operators.upsert import with_new_ids
 from crewmap.sources.telematics import accepted_reports, reported_drivers
 from crewmap.storage.versions import Version
 
 
-def driver_outcomes(version: Version) -> DataFrame:
+def driver_outcomes(version: Version | Fleet) -> DataFrame:
     """Every driver of a version with the columns that feeds write, and what its run did to it."""
     return version["drivers"].selectExpr(
         f"{stored_id('driver_id')} AS stored_id",
@@ -30,7 +30,7 @@ def driver_outcomes(version: Version) -> DataFrame:
     )
 
 
-def vehicles_with_drivers(version: Version) -> DataFrame:
+def vehicles_with_drivers(version: Version | Fleet) -> DataFrame:
     """Every vehicle of a version with its driver, and what its run did to it.
 
     ``stored_id`` and ``stored_driver_id`` are null for rows that the run inserted.
@@ -43,7 +43,7 @@ def vehicles_with_drivers(version: Version) -> DataFrame:
         "action = 'inserted' AS driver_is_new",
     )
     vehicles = version["vehicles"]
-    listed_first = {"vehicle_id", "asset_id", "driver_id", "report_seq"}
+    listed_first = {"vehicle_id", "asset_id", "driver_id", "report_seq", "stream_actions"}
     return look_up(vehicles, drivers, "driver_id").selectExpr(
         f"{stored_id('vehicle_id')} AS stored_id",
         "asset_id",
@@ -55,7 +55,7 @@ def vehicles_with_drivers(version: Version) -> DataFrame:
     )
 
 
-def vehicle_outcomes(version: Version) -> DataFrame:
+def vehicle_outcomes(version: Version | Fleet) -> DataFrame:
     """``vehicles_with_drivers``, naming the driver by key alone."""
     return vehicles_with_drivers(version).drop("driver_name", "driver_company")
 

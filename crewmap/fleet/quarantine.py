@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crewmap.fleet.vehicles import CONTRACTOR_COLUMNS, SOUND_CONTRACTOR_ENTRY
 from crewmap.operators.keyed import look_up
 from crewmap.rules import DEFAULT_RULES, Rules
-from crewmap.sources.telematics import validate_reports
+from crewmap.sources.payloads import WHOLE_PAYLOAD
+from crewmap.sources.telematics import report_entries
 
 QUARANTINE = "feed STRING, source_id BIGINT, pos INT, reason STRING, raw STRING"
 
@@ -21,10 +22,14 @@ def rejected_entries(entries: DataFrame, feed: str, source_id: str = "payload_id
 
 
 def telematics_rejects(reports: DataFrame) -> DataFrame:
-    """The reports without a usable vehicle, each once."""
-    as_received = f"to_json(struct({', '.join(reports.columns)})) AS raw"
-    entries = validate_reports(reports).selectExpr("seq", "0 AS pos", "reject_reason", as_received)
-    return rejected_entries(entries, "telematics", "seq").distinct()
+    """Unreadable responses and the reports without a usable vehicle, each once."""
+    return rejected_entries(report_entries(reports), "telematics").distinct()
+
+
+def unreadable_payloads(payloads: DataFrame, feed: str, source_id: str, raw: str) -> DataFrame:
+    """Whole payloads as quarantine rows, given SQL for their number and content."""
+    whole = f"{WHOLE_PAYLOAD} AS pos", "'unreadable' AS reject_reason", f"{raw} AS raw"
+    return rejected_entries(payloads.selectExpr(source_id, *whole), feed, source_id)
 
 
 def availability_rejects(entries: DataFrame) -> DataFrame:

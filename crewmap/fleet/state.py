@@ -1,13 +1,14 @@
 """The driver and vehicle tables as one run sees and changes them.
 
-Besides their business columns both tables have two that describe the run which wrote them, and that
-start afresh in the next run: ``action``, what it did to the row, and ``report_seq``, the telematics
-report it last took the row from.
+Besides their business columns both tables have three about their writers. ``action`` says what the run
+that wrote the table did to the row, and starts afresh in the next run. The other two are the memory of
+the streams, which every writer carries along: ``report_seq``, the telematics report that a stream last
+took the row from, and ``stream_actions``, where a stream's ``action`` waits while others write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crewmap import schemas
@@ -15,14 +16,17 @@ from crewmap.sources.inputs import Inputs
 from crewmap.storage.outputs import empty_table
 from crewmap.storage.versions import Draft
 
-RUN_COLUMNS = ("report_seq", "action")
+RUN_COLUMNS = ("report_seq", "stream_actions", "action")
 
 _TABLES = ("drivers", "vehicles")
+_HIGHEST_ID_NOTES = {"driver_id": "highest driver id", "vehicle_id": "highest vehicle id"}
+_STREAMS_NOTE = "highest ids when each stream began"
 
 
 def untouched(table: DataFrame) -> DataFrame:
-    """A driver or vehicle table as it stands at the start of a run."""
-    return table.withColumns({"report_seq": F.expr("BIGINT(NULL)"), "action": F.lit("kept")})
+    """A driver or vehicle table that no run has written yet."""
+    blank = "BIGINT(NULL)", "CAST(NULL AS MAP<STRING, STRING>)", "'kept'"
+    return table.withColumns(dict(zip(RUN_COLUMNS, map(F.expr, blank))))
 
 
 def stored_id(id_column: str) -> str:
@@ -74,37 +78,62 @@ class Fleet:
     @property
     def drivers(self) -> DataFrame:
         """The drivers as the run has left them so far."""
-        return self._read("drivers")
+        return self["drivers"]
 
     @property
     def vehicles(self) -> DataFrame:
         """The vehicles as the run has left them so far."""
-        return self._read("vehicles")
+        return self["vehicles"]
 
     def write_drivers(self, drivers: DataFrame) -> None:
         """Replace the drivers of the draft."""
-        self.draft.write("drivers", drivers)
+        self._write("drivers", drivers)
 
     def write_vehicles(self, vehicles: DataFrame) -> None:
         """Replace the vehicles of the draft."""
-        self.draft.write("vehicles", vehicles)
+        self._write("vehicles", vehicles)
 
     def complete(self) -> None:
         """Copy in a seed table that the run did not change, so that every version has both."""
         for name in _TABLES:
             if name not in self.draft:
-                self.draft.write(name, self._read(name))
+                self._write(name, self[name])
 
     def used_ids(self) -> tuple[int, int]:
-        """The highest driver id and vehicle id that this or any earlier version has known."""
-        driver_id, vehicle_id = highest_ids(self.drivers, self.vehicles)
-        return (
-            self.draft.raise_note("highest driver id", driver_id),
-            self.draft.raise_note("highest vehicle id", vehicle_id),
-        )
-
-    def _read(self, name: str) -> DataFrame:
+        """The highest driver id and vehicle id that this or any earlier version has known.
+
+        Every write notes them, so only seed tables have to be scanned.
+        """
+        notes = _HIGHEST_ID_NOTES.values()
+        is_noted = all(name in self.draft for name in _TABLES) and self.draft.notes.keys() >= set(notes)
+        found = (0, 0) if is_noted else highest_ids(self.drivers, self.vehicles)
+        return tuple(map(self.draft.raise_note, notes, found))
+
+    def begin_stream(self) -> None:
+        """Make the draft's run a stream, whose actions add up over its batches whoever writes between."""
+        streams = self.draft.notes.setdefault(_STREAMS_NOTE, {})
+        if self.draft.run not in streams:
+            streams[self.draft.run] = dict(zip(_HIGHEST_ID_NOTES, self.used_ids()))
+
+    def __getitem__(self, name: str) -> DataFrame:
         if name not in self.draft:
             return untouched(self._starting[name])
-        table = self.draft[name]
-        return table if self.draft.tables[name].run == self.draft.run else untouched(table)
+        table, reader, writer = self.draft[name], self.draft.run, self.draft.tables[name].run
+        if reader == writer:
+            return table
+        streams, columns = self.draft.notes.get(_STREAMS_NOTE, {}), {"action": "'kept'"}
+        if writer in streams:
+            others = f"map_filter(coalesce(stream_actions, map()), (stream, done) -> stream != '{writer}')"
+            columns["stream_actions"] = f"map_concat({others}, map('{writer}', action))"
+        if reader in streams:
+            id_column = f"{name.removesuffix('s')}_id"
+            remembered = f"coalesce(stream_actions['{reader}'], 'kept')"
+            columns["action"] = f"IF({id_column} > {streams[reader][id_column]}, 'inserted', {remembered})"
+        return table.withColumns({column: F.expr(value) for column, value in columns.items()})
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        seen = Observation()
+        highest = (F.max(column).alias(column) for column in _HIGHEST_ID_NOTES if column in rows.columns)
+        self.draft.write(name, rows.observe(seen, *highest))
+        for column, value in seen.get.items():
+            self.draft.raise_note(_HIGHEST_ID_NOTES[column], value)

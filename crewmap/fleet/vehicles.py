@@ -92,10 +92,12 @@ def last_accepted_reports(reports: DataFrame) -> DataFrame:
 
 
 def merge_telematics_vehicles(
-    vehicles: DataFrame, drivers: DataFrame, latest_reports: DataFrame, ids_above: int
+    vehicles: DataFrame, drivers: DataFrame, latest_reports: DataFrame, ids_above: int, streamed: bool = False
 ) -> DataFrame:
     """Overwrite each vehicle with its row of ``last_accepted_reports``."""
     changes = telematics_changes(latest_reports, drivers)
+    if not streamed:
+        return upsert_vehicles(vehicles, changes.drop("report_seq"), ids_above)
     return upsert_vehicles(vehicles, changes, ids_above, allowed=NEWER_REPORT)
 
 
@@ -104,6 +106,14 @@ def contractor_vehicles(entries: DataFrame) -> DataFrame:
     return entries.where(SOUND_CONTRACTOR_ENTRY)
 
 
+def contractor_changes(entries: DataFrame, contractors: DataFrame, now: Column) -> DataFrame:
+    """Per asset, the last sound entry whose person is among the given drivers."""
+    linked = look_up(contractor_vehicles(entries), driver_ids(contractors), "external_id", "inner").select(
+        "asset_id", "payload_id", "pos", "driver_id", *CONTRACTOR_COLUMNS, now.alias("last_updated")
+    )
+    return last_per_key(linked, "asset_id", ["payload_id", "pos"])
+
+
 def merge_contractor_vehicles(
     vehicles: DataFrame,
     drivers: DataFrame,
@@ -113,12 +123,33 @@ def merge_contractor_vehicles(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write the vehicles of contractor drivers. A key held by another company drops the record."""
-    contractors = driver_ids(drivers.where(F.col("company") == rules.contractor_company))
-    linked = look_up(contractor_vehicles(entries), contractors, "external_id", "inner").select(
-        "asset_id", "payload_id", "pos", "driver_id", *CONTRACTOR_COLUMNS, now.alias("last_updated")
+    contractors = drivers.where(F.col("company") == rules.contractor_company)
+    return upsert_vehicles(vehicles, contractor_changes(entries, contractors, now), ids_above)
+
+
+def merge_minute_changes(
+    vehicles: DataFrame, availability: DataFrame, listed: DataFrame, reported: DataFrame, ids_above: int
+) -> DataFrame:
+    """Apply the availability feed, then ``contractor_changes``, then ``telematics_changes``, in one pass.
+
+    A report overwrites all that the contractor sends but the status. Availability goes by the serial that
+    a vehicle had before, and only shows where the contractor sends no status after it.
+    """
+    shared = {"driver_id", "last_updated", *CONTRACTOR_COLUMNS} - {"status"}
+    only_reported = set(reported.columns) - shared - {"asset_id", "report_seq"}
+    both = reported.join(listed.selectExpr("asset_id", "struct(*) AS listed"), "asset_id", "full")
+    changes = both.selectExpr(
+        "asset_id",
+        "report_seq IS NOT NULL AS is_reported",
+        "listed.status",
+        *sorted(only_reported),
+        *(f"IF(report_seq IS NULL, listed.{name}, {name}) AS {name}" for name in sorted(shared)),
     )
-    changes = last_per_key(linked, "asset_id", ["payload_id", "pos"])
-    return upsert_vehicles(vehicles, changes, ids_above)
+    values = {name: f"IF(change.is_reported, change.{name}, {name})" for name in only_reported}
+    values |= {"status": "coalesce(change.status, status)", "unit": "IF(change.status IS NULL, unit, NULL)"}
+    merged = upsert_vehicles(vehicles.selectExpr("*", "serial_no AS unit"), changes, ids_above, values=values)
+    statuses = _latest_per_unit(availability, "status").toDF("unit", "status")
+    return update(merged, statuses, "unit").drop("unit")
 
 
 def merge_roster_vehicles(

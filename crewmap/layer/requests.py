@@ -16,6 +16,7 @@ from crewmap.operators.keyed import summarize
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.sources.layer import (
     from_service,
+    read_request_bodies,
     service_attributes,
     service_feature,
     service_geometry,
@@ -67,13 +68,16 @@ def request_bodies(
     )
 
 
+def write_requests(edits: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Write edits as request bodies, in place of any that the folder held."""
+    writer = request_bodies(edits, rules).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("send_order", "op").text(folder)
+
+
 def read_requests(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The edits in a folder of request bodies, each with ``send_order`` and its ``payload``'s name."""
-    bodies = (
-        spark.read.schema("body STRING")
-        .text(folder, recursiveFileLookup=True)
-        .selectExpr("body", "regexp_extract(_metadata.file_path, 'op=([a-z]+)/[^/]+$') AS op")
-        .selectExpr("*", f"{_SEND_ORDER} AS send_order", "op || '-' || md5(body) AS payload")
+    bodies = read_request_bodies(spark, folder).selectExpr(
+        "*", f"{_SEND_ORDER} AS send_order", "op || '-' || payload_id AS payload"
     )
     request = ("op", "send_order", "payload")
     features = bodies.where("op != 'delete'").select(

@@ -4,10 +4,59 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from crewmap.operators.keyed import look_up, summarize
+from crewmap.operators.keyed import last_per_key, look_up, summarize
 
 _FAILED = "success IS NOT TRUE"
 
+_OUTCOME = """
+    CASE WHEN unreadable IS NULL THEN 'no_response'
+         WHEN unreadable THEN 'unreadable'
+         WHEN refusal IS NOT NULL THEN 'refused'
+         WHEN result IS NULL THEN 'unanswered'
+         WHEN result.success THEN 'succeeded'
+         ELSE 'failed' END
+"""
+
+
+def settle(updates: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give every update that was sent its ``outcome``, ``success`` and ``error``.
+
+    It starts from the updates, so one that the service never answered is a failure too. Of several
+    answers to one call the latest counts, and of several results for one object a success.
+    """
+    answers = last_per_key(answers.drop("raw"), "call_id", ["answered_at", "NOT unreadable", "results"])
+    listed = answers.selectExpr("call_id", "explode(results) AS result")
+    by_object = listed.selectExpr("*", "result.objectId AS object_id")
+    results = last_per_key(by_object, ["call_id", "object_id"], "result")
+    called = look_up(updates, answers.select("call_id", "unreadable", "refusal"), "call_id")
+    return look_up(called, results, ["call_id", "object_id"]).selectExpr(
+        *updates.columns,
+        "IF(refusal IS NULL, result.success, false) AS success",
+        "coalesce(refusal, result.error) AS error",
+        f"{_OUTCOME} AS outcome",
+    )
+
+
+def with_call_totals(settled: DataFrame) -> DataFrame:
+    """Settled updates with their error ``code``, and how many of their call were sent and succeeded."""
+    totals = summarize(settled, "call_id", "count(*) AS call_sent", "count_if(success) AS call_succeeded")
+    coded = settled.selectExpr("call_id", "object_id", "outcome", "IF(success, NULL, error.code) AS code")
+    return look_up(coded, totals, "call_id", "inner")
+
+
+def listed_results(answers: DataFrame) -> DataFrame:
+    """The results in the answers, for when the requests have not been kept.
+
+    Which updates a refused or unreadable call held is then unknown, so it stands as one failure
+    without an ``object_id``.
+    """
+    unreadable = "named_struct('code', NULL, 'description', 'Unreadable answer', 'details', array(raw))"
+    failure = f"named_struct('objectId', NULL, 'success', false, 'error', coalesce(refusal, {unreadable}))"
+    results = f"inline(IF(unreadable OR refusal IS NOT NULL, array({failure}), results))"
+    return answers.selectExpr("call_id", "answered_at", results).selectExpr(
+        "call_id", "objectId AS object_id", "answered_at AS sent_at", "success", "error"
+    )
+
 
 def results_per_request(results: DataFrame) -> DataFrame:
     """How many updates of each request were sent, succeeded and failed."""
@@ -38,7 +87,8 @@ def failure_details(results: DataFrame) -> DataFrame:
 def failure_backlog(results: DataFrame, features: DataFrame) -> DataFrame:
     """The features that have only failed since their last success, and since when."""
     successes = summarize(results.where("success"), "object_id", "max(call_id) AS last_success")
-    failures = results.where(_FAILED).select("object_id", "call_id", "sent_at", "error.code")
+    failures = results.where(f"{_FAILED} AND object_id IS NOT NULL")
+    failures = failures.select("object_id", "call_id", "sent_at", "error.code")
     streaks = summarize(
         look_up(failures, successes, "object_id").where("(call_id < last_success) IS NOT TRUE"),
         "object_id",

@@ -20,12 +20,14 @@ from crewmap.staff.qualifications import enrich_drivers
 
 
 class Step(ABC):
-    """One input and what it does to the fleet. ``rows`` replaces the input, as streams need."""
+    """One input and what it does to the fleet. A stream gives its own ``rows`` and time."""
 
     name: str
+    datasets: tuple[str, ...]
 
-    def __init__(self, run: Run, rows: DataFrame | None = None) -> None:
+    def __init__(self, run: Run, rows: DataFrame | None = None, now: Column | None = None) -> None:
         self.run = run
+        self.now = run.now if now is None else now
         self.rows = self.read() if rows is None else rows
 
     @abstractmethod
@@ -44,10 +46,6 @@ class Step(ABC):
 class Upsert(Step):
     """A feed that brings drivers, and vehicles that link to them."""
 
-    def __init__(self, run: Run, rows: DataFrame | None = None, now: Column | None = None) -> None:
-        super().__init__(run, rows)
-        self.now = run.now if now is None else now
-
     @abstractmethod
     def merge_drivers(self, fleet: Fleet, ids_above: int) -> DataFrame:
         """The fleet's drivers after the feed."""
@@ -80,6 +78,8 @@ class Telematics(Upsert):
     """Reports from the own vehicles."""
 
     name = "telematics"
+    datasets = ("telematics_reports",)
+    streamed = False
 
     def read(self) -> DataFrame:
         return self.run.inputs["telematics_reports"]
@@ -103,20 +103,30 @@ class Telematics(Upsert):
         )
 
     def merge_drivers(self, fleet: Fleet, ids_above: int) -> DataFrame:
-        rules = self.run.rules
-        return drivers.merge_telematics_drivers(fleet.drivers, self.people, self.now, ids_above, rules)
+        return drivers.merge_telematics_drivers(
+            fleet.drivers, self.people, self.now, ids_above, self.run.rules, self.streamed
+        )
 
     def merge_vehicles(self, fleet: Fleet, ids_above: int) -> DataFrame:
-        return vehicles.merge_telematics_vehicles(fleet.vehicles, fleet.drivers, self.assets, ids_above)
+        return vehicles.merge_telematics_vehicles(
+            fleet.vehicles, fleet.drivers, self.assets, ids_above, self.streamed
+        )
 
     def rejects(self, fleet: Fleet) -> DataFrame:
         return quarantine.telematics_rejects(self.rows)
 
 
+class StreamedTelematics(Telematics):
+    """One batch of reports, none of which may undo a later report that an earlier batch held."""
+
+    streamed = True
+
+
 class Contractor(Upsert):
     """The contractor's vehicles with the people logged in to them."""
 
     name = "contractor"
+    datasets = ("contractor_payloads",)
 
     def read(self) -> DataFrame:
         return self.run.inputs.contractor_entries()
@@ -137,6 +147,7 @@ class Roster(Upsert):
     """The partner's technicians at their fixed positions."""
 
     name = "roster"
+    datasets = ("roster_files",)
 
     def read(self) -> DataFrame:
         return self.run.inputs.roster_entries()
@@ -155,6 +166,7 @@ class Availability(Step):
     """Statuses from the tracking units. Reports the vehicles whose status changes."""
 
     name = "availability"
+    datasets = ("availability_payloads",)
 
     def read(self) -> DataFrame:
         return self.run.inputs.availability_entries()
@@ -174,9 +186,10 @@ class Enrichment(Step):
     """Qualifications from the staff system. Reports the employees that a lock stops."""
 
     name = "enrichment"
+    datasets = ("employees", "safety_cards", "course_completions")
 
-    def __init__(self, run: Run) -> None:
-        super().__init__(run)
+    def __init__(self, run: Run, now: Column | None = None) -> None:
+        super().__init__(run, now=now)
         self.cards = run.inputs["safety_cards"]
         self.completions = run.inputs["course_completions"]
 
@@ -184,7 +197,9 @@ class Enrichment(Step):
         return self.run.inputs["employees"]
 
     def prepare(self) -> None:
-        """Nothing can be done ahead, since everything starts from matching the drivers."""
+        """Raw completions are read to their end, so that a broken page fails before anything is written."""
+        if not self.run.inputs.has_table("course_completions"):
+            self.completions = materialize(self.completions)
 
     def apply(self, fleet: Fleet, part: str) -> None:
         run, before = self.run, fleet.drivers

@@ -2,38 +2,137 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmap.analytics.movement import history_of, position_fixes
+from crewmap import schemas
+from crewmap.analytics.movement import history_of, position_fixes, with_local_date
 from crewmap.analytics.sketches import hourly_fleet_sketches, merge_fleet_sketches
+from crewmap.functions.times import local_date
+from crewmap.operators.keyed import summarize
 from crewmap.plans.run import Run
-from crewmap.session import materialize
+from crewmap.session import concurrently, materialize
+from crewmap.sources.inputs import FEEDS, REPORT_ARCHIVE, REPORTS, RESPONSE_ARCHIVE, MissingInput
 from crewmap.sources.telematics import archive_lines, read_archive
-from crewmap.storage.versions import Draft
+from crewmap.storage.logs import Log, Part
+from crewmap.storage.versions import Draft, Version, VersionStore
+
+_ARCHIVED = f"{schemas.RESPONSES}, sha256 STRING"
+_FIXES = "fixes"
 
 
 def archive_reports(run: Run) -> DataFrame:
-    """Keep the telematics feed as raw JSON, in place of the previous copy."""
-    folder = run.outputs.path("telematics_archive")
-    archive_lines(run.inputs["telematics_reports"]).write.mode("overwrite").text(folder)
-    return read_archive(run.spark.read, folder)
+    """Keep the telematics reports as JSON. The previous copy goes only once the new one is complete."""
+    folder = run.outputs.path(REPORT_ARCHIVE)
+    reports = run.inputs[REPORTS]
+    # Writing no line at all would leave the previous copy in place.
+    lines = run.spark.sql("""SELECT '{"items":[]}'""") if reports.isEmpty() else archive_lines(reports)
+    writer = lines.toDF("value").withColumn("copy", F.lit("latest")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("copy").text(folder)
+    return read_archive(run.spark.read, folder, run.inputs.seq_type)
+
+
+def archive_responses(run: Run) -> DataFrame:
+    """Keep a byte-exact copy of every response of every feed, readable or not, for replay."""
+    if not any(concurrently(run.spark, *(partial(archive_feed, run, feed) for feed in FEEDS))):
+        raise MissingInput(f"There are no responses in {run.inputs.folder.root}.")
+    reader = run.spark.read.schema(_ARCHIVED).option("recursiveFileLookup", "true")
+    feeds = (
+        reader.parquet(run.outputs.path(place)).selectExpr(f"'{feed}' AS feed", "*")
+        for feed in FEEDS
+        if run.outputs.exists(place := f"{RESPONSE_ARCHIVE}/feed={feed}")
+    )
+    return reduce(DataFrame.union, feeds)
+
+
+def archive_feed(run: Run, feed: str) -> bool:
+    """Add the responses of one feed that the archive lacks. False if the input has none of that feed.
+
+    Files are only ever added, so a stop harms nothing and the next run adds the rest. Of the archive,
+    only the numbers and digests of the days in question are read.
+    """
+    responses, place = run.inputs.responses(feed), f"{RESPONSE_ARCHIVE}/feed={feed}"
+    if responses is None:
+        return False
+    digest, day = F.sha2("content", 256), local_date("received_at", "UTC")
+    arrived = responses.withColumns({"sha256": digest, "day": day})
+    if run.outputs.exists(place):
+        # One row per calendar day.
+        days = (f"{place}/day={day}" for (day,) in arrived.select("day").distinct().collect())
+        if folders := [run.outputs.path(day) for day in days if run.outputs.exists(day)]:
+            kept = run.spark.read.schema(_ARCHIVED).parquet(*folders)
+            is_kept = (arrived.file_id == kept.file_id) & arrived.sha256.eqNullSafe(kept.sha256)
+            arrived = arrived.join(kept, is_kept, "left_anti")
+    arrived.write.mode("append").partitionBy("day").parquet(run.outputs.path(place))
+    return True
 
 
 def load_position_history(run: Run) -> DataFrame:
-    """Merge the feed's fixes into the position history, rewriting only the days that they touch."""
-    folder = run.outputs.path("position_history")
-    days = history_of(position_fixes(run.inputs["telematics_reports"]), run.rules)
-    reader = run.spark.read.schema(days.schema)
-    if run.outputs.exists("position_history"):
-        arrived = materialize(days)
-        # One value per calendar day; as literals they keep all other days from being read.
-        touched = [day for (day,) in arrived.select("local_date").distinct().collect()]
-        stored = reader.parquet(folder).where(F.col("local_date").isin(touched))
-        days = history_of(arrived.unionByName(stored), run.rules)
-    writer = days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("local_date").parquet(folder)
-    return reader.parquet(folder).selectExpr(*days.columns)
+    """Add the feed's new and corrected fixes to the position history. Nothing stored is rewritten."""
+    arrived = materialize(history_of(position_fixes(run.inputs[REPORTS]), run.rules))
+    span = "struct(min(unix_micros(fix_time)), max(unix_micros(fix_time)))"
+    # One row per calendar day.
+    spans = dict(summarize(arrived, "local_date", span).collect())
+
+    def change(draft: Draft) -> None:
+        log, fresh = Log(draft, _FIXES), arrived
+        if touched := [part for part in log.parts() if date.fromordinal(part.low) in spans]:
+            within = "fix_time BETWEEN timestamp_micros({}) AND timestamp_micros({})"
+            stored = log.read(touched).where(" OR ".join(within.format(*span) for span in spans.values()))
+            same_fix = (fresh.asset_id == stored.asset_id) & (fresh.fix_time == stored.fix_time)
+            fresh = materialize(fresh.join(stored, same_fix & (fresh.seq <= stored.seq), "left_anti"))
+        _append_days(draft, fresh, sorted(spans))
+
+    return _history_in(_history_store(run).apply_once(run.label("load", REPORTS), change), run)
+
+
+def read_position_history(run: Run) -> DataFrame:
+    """The position history in the output location, with every correction applied."""
+    return _history_in(_history_store(run).latest(), run)
+
+
+def compact_position_history(run: Run) -> DataFrame:
+    """Rewrite each day of the position history that several loads have added to as one part."""
+
+    def change(draft: Draft) -> None:
+        log = Log(draft, _FIXES)
+        if scattered := _scattered(log):
+            log.drop(scattered)
+            days = sorted({date.fromordinal(part.low) for part in scattered})
+            _append_days(draft, materialize(history_of(log.read(scattered), run.rules)), days)
+
+    return _history_in(_history_store(run).apply(run.label("compact"), change), run)
+
+
+def _history_store(run: Run) -> VersionStore:
+    return VersionStore(run.spark, run.outputs.path("position_history"))
+
+
+def _append_days(draft: Draft, fixes: DataFrame, days: list[date]) -> None:
+    """Write one part for each day. Ranges keep a task to few days, and spread a large day over many."""
+    folder, files = draft.new_folder(_FIXES), draft.store.folder
+    in_ranges = fixes.repartitionByRange("local_date", "asset_id", "fix_time")
+    in_ranges.write.partitionBy("local_date").parquet(files.path(folder))
+    parts = (Part(f"{folder}/local_date={day}", day.toordinal(), day.toordinal()) for day in days)
+    written = (part for part in parts if files.exists(part.folder))
+    Log(draft, _FIXES).add(written, fixes.drop("local_date").schema)
+
+
+def _scattered(log: Log) -> list[Part]:
+    parts_per_day = Counter(part.low for part in log.parts())
+    return [part for part in log.parts() if parts_per_day[part.low] > 1]
+
+
+def _history_in(version: Version, run: Run) -> DataFrame:
+    """Only a day of several parts can hold a fix twice, so the others are read without a shuffle."""
+    log = Log(version, _FIXES)
+    scattered = _scattered(log)
+    settled = with_local_date(log.read(sorted(set(log.parts()) - set(scattered))), run.rules)
+    return settled.union(history_of(log.read(scattered), run.rules))
 
 
 def update_fleet_sketches(run: Run) -> DataFrame:
@@ -43,4 +142,4 @@ def update_fleet_sketches(run: Run) -> DataFrame:
     def change(draft: Draft) -> None:
         draft.write("hours", merge_fleet_sketches(draft.plus("hours", arrived), "hour"))
 
-    return run.update("fleet_sketches", "sketches", change)["hours"]
+    return run.update("fleet_sketches", "sketches", change, REPORTS)["hours"]

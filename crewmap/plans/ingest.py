@@ -6,12 +6,15 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from crewmap.fleet.quarantine import availability_rejects
+from crewmap.fleet import repair
+from crewmap.fleet.quarantine import availability_rejects, telematics_rejects
 from crewmap.fleet.state import RUN_COLUMNS, Fleet
 from crewmap.fleet.vehicles import merge_unit_positions
 from crewmap.plans.feeds import Availability, Contractor, Enrichment, Roster, Step, Telematics, Upsert
 from crewmap.plans.run import Run
-from crewmap.session import concurrently
+from crewmap.session import concurrently, materialize, spread
+from crewmap.sources.inputs import FEEDS
+from crewmap.sources.telematics import flatten_reports, parse_telematics
 from crewmap.storage.database import Database
 from crewmap.storage.versions import Version
 
@@ -23,10 +26,11 @@ def apply_steps(run: Run, job: str, *steps: Step, from_nothing: bool = False) ->
         remaining = [step for step in steps if not fleet.draft.resume_after(step.name)]
         concurrently(run.spark, *(step.prepare for step in remaining))
         for step in remaining:
-            step.apply(fleet, f"{run.label(job)}-{step.name}")
+            step.apply(fleet, f"{fleet.draft.run}-{step.name}")
             fleet.draft.mark_done(step.name)
 
-    return run.update_fleet(job, change, from_nothing)
+    datasets = (name for step in steps for name in step.datasets)
+    return run.update_fleet(job, change, *datasets, from_nothing=from_nothing)
 
 
 def adopt_state(run: Run) -> Version:
@@ -72,7 +76,7 @@ def rebuild_state(run: Run) -> Version:
 
 def ingest_drivers(run: Run, feed: type[Upsert]) -> Version:
     """Upsert only the drivers of a feed."""
-    return run.update_fleet(f"{feed.name}-drivers", feed(run).merge_only_drivers)
+    return run.update_fleet(f"{feed.name}-drivers", feed(run).merge_only_drivers, *feed.datasets)
 
 
 def update_positions(run: Run) -> Version:
@@ -81,16 +85,50 @@ def update_positions(run: Run) -> Version:
     return run.update_fleet(
         "unit-positions",
         lambda fleet: fleet.write_vehicles(merge_unit_positions(fleet.vehicles, entries, run.now)),
+        "availability_payloads",
     )
 
 
+def repair_state(run: Run) -> DataFrame:
+    """Fold drivers and vehicles that are stored twice into one row each, and mend the links."""
+
+    def change(fleet: Fleet) -> None:
+        # Noting the ids first keeps those of removed rows and cleared links from being given again.
+        fleet.used_ids()
+        drivers = materialize(repair.with_kept_drivers(fleet.drivers))
+        vehicles = materialize(repair.with_kept_vehicles(fleet.vehicles, drivers))
+        reports = {
+            "repairs": repair.repairs(drivers, vehicles),
+            "removed_drivers": drivers.where("kept_id != driver_id").drop(*RUN_COLUMNS),
+            "removed_vehicles": vehicles.where("kept_id != vehicle_id").drop("kept_driver", *RUN_COLUMNS),
+        }
+
+        def write_state() -> None:
+            relinked = vehicles.withColumn("driver_id", vehicles["kept_driver"])
+            fleet.write_drivers(drivers.where("kept_id = driver_id").drop("kept_id"))
+            fleet.write_vehicles(relinked.where("kept_id = vehicle_id").drop("kept_id", "kept_driver"))
+
+        writes = (partial(run.outputs.write, name, fleet.draft.run, rows) for name, rows in reports.items())
+        concurrently(run.spark, write_state, *writes)
+
+    version = run.update_fleet("repair", change)
+    return run.outputs.read("repairs", repair.REPAIRS, [version.run]).drop("run")
+
+
 def check_feeds(run: Run) -> DataFrame:
     """Quarantine what the four feeds would be refused for, without changing the state."""
     fleet = run.fleet()
     upserts = [feed(run) for feed in (Telematics, Contractor, Roster)]
     rejects = [feed.rejects(fleet) for feed in upserts]
     rejects.append(availability_rejects(run.inputs.availability_entries()))
-    return run.quarantine(run.label("check"), reduce(DataFrame.unionByName, rejects))
+    return run.quarantine(run.label("check", *FEEDS.values()), reduce(DataFrame.unionByName, rejects))
+
+
+def check_telematics_responses(run: Run) -> DataFrame:
+    """Read raw telematics responses into flat records, and quarantine the broken and rejected ones."""
+    reports = materialize(parse_telematics(spread(run.inputs["telematics_payloads"])))
+    run.quarantine(run.label("check-telematics", "telematics_payloads"), telematics_rejects(reports))
+    return flatten_reports(reports, key=["sent.payload_id", "sent.pos"])
 
 
 def export_state(run: Run, database: Database | None = None) -> list[DataFrame]:

@@ -27,7 +27,7 @@ def find_missing_technicians(run: Run) -> DataFrame:
         draft.notes["model"] = f"fitted/{uuid.uuid4().hex}"
         technicians.train(features).save(draft.store.folder.path(draft.notes["model"]))
 
-    saved = run.update(store, "training", train)
+    saved = run.update(store, "training", train, "drivers", "vehicles", "schedules")
     model = PipelineModel.load(saved.store.folder.path(saved.notes["model"]))
     part = run.label("technicians")
     scores = run.outputs.write("technician_scores", part, technicians.score(model, features))
@@ -45,7 +45,7 @@ def forecast_availability(run: Run, test_from: datetime | None = None) -> DataFr
         draft.write("rhythm", availability.daily_rhythm(polls.where(is_training)))
         draft.write("habits", availability.unit_habits(polls.where(is_training), draft["rhythm"]))
 
-    saved = run.update("models/availability", "training", train)
+    saved = run.update("models/availability", "training", train, "availability_payloads")
     scored = availability.forecast(polls.where(~is_training), saved["rhythm"], saved["habits"])
     part = run.label("availability")
     forecasts = run.outputs.write("availability_forecasts", part, scored)
@@ -62,6 +62,6 @@ def place_standby_centres(run: Run, count: int = 12) -> DataFrame:
     def train(draft: Draft) -> None:
         draft.write("centres", standby.learn_centres(positions, count))
 
-    centres = run.update("models/standby", "training", train)["centres"]
+    centres = run.update("models/standby", "training", train, "drivers", "vehicles")["centres"]
     assigned = standby.assign_centres(positions, centres)
     return run.outputs.write("standby_assignments", run.label("standby"), assigned)

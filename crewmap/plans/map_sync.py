@@ -6,16 +6,29 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from crewmap.fleet.quarantine import unreadable_payloads
 from crewmap.layer.edits import apply_edits, reconcile, untimed_points, wanted_features
 from crewmap.layer.points import map_points
-from crewmap.layer.requests import read_requests, request_bodies
-from crewmap.plans.feeds import Availability, Contractor, Step, Telematics
-from crewmap.plans.history import archive_reports
+from crewmap.layer.requests import read_requests, write_requests
+from crewmap.layer.results import settle, with_call_totals
+from crewmap.plans.cycle import MINUTE_DATASETS, MinuteFeeds
+from crewmap.plans.feeds import Telematics
+from crewmap.plans.history import archive_feed, archive_reports
 from crewmap.plans.ingest import apply_steps
 from crewmap.plans.run import Run
 from crewmap.session import concurrently, materialize
+from crewmap.sources.inputs import Inputs
+from crewmap.sources.layer import parse_answers, parse_updates
 from crewmap.storage.versions import Draft, Version
 
+REQUESTS = "edit_requests"
+
+
+def published_layer(run: Run) -> DataFrame:
+    """The layer in the input. Exported pages are parsed here and now, so a broken one ends the run."""
+    features = run.inputs["layer_features"]
+    return features if run.inputs.has_table("layer_features") else materialize(features)
+
 
 class LayerSync:
     """Compares drivers and vehicles with a layer. Creating one finds the inputs that it needs."""
@@ -23,7 +36,7 @@ class LayerSync:
     def __init__(self, run: Run, features: DataFrame | None = None) -> None:
         self.run = run
         self.schedules = run.inputs["schedules"]
-        self.features = run.inputs["layer_features"] if features is None else features
+        self.features = published_layer(run) if features is None else features
 
     def write_edits(
         self, part: str, drivers: DataFrame, vehicles: DataFrame, time: datetime | None = None
@@ -41,10 +54,10 @@ class LayerSync:
 
     def update_copy(
         self, draft: Draft, part: str, drivers: DataFrame, vehicles: DataFrame, time: datetime | None = None
-    ) -> int:
+    ) -> tuple[DataFrame, int]:
         """Write the edits, and the layer after them into a draft.
 
-        Returns the highest object id that the copy had ever held before; new ones lie above it.
+        Returns the edits and the highest object id that the copy had held before; new ones lie above it.
         """
         edits, (highest,) = concurrently(
             self.run.spark,
@@ -53,7 +66,7 @@ class LayerSync:
         )
         ids_above = draft.raise_note("highest object id", highest)
         draft.write("layer", apply_edits(self.features, edits, ids_above))
-        return ids_above
+        return edits, ids_above
 
 
 def reconcile_layer(run: Run) -> DataFrame:
@@ -62,40 +75,62 @@ def reconcile_layer(run: Run) -> DataFrame:
     return LayerSync(run).write_edits(run.label("reconcile"), fleet.drivers, fleet.vehicles)
 
 
-def _ingest_and_reconcile(run: Run, job: str, layer: LayerSync, *steps: Step) -> DataFrame:
-    state = apply_steps(run, job, *steps)
-    return layer.write_edits(run.label(job), state["drivers"], state["vehicles"])
+def _publish(run: Run, layer: LayerSync, state: Version) -> DataFrame:
+    edits = layer.write_edits(state.run, state["drivers"], state["vehicles"])
+    write_requests(edits, run.outputs.path(REQUESTS), run.rules)
+    return edits
 
 
 def sync_telematics_to_map(run: Run) -> DataFrame:
-    """Archive and ingest the telematics feed, then write the edits for the map."""
+    """Archive and ingest the telematics feed, then write the edits and their request bodies."""
     feed, layer = Telematics(run), LayerSync(run)
     edits, _ = concurrently(
         run.spark,
-        lambda: _ingest_and_reconcile(run, "sync", layer, feed),
-        lambda: archive_reports(run),
+        lambda: _publish(run, layer, apply_steps(run, "sync", feed)),
+        lambda: archive_feed(run, "telematics") or archive_reports(run),
     )
     return edits
 
 
 def run_minute_cycle(run: Run) -> DataFrame:
-    """Apply the availability, contractor and telematics feeds, then write the edits for the map."""
-    steps = [step(run) for step in (Availability, Contractor, Telematics)]
-    return _ingest_and_reconcile(run, "cycle", LayerSync(run), *steps)
+    """Apply the availability, contractor and telematics feeds, then write edits and request bodies."""
+    feeds, layer = MinuteFeeds(run), LayerSync(run)
+    return _publish(run, layer, run.update_fleet("cycle", feeds.apply, *MINUTE_DATASETS))
 
 
 def publish_layer_edits(run: Run) -> DataFrame:
     """Write the current edits as request bodies, in place of those that were waiting."""
-    folder = run.outputs.path("edit_requests")
-    bodies = request_bodies(reconcile_layer(run), run.rules)
-    writer = bodies.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("send_order", "op").text(folder)
-    return read_requests(run.spark, folder, run.rules)
+    write_requests(reconcile_layer(run), run.outputs.path(REQUESTS), run.rules)
+    return waiting_edits(run)
+
+
+def waiting_edits(run: Run) -> DataFrame:
+    """The edits in the request bodies that the last job has left for sending."""
+    return read_requests(run.spark, run.outputs.path(REQUESTS), run.rules)
+
+
+def settle_requests(run: Run, answer_location: str | None = None) -> DataFrame:
+    """Pair the updates that were sent with the service's answers, and write the outcome of each.
+
+    The requests lie in the input location, and so do the answers unless another is named. Settling the
+    same requests again, at any time and with any further answers, replaces their outcomes.
+    """
+    answered = Inputs(run.spark, answer_location, run.rules) if answer_location else run.inputs
+    updates = parse_updates(run.inputs[REQUESTS], run.rules)
+    answers = materialize(parse_answers(answered["edit_answers"]))
+    settled, part = materialize(settle(updates, answers)), f"settle-{run.inputs.fingerprint(REQUESTS)}"
+    unreadable = unreadable_payloads(answers.where("unreadable"), "answers", "call_id", "raw")
+    outcomes, _ = concurrently(
+        run.spark,
+        lambda: run.outputs.write("edit_outcomes", part, with_call_totals(settled)),
+        lambda: run.quarantine(part, unreadable),
+    )
+    return outcomes
 
 
 def layer_copy(run: Run, version: Version) -> DataFrame:
     """A version's copy of the layer, or the published layer until there is one."""
-    return version["layer"] if "layer" in version else run.inputs["layer_features"]
+    return version["layer"] if "layer" in version else published_layer(run)
 
 
 def update_layer_copy(run: Run) -> Version:
@@ -105,4 +140,4 @@ def update_layer_copy(run: Run) -> Version:
         fleet = run.fleet()
         LayerSync(run, layer_copy(run, draft)).update_copy(draft, draft.run, fleet.drivers, fleet.vehicles)
 
-    return run.update("layer", "layer-copy", change)
+    return run.update("layer", "layer-copy", change, "drivers", "vehicles", "schedules")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crewmap.fleet.state import Fleet
-from crewmap.functions.times import epoch_micros, in_utc, instant
+from crewmap.functions.times import in_utc, instant
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.sources.inputs import Inputs
 from crewmap.storage.outputs import Outputs
@@ -18,8 +19,8 @@ from crewmap.storage.versions import Draft, Version, VersionStore
 class Run:
     """One run. The run time stands in for the clock everywhere, so repeating a run is safe.
 
-    A job changes the state at most once per run time. Run again, it leaves the state alone and only
-    writes the outputs that follow from it.
+    A run is known by its job, its time and the files that it reads. Repeated, it leaves the state alone
+    and only writes the outputs that follow from it. Any other run is applied, whatever its time.
     """
 
     def __init__(
@@ -35,37 +36,50 @@ class Run:
             raise ValueError("The output location must not be the input location.")
         self.spark = spark
         self.inputs = Inputs(spark, input_location, rules)
-        self.state_location = str(state_location).rstrip("/")
-        self.outputs = Outputs(spark, output_location)
+        self._locations = str(state_location).rstrip("/"), str(output_location)
         self.time = in_utc(time)
         self.rules = rules
 
+    @cached_property
+    def state_location(self) -> str:
+        """Where the versioned tables and the streams' checkpoints lie."""
+        return self._resolve(self._locations[0])
+
+    @cached_property
+    def outputs(self) -> Outputs:
+        """The result tables."""
+        return Outputs(self.spark, self._resolve(self._locations[1]))
+
     @property
     def now(self) -> Column:
         """The run time as a column."""
         return instant(self.time)
 
-    def label(self, job: str) -> str:
-        """The name under which this run of a job files what it writes."""
-        return f"{job}-{self.time:%Y%m%dT%H%M%S.%f}Z"
+    def label(self, job: str, *datasets: str) -> str:
+        """The name under which this run of a job, on these datasets as they are now, files what it writes."""
+        stamp = f"{job}-{self.time:%Y%m%dT%H%M%S.%f}Z"
+        return f"{stamp}-{self.inputs.fingerprint(*datasets)}" if datasets else stamp
 
     def store(self, name: str = "fleet") -> VersionStore:
         """One of the versioned sets of tables in the state location."""
         return VersionStore(self.spark, f"{self.state_location}/{name}")
 
-    def update(self, store: str, job: str, change: Callable[[Draft], None]) -> Version:
-        """Publish a job's change to a store as one new version, unless that was done before."""
-        return self.store(store).update(job, epoch_micros(self.time), change, self.label(job))
+    def update(self, store: str, job: str, change: Callable[[Draft], None], *datasets: str) -> Version:
+        """Publish what a job makes of the fleet and some datasets as a new version of another store."""
+        label = f"{self.label(job, *datasets)}-fleet{self.store().latest_number()}"
+        return self.store(store).apply_once(label, change)
 
-    def update_fleet(self, job: str, change: Callable[[Fleet], None], from_nothing: bool = False) -> Version:
-        """Publish a job's change to drivers and vehicles as one new version of both."""
+    def update_fleet(
+        self, job: str, change: Callable[[Fleet], None], *datasets: str, from_nothing: bool = False
+    ) -> Version:
+        """Publish what a job makes of some datasets as one new version of drivers and vehicles."""
 
         def change_draft(draft: Draft) -> None:
             fleet = Fleet(draft, None if from_nothing else self.inputs)
             change(fleet)
             fleet.complete()
 
-        return self.update("fleet", job, change_draft)
+        return self.store().apply_once(self.label(job, *datasets), change_draft)
 
     def fleet(self) -> Fleet:
         """The current drivers and vehicles, for reading."""
@@ -74,3 +88,6 @@ class Run:
     def quarantine(self, part: str, rejects: DataFrame) -> DataFrame:
         """File rejected input in the one quarantine table, separated by feed."""
         return self.outputs.write("quarantine", part, rejects, "feed")
+
+    def _resolve(self, location: str) -> str:
+        return location

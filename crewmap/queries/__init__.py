@@ -32,12 +32,18 @@ class Setup:
 DEFAULT_SETUP = Setup()
 
 
+class _TrialRun(Run):
+    """Takes scratch folders only once it writes, so that a plain report needs no shared folder."""
+
+    def _resolve(self, location: str) -> str:
+        return f"{scratch_folder(self.spark)}/{location}"
+
+
 def trial_run(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> Run:
     """A run on the folder's input whose state and output go to a new scratch folder."""
-    state, output = scratch_folder(spark), scratch_folder(spark)
-    run = Run(spark, folder, state, output, setup.time, setup.rules)
+    run = _TrialRun(spark, folder, "trial-state", "trial-output", setup.time, setup.rules)
     if setup.state_location:
-        live = Run(spark, folder, setup.state_location, output, setup.time).fleet()
+        live = Run(spark, folder, setup.state_location, "trial-output", setup.time).fleet()
         run.inputs["drivers"] = live.drivers.drop(*RUN_COLUMNS)
         run.inputs["vehicles"] = live.vehicles.drop(*RUN_COLUMNS)
     return run

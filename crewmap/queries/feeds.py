@@ -57,6 +57,13 @@ def archive_telematics_json(spark: SparkSession, folder: str, setup: Setup = DEF
     )
 
 
+def archive_raw_responses(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """The size and digest of every response, as read back from the byte-exact archive."""
+    archived = history.archive_responses(trial_run(spark, folder, setup))
+    described = "BIGINT(length(content)) AS byte_count", "sha2(content, 256) AS sha256"
+    return archived.selectExpr("feed", "file_id AS source_id", "received_at", *described)
+
+
 def feed_key_collisions(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The driver keys under which one company's feed would overwrite another's person."""
     run = trial_run(spark, folder, setup)

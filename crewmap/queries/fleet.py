@@ -146,6 +146,11 @@ def state_integrity_audit(spark: SparkSession, folder: str, setup: Setup = DEFAU
     return audits.integrity_findings(inputs["drivers"], inputs["vehicles"], inputs["layer_features"])
 
 
+def repair_state_tables(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """What mending the stored tables does to each driver and vehicle."""
+    return ingest.repair_state(trial_run(spark, folder, setup))
+
+
 def dormant_drivers(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The stored drivers whom no feed, employee or coming shift mentions any more."""
     run = trial_run(spark, folder, setup)

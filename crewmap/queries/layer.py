@@ -46,6 +46,13 @@ def run_minute_cycle(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SE
     return edits.edit_overview(map_sync.run_minute_cycle(trial_run(spark, folder, setup)))
 
 
+def publish_minute_cycle(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """Every edit of the minute cycle in full, as read back from its request bodies."""
+    run = trial_run(spark, folder, setup)
+    map_sync.run_minute_cycle(run)
+    return edits.flat(map_sync.waiting_edits(run)).selectExpr("* EXCEPT (payload)", "payload")
+
+
 def reconcile_layer(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The edits that bring the map in line with the stored drivers and vehicles."""
     return edits.edit_overview(map_sync.reconcile_layer(trial_run(spark, folder, setup)))

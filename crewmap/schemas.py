@@ -33,7 +33,9 @@ TELEMATICS_REPORTS = """
 
 PAYLOADS = "payload_id BIGINT, polled_at TIMESTAMP, body STRING"
 
-ROSTER_FILES = "file_id BIGINT, received_at TIMESTAMP, content BINARY"
+RESPONSES = "file_id BIGINT, received_at TIMESTAMP, content BINARY"
+
+ROSTER_FILES = RESPONSES
 
 EMPLOYEE_FIELDS = """
     employee_id STRING, employee_number STRING, email STRING, mobile_phone STRING,

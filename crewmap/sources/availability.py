@@ -21,14 +21,21 @@ _PROLOG = rf"\uFEFF?(?:<\?xml\s[^>]*\?>)?{_FILLER}(?:<!DOCTYPE[^>\[]*>{_FILLER})
 _ROOT = r"<Positions(?:\s[^>]*)?/>|<Positions[\s>].*</Positions\s*>"
 _ONLY_THE_ROOT = rf"(?s)\A{_PROLOG}({_ROOT}){_FILLER}\z"
 
+# Everything up to the name of the next tag that is one of ours but for its case.
+_NAMES = "|".join(("Positions", "Position", *_CHILDREN))
+_MISCASED = rf"(?!(?:{_NAMES})[\s/>])(?i:{_NAMES})[\s/>]"
+_OTHER_TEXT = rf"[^<]++|<!--.*?-->|<!\[CDATA\[.*?\]\]>|<(?!/?{_MISCASED})"
+_BEFORE_MISCASED_NAME = rf"(?s)\G(?:{_OTHER_TEXT})*+</?"
+
 
 def _positions(body: str) -> Column:
     """The Position elements of a well-formed document with the root Positions; otherwise null.
 
     ``from_xml`` neither checks the root's name nor reads past its end. So the root is cut out and
-    parsed as the child of another element, where it must turn out to be the only one.
+    parsed as the child of another element, where it must turn out to be the only one. It also ignores the
+    case of names, which XML does not, so elements that only look like ours are renamed first.
     """
-    root = F.regexp_extract(body, _ONLY_THE_ROOT, 1)
+    root = F.regexp_replace(F.regexp_extract(body, _ONLY_THE_ROOT, 1), _BEFORE_MISCASED_NAME, "$0other-")
     wrapped = F.concat(F.lit("<response>"), root, F.lit("</response>"))
     roots = F.from_xml(wrapped, _DOCUMENT, {"excludeAttribute": "true"})["Positions"]
     single = F.get(F.filter(F.array(roots), lambda found: F.size(found) == 1), 0)

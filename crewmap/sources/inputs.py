@@ -2,73 +2,101 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from crewmap import schemas
+from crewmap.layer.results import listed_results, settle
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import spread
 from crewmap.sources import layer, payloads, staff, telematics
 from crewmap.sources.availability import parse_availability
 from crewmap.sources.contractor import parse_contractor
 from crewmap.sources.roster import parse_roster
-from crewmap.storage.files import Folder
+from crewmap.storage.files import File, Folder
+
+REPORTS = "telematics_reports"
+REPORT_ARCHIVE = "telematics_archive"
+RESPONSE_ARCHIVE = "response_archive"
+
+# The dataset that each feed arrives as.
+FEEDS = {
+    "availability": "availability_payloads",
+    "contractor": "contractor_payloads",
+    "telematics": REPORTS,
+    "roster": "roster_files",
+}
+
+_RAW_BODIES = ("telematics_payloads", "edit_requests", "edit_answers")
+_SCHEMAS = schemas.TABLES | dict.fromkeys(_RAW_BODIES, schemas.PAYLOADS)
 
 
 class MissingInput(FileNotFoundError):
-    """A dataset that the job needs is not in the input location."""
+    """A dataset that the job needs, or a page of it, is not in the input location."""
 
 
 class Inputs:
-    """Finds a dataset as the table ``<name>.parquet``, or else as raw files in ``<name>/``."""
+    """Finds a dataset as the table ``<name>.parquet``, as raw files in ``<name>/``, or in an archive."""
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.rules = rules
         self.folder = Folder(spark, root)
         self._given: dict[str, DataFrame] = {}
-        self._raw_forms = {
-            "telematics_reports": {
-                "telematics_reports": telematics.read_report_files,
-                "telematics_archive": telematics.read_archive,
-            },
-            "contractor_payloads": {"contractor_payloads": payloads.read_payload_files},
-            "availability_payloads": {"availability_payloads": payloads.read_payload_files},
-            "roster_files": {"roster_files": payloads.read_numbered_files},
-            "employees": {"employees": staff.read_employee_files},
-            "safety_cards": {"safety_cards": staff.read_card_files},
-            "course_completions": {"course_completions": self._read_every_course},
-            "layer_features": {"layer_features": self._read_layer_export},
-            "edit_results": {"edit_results": layer.read_answer_files},
-        }
 
     def __getitem__(self, name: str) -> DataFrame:
         """A dataset with its declared schema. Raises ``MissingInput`` at once if it is absent."""
-        if name in self._given:
-            return self._given[name]
-        if self.has_table(name):
-            path = self.folder.path(f"{name}.parquet")
-            return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
-        return self._read_raw(self.spark.read, name)
+        return self._given[name] if name in self._given else self._read(self.spark.read, name)
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         """Take a table from somewhere else, such as a database, instead of from the location."""
         self._given[name] = rows
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._given or self._place_of(name) is not None
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A dataset as a stream of its files, oldest first."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self.has_table(name):
-            # A stream needs a folder or a pattern; the braces let a table be a single file too.
-            pattern = self.folder.path(f"{{{name}.parquet}}")
-            return reader.schema(schemas.TABLES[name]).parquet(pattern)
-        return self._read_raw(reader, name)
+        return self._read(reader, name)
 
     def has_table(self, name: str) -> bool:
         """Whether the location has the dataset as a table rather than as raw files."""
         return self.folder.exists(f"{name}.parquet")
 
+    @property
+    def seq_type(self) -> str:
+        """The type of a report's ``seq``, which is wider where it stands for a response and a place in it."""
+        return "BIGINT" if REPORTS in self._given or self.has_table(REPORTS) else payloads.ARRIVAL_NUMBER
+
+    def files(self, name: str) -> list[File]:
+        """The files that a dataset consists of right now, in order."""
+        place = self._place_of(name)
+        return sorted(self.folder.walk(place)) if place else []
+
+    def fingerprint(self, *names: str) -> str:
+        """A digest that changes with any file of these datasets, or any row of one that was given."""
+        contents = [
+            tuple(self._given[name].selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(28)))").first())
+            if name in self._given
+            else self.files(name)
+            for name in names
+        ]
+        return sha256(repr(contents).encode()).hexdigest()[:16]
+
+    def responses(self, feed: str) -> DataFrame | None:
+        """A feed's responses as received, ``file_id, received_at, content``; None if they are not here."""
+        name = "telematics_payloads" if feed == "telematics" else FEEDS[feed]
+        if name in self._given or self.has_table(name):
+            stored = self[name].toDF("file_id", "received_at", "content")
+            return stored.selectExpr("file_id", "received_at", "CAST(content AS BINARY) AS content")
+        place = self._place_of(name)
+        return self._read_responses(self.spark.read, place) if place else None
+
     def contractor_entries(self) -> DataFrame:
         """The parsed contractor feed."""
         return parse_contractor(spread(self["contractor_payloads"]), self.rules)
@@ -81,20 +109,78 @@ class Inputs:
         """The parsed rosters."""
         return parse_roster(self["roster_files"])
 
-    def _read_raw(self, reader: payloads.Reader, name: str) -> DataFrame:
-        for folder, read in self._raw_forms.get(name, {}).items():
-            if self.folder.exists(folder):
-                return read(reader, self.folder.path(folder))
+    def _place_of(self, name: str) -> str | None:
+        """The first that exists of the tables and folders where a dataset may lie."""
+        responses = ["telematics_payloads.parquet", REPORTS, f"{RESPONSE_ARCHIVE}/feed=telematics"]
+        others = {
+            **{dataset: [dataset, f"{RESPONSE_ARCHIVE}/feed={feed}"] for feed, dataset in FEEDS.items()},
+            REPORTS: [*responses, REPORT_ARCHIVE],
+            "telematics_payloads": responses,
+            "edit_answers": ["edit_answers", "edit_results"],
+            "edit_results": ["edit_answers.parquet", "edit_answers", "edit_results"],
+        }
+        return next(filter(self.folder.exists, [f"{name}.parquet", *others.get(name, [name])]), None)
+
+    def _read(self, reader: payloads.Reader, name: str) -> DataFrame:
+        place = self._place_of(name)
+        if place == f"{name}.parquet":
+            # A stream needs a folder or a pattern; the braces let a table be a single file too.
+            pattern = f"{{{place}}}" if isinstance(reader, DataStreamReader) else place
+            return reader.schema(_SCHEMAS[name]).parquet(self.folder.path(pattern))
+        match name if place else None:
+            case "telematics_reports" if place == REPORT_ARCHIVE:
+                return telematics.read_archive(reader, self.folder.path(place))
+            case "telematics_reports":
+                return telematics.parse_telematics(self._read(reader, "telematics_payloads"))
+            case "edit_requests" if self._holds_published_requests(place):
+                bodies = layer.read_request_bodies(self.spark, self.folder.path(place))
+                return bodies.where("op = 'update'").drop("op")
+            case str() if _SCHEMAS[name] == schemas.PAYLOADS:
+                return payloads.as_payloads(self._read_responses(reader, place))
+            case "roster_files":
+                return self._read_responses(reader, place)
+            case "employees":
+                self._require_pages(name)
+                return staff.parse_employee_files(self._read_files(reader, place))
+            case "safety_cards":
+                return staff.parse_card_files(self._read_files(reader, place))
+            case "course_completions":
+                courses = ((label, f"/course_id={key}/") for key, label in self.rules.courses)
+                self._require_pages(name, *courses)
+                return staff.parse_completion_files(self._read_files(reader, place))
+            case "layer_features":
+                self._require_pages(name)
+                return layer.read_layer_pages(reader, self.folder.path(place), self.rules)
+            case "edit_results":
+                return self._settled_updates()
         raise MissingInput(f"There is no {name} in {self.folder.root}.")
 
-    def _read_layer_export(self, reader: payloads.Reader, folder: str) -> DataFrame:
-        # Even an empty layer has one page, so a folder without any is an export that failed.
-        if not self.folder.last_match("layer_features/*.json"):
-            raise MissingInput(f"There are no pages in {folder}.")
-        return layer.read_layer_pages(reader, folder, self.rules)
-
-    def _read_every_course(self, reader: payloads.Reader, folder: str) -> DataFrame:
-        for course_id, label in self.rules.courses:
-            if not self.folder.last_match(f"course_completions/course_id={course_id}/*.json"):
-                raise MissingInput(f"There are no completions of {label} in {folder}.")
-        return staff.read_completion_folders(reader, folder)
+    def _read_files(self, reader: payloads.Reader, place: str) -> DataFrame:
+        return payloads.read_files(reader, Folder(self.spark, self.folder.path(place)))
+
+    def _read_responses(self, reader: payloads.Reader, place: str) -> DataFrame:
+        if not place.startswith(RESPONSE_ARCHIVE):
+            return payloads.numbered(self._read_files(reader, place))
+        return reader.schema(schemas.RESPONSES).parquet(self.folder.path(place), recursiveFileLookup=True)
+
+    def _holds_published_requests(self, place: str) -> bool:
+        return any("/send_order=" in file.path for file in self.folder.walk(place))
+
+    def _require_pages(self, name: str, *sections: tuple[str, str]) -> None:
+        """Refuse an export with a gap. Even an empty list has a page, and that page is not empty.
+
+        A section is a label, and a piece of path that some page must have.
+        """
+        pages = self.files(name)
+        for label, piece in ((name, ""), *sections):
+            if not any(piece in page.path for page in pages):
+                raise MissingInput(f"There are no pages of {label} in {self.folder.path(name)}.")
+        for page in pages:
+            if not page.size:
+                raise MissingInput(f"A page of {name} is empty: {page.path}.")
+
+    def _settled_updates(self) -> DataFrame:
+        answers = layer.parse_answers(self["edit_answers"])
+        if "edit_requests" not in self:
+            return listed_results(answers)
+        return settle(layer.parse_updates(self["edit_requests"], self.rules), answers).drop("outcome")

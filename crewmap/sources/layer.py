@@ -1,19 +1,18 @@
-"""What the map service sends: exported pages of features, and its answers to updates."""
+"""The traffic with the map service: exported pages of features, requests and their answers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmap import schemas
 from crewmap.rules import DEFAULT_RULES, Rules
-from crewmap.sources.payloads import Reader, parse_json, read_payload_files
+from crewmap.sources.payloads import Reader, parse_json
 
-_ANSWER = """
-    STRUCT<updateResults ARRAY<STRUCT<
-        objectId BIGINT, success BOOLEAN,
-        error STRUCT<code INT, description STRING, details ARRAY<STRING>>>>>
-"""
+ERROR = "STRUCT<code INT, description STRING, details ARRAY<STRING>>"
+
+_RESULT = f"STRUCT<objectId BIGINT, success BOOLEAN, error {ERROR}>"
+_ANSWER = f"STRUCT<updateResults ARRAY<{_RESULT}>, error {ERROR}>"
 
 
 def service_name(field: str, rules: Rules) -> str:
@@ -69,10 +68,44 @@ def read_layer_pages(
     return from_service(pages.select(F.inline(features)), rules)
 
 
-def read_answer_files(reader: Reader, folder: str) -> DataFrame:
-    """Update results from numbered files, one per request, shaped like ``edit_results``."""
-    results = F.inline(parse_json("body", _ANSWER)["updateResults"])
-    answers = read_payload_files(reader, folder).select("payload_id", "polled_at", results)
-    return answers.selectExpr(
-        "payload_id AS call_id", "objectId AS object_id", "polled_at AS sent_at", "success", "error"
+def read_request_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that a job has published, as payloads with their ``op``.
+
+    A request's number is the first 15 hexadecimal digits of the MD5 of its body. Whoever sends it files
+    the answer under that number.
+    """
+    return spark.read.schema("body STRING").text(folder, recursiveFileLookup=True).selectExpr(
+        "BIGINT(conv(left(md5(body), 15), 16, 10)) AS payload_id",
+        "_metadata.file_modification_time AS polled_at",
+        "body",
+        "regexp_extract(_metadata.file_path, 'op=([a-z]+)/[^/]+$') AS op",
+    )
+
+
+def parse_answers(payloads: DataFrame) -> DataFrame:
+    """Each answer with its ``results`` or its ``refusal``, or with its ``raw`` body if ``unreadable``."""
+    return payloads.select("*", F.explode(F.array(parse_json("body", _ANSWER))).alias("answer")).selectExpr(
+        "payload_id AS call_id",
+        "polled_at AS answered_at",
+        "answer IS NULL AS unreadable",
+        "answer.error AS refusal",
+        "answer.updateResults AS results",
+        "IF(answer IS NULL, body, NULL) AS raw",
+    )
+
+
+def parse_updates(payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``call_id, object_id, sent_at`` of the updates in requests, each a JSON array of features.
+
+    An unreadable request fails the job, since nobody could tell which updates it was to make.
+    """
+    id_field = service_name("object_id", rules)
+    features = F.coalesce(
+        parse_json("body", f"ARRAY<STRUCT<attributes STRUCT<{id_field} BIGINT>>>"),
+        F.expr("raise_error('Unreadable request: ' || payload_id)"),
+    )
+    return payloads.withColumn("features", features).selectExpr(
+        "payload_id AS call_id",
+        f"explode(array_distinct(features.attributes.{id_field})) AS object_id",
+        "polled_at AS sent_at",
     )

@@ -7,10 +7,15 @@ rejected, the ``raw`` input. One pass over the payloads thus serves the merge an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from crewmap.storage.files import File, Folder
+
 Reader = DataFrameReader | DataStreamReader
 
 WHOLE_PAYLOAD = -1
@@ -19,9 +24,10 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+_FILE_NAME = "substring_index(path, '/', -1) AS file_name"
 _FILE_NUMBER = r"""
     coalesce(
-        try_cast(regexp_extract(file_name, r'^\d+', 0) AS BIGINT),
+        try_cast(regexp_extract(file_name, r'^-?\d+', 0) AS BIGINT),
         raise_error('A landed file must be named by its number: ' || file_name))
 """
 _FILE_TIME = r"""
@@ -31,26 +37,36 @@ _FILE_TIME = r"""
         modificationTime)
 """
 
-# A record's arrival number is its file's number times this, plus its place in the file.
-_RECORDS_PER_FILE = 1_000_000
+# Holds any 64-bit payload number (19 digits) followed by any place in an array (10 digits).
+ARRIVAL_NUMBER = "DECIMAL(29, 0)"
 
 
-def read_files(reader: Reader, folder: str) -> DataFrame:
-    """One row per file under a folder: ``file_name``, ``modificationTime`` and ``content``."""
-    files = reader.format("binaryFile").schema(_FILES).option("recursiveFileLookup", "true")
-    return files.load(folder).selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "modificationTime", "content"
-    )
+def read_files(reader: Reader, folder: Folder) -> DataFrame:
+    """One row per file under a folder: ``path``, ``file_name``, ``modificationTime`` and ``content``.
+
+    Spark's readers skip empty files, which is just what a failed fetch leaves. A batch gets them from
+    the listing; a stream has to ask ``empty_files`` for them.
+    """
+    source = reader.format("binaryFile").schema(_FILES).option("recursiveFileLookup", "true")
+    files = source.load(folder.root).selectExpr("path", _FILE_NAME, "modificationTime", "content")
+    empty = [] if files.isStreaming else [file for file in folder.walk() if not file.size]
+    return files.union(empty_files(files.sparkSession, empty)) if empty else files
+
 
+def empty_files(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    """Listed files of size 0, in the shape of ``read_files``."""
+    listing = F.lit(json.dumps([file._asdict() for file in files]))
+    rows = F.inline(F.from_json(listing, "ARRAY<STRUCT<path STRING, modified BIGINT>>"))
+    columns = "path", _FILE_NAME, "timestamp_millis(modified) AS modificationTime", "X'' AS content"
+    return spark.range(1, numPartitions=1).select(rows).selectExpr(*columns)
 
-def read_numbered_files(reader: Reader, folder: str) -> DataFrame:
+
+def numbered(files: DataFrame) -> DataFrame:
     """Files named ``<number>[_<yyyyMMddTHHmmssZ>].<ext>`` as ``file_id, received_at, content``.
 
     The number gives the order of arrival. Without a time in the name, the file's own is used.
     """
-    return read_files(reader, folder).selectExpr(
-        f"{_FILE_NUMBER} AS file_id", f"{_FILE_TIME} AS received_at", "content"
-    )
+    return files.selectExpr(f"{_FILE_NUMBER} AS file_id", f"{_FILE_TIME} AS received_at", "content")
 
 
 def utf8_text(content: str) -> Column:
@@ -58,18 +74,18 @@ def utf8_text(content: str) -> Column:
     return F.expr(rf"ltrim('\uFEFF', make_valid_utf8(CAST({content} AS STRING)))")
 
 
-def read_payload_files(reader: Reader, folder: str) -> DataFrame:
+def as_payloads(numbered_files: DataFrame) -> DataFrame:
     """Numbered UTF-8 files, one response each, as ``payload_id, polled_at, body``."""
-    files = read_numbered_files(reader, folder).withColumn("body", utf8_text("content"))
+    files = numbered_files.withColumn("body", utf8_text("content"))
     return files.selectExpr("file_id AS payload_id", "received_at AS polled_at", "body")
 
 
 def arrival_number() -> Column:
-    """One number that orders records like ``(payload_id, pos)``."""
-    return F.expr(
-        f"""IF(pos < {_RECORDS_PER_FILE}, payload_id * {_RECORDS_PER_FILE} + pos,
-               raise_error('Too many records in file ' || payload_id || '; split it.'))"""
-    )
+    """The pair ``(payload_id, pos)`` as one value of the same order. Every possible pair has one.
+
+    It needs no counter, so a file has the same numbers in every run and every batch that reads it.
+    """
+    return F.expr(f"CAST(payload_id * 1E10BD + pos AS {ARRIVAL_NUMBER})")
 
 
 def parse_json(text: Column | str, schema: str) -> Column:

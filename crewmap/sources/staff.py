@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmap import schemas
-from crewmap.sources.payloads import (
-    Reader,
-    arrival_number,
-    parse_json,
-    read_files,
-    read_payload_files,
-    utf8_text,
-)
+from crewmap.sources.payloads import arrival_number, as_payloads, numbered, parse_json, utf8_text
 
 
 def _parse(text: Column | str, schema: str) -> Column:
@@ -24,31 +17,32 @@ def _parse(text: Column | str, schema: str) -> Column:
     return parse_json(text, as_sent).cast(schema)
 
 
-def read_employee_files(reader: Reader, folder: str) -> DataFrame:
+def parse_employee_files(files: DataFrame) -> DataFrame:
     """Employees from numbered pages, each a JSON array. An unreadable page fails the job."""
     page = F.coalesce(
         _parse("body", f"ARRAY<STRUCT<{schemas.EMPLOYEE_FIELDS}>>"),
         F.expr("raise_error('Unreadable page of the staff list: ' || payload_id)"),
     )
-    return (
-        read_payload_files(reader, folder)
-        .select("payload_id", F.posexplode(page))
-        .select(arrival_number().alias("seq"), "col.*")
-    )
+    listed = as_payloads(numbered(files)).select("payload_id", F.posexplode(page))
+    return listed.select(arrival_number().alias("seq"), "col.*")
 
 
-def read_card_files(reader: Reader, folder: str) -> DataFrame:
+def parse_card_files(files: DataFrame) -> DataFrame:
     """Cards from one ``<employee_id>.json`` array per person; null if it cannot be read."""
-    return read_files(reader, folder).select(
+    return files.select(
         F.regexp_replace("file_name", r"\.json\z", "").alias("employee_id"),
         _parse(utf8_text("content"), schemas.CARD_LIST).alias("cards"),
     )
 
 
-def read_completion_folders(reader: Reader, folder: str) -> DataFrame:
+def parse_completion_files(files: DataFrame) -> DataFrame:
     """Completions from JSON arrays in one ``course_id=<id>`` folder per course.
 
-    An unreadable file fails the job: skipping it would take the course away from everyone in it.
+    Any other content fails the job: skipping it would take the course away from everyone in it.
     """
-    reader = reader.schema("course_id STRING, employeeId STRING").options(multiLine=True, mode="FAILFAST")
-    return reader.json(folder).selectExpr("course_id", "employeeId AS employee_id")
+    page = F.coalesce(
+        _parse(utf8_text("content"), "ARRAY<STRUCT<employee_id STRING>>"),
+        F.expr("raise_error('Unreadable page of course completions: ' || path)"),
+    )
+    course_id = F.regexp_extract("path", ".*/course_id=([^/]*)/", 1)
+    return files.select(course_id.alias("course_id"), F.inline(page))

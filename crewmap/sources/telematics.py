@@ -1,15 +1,34 @@
-"""The telematics feed: nested reports of the own fleet's vehicles and who is driving them."""
+"""The telematics feed: nested reports of the own fleet's vehicles and who is driving them.
+
+Reports come from a table or from raw responses. A response says more than a table can, so its reports
+have one more column, ``sent``: where each stood, its raw text, and what was wrong with it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmap import schemas
 from crewmap.functions.times import parse_instant
-from crewmap.sources.payloads import Reader, arrival_number, parse_json, read_payload_files
+from crewmap.sources.payloads import ARRIVAL_NUMBER, Reader, arrival_number, explode_entries, parse_json
+
+_ITEM = f"STRUCT<{schemas.TELEMATICS_REPORTS.replace('polled_at TIMESTAMP', 'polled_at STRING')}>"
 
-_PAYLOAD = f"items ARRAY<STRUCT<{schemas.TELEMATICS_REPORTS}>>"
+# Readings of the location that are 0 when left out, but stay null when they are sent as null.
+_READINGS = ("latitude", "longitude", "accuracy")
+
+# Keys that may be left out, but not sent as null.
+_NEVER_NULL = ("license_plate", "manufacturer", "model", "location.in_movement", "odometer.value")
+
+# Keys that hold a number or a flag, in whichever JSON type they are sent.
+_MEASURED = (
+    *(f"location.{name}" for name in (*_READINGS, "course", "in_movement")),
+    "odometer.value",
+    "fuel_consumption",
+)
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -28,17 +47,34 @@ _REJECT_REASON = """
 def validate_reports(reports: DataFrame) -> DataFrame:
     """The reports with their parsed ``location_timestamp`` and a ``reject_reason``, if any."""
     timed = reports.withColumn("location_timestamp", parse_instant("location.timestamp"))
-    return timed.withColumn("reject_reason", F.expr(_REJECT_REASON))
+    reason = _REJECT_REASON
+    if "sent" in reports.columns:
+        reason = f"IF(sent.unreadable, 'unreadable', coalesce({reason}, sent.fault))"
+    return timed.withColumn("reject_reason", F.expr(reason))
+
 
+def report_entries(reports: DataFrame) -> DataFrame:
+    """The reports as entries of a feed. A table's report counts as a payload of its own."""
+    origin = ["seq AS payload_id", "0 AS pos", f"to_json(struct({', '.join(reports.columns)})) AS raw"]
+    if "sent" in reports.columns:
+        origin = ["sent.payload_id", "sent.pos", "sent.raw"]
+    return validate_reports(reports).selectExpr(*origin, "polled_at", "reject_reason")
 
-def flatten_reports(reports: DataFrame) -> DataFrame:
+
+def flatten_reports(reports: DataFrame, key: Sequence[str] = ("seq",)) -> DataFrame:
     """One flat vehicle row per report, with defaults applied and the odometer in kilometres.
 
     A report delivered twice stays twice. Most callers keep one row per key anyway, and so need no
     shuffle of the whole feed to be rid of copies.
     """
+
+    def reading(name: str) -> str:
+        default = f"IF(sent.null_{name} OR sent.unreadable, NULL, 0)" if "sent" in reports.columns else "0"
+        return f"coalesce(location.{name}, {default}) AS {name}"
+
+    standing = "IF(sent.unreadable, NULL, 0)" if "sent" in reports.columns else "0"
     return validate_reports(reports).selectExpr(
-        "seq",
+        *key,
         "polled_at",
         "asset_id",
         "nullif(driver.external_id, '') AS external_id",
@@ -49,11 +85,11 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
         "vin",
         "color",
         "unit.type AS unit_type",
-        "coalesce(location.latitude, 0) AS latitude",
-        "coalesce(location.longitude, 0) AS longitude",
+        reading("latitude"),
+        reading("longitude"),
         "location.course AS direction",
-        "coalesce(location.accuracy, 0) AS accuracy",
-        "IF(location.in_movement, 1, 0) AS is_moving",
+        reading("accuracy"),
+        f"IF(location.in_movement, 1, {standing}) AS is_moving",
         "location.signal_source AS signal_source",
         "odometer.value / 1000 AS odometer",
         "fuel_type",
@@ -73,25 +109,40 @@ def reported_drivers(reports: DataFrame) -> DataFrame:
     return reports.where("driver.external_id != ''").select("seq", "polled_at", "driver.*")
 
 
-def read_report_files(reader: Reader, folder: str) -> DataFrame:
-    """Reports from landed responses, one JSON object with an ``items`` array per file.
+def parse_telematics(payloads: DataFrame) -> DataFrame:
+    """Reports from raw responses, each a JSON object with an ``items`` array.
 
-    Items without a ``seq`` and ``polled_at`` of their own take them from the file. An unreadable
-    file stands as one empty report, so that it shows up in the quarantine under its number.
+    Every item is parsed on its own. Quoted numbers and flags sent as 0 or 1 are converted; a value that
+    cannot be is the fault 'bad_value', and a forbidden null is 'null_field'. A response that cannot be
+    read to its end gives one row that is ``sent.unreadable`` and keeps the body. Items without a ``seq``
+    and ``polled_at`` of their own take them from the response.
     """
-    items = parse_json("body", f"STRUCT<{_PAYLOAD}>")["items"]
+
+    def is_null(key: str) -> str:
+        return f"is_variant_null(try_variant_get(json, '$.{key}'))"
+
+    def is_mistyped(key: str) -> str:
+        return f"item.{key} IS NULL AND try_variant_get(json, '$.{key}', 'string') != ''"
+
+    sent = f"""struct(
+        payload_id, pos, unreadable, coalesce(raw, record) AS raw,
+        {", ".join(f"{is_null(f'location.{name}')} AS null_{name}" for name in _READINGS)},
+        CASE WHEN {" OR ".join(map(is_null, _NEVER_NULL))} THEN 'null_field'
+             WHEN {" OR ".join(map(is_mistyped, _MEASURED))} THEN 'bad_value' END AS fault) AS sent"""
+    items = parse_json("body", "STRUCT<items ARRAY<STRING>>")["items"]
     return (
-        read_payload_files(reader, folder)
-        .withColumnRenamed("polled_at", "landed_at")
-        .select("payload_id", "landed_at", F.posexplode(F.coalesce(items, F.array(F.lit(None)))))
-        .select("payload_id", "landed_at", "pos", "col.*")
+        explode_entries(payloads, items, "body", "payload_id", "polled_at")
+        # Unfolding the value keeps later filters from being pushed down into a second parse.
+        .selectExpr("*", "explode(array(try_parse_json(record))) AS json")
+        .select("*", F.explode(F.array(F.try_variant_get("json", "$", _ITEM))).alias("item"))
         .withColumns(
             {
-                "seq": F.coalesce("seq", arrival_number()),
-                "polled_at": F.coalesce("polled_at", "landed_at"),
+                "seq": F.coalesce("item.seq", arrival_number()),
+                "polled_at": F.coalesce(parse_instant("item.polled_at"), "polled_at"),
+                "fields": F.col("item").dropFields("seq", "polled_at"),
             }
         )
-        .drop("payload_id", "landed_at", "pos")
+        .selectExpr("seq", "polled_at", "fields.*", sent)
     )
 
 
@@ -101,14 +152,16 @@ def archive_lines(reports: DataFrame, max_items: int = 1000) -> DataFrame:
     A payload covers at most ``max_items`` consecutive ``seq`` values, which bounds its size however
     large the poll is. Copies of a report collapse before the shuffle.
     """
-    items = reports.withColumn("item", F.to_json(F.struct("*"), _JSON_OPTIONS))
-    return (
-        items.groupBy("polled_at", F.expr(f"seq - pmod(seq, {max_items})"))
-        .agg(F.expr("sort_array(collect_set(struct(seq, item))) AS items"))
-        .selectExpr("""'{"items":[' || array_join(items.item, ',') || ']}' AS value""")
+    if "sent" in reports.columns:
+        reports = reports.where("NOT sent.unreadable").drop("sent")
+    payloads = reports.groupBy("polled_at", F.expr(f"seq - pmod(seq, {max_items})")).agg(
+        F.sort_array(F.collect_set(F.struct(*reports.columns))).alias("items")
     )
+    return payloads.select(F.to_json(F.struct("items"), _JSON_OPTIONS).alias("value"))
 
 
-def read_archive(reader: Reader, folder: str) -> DataFrame:
-    """The reports of an archive, exactly as they were received."""
-    return reader.schema(_PAYLOAD).options(**_JSON_OPTIONS).json(folder).selectExpr("inline(items)")
+def read_archive(reader: Reader, folder: str, seq_type: str = ARRIVAL_NUMBER) -> DataFrame:
+    """The reports of a folder of ``archive_lines``."""
+    fields = schemas.TELEMATICS_REPORTS.replace("seq BIGINT", f"seq {seq_type}")
+    lines = reader.schema(f"items ARRAY<STRUCT<{fields}>>").options(**_JSON_OPTIONS, recursiveFileLookup=True)
+    return lines.json(folder).selectExpr("inline(items)")

@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file as a listing shows it. ``modified`` is in milliseconds since 1970."""
+
+    path: str
+    modified: int
+    size: int
+
+
 class Folder:
     """A location on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -29,6 +39,20 @@ class Folder:
         matches = self._files.globStatus(self._locate(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def walk(self, name: str = ".") -> Iterator[File]:
+        """The data files at or under a name. Unlike Spark's readers, this shows empty ones too."""
+        waiting = [self._locate(name)]
+        while waiting:
+            for status in self._files.listStatus(waiting.pop()):
+                path = status.getPath()
+                text = path.toString()
+                if text.rpartition("/")[2].startswith(("_", ".")) or text.endswith("._COPYING_"):
+                    continue
+                if status.isDirectory():
+                    waiting.append(path)
+                else:
+                    yield File(text, status.getModificationTime(), status.getLen())
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -37,17 +61,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all its content at once; it must not exist yet."""
-        hidden = self._locate(f"_pending/{uuid.uuid4().hex}")
-        stream = self._files.create(hidden, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file in place. Unlike with ``create_text``, a reader may see half of it."""
+        stream = self._files.create(self._locate(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear with all its content at once; it must not exist yet."""
+        hidden = f"_pending/{uuid.uuid4().hex}"
+        self.write_text(hidden, text)
         target = self._locate(name)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(hidden, target):
+        if self._files.exists(target) or not self._files.rename(self._locate(hidden), target):
             raise FileExistsError(self.path(name))
 
     def _locate(self, name: str):

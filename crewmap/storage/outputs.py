@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crewmap.storage.files import Folder
 
@@ -24,14 +27,16 @@ class Outputs(Folder):
         writer.partitionBy(*split_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
-    def read(self, table: str, schema: str) -> DataFrame:
-        """All parts of a table, each row with its ``run``; no rows if nothing has been written."""
+    def read(self, table: str, schema: str, runs: Iterable[str] | None = None) -> DataFrame:
+        """The parts of the named runs, or else of all, each row with its ``run``. None need exist."""
         schema = f"{schema}, run STRING"
-        if not self.exists(table):
+        names = [table] if runs is None else (f"{table}/run={run}" for run in runs)
+        folders = [self.path(name) for name in names if self.exists(name)]
+        if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

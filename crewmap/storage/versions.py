@@ -11,9 +11,11 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,7 @@ from crewmap.storage.files import Folder
 _log = logging.getLogger(__name__)
 
 _PUBLISH_ATTEMPTS = 3
+_LATEST_HINT = "versions/_latest"
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -38,11 +41,12 @@ class StoredTable:
 
 
 class Version:
-    """The tables of one version, and the notes (counters, clocks) that were saved with them."""
+    """The tables of one version, the run that made it, and the notes (counters, clocks) saved with it."""
 
     def __init__(self, store: VersionStore, number: int) -> None:
         self.store = store
         self.number = number
+        self.run = ""
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict[str, Any] = {}
         if number:
@@ -67,7 +71,7 @@ class Version:
     def _load(self, manifest_name: str) -> None:
         manifest = json.loads(self.store.folder.read_text(manifest_name))
         self.tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-        self.notes = manifest["notes"]
+        self.run, self.notes = manifest["run"], manifest["notes"]
 
 
 class Draft(Version):
@@ -77,9 +81,13 @@ class Draft(Version):
         super().__init__(store, store.latest_number())
         self.run = run
 
+    def new_folder(self, name: str) -> str:
+        """An unused folder for a table's files, relative to the store."""
+        return f"tables/{name}/{self.number + 1:012d}-{uuid.uuid4().hex[:12]}"
+
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a table. Later steps read the written copy, which keeps their plans short."""
-        folder = f"tables/{name}/{self.number + 1:012d}-{uuid.uuid4().hex[:12]}"
+        folder = self.new_folder(name)
         rows.write.parquet(self.store.folder.path(folder))
         self.tables[name] = StoredTable(folder, rows.schema.jsonValue(), self.run)
 
@@ -106,6 +114,8 @@ class Draft(Version):
             self._save(_manifest_name(self.number + 1))
         except FileExistsError as taken:
             raise ConcurrentUpdate(f"Another run has published {taken}.") from taken
+        with suppress(Py4JJavaError):
+            self.store.folder.write_text(_LATEST_HINT, str(self.number + 1))
         _log.info("%s published version %d of %s.", self.run, self.number + 1, self.store.folder.root)
         return self.store.version(self.number + 1)
 
@@ -126,9 +136,21 @@ class VersionStore:
         self.folder = Folder(spark, root)
 
     def latest_number(self) -> int:
-        """The number of the newest version."""
-        name = self.folder.last_match("versions/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the newest version.
+
+        A hint saves listing all manifests. It may be behind, or unreadable while it is being written.
+        """
+        try:
+            number = int(self.folder.read_text(_LATEST_HINT)) if self.folder.exists("versions") else 0
+        except (Py4JJavaError, ValueError):
+            number = int((self.folder.last_match("versions/*.json") or "0").removesuffix(".json"))
+        while self.has_version(number + 1):
+            number += 1
+        return number
+
+    def has_version(self, number: int) -> bool:
+        """Whether a version has been published and not expired since."""
+        return self.folder.exists(_manifest_name(number))
 
     def latest(self) -> Version:
         """The newest version."""
@@ -138,25 +160,55 @@ class VersionStore:
         """An earlier or the newest version."""
         return Version(self, number)
 
-    def update(
-        self, writer: str, position: int, change: Callable[[Draft], None], run: str | None = None
-    ) -> Version:
-        """Apply a change exactly once and return the version that holds it.
+    def update(self, writer: str, position: int, change: Callable[[Draft], None]) -> Version:
+        """Apply a stream's batch exactly once and return the newest version.
 
-        ``position`` says how far the writer has come: a run time or a batch number. It is published
-        with the tables, so a rerun or a replayed batch finds its work done and changes nothing.
-        If another writer gets in first, the change is applied again on top of that writer's.
-        ``run`` labels the written tables; a stream uses one label for all its batches.
+        ``position`` is the batch's number. It is published with the tables, so a replayed batch finds
+        its work done and changes nothing.
         """
-        attempts_left = _PUBLISH_ATTEMPTS
-        while True:
-            draft = Draft(self, run or f"{writer}-{position}")
+
+        def already_done(draft: Draft) -> Version | None:
             reached = draft.position(writer)
-            if reached is not None and reached >= position:
-                _log.warning("%s has already passed %s; the state is left as it is.", writer, position)
-                return self.version(draft.number)
+            return self.version(draft.number) if reached is not None and reached >= position else None
+
+        def change_and_note(draft: Draft) -> None:
             change(draft)
             draft.notes[_position_note(writer)] = position
+
+        return self.apply(writer, change_and_note, already_done)
+
+    def apply_once(self, run: str, change: Callable[[Draft], None]) -> Version:
+        """Apply a change unless a run of this name ever has, and return the version that it made.
+
+        Before publishing, a run claims the version's number under its own name. So its version is
+        found again by one lookup, however many others have followed.
+        """
+
+        def already_done(_: Draft) -> Version | None:
+            claimed = int(self.folder.last_match(f"runs/{run}/*") or 0)
+            version = self.version(claimed if self.has_version(claimed) else 0)
+            return version if version.run == run else None
+
+        def change_and_claim(draft: Draft) -> None:
+            change(draft)
+            self.folder.write_text(f"runs/{run}/{draft.number + 1:012d}", "")
+
+        return self.apply(run, change_and_claim, already_done)
+
+    def apply(
+        self,
+        run: str,
+        change: Callable[[Draft], None],
+        already_done: Callable[[Draft], Version | None] = lambda _: None,
+    ) -> Version:
+        """Publish a change. If another writer gets in first, it is applied again on top of that one's."""
+        attempts_left = _PUBLISH_ATTEMPTS
+        while True:
+            draft = Draft(self, run)
+            if version := already_done(draft):
+                _log.info("%s has been applied before; the state is left as it is.", run)
+                return version
+            change(draft)
             try:
                 return draft.publish()
             except ConcurrentUpdate:

@@ -10,6 +10,7 @@ from crewmap.operators.keyed import summarize
 from crewmap.session import concurrently, materialize, spread
 from crewmap.sources.availability import parse_availability, unit_records
 from crewmap.sources.telematics import flatten_reports
+from crewmap.storage.logs import Log
 from crewmap.storage.versions import Draft
 from crewmap.streaming.base import BatchFold, advance_clocks
 
@@ -46,7 +47,7 @@ class SilenceAlerts(BatchFold):
         )
 
     def result(self) -> DataFrame:
-        return self.store.latest().plus("open_alerts", self.logged(self.name, self.ALERTS))
+        return self.store.latest().plus("open_alerts", self.logged(self.ALERTS))
 
     def _pauses(self, heard: DataFrame) -> DataFrame:
         """The pauses that could be too long.
@@ -72,19 +73,21 @@ class MovingWhileInactive(BatchFold):
     """Flag units that say 'unavailable' while their vehicle reports that it is being driven.
 
     Either feed may run ahead. A record stays open until the reports have passed it, and a report is
-    kept for as long as an open or future record can be near it. A stream-stream join would hold the
-    same rows, but list every pair, and a chattering unit has very many.
+    kept for as long as an open or future record can be near it. Both are written once, however long
+    they wait. A stream-stream join would hold the same rows, but list every pair, and a chattering unit
+    has very many. Settled findings are filed once, and open ones replaced after each batch.
     """
 
     name = "moving_while_inactive"
 
     FLAGGED = """
         payload_id BIGINT, pos INT, serial_no STRING, polled_at TIMESTAMP, moving_reports BIGINT,
-        last_seq BIGINT, asset_id STRING
+        last_seq {seq_type}, asset_id STRING
     """
     REACH = 10 * MINUTE
 
     _RECORD = ("payload_id", "pos", "serial_no", "polled_at")
+    _SETTLED_NOTE = "records settled before"
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         stream = self.run.inputs.stream
@@ -100,42 +103,44 @@ class MovingWhileInactive(BatchFold):
         )
 
     def apply(self, batch: DataFrame, draft: Draft, part: str) -> None:
-        spark = self.run.spark
         arrived = unit_records(parse_availability(spread(batch.where("feed = 'availability'"))))
-        inactive = arrived.where("status = 'inactive'").select(*self._RECORD)
-        if "open_records" in draft:
-            inactive = inactive.union(draft["open_records"].select(*self._RECORD))
-        moving = draft.plus("movements", batch.where("movement IS NOT NULL").select("movement.*"))
-        records, movements, (records_at, reports_at) = concurrently(
-            spark,
-            lambda: materialize(inactive),
-            lambda: materialize(moving.distinct()),
+        records, movements, time = Log(draft, "records"), Log(draft, "movements"), "unix_micros(polled_at)"
+        waiting, settled_before = records.parts(), draft.notes.get(self._SETTLED_NOTE)
+        new_records, _, (records_at, reports_at) = concurrently(
+            self.run.spark,
+            lambda: records.append(arrived.where("status = 'inactive'").select(*self._RECORD), time),
+            lambda: movements.append(batch.where("movement IS NOT NULL").select("movement.*"), time),
             lambda: advance_clocks(batch, draft, "availability", "telematics"),
         )
-        near = events_near(records, movements, "serial_no", "polled_at", self.REACH, "struct(seq, asset_id)")
-        counted = materialize(
-            near.selectExpr(
-                *self._RECORD,
-                "near_count AS moving_reports",
-                "near_top.seq AS last_seq",
-                "near_top.asset_id",
+        if reports_at is None:
+            return
+
+        settled = draft.raise_note(self._SETTLED_NOTE, reports_at - self.REACH)
+        # Records further ahead than this cannot be near any report so far.
+        reach_until = reports_at + self.REACH
+        reached = records.parts(high=reach_until)
+        if reached:
+            earlier = records.read(sorted(set(reached) & set(waiting)))
+            if settled_before is not None:
+                earlier = earlier.where(f"{time} >= {settled_before}")
+            low, high = min(stored.low for stored in reached), max(stored.high for stored in reached)
+            near = movements.read(movements.parts(low - self.REACH, high + self.REACH))
+            flagged = self._flag(earlier.union(new_records).where(f"{time} <= {reach_until}"), near)
+            concurrently(
+                self.run.spark,
+                lambda: self.run.outputs.write(self.name, part, flagged.where(f"{time} < {settled}")),
+                lambda: self.write_open(flagged.where(f"{time} >= {settled}")),
             )
-        )
-        is_settled, is_spent = "false", "false"
-        if reports_at is not None:
-            is_settled = f"unix_micros(polled_at) < {reports_at - self.REACH}"
-        if reports_at is not None and records_at is not None:
-            oldest_record = min(records_at, reports_at - self.REACH)
-            is_spent = f"unix_micros(polled_at) < {oldest_record - self.REACH}"
-        flagged = counted.where(f"{is_settled} AND moving_reports > 0")
-        concurrently(
-            spark,
-            lambda: self.run.outputs.write(self.name, part, flagged),
-            lambda: draft.write("open_records", counted.where(f"NOT {is_settled}")),
-            lambda: draft.write("movements", movements.where(f"NOT {is_spent}")),
-        )
+        records.drop(stored for stored in reached if stored.high < settled)
+        if records_at is not None:
+            spent = min(records_at, settled) - self.REACH
+            movements.drop(stored for stored in movements.parts() if stored.high < spent)
 
     def result(self) -> DataFrame:
-        """The settled findings, and those of open records as they stand now."""
-        findings = self.store.latest().plus("open_records", self.logged(self.name, self.FLAGGED))
-        return findings.where("moving_reports > 0")
+        return self.logged(self.FLAGGED)
+
+    def _flag(self, records: DataFrame, movements: DataFrame) -> DataFrame:
+        last = "struct(seq, asset_id)"
+        near = events_near(records, movements.distinct(), "serial_no", "polled_at", self.REACH, last)
+        found = "near_count AS moving_reports", "near_top.seq AS last_seq", "near_top.asset_id"
+        return materialize(near.where("near_count > 0").selectExpr(*self._RECORD, *found))

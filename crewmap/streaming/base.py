@@ -2,141 +2,161 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from crewmap.fleet.quarantine import unreadable_payloads
 from crewmap.operators.keyed import summarize
 from crewmap.plans.run import Run
+from crewmap.sources.inputs import FEEDS
+from crewmap.sources.payloads import empty_files, numbered
+from crewmap.storage.logs import Log
 from crewmap.storage.versions import Draft, VersionStore
 
 
-class StreamJob(ABC):
-    """Streaming queries whose checkpoints lie in a run's state location."""
+class BatchFold(ABC):
+    """A stream whose batches are folded into versioned tables with ordinary DataFrame code.
+
+    That code can split a hot key over many tasks, which per-key state functions cannot. The batch
+    number is published with the tables, so a batch that is replayed after a stop changes nothing.
+    """
 
     name: str
+    output_mode = "append"
+
+    # The feeds whose unreadable payloads this stream files in the quarantine.
+    quarantines: tuple[str, ...] = ()
 
     def __init__(self, run: Run) -> None:
         self.run = run
+        self.store = self.open_store()
+
+    def open_store(self) -> VersionStore:
+        """Where the job carries its tables from batch to batch."""
+        return self.run.store(f"streams/{self.name}")
+
+    @abstractmethod
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        """The stream to fold."""
 
     @abstractmethod
-    def writers(self, files_per_batch: int | None) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, ready but for their checkpoint and trigger."""
+    def apply(self, batch: DataFrame, draft: Draft, part: str) -> None:
+        """Fold one batch into the draft, and file its output under the name ``part``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has found so far."""
 
-    def checkpoint(self, query: str) -> str:
-        """Where a query keeps its progress."""
-        return f"{self.run.state_location}/checkpoints/{self.name}/{query}"
-
-    def start(
-        self, every: str | None = None, files_per_batch: int | None = None
-    ) -> list[StreamingQuery]:
+    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for input at an interval such as '1 minute', or else take what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", self.checkpoint(query)).trigger(**trigger).start()
-            for query, writer in self.writers(files_per_batch).items()
-        ]
+        writer = self.source(files_per_batch).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        checkpoint = f"{self.run.state_location}/checkpoints/{self.name}/batches"
+        return writer.option("checkpointLocation", checkpoint).foreachBatch(self.fold).start()
 
     def catch_up(self, files_per_batch: int | None = None) -> Self:
         """Process the input that has arrived since the job last ran."""
-        queries = self.start(files_per_batch=files_per_batch)
+        query = self.start(files_per_batch=files_per_batch)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
+        return self
+
+    def follow(self, every: str, files_per_batch: int | None = None) -> None:
+        """Keep processing input at an interval such as '1 minute', until interrupted."""
+        self.start(every, files_per_batch).awaitTermination()
+
+    def keep_time(self, now: datetime) -> Self:
+        """Do what has fallen due by the clock alone. Most streams have nothing of the kind."""
         return self
 
     def finish(self) -> Self:
         """Declare the input complete up to the run time, and release whatever was held back."""
         return self
 
-
-class BatchFold(StreamJob):
-    """A stream whose batches are folded into versioned tables with ordinary DataFrame code.
-
-    That code can split a hot key over many tasks, which per-key state functions cannot. The batch
-    number is published with the tables, so a batch that is replayed after a stop changes nothing.
-    """
-
-    output_mode = "append"
-
-    def __init__(self, run: Run) -> None:
-        super().__init__(run)
-        self.store = self.open_store()
-
-    def open_store(self) -> VersionStore:
-        """Where the job carries its tables from batch to batch."""
-        return self.run.store(f"streams/{self.name}")
-
-    @abstractmethod
-    def source(self, files_per_batch: int | None) -> DataFrame:
-        """The stream to fold."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, draft: Draft, part: str) -> None:
-        """Fold one batch into the draft, and file its output under the name ``part``."""
-
-    def writers(self, files_per_batch: int | None) -> dict[str, DataStreamWriter]:
-        writer = self.source(files_per_batch).writeStream.outputMode(self.output_mode)
-        return {"batches": writer.foreachBatch(self.fold)}
-
     def fold(self, batch: DataFrame, number: int) -> None:
         """Apply a batch unless it has been applied before."""
-        part = f"{self.name}-{number:012d}"
-        self.store.update(self.name, number, lambda draft: self.apply(batch, draft, part), self.name)
+
+        def change(draft: Draft) -> None:
+            self.apply(batch, draft, self.part(number))
+            for feed in self.quarantines:
+                self._quarantine_empty_files(feed, draft, self.part(number))
+
+        self.store.update(self.name, number, change)
 
     def between_batches(self, change: Callable[[Draft], None]) -> None:
         """Publish a change that no batch has caused."""
-        self.store.update(f"{self.name}-finish", self.store.latest_number(), change, self.name)
+        self.store.apply(self.name, change)
 
-    def logged(self, table: str, schema: str) -> DataFrame:
-        """What the published batches have filed in an output table."""
+    def part(self, batch_number: int) -> str:
+        """The name under which a batch files its output."""
+        return f"{self.name}-{batch_number:012d}"
+
+    def write_open(self, rows: DataFrame) -> None:
+        """Replace the part of the job's output table that holds findings which may still change."""
+        self.run.outputs.write(self.name, "open", rows)
+
+    def logged(self, schema: str) -> DataFrame:
+        """The job's output table, without what unpublished batches have filed."""
         published = self.store.latest().position(self.name)
-        last = "" if published is None else f"{published:012d}"
-        parts = self.run.outputs.read(table, schema)
-        return parts.where(f"run BETWEEN '{self.name}-' AND '{self.name}-{last}'").drop("run")
+        last = "" if published is None else self.part(published)
+        parts = self.run.outputs.read(self.name, schema.format(seq_type=self.run.inputs.seq_type))
+        return parts.where(f"run = 'open' OR run BETWEEN '{self.name}-' AND '{last}'").drop("run")
+
+    def _quarantine_empty_files(self, feed: str, draft: Draft, part: str) -> None:
+        """An empty file starts a batch but gives it no row, so it is looked for in the listing."""
+        inputs, note = self.run.inputs, f"{self.name} empty files of {feed}"
+        if inputs.has_table(FEEDS[feed]):
+            return
+        empty = [file for file in inputs.files(FEEDS[feed]) if not file.size]
+        filed = set(draft.notes.get(note, ()))
+        if unfiled := [file for file in empty if file.path not in filed]:
+            payloads = numbered(empty_files(self.run.spark, unfiled))
+            self.run.quarantine(f"{part}-empty-{feed}", unreadable_payloads(payloads, feed, "file_id", "''"))
+        draft.notes[note] = [file.path for file in empty]
 
 
 class Backlog:
-    """Input that waits in a draft until the time at which it was polled has its turn."""
+    """Input that waits in a draft until the time at which it was polled has its turn.
+
+    Each batch is written once, as a part of its own, and a turn reads only the parts that it reaches.
+    """
 
     def __init__(self, draft: Draft) -> None:
         self._draft = draft
-        self._table = f"{draft.run}_backlog"
+        self._log = Log(draft, f"{draft.run}_backlog")
         self._taken_note = f"{draft.run} backlog taken until"
 
     def __bool__(self) -> bool:
-        return self._table in self._draft
+        return bool(self._log.parts())
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Store more rows and return all that are waiting. A row whose turn has passed is due next."""
+        """Store more rows and return them as stored. A row whose turn has passed is due next."""
         taken = self._draft.notes.get(self._taken_note)
         earliest = "NULL" if taken is None else taken + 1
         rows = rows.selectExpr("*", f"greatest(unix_micros(polled_at), {earliest}) AS due")
-        self._draft.write(self._table, self._waiting().unionByName(rows) if self else rows)
-        return self._waiting().drop("due")
-
-    def take(self, until: int | None) -> DataFrame:
-        """Remove and return the rows due up to a time in microseconds, or all of them for ``None``."""
-        waiting = self._waiting()
-        if until is None:
-            del self._draft.tables[self._table]
-            return waiting.drop("due")
-        self._draft.raise_note(self._taken_note, until)
-        return waiting.where(f"due <= {until}").drop("due")
+        return self._log.append(rows, "due").drop("due")
+
+    def take(self, until: int | None) -> DataFrame | None:
+        """Remove and return the rows due up to a time in microseconds, or all of them for ``None``.
 
-    def _waiting(self) -> DataFrame:
-        stored, taken = self._draft[self._table], self._draft.notes.get(self._taken_note)
-        return stored if taken is None else stored.where(f"due > {taken}")
+        Gives None if there can be none.
+        """
+        taken, limit = self._draft.notes.get(self._taken_note), math.inf if until is None else until
+        reached = self._log.parts(high=limit) if taken is None or taken < limit else []
+        self._draft.raise_note(self._taken_note, until)
+        if not reached:
+            return None
+        self._log.drop(part for part in reached if part.high <= limit)
+        bounds = (f"due {sign} {bound}" for sign, bound in ((">", taken), ("<=", until)) if bound is not None)
+        return self._log.read(reached).where(" AND ".join(bounds) or "true").drop("due")
 
 
 def advance_clocks(batch: DataFrame, draft: Draft, *feeds: str) -> list[int | None]:

@@ -1,7 +1,9 @@
-"""The stream that keeps the map in step with the telematics feed."""
+"""The streams that keep the map in step with the feeds."""
 
 from __future__ import annotations
 
+import time
+from abc import abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -15,77 +17,104 @@ from pyspark.sql import functions as F
 from crewmap import schemas
 from crewmap.fleet.state import Fleet
 from crewmap.functions.times import epoch_micros, in_utc, instant
-from crewmap.plans.feeds import Telematics
+from crewmap.layer.requests import write_requests
+from crewmap.plans.feeds import Enrichment, StreamedTelematics
 from crewmap.plans.map_sync import LayerSync, layer_copy
 from crewmap.plans.run import Run
 from crewmap.session import concurrently
 from crewmap.storage.versions import Draft, Version
-from crewmap.streaming.base import Backlog
-from crewmap.streaming.upserts import ReportStream
+from crewmap.streaming.base import Backlog, advance_clocks
+from crewmap.streaming.upserts import MINUTE_FEEDS, FleetStream, merge_in_poll_order, minute_feeds
+
+TICK_REQUESTS = "tick_requests"
 
 
 @dataclass(frozen=True)
 class Ticks:
-    """Evenly spaced times at which the map is refreshed; without ``last`` they never end."""
+    """Evenly spaced times at which the map is refreshed; without ``last`` they never end.
+
+    ``first`` only counts for a stream that has never run. By the clock, a tick is due ``grace`` after
+    its time, which lets the files polled just before it land.
+    """
 
     first: datetime
     every: timedelta
     last: datetime | None = None
+    grace: timedelta = timedelta(seconds=5)
 
-    def after(self, done: datetime | None) -> Iterator[datetime]:
-        """The ticks that follow the one last done."""
-        tick = in_utc(self.first) if done is None else done + self.every
-        while self.last is None or tick <= in_utc(self.last):
-            yield tick
-            tick += self.every
+    def starting_at(self, tick: datetime) -> Iterator[datetime]:
+        """A tick and those that follow it."""
+        while self.last is None or in_utc(tick) <= in_utc(self.last):
+            yield in_utc(tick)
+            tick = in_utc(tick) + self.every
 
     def is_last(self, tick: datetime) -> bool:
         """Whether no tick follows this one."""
-        return next(self.after(tick), None) is None
+        return self.last is not None and tick + self.every > in_utc(self.last)
 
+    def opens_day(self, tick: datetime) -> bool:
+        """Whether a tick is the first at or after a midnight in UTC."""
+        return (tick - self.every).date() < tick.date()
 
-class LayerEdits(ReportStream):
-    """On each tick, merge the reports polled so far and write the edits for the map.
-
-    A tick runs as soon as a later report shows that its own are complete. ``finish`` runs the ticks
-    up to the run time without waiting for one, since shifts begin and end even when no vehicle
-    reports. The last tick takes every remaining report, and so only runs on ``finish``.
-    """
 
-    name = "layer_edits"
+class MapStream(FleetStream):
+    """On each tick, merges the input polled so far and writes the map's edits and their request bodies.
 
-    _LAST_TICK = "layer_edits last tick"
-    _PUBLISHED_IDS = "layer_edits highest published object id"
+    A tick runs as soon as later input shows that its own is complete. Shifts begin and end even when no
+    vehicle reports, so ``keep_time`` also runs ticks by the clock; input that comes after its tick is
+    merged at the next. The last tick takes all that remains, and so never runs on input alone.
+    """
 
     def __init__(self, run: Run, ticks: Ticks) -> None:
         super().__init__(run)
         self.ticks = ticks
+        self._next_tick_note = f"{self.name} next tick"
+        self._published_ids_note = "highest published object id"
 
-    def merge_reports(self, reports: DataFrame, fleet: Fleet) -> None:
-        clock = Backlog(fleet.draft).add(reports).selectExpr("max(unix_micros(polled_at))").first()[0]
-        if clock is not None:
-            self._run_ticks(fleet, lambda tick: epoch_micros(tick) < clock and not self.ticks.is_last(tick))
+    @abstractmethod
+    def hold(self, batch: DataFrame, draft: Draft, part: str) -> int | None:
+        """Put a batch into the backlog. Returns the time before which all input is in, if known."""
 
-    def finish(self) -> Self:
-        def run_due_ticks(draft: Draft) -> None:
-            fleet = Fleet(draft, self.run.inputs)
-            self._run_ticks(fleet, lambda tick: tick <= self.run.time)
-            fleet.complete()
+    @abstractmethod
+    def advance(self, fleet: Fleet, due: DataFrame | None, tick: datetime) -> None:
+        """Bring the fleet up to a tick, given the input that is due at it."""
 
-        self.between_batches(run_due_ticks)
-        return self
+    def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
+        clock = self.hold(batch, fleet.draft, part)
+
+        def is_complete(tick: datetime) -> bool:
+            return clock is not None and epoch_micros(tick) < clock and not self.ticks.is_last(tick)
+
+        self._run_ticks(fleet, is_complete)
+
+    def follow(self, every: str, files_per_batch: int | None = None) -> None:
+        """Take turns at catching up and keeping time, so that no tick overtakes input that has landed."""
+        (pause,), began = self.run.spark.sql(f"SELECT INTERVAL '{every}'").first(), time.monotonic()
+        while True:
+            elapsed = time.monotonic() - began
+            self.catch_up(files_per_batch).keep_time(self.run.time + timedelta(seconds=elapsed))
+            time.sleep(max(began + elapsed + pause.total_seconds() - time.monotonic(), 0))
 
-    def result(self) -> DataFrame:
-        """The edits of every ``tick``.
+    def keep_time(self, now: datetime) -> Self:
+        return self._tick_until(in_utc(now) - self.ticks.grace)
+
+    def finish(self) -> Self:
+        return self._tick_until(self.run.time)
+
+    def result(self, since: datetime | None = None) -> DataFrame:
+        """The edits of every ``tick``, or of those from a time on; then no others are even listed.
 
         Features that the stream added show no ``object_id``, because the map service will have given
         them other ids than the layer copy has.
         """
         version = self.store.latest()
-        done = self._last_tick(version)
-        parts = self.run.outputs.read("edits", f"op STRING, {schemas.LAYER_FEATURES}")
-        edits = parts.where(f"run BETWEEN 'tick-' AND '{self._part(done) if done else ''}'")
-        published = version.notes.get(self._PUBLISHED_IDS, 0)
+        coming, recent = self._next_tick(version), None
+        if since:
+            count = (coming - in_utc(since)) // self.ticks.every
+            recent = [self.tick_part(coming - back * self.ticks.every) for back in range(1, count + 1)]
+        parts = self.run.outputs.read("edits", f"op STRING, {schemas.LAYER_FEATURES}", recent)
+        edits = parts.where(f"run > '{self.name}-tick-' AND run < '{self.tick_part(coming)}'")
+        published = version.notes.get(self._published_ids_note, 0)
         return edits.withColumns(
             {
                 "tick": F.expr("timestamp_micros(BIGINT(substring_index(run, '-', -1)))"),
@@ -93,30 +122,79 @@ class LayerEdits(ReportStream):
             }
         ).drop("run")
 
+    def tick_part(self, tick: datetime) -> str:
+        """The name under which a tick files its output."""
+        return f"{self.name}-tick-{epoch_micros(tick):018d}"
+
+    def _tick_until(self, moment: datetime) -> Self:
+        def run_due_ticks(draft: Draft) -> None:
+            fleet = Fleet(draft, self.run.inputs)
+            fleet.begin_stream()
+            self._run_ticks(fleet, lambda tick: tick <= moment)
+            fleet.complete()
+
+        latest = self.store.latest()
+        if self._next_tick_note not in latest.notes or self._next_tick(latest) <= moment:
+            self.between_batches(run_due_ticks)
+        return self
+
     def _run_ticks(self, fleet: Fleet, is_due: Callable[[datetime], bool]) -> None:
-        """Run the due ticks, writing each one's edits while the next one's reports are merged."""
-        unwritten: list[Callable[[], None]] = []
-        for tick in takewhile(is_due, self.ticks.after(self._last_tick(fleet.draft))):
-            concurrently(self.run.spark, partial(self._merge_until, fleet, tick), *unwritten)
-            unwritten = [partial(self._edit_layer, fleet.draft, fleet.drivers, fleet.vehicles, tick)]
+        """Run the due ticks, writing each one's edits while the next one's input is merged."""
+        draft, coming, unwritten = fleet.draft, self._next_tick(fleet.draft), []
+        for tick in takewhile(is_due, self.ticks.starting_at(coming)):
+            due = Backlog(draft).take(until=None if self.ticks.is_last(tick) else epoch_micros(tick))
+            concurrently(self.run.spark, partial(self.advance, fleet, due, tick), *unwritten)
+            unwritten = [partial(self._edit_layer, draft, fleet.drivers, fleet.vehicles, tick)]
+            coming = tick + self.ticks.every
         for write_edits in unwritten:
             write_edits()
-
-    def _merge_until(self, fleet: Fleet, tick: datetime) -> None:
-        if backlog := Backlog(fleet.draft):
-            due = backlog.take(until=None if self.ticks.is_last(tick) else epoch_micros(tick))
-            Telematics(self.run, due, now=instant(tick)).merge(fleet)
+        draft.notes[self._next_tick_note] = coming.isoformat()
 
     def _edit_layer(self, draft: Draft, drivers: DataFrame, vehicles: DataFrame, tick: datetime) -> None:
-        sync = LayerSync(self.run, layer_copy(self.run, draft))
-        ids_above = sync.update_copy(draft, self._part(tick), drivers, vehicles, tick)
-        draft.notes.setdefault(self._PUBLISHED_IDS, ids_above)
-        draft.notes[self._LAST_TICK] = tick.isoformat()
-
-    def _last_tick(self, version: Version) -> datetime | None:
-        noted = version.notes.get(self._LAST_TICK)
-        return datetime.fromisoformat(noted) if noted else None
-
-    @staticmethod
-    def _part(tick: datetime) -> str:
-        return f"tick-{epoch_micros(tick):018d}"
+        sync, part = LayerSync(self.run, layer_copy(self.run, draft)), self.tick_part(tick)
+        edits, ids_above = sync.update_copy(draft, part, drivers, vehicles, tick)
+        write_requests(edits, self.run.outputs.path(f"{TICK_REQUESTS}/run={part}"), self.run.rules)
+        draft.notes.setdefault(self._published_ids_note, ids_above)
+
+    def _next_tick(self, version: Version) -> datetime:
+        noted = version.notes.get(self._next_tick_note)
+        return datetime.fromisoformat(noted) if noted else in_utc(self.ticks.first)
+
+
+class LayerEdits(MapStream):
+    """Keep the map in step with the telematics feed alone."""
+
+    name = "layer_edits"
+    quarantines = ("telematics",)
+
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return self.run.inputs.stream("telematics_reports", files_per_batch)
+
+    def hold(self, batch: DataFrame, draft: Draft, part: str) -> int | None:
+        reports = Backlog(draft).add(batch)
+        self.quarantine_reports(reports, draft, part)
+        return advance_clocks(reports.withColumn("feed", F.lit("telematics")), draft, "telematics")[0]
+
+    def advance(self, fleet: Fleet, due: DataFrame | None, tick: datetime) -> None:
+        if due is not None:
+            StreamedTelematics(self.run, due, now=instant(tick)).merge(fleet)
+
+
+class LiveMap(MapStream):
+    """Run the whole schedule: the three minute feeds, the midnight enrichment and the map's edits."""
+
+    name = "live_map"
+    quarantines = MINUTE_FEEDS
+
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return minute_feeds(self.run, files_per_batch)
+
+    def hold(self, batch: DataFrame, draft: Draft, part: str) -> int | None:
+        clocks = advance_clocks(Backlog(draft).add(batch), draft, *MINUTE_FEEDS)
+        return None if None in clocks else min(clocks)
+
+    def advance(self, fleet: Fleet, due: DataFrame | None, tick: datetime) -> None:
+        if due is not None:
+            merge_in_poll_order(self.run, due, fleet, self.tick_part(tick))
+        if self.ticks.opens_day(tick):
+            Enrichment(self.run, now=instant(tick)).apply(fleet, self.tick_part(tick))

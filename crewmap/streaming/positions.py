@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from typing import Self
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from crewmap.analytics.movement import position_fixes
 from crewmap.functions.geo import OVERVIEW_GRID, visible
-from crewmap.functions.times import HOUR, SECOND
-from crewmap.operators.keyed import last_per_key
+from crewmap.functions.times import HOUR, MINUTE, period_start
+from crewmap.operators.keyed import last_per_key, look_up, summarize
 from crewmap.operators.timeline import Timeline, max_before
-from crewmap.session import concurrently
+from crewmap.session import concurrently, materialize
+from crewmap.storage.logs import Log
 from crewmap.storage.versions import Draft
-from crewmap.streaming.base import BatchFold, StreamJob
+from crewmap.streaming.base import BatchFold
 
 
 class LatestPositions(BatchFold):
@@ -44,7 +42,7 @@ class GeofenceCrossings(BatchFold):
     name = "geofence_crossings"
 
     EVENTS = """
-        seq BIGINT, asset_id STRING, event STRING, fix_time TIMESTAMP, external_id STRING,
+        seq {seq_type}, asset_id STRING, event STRING, fix_time TIMESTAMP, external_id STRING,
         latitude DOUBLE, longitude DOUBLE
     """
 
@@ -55,14 +53,14 @@ class GeofenceCrossings(BatchFold):
 
     def apply(self, batch: DataFrame, draft: Draft, part: str) -> None:
         fixes = Timeline.of(draft.plus("sides", batch.distinct()), "asset_id", "seq")
-        # Of fixes with the same time the first to arrive stands, hence the inverted number.
+        # Of fixes with the same time the first to arrive stands, hence the negated number.
         events = (
-            fixes.look(newest=max_before("struct(fix_time, ~seq AS earliness, visible)"))
+            fixes.look(newest=max_before("struct(fix_time, -1 - seq AS earliness, visible)"))
             .rows.where("fix_time > newest.fix_time AND visible != newest.visible")
             .selectExpr("* EXCEPT (visible, newest)", "IF(visible = 1, 'enter', 'exit') AS event")
         )
         # The carried fix goes before any report of a later batch, even one that is delivered again.
-        newest = last_per_key(fixes.rows, "asset_id", ["fix_time", "~seq"])
+        newest = last_per_key(fixes.rows, "asset_id", ["fix_time", "-1 - seq"])
         sides = newest.withColumn("seq", F.lit(-(2**63)))
         concurrently(
             self.run.spark,
@@ -71,76 +69,82 @@ class GeofenceCrossings(BatchFold):
         )
 
     def result(self) -> DataFrame:
-        return self.logged(self.name, self.EVENTS)
+        return self.logged(self.EVENTS)
 
 
-class PositionWindows(StreamJob):
+class PositionWindows(BatchFold):
     """Count reports, vehicles and moving vehicles per quarter hour and map cell.
 
-    A fix whose time is more than an hour from its poll goes to a side table, before it can drag the
-    watermark ahead. The others cannot be more than two hours out of order, so none is ever dropped.
-    Grouping by report, then vehicle, then cell counts exactly without keeping a set per cell, and
-    each step shrinks its input before the shuffle.
+    The output table always holds every window: closed ones are filed once, and the open ones are
+    replaced after each batch. A fix that is not counted goes to a side table, with the ``reason``
+    'clock' if its time is over an hour from its poll, or 'late' if its poll is more than two hours
+    behind the feed, so that its window may have been closed.
+
+    The state has one row per open window, cell and vehicle. A copy of a report shares its poll, so it
+    is recognised by one bit per report, kept for the polls that are not yet late.
     """
 
     name = "position_windows"
 
     SET_ASIDE = "untimely_fixes"
-    STILL_OPEN = "open_position_windows"
     COUNTS = """
         window_start TIMESTAMP, cell_y BIGINT, cell_x BIGINT, reports BIGINT, assets BIGINT,
         moving_assets BIGINT
     """
 
-    _WINDOW = "15 minutes"
+    _WINDOW = 15 * MINUTE
     _CLOCK_SLACK = HOUR
+    _PATIENCE = 2 * HOUR
+    _CELL = ("window_start", "cell_y", "cell_x")
+    _CLOCK_NOTE = "latest poll"
 
-    # Spark numbers a query's stateful operators from its end: per cell, per vehicle, per report.
-    _PER_REPORT_OPERATOR = 2
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return position_fixes(self.run.inputs.stream("telematics_reports", files_per_batch))
 
-    def writers(self, files_per_batch: int | None) -> dict[str, DataStreamWriter]:
-        fixes = position_fixes(self.run.inputs.stream("telematics_reports", files_per_batch))
-        timely = f"abs(unix_micros(polled_at) - unix_micros(fix_time)) <= {self._CLOCK_SLACK}"
-        per_report = (
-            fixes.where(timely)
-            .withColumns(OVERVIEW_GRID.cell())
-            .withWatermark("fix_time", f"{2 * self._CLOCK_SLACK // SECOND + 1} seconds")
-            .groupBy(F.window("fix_time", self._WINDOW), "cell_y", "cell_x", "asset_id", "is_moving", "seq")
-            .count()
+    def apply(self, batch: DataFrame, draft: Draft, part: str) -> None:
+        polled = batch.selectExpr("*", "unix_micros(polled_at) AS poll")
+        earliest, latest = polled.selectExpr("min(poll)", "max(poll)").first()
+        if latest is None:
+            return
+        late_before = draft.notes.get(self._CLOCK_NOTE, earliest) - self._PATIENCE
+        reason = f"""CASE WHEN abs(poll - unix_micros(fix_time)) > {self._CLOCK_SLACK} THEN 'clock'
+                          WHEN poll < {late_before} THEN 'late' END AS reason"""
+        seen = Log(draft, "seen_reports")
+        fixes = self._unseen(polled, seen, earliest).selectExpr(*batch.columns, reason)
+
+        horizon = draft.raise_note(self._CLOCK_NOTE, latest) - self._PATIENCE
+        seen.drop(bits for bits in seen.parts() if bits.high < horizon)
+        counted = fixes.where("reason IS NULL").withColumns(
+            {**OVERVIEW_GRID.cell(), "window_start": period_start("fix_time", self._WINDOW)}
         )
-        untimely = (
-            fixes.where(f"NOT {timely}")
-            .withWatermark("polled_at", f"{self._CLOCK_SLACK // SECOND} seconds")
-            .dropDuplicates(["seq", "polled_at"])
+        tallies = counted.selectExpr(*self._CELL, "asset_id", "1L AS reports", "is_moving")
+        tallies = draft.plus("open_windows", tallies)
+        sums = "sum(reports) AS reports", "max(is_moving) AS is_moving"
+        per_vehicle = materialize(summarize(tallies, [*self._CELL, "asset_id"], *sums))
+        is_open = F.expr(f"unix_micros(window_start) > {horizon - self._CLOCK_SLACK - self._WINDOW}")
+        concurrently(
+            self.run.spark,
+            lambda: self.run.outputs.write(self.SET_ASIDE, part, fixes.where("reason IS NOT NULL")),
+            lambda: self.run.outputs.write(self.name, part, self._per_cell(per_vehicle.where(~is_open))),
+            lambda: self.write_open(self._per_cell(per_vehicle.where(is_open))),
+            lambda: draft.write("open_windows", per_vehicle.where(is_open)),
         )
-        tables = {self.name: self._per_cell(per_report), self.SET_ASIDE: untimely}
-        return {
-            table: rows.writeStream.format("parquet").option("path", self.run.outputs.path(table))
-            for table, rows in tables.items()
-        }
-
-    def finish(self) -> Self:
-        """Write the windows that the watermark has not closed yet, as they stand at the run time."""
-        self.run.outputs.write(self.STILL_OPEN, self.run.label(self.name), self._open_windows())
-        return self
 
     def result(self) -> DataFrame:
-        """The closed windows from the output table, and the open ones from the query's state."""
-        closed = self.run.spark.read.schema(self.COUNTS).parquet(self.run.outputs.path(self.name))
-        return closed.unionByName(self._open_windows())
-
-    def _open_windows(self) -> DataFrame:
-        reader = self.run.spark.read.format("statestore").option("operatorId", self._PER_REPORT_OPERATOR)
-        return self._per_cell(reader.load(self.checkpoint(self.name)).select("key.*"))
+        return self.logged(self.COUNTS)
 
     @staticmethod
-    def _per_cell(per_report: DataFrame) -> DataFrame:
-        per_vehicle = per_report.groupBy("window", "cell_y", "cell_x", "asset_id").agg(
-            F.expr("count(*) AS reports"), F.expr("max(is_moving) AS is_moving")
-        )
-        counts = per_vehicle.groupBy("window", "cell_y", "cell_x").agg(
-            F.expr("sum(reports) AS reports"),
-            F.expr("count(*) AS assets"),
-            F.expr("sum(is_moving) AS moving_assets"),
-        )
-        return counts.selectExpr("window.start AS window_start", "* EXCEPT (window)")
+    def _unseen(polled: DataFrame, seen: Log, earliest: int) -> DataFrame:
+        """Each fix that no batch has had yet, once. Its bit is set in a word for 64 consecutive numbers."""
+        place = "seq - pmod(seq, 64) AS word", "shiftleft(1L, INT(pmod(seq, 64))) AS bit"
+        fixes = polled.distinct().selectExpr("*", *place)
+        if reached := seen.parts(low=earliest):
+            known = summarize(seen.read(reached), ["poll", "word"], "bit_or(bits) AS bits")
+            fixes = look_up(fixes, known, ["poll", "word"]).where("coalesce(bits, 0) & bit = 0").drop("bits")
+        fixes = materialize(fixes)
+        seen.append(summarize(fixes, ["poll", "word"], "bit_or(bit) AS bits"), "poll")
+        return fixes
+
+    def _per_cell(self, per_vehicle: DataFrame) -> DataFrame:
+        counts = "sum(reports) AS reports", "count(*) AS assets", "sum(is_moving) AS moving_assets"
+        return summarize(per_vehicle, self._CELL, *counts)

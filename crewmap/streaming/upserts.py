@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from bisect import bisect_left
 from functools import reduce
 from typing import Self
 
@@ -14,13 +15,17 @@ from crewmap.fleet import interleaved, quarantine
 from crewmap.fleet.outcomes import vehicle_outcomes, vehicles_with_drivers
 from crewmap.fleet.state import Fleet
 from crewmap.fleet.vehicles import merge_availability
-from crewmap.plans.feeds import Contractor, Telematics
+from crewmap.plans.feeds import Contractor, StreamedTelematics
+from crewmap.plans.run import Run
 from crewmap.session import concurrently, materialize, spread
 from crewmap.sources.availability import parse_availability
 from crewmap.sources.contractor import parse_contractor
+from crewmap.sources.telematics import reported_drivers
 from crewmap.storage.versions import Draft, VersionStore
 from crewmap.streaming.base import Backlog, BatchFold, advance_clocks
 
+MINUTE_FEEDS = ("availability", "contractor", "telematics")
+
 
 class FleetStream(BatchFold):
     """A stream that publishes drivers and vehicles together after each batch."""
@@ -34,57 +39,63 @@ class FleetStream(BatchFold):
 
     def apply(self, batch: DataFrame, draft: Draft, part: str) -> None:
         fleet = Fleet(draft, self.run.inputs)
+        fleet.begin_stream()
         self.merge(batch, fleet, part)
         fleet.complete()
 
-    def result(self) -> DataFrame:
-        return vehicle_outcomes(self.store.latest())
-
-
-class ReportStream(FleetStream):
-    """A stream of telematics reports, any of which may be delivered again in a later batch."""
-
-    def source(self, files_per_batch: int | None) -> DataFrame:
-        return self.run.inputs.stream("telematics_reports", files_per_batch)
-
-    @abstractmethod
-    def merge_reports(self, reports: DataFrame, fleet: Fleet) -> None:
-        """Apply one batch of reports to the fleet."""
+    def fleet(self) -> Fleet:
+        """The newest drivers and vehicles, with what this stream has done to each since it began."""
+        return Fleet(Draft(self.store, self.name), self.run.inputs)
 
-    def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
-        concurrently(
-            self.run.spark,
-            lambda: self.merge_reports(batch, fleet),
-            lambda: self._quarantine_once(batch, fleet.draft, part),
-        )
+    def result(self) -> DataFrame:
+        return vehicle_outcomes(self.fleet())
 
-    def _quarantine_once(self, reports: DataFrame, draft: Draft, part: str) -> None:
-        """File the rejects. Earlier parts are consulted only if this batch reaches back into them."""
-        note = f"{self.name} highest rejected seq"
+    def quarantine_reports(self, reports: DataFrame, draft: Draft, part: str) -> None:
+        """File rejected reports once, though any of them may be delivered again in a later batch."""
+        note = f"{self.name} highest rejected number"
         rejects, filed_until = materialize(quarantine.telematics_rejects(reports)), draft.notes.get(note)
         lowest, highest = rejects.selectExpr("min(source_id)", "max(source_id)").first()
         if lowest is not None and filed_until is not None and lowest <= filed_until:
-            filed = self.logged("quarantine", quarantine.QUARANTINE).where(f"source_id >= {lowest}")
-            rejects = materialize(rejects.join(filed, ["feed", "source_id"], "left_anti"))
+            batches = range(self._first_batch_reaching(note, lowest, draft), draft.position(self.name) + 1)
+            filed = self.run.outputs.read("quarantine", quarantine.QUARANTINE, map(self.part, batches))
+            rejects = materialize(rejects.join(filed, ["feed", "source_id", "pos"], "left_anti"))
         self.run.quarantine(part, rejects)
         draft.raise_note(note, highest)
 
+    def _first_batch_reaching(self, note: str, value: int, draft: Draft) -> int:
+        """Bisect the versions for the batch that first raised a note as far as a value."""
+
+        def has_reached(number: int) -> bool:
+            noted = self.store.version(number).notes.get(note) if self.store.has_version(number) else None
+            return noted is not None and noted >= value
+
+        before = bisect_left(range(draft.number), True, key=has_reached) - 1
+        return (self.store.version(before).position(self.name) or 0) if self.store.has_version(before) else 0
 
-class TelematicsUpserts(ReportStream):
+
+class TelematicsUpserts(FleetStream):
     """Fold telematics reports into the fleet. Per key the highest ``seq`` wins across batches."""
 
     name = "telematics_upserts"
+    quarantines = ("telematics",)
 
-    def merge_reports(self, reports: DataFrame, fleet: Fleet) -> None:
-        feed = Telematics(self.run, reports)
-        feed.prepare()
-        feed.merge(fleet)
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return self.run.inputs.stream("telematics_reports", files_per_batch)
+
+    def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
+        def upsert() -> None:
+            feed = StreamedTelematics(self.run, batch)
+            feed.prepare()
+            feed.merge(fleet)
+
+        concurrently(self.run.spark, upsert, lambda: self.quarantine_reports(batch, fleet.draft, part))
 
 
 class ContractorUpserts(FleetStream):
     """Fold the contractor's responses into the fleet, each at the time that it was polled."""
 
     name = "contractor_upserts"
+    quarantines = ("contractor",)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return self.run.inputs.stream("contractor_payloads", files_per_batch)
@@ -100,6 +111,7 @@ class StatusChanges(FleetStream):
     """Apply the availability feed, and log an event for every change of a vehicle's status."""
 
     name = "status_changes"
+    quarantines = ("availability",)
 
     EVENTS = """
         vehicle_id BIGINT, payload_id BIGINT, pos INT, serial_no STRING, polled_at TIMESTAMP,
@@ -119,7 +131,7 @@ class StatusChanges(FleetStream):
         )
 
     def result(self) -> DataFrame:
-        return self.logged(self.name, self.EVENTS)
+        return self.logged(self.EVENTS)
 
 
 class AllFeeds(FleetStream):
@@ -130,66 +142,71 @@ class AllFeeds(FleetStream):
     """
 
     name = "all_feeds"
-
-    FEEDS = ("availability", "contractor", "telematics")
+    quarantines = MINUTE_FEEDS
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        stream = self.run.inputs.stream
-        availability, contractor = (
-            stream(f"{feed}_payloads", files_per_batch).selectExpr("*", f"'{feed}' AS feed")
-            for feed in ("availability", "contractor")
-        )
-        reports = stream("telematics_reports", files_per_batch).selectExpr(
-            "polled_at", "struct(*) AS report", "'telematics' AS feed"
-        )
-        return availability.union(contractor).unionByName(reports, allowMissingColumns=True)
+        return minute_feeds(self.run, files_per_batch)
 
     def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
         backlog = Backlog(fleet.draft)
-        clocks = advance_clocks(backlog.add(batch), fleet.draft, *self.FEEDS)
-        if None not in clocks:
-            self._merge_in_order(backlog.take(until=min(clocks) - 1), fleet, part)
+        clocks = advance_clocks(backlog.add(batch), fleet.draft, *MINUTE_FEEDS)
+        if None not in clocks and (due := backlog.take(until=min(clocks) - 1)) is not None:
+            merge_in_poll_order(self.run, due, fleet, part)
 
     def finish(self) -> Self:
         def release(draft: Draft) -> None:
-            part = f"{self.name}-{draft.position(self.name):012d}-finish"
-            self._merge_in_order(Backlog(draft).take(until=None), Fleet(draft, self.run.inputs), part)
+            part = f"{self.part(draft.position(self.name))}-finish"
+            waiting = Backlog(draft).take(until=None)
+            merge_in_poll_order(self.run, waiting, Fleet(draft, self.run.inputs), part)
 
         if Backlog(Draft(self.store, self.name)):
             self.between_batches(release)
         return self
 
     def result(self) -> DataFrame:
-        return vehicles_with_drivers(self.store.latest())
-
-    def _merge_in_order(self, rows: DataFrame, fleet: Fleet, part: str) -> None:
-        spark, rules = self.run.spark, self.run.rules
-        by_feed = {feed: rows.where(f"feed = '{feed}'") for feed in self.FEEDS}
-        reports = by_feed["telematics"].select("report.*")
-        availability, contractor, (driver_id, vehicle_id) = concurrently(
-            spark,
-            lambda: materialize(parse_availability(spread(by_feed["availability"]))),
-            lambda: materialize(parse_contractor(spread(by_feed["contractor"]), rules)),
-            fleet.used_ids,
-        )
-        before = fleet.drivers
-        sightings = materialize(interleaved.driver_sightings(reports, contractor, rules))
-        fleet.write_drivers(interleaved.merge_sightings(before, sightings, driver_id))
-        linked = materialize(
-            interleaved.link_contractor_records(contractor, sightings, before, fleet.drivers, rules)
-        )
-        dropped = quarantine.reject_as_foreign(linked, "driver_id IS NULL").drop("driver_id")
-        rejects = (
-            quarantine.telematics_rejects(reports),
-            quarantine.availability_rejects(availability),
-            quarantine.rejected_entries(contractor.unionByName(dropped), "contractor"),
-        )
-        concurrently(
-            spark,
-            lambda: self.run.quarantine(part, reduce(DataFrame.unionByName, rejects)),
-            lambda: fleet.write_vehicles(
-                interleaved.merge_vehicles_in_poll_order(
-                    fleet.vehicles, fleet.drivers, reports, linked, availability, vehicle_id
-                )
-            ),
-        )
+        return vehicles_with_drivers(self.fleet())
+
+
+def minute_feeds(run: Run, files_per_batch: int | None) -> DataFrame:
+    """The three feeds as one stream, each row with its ``feed`` and either a ``body`` or a ``report``."""
+    availability, contractor = (
+        run.inputs.stream(f"{feed}_payloads", files_per_batch).selectExpr("*", f"'{feed}' AS feed")
+        for feed in ("availability", "contractor")
+    )
+    reports = run.inputs.stream("telematics_reports", files_per_batch).selectExpr(
+        "polled_at", "struct(*) AS report", "'telematics' AS feed"
+    )
+    return availability.union(contractor).unionByName(reports, allowMissingColumns=True)
+
+
+def merge_in_poll_order(run: Run, rows: DataFrame, fleet: Fleet, part: str) -> None:
+    """Apply rows of ``minute_feeds`` to the fleet, and file their rejects under the name ``part``."""
+    spark, rules = run.spark, run.rules
+    by_feed = {feed: rows.where(f"feed = '{feed}'") for feed in MINUTE_FEEDS}
+    reports = by_feed["telematics"].select("report.*")
+    availability, contractor, (driver_id, vehicle_id) = concurrently(
+        spark,
+        lambda: materialize(parse_availability(spread(by_feed["availability"]))),
+        lambda: materialize(parse_contractor(spread(by_feed["contractor"]), rules)),
+        fleet.used_ids,
+    )
+    before = fleet.drivers
+    sightings = materialize(interleaved.driver_sightings(reported_drivers(reports), contractor, rules))
+    fleet.write_drivers(interleaved.merge_sightings(before, sightings, driver_id))
+    linked = interleaved.link_contractor_records(contractor, sightings, before, fleet.drivers, rules)
+    linked = materialize(linked)
+    dropped = quarantine.reject_as_foreign(linked, "driver_id IS NULL").drop("driver_id")
+    rejects = (
+        quarantine.telematics_rejects(reports),
+        quarantine.availability_rejects(availability),
+        quarantine.rejected_entries(contractor.unionByName(dropped), "contractor"),
+    )
+    concurrently(
+        spark,
+        lambda: run.quarantine(part, reduce(DataFrame.unionByName, rejects)),
+        lambda: fleet.write_vehicles(
+            interleaved.merge_vehicles_in_poll_order(
+                fleet.vehicles, fleet.drivers, reports, linked, availability, vehicle_id
+            )
+        ),
+    )

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 from collections import Counter
+from hashlib import sha256
 from xml.etree import ElementTree
 
 from tests.brute_force.common import (
@@ -269,3 +270,14 @@ def feed_health_hourly(tables):
             of_hour = {name: count[hour] for name, count in counts.items()}
             rows.append({"feed": feed, "hour_start": hour, **of_hour})
     return rows
+
+
+def archive_raw_responses(tables):
+    rows = []
+    for name in ("contractor_payloads", "availability_payloads", "roster_files"):
+        for number, time, content in map(dict.values, tables[name]):
+            content = content.encode() if isinstance(content, str) else content
+            size, digest = (None, None) if content is None else (len(content), sha256(content).hexdigest())
+            origin = {"feed": name.split("_")[0], "source_id": number, "received_at": time}
+            rows.append({**origin, "byte_count": size, "sha256": digest})
+    return rows

@@ -151,3 +151,23 @@ def state_integrity_audit(tables):
         if not row["latitude"] or not row["longitude"]:
             found.append(("vehicle", row["vehicle_id"], "no_position", None))
     return [dict(zip(("entity", "row_id", "finding", "sharing_rows"), row)) for row in found]
+
+
+def repair_state_tables(tables):
+    def keeper(row, rows, key, rank):
+        return min((other for other in rows if other[key] == row[key]), key=rank) if row[key] else row
+
+    def newest_first(row):
+        return row["last_updated"] is None, NOW - (row["last_updated"] or NOW), row["vehicle_id"]
+
+    links, rows = {}, []
+    for driver in tables["drivers"]:
+        own = driver["driver_id"]
+        links[own] = keeper(driver, tables["drivers"], "external_id", driver_rank)["driver_id"]
+        rows.append(("driver", own, links[own], None, "kept" if links[own] == own else "merged"))
+    for vehicle in tables["vehicles"]:
+        own, link = vehicle["vehicle_id"], links.get(vehicle["driver_id"])
+        kept = keeper(vehicle, tables["vehicles"], "asset_id", newest_first)["vehicle_id"]
+        action = "kept" if link == vehicle["driver_id"] else "unlinked" if link is None else "relinked"
+        rows.append(("vehicle", own, kept, *((link, action) if kept == own else (None, "merged"))))
+    return [dict(zip(("entity", "row_id", "kept_id", "driver_id", "action"), row)) for row in rows]

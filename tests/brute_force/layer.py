@@ -150,6 +150,11 @@ def publish_layer_edits(tables):
     ]
 
 
+def publish_minute_cycle(tables):
+    state = State(tables).take_feeds(tables, "availability", "contractor", "telematics")
+    return publish_layer_edits(state.onto(tables))
+
+
 def apply_layer_edits(tables):
     _, after = edit_layer(flat_features(tables), driver_map_points(tables))
     return [{**feature, "stored_id": feature["object_id"]} for feature in after]

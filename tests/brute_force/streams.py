@@ -2,10 +2,12 @@
 
 from itertools import pairwise
 
-from tests.brute_force import feeds, fleet, layer
+from tests.brute_force import feeds, fleet, layer, staff
 from tests.brute_force.common import HOUR, MINUTE, NOW, floor_time, grouped, is_visible, pick
 from tests.brute_force.movement import fixes
-from tests.brute_force.state import State
+from tests.brute_force.state import State, driver_rank
+
+TICKS = tuple(NOW - 12 * HOUR * back for back in range(6, -1, -1))
 
 
 def stream_telematics_upserts(tables):
@@ -30,15 +32,19 @@ def stream_status_changes(tables):
     return rows
 
 
-def state_after_all_feeds(tables):
-    state = State(tables)
+def _in_poll_order(tables, state):
     by_feed = [
         (feeds.unit_records(tables), lambda record, _: state.take_availability(record)),
         (feeds.scan_contractor_json(tables), state.take_contractor),
         (feeds.reports_in_order(tables), state.take_report),
     ]
     turns = [(record, take) for records, take in by_feed for record in records]
-    for record, take in sorted(turns, key=lambda turn: turn[0]["polled_at"]):
+    return sorted(turns, key=lambda turn: turn[0]["polled_at"])
+
+
+def state_after_all_feeds(tables):
+    state = State(tables)
+    for record, take in _in_poll_order(tables, state):
         take(record, record["polled_at"])
     return state
 
@@ -47,7 +53,7 @@ def stream_all_feeds(tables):
     return state_after_all_feeds(tables).vehicle_rows()
 
 
-def stream_layer_edits(tables, ticks=tuple(NOW - 12 * HOUR * back for back in range(6, -1, -1))):
+def stream_layer_edits(tables, ticks=TICKS):
     features, rows = layer.flat_features(tables), []
     for tick in ticks:
         state = State(tables)
@@ -59,6 +65,22 @@ def stream_layer_edits(tables, ticks=tuple(NOW - 12 * HOUR * back for back in ra
     return rows
 
 
+def stream_live_map(tables, ticks=TICKS):
+    state, features, rows = State(tables), layer.flat_features(tables), []
+    waiting = _in_poll_order(tables, state)[::-1]
+    for tick in ticks:
+        while waiting and (waiting[-1][0]["polled_at"] <= tick or tick == ticks[-1]):
+            record, take = waiting.pop()
+            take(record, record["polled_at"])
+        if tick.hour == 0:
+            enriched = staff.enrich_qualifications(state.onto(tables), driver_rank)
+            for driver, values in zip(state.drivers, enriched):
+                driver.update(values)
+        edits, features = layer.edit_layer(features, layer.driver_map_points(state.onto(tables), tick))
+        rows += [{**edit, "tick": tick} for edit in edits]
+    return rows
+
+
 def stream_latest_positions(tables):
     newest = (
         max(own, key=lambda fix: (fix["fix_time"], fix["seq"]))

@@ -1,17 +1,21 @@
 """What the jobs write, and how they behave when stopped, repeated or short of input."""
 
 import json
-from datetime import date, timedelta
+from datetime import timedelta
+from hashlib import md5
 from pathlib import Path
 
 import pytest
 
 from crewmap import Rules, schemas
+from crewmap.analytics.audits import integrity_findings
 from crewmap.fleet.outcomes import driver_outcomes, vehicle_outcomes
 from crewmap.fleet.quarantine import QUARANTINE
+from crewmap.fleet.state import Fleet
 from crewmap.layer.edits import ATTRIBUTES_OF_ADDS, edit_overview
 from crewmap.layer.requests import request_bodies
-from crewmap.plans import feeds, history, ingest, map_sync
+from crewmap.plans import Run, history, ingest, map_sync
+from crewmap.plans.cycle import MinuteFeeds
 from crewmap.queries.fleet import assign_surrogate_ids
 from crewmap.sources.inputs import Inputs, MissingInput
 from crewmap.storage.database import Database
@@ -30,6 +34,11 @@ def without(world, missing, folder):
     return folder
 
 
+def report(seq, asset, latitude=62.0, time="2024-10-28T11:00:00Z"):
+    location = {"latitude": latitude, "longitude": 6.0, "timestamp": time}
+    return {"seq": seq, "polled_at": NOW, "asset_id": asset, "location": location}
+
+
 def lines_in(folder):
     texts = (file.read_text("utf-8") for file in Path(folder).rglob("part-*"))
     return [line for text in texts for line in text.split("\n") if line]
@@ -70,14 +79,13 @@ def test_a_cycle_stopped_between_feeds_resumes(new_run, odd_world, monkeypatch):
     run, tables = new_run(odd_world.folder), odd_world.tables
     adopted = ingest.adopt_state(run)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(feeds.Telematics, "merge_vehicles", lose_power)
+        patch.setattr(Fleet, "write_vehicles", lose_power)
         map_sync.run_minute_cycle(run)
     assert run.store().latest_number() == adopted.number
     assert_same_rows(vehicle_outcomes(run.store().latest()), State(tables).vehicle_rows())
 
-    # The feeds that were already applied must not be needed again.
-    monkeypatch.setattr(feeds.Availability, "apply", lose_power)
-    monkeypatch.setattr(feeds.Contractor, "apply", lose_power)
+    # The feeds that were already read must not be needed again.
+    monkeypatch.setattr(MinuteFeeds, "read", lose_power)
     edits = map_sync.run_minute_cycle(run)
 
     expected = State(tables).take_feeds(tables, "availability", "contractor", "telematics")
@@ -104,6 +112,62 @@ def test_a_rerun_changes_nothing_but_a_later_run_does(new_run, odd_world):
     assert sorted(values(second["drivers"], "driver_id")) == sorted(values(first["drivers"], "driver_id"))
 
 
+def test_other_input_is_merged_even_at_the_same_or_an_earlier_time(new_run, tmp_path):
+    loads = {
+        "first": (NOW, [report(5, "a"), report(6, None)]),
+        "same time": (NOW, [report(7, "b"), report(8, None)]),
+        "backfill": (NOW - timedelta(hours=1), [report(1, "a", latitude=63.0)]),
+    }
+    runs = [
+        new_run(World.write(tmp_path / name, telematics_reports=reports).folder, time)
+        for name, (time, reports) in loads.items()
+    ]
+    assert [ingest.ingest_telematics(run).number for run in (*runs, runs[0])] == [1, 2, 3, 1]
+    assert sorted(values(runs[0].fleet().vehicles, "asset_id", "latitude")) == [("a", 63), ("b", 62)]
+    assert sorted(values(runs[0].outputs.read("quarantine", QUARANTINE), "source_id")) == [6, 8]
+
+
+def test_a_cycle_writes_each_table_once_and_its_requests_can_be_settled(spark, new_run, odd_world, tmp_path):
+    run = new_run(odd_world.folder)
+    edits = map_sync.run_minute_cycle(run)
+    assert [len(list(tmp_path.glob(f"state/fleet/tables/{n}/*"))) for n in ("drivers", "vehicles")] == [1, 1]
+    assert map_sync.waiting_edits(run).count() == edits.count()
+
+    (body,) = lines_in(run.outputs.path("edit_requests/send_order=3"))
+    call = int(md5(body.encode()).hexdigest()[:15], 16)
+    first, *others = values(edits.where("op = 'update'"), "object_id")
+    answer = tmp_path / "answers" / "edit_answers" / f"{call}.json"
+    answer.parent.mkdir(parents=True)
+    partial_answer = json.dumps({"updateResults": [{"objectId": first, "success": True}]})
+    for time, content, outcomes in (
+        (NOW, "", ("unreadable", "unreadable")),
+        (LATER, partial_answer, ("succeeded", "unanswered")),
+    ):
+        answer.write_text(content)
+        settling = Run(spark, run.outputs.root, tmp_path / "state", tmp_path / "settled", time)
+        map_sync.settle_requests(settling, tmp_path / "answers")
+        table = settling.outputs.read("edit_outcomes", "object_id BIGINT, outcome STRING")
+        expected = [(first, outcomes[0]), *((other, outcomes[1]) for other in others)]
+        assert sorted(values(table, "object_id", "outcome")) == sorted(expected)
+        filed = values(settling.outputs.read("quarantine", QUARANTINE), "source_id")
+        assert filed == ([] if content else [call])
+
+
+def test_a_repair_leaves_nothing_to_repair_and_frees_no_id(new_run, odd_world):
+    run, tables = new_run(odd_world.folder), odd_world.tables
+    merged = values(ingest.repair_state(run).where("action = 'merged' AND entity = 'vehicle'"), "row_id")
+    removed = run.outputs.read("removed_vehicles", schemas.VEHICLES).drop("run")
+    assert merged
+    assert_same_rows(removed, [row for row in tables["vehicles"] if row["vehicle_id"] in merged])
+
+    state = run.fleet()
+    no_features = run.inputs["layer_features"].limit(0)
+    findings = rows_of(integrity_findings(state.drivers, state.vehicles, no_features))
+    assert not {"repeated_key", "unknown_driver"} & {value for row in findings for value in row.values()}
+    assert state.used_ids()[0] == max(row["driver_id"] or 0 for row in tables["drivers"] + tables["vehicles"])
+    assert set(values(ingest.repair_state(new_run(odd_world.folder, LATER)), "action")) == {"kept"}
+
+
 def test_new_ids_are_unused_stable_and_those_that_the_merge_gives(spark, new_run, odd_world, settings):
     tables = odd_world.tables
     planned = {(e, key): n for e, key, _, n in values(assign_surrogate_ids(spark, odd_world.folder))}
@@ -195,25 +259,57 @@ def test_the_layer_copy_settles_and_never_reuses_an_id(new_run, odd_world):
     assert set(values(second.where("action != 'kept'"), "attributes.visible")) <= {0}
 
 
-def test_late_reports_merge_into_days_already_written(new_run, odd_world, tmp_path):
-    reports = sorted(odd_world.tables["telematics_reports"], key=lambda report: report["seq"])
-    on_its_own_day = {
-        "seq": 1,
-        "polled_at": NOW,
-        "asset_id": "van",
-        "location": {"latitude": 62.0, "longitude": 6.0, "timestamp": "2024-05-31T22:00:00Z"},
-    }
-    loads = [[on_its_own_day, *reports[::2]], reports[1::2], reports]
-    worlds = [World.write(tmp_path / f"load{n}", telematics_reports=rows) for n, rows in enumerate(loads)]
-    untouched_day = tmp_path / "output" / "position_history" / f"local_date={date(2024, 6, 1)}"
-
-    history.load_position_history(new_run(worlds[0].folder))
-    files = sorted(untouched_day.iterdir())
-    every_report = {"telematics_reports": worlds[0].tables["telematics_reports"] + reports}
-    for world in worlds[1:]:
+def test_late_reports_merge_into_days_without_rewriting_them(spark, new_run, odd_world, tmp_path):
+    def load(name, reports):
+        world = World.write(tmp_path / name, telematics_reports=reports)
+        loaded.extend(world.tables["telematics_reports"])
         table = history.load_position_history(new_run(world.folder))
-        assert_same_rows(table, movement.position_history(every_report))
-    assert sorted(untouched_day.iterdir()) == files
+        assert_same_rows(table, movement.position_history({"telematics_reports": loaded}))
+        every_part = f"{tmp_path}/output/position_history/tables"
+        return spark.read.parquet(every_part, recursiveFileLookup=True).count()
+
+    loaded, reports = [], sorted(odd_world.tables["telematics_reports"], key=lambda row: row["seq"])
+    load("even", [report(1, "van", time="2024-05-31T22:00:00Z"), *reports[::2]])
+    written = load("odd", reports[1::2])
+    assert load("again", reports) == written
+    assert load("late", [report(2, "van")]) == written + 1
+
+    compacted = history.compact_position_history(new_run(odd_world.folder))
+    assert_same_rows(compacted, movement.position_history({"telematics_reports": loaded}))
+    days = [Path(folder).name for folder in {file.rpartition("/")[0] for file in compacted.inputFiles()}]
+    assert len(set(days)) == len(days) and "local_date=2024-06-01" in days
+
+
+def test_responses_are_archived_once_byte_for_byte_and_can_be_replayed(spark, new_run, odd_world, tmp_path):
+    tables, names = odd_world.tables, ("contractor_payloads", "availability_payloads", "roster_files")
+    some = World.write(tmp_path / "some", **{name: tables[name][::2] for name in names})
+    for world in (some, odd_world, some):
+        archived = history.archive_responses(new_run(world.folder))
+    described = archived.selectExpr("feed", "file_id AS source_id", "received_at", "sha256")
+    assert_same_rows(described, brute_feeds.archive_raw_responses(tables))
+
+    # Made-up responses: one with an undeclared field, one cut inside a letter, and an empty one.
+    bodies = [b'{"items": [{"asset_id": "van", "location": {}, "new": 1}]}', b'{"items": ["\xc3', b""]
+    (tmp_path / "raw" / "telematics_reports").mkdir(parents=True)
+    for number, body in enumerate(bodies):
+        (tmp_path / "raw" / "telematics_reports" / f"{number}.json").write_bytes(body)
+    archived = history.archive_responses(new_run(tmp_path / "raw"))
+    assert values(archived.where("feed = 'telematics'").orderBy("file_id"), "content") == bodies
+
+    replay = Run(spark, tmp_path / "output", tmp_path / "replayed", tmp_path / "elsewhere", NOW)
+    assert_same_rows(replay.inputs["roster_files"], tables["roster_files"])
+    ingest.start_empty(replay)
+    assert values(ingest.ingest_telematics(replay)["vehicles"], "asset_id") == ["van"]
+
+
+def test_a_stop_while_archiving_leaves_the_previous_copy(spark, new_run, odd_world):
+    run = new_run(odd_world.folder)
+    count = history.archive_reports(run).count()
+    failing = "IF(seq IS NULL, vin, raise_error('power cut')) AS vin"
+    run.inputs["telematics_reports"] = run.inputs["telematics_reports"].selectExpr("* EXCEPT (vin)", failing)
+    with pytest.raises(Exception, match="power cut"):
+        history.archive_reports(run)
+    assert Inputs(spark, run.outputs.root)["telematics_reports"].count() == count
 
 
 def test_the_archive_holds_every_field_and_can_be_replayed(spark, new_run, odd_world, sample_world):

@@ -7,18 +7,25 @@ from datetime import UTC, datetime
 import pytest
 
 from crewmap import Rules, schemas
+from crewmap.fleet.quarantine import QUARANTINE
 from crewmap.layer.edits import feature_overview, flat
 from crewmap.layer.requests import request_bodies
+from crewmap.layer.results import results_per_request
+from crewmap.plans import ingest
 from crewmap.sources.availability import parse_availability
 from crewmap.sources.contractor import parse_contractor
-from crewmap.sources.inputs import Inputs, MissingInput
+from crewmap.sources.inputs import FEEDS, Inputs, MissingInput
+from crewmap.sources.payloads import arrival_number
 from crewmap.sources.roster import parse_roster
-from crewmap.sources.telematics import flatten_reports
+from crewmap.sources.telematics import flatten_reports, parse_telematics
 from crewmap.streaming.positions import LatestPositions
+from crewmap.streaming.upserts import TelematicsUpserts
 from tests.brute_force.common import grouped
 from tests.odd_world import NOW
 from tests.support import assert_same_rows, frame, rows_of, values
 
+LARGEST = 2**63 - 1
+
 
 def land(folder, name, content):
     path = folder / name
@@ -39,7 +46,10 @@ def payloads(spark, *bodies):
 
 @pytest.mark.parametrize("name", ["contractor_payloads", "availability_payloads", "roster_files"])
 def test_numbered_files_equal_the_table(spark, odd_world, tmp_path, name):
-    rows = [row for row in odd_world.tables[name] if list(row.values())[-1]]
+    # A response that never came leaves an empty file.
+    column, empty = ("content", b"") if name == "roster_files" else ("body", "")
+    rows = [{**row, column: row[column] or empty} for row in odd_world.tables[name]]
+    assert any(row[column] == empty for row in rows)
     for number, time, content in map(dict.values, rows):
         land(tmp_path, f"{name}/{time:%Y/%m/%d}/{number}_{time:%Y%m%dT%H%M%S}Z.raw", content)
     assert_same_rows(Inputs(spark, tmp_path)[name], rows)
@@ -58,18 +68,72 @@ def test_telematics_responses_are_numbered_by_file_and_place(spark, tmp_path, ne
     land(tmp_path, "in/telematics_reports/8_20241028T120000Z.json", '{"items": [{"asset_id": "cut')
     land(tmp_path, "in/telematics_reports/9_20241028T120000Z.json", {"items": []})
     last = {"items": [{"asset_id": "a", "location": fix, "odometer": {"value": 12500}}]}
-    land(tmp_path, "in/telematics_reports/10_20241028T120000Z.json", last)
+    land(tmp_path, f"in/telematics_reports/{LARGEST}_20241028T120000Z.json", last)
 
     run = new_run(tmp_path / "in")
     rows = flatten_reports(run.inputs["telematics_reports"]).orderBy("seq")
     assert values(rows, "seq", "latitude", "odometer", "reject_reason") == [
-        (7_000_000, 0.0, None, None),
-        (7_000_001, 0.0, None, "no_location"),
-        (8_000_000, 0.0, None, "no_asset"),
-        (10_000_000, 62.0, 12.5, None),
+        (7 * 10**10, 0.0, None, None),
+        (7 * 10**10 + 1, 0.0, None, "no_location"),
+        (8 * 10**10 - 1, None, None, "unreadable"),
+        (LARGEST * 10**10, 62.0, 12.5, None),
     ]
     assert values(rows, "polled_at")[-1] == NOW
-    assert values(LatestPositions(run).catch_up().result(), "asset_id", "seq") == [("a", 10_000_000)]
+    assert values(LatestPositions(run).catch_up().result(), "asset_id", "seq") == [("a", LARGEST * 10**10)]
+
+
+def test_arrival_numbers_keep_the_order_of_any_file_number_and_place(spark):
+    places = [(number, pos) for number in (-LARGEST - 1, 0, 1, LARGEST) for pos in (-1, 0, 10**6, 2**31 - 1)]
+    numbered = frame(spark, "payload_id BIGINT, pos INT", *places).select(arrival_number().alias("seq"))
+    assert values(numbered, "seq") == sorted({number * 10**10 + pos for number, pos in places})
+
+
+def test_mistyped_values_are_converted_or_rejected_and_nulls_differ_from_absent_keys(spark):
+    cases = [
+        ({"location": {"latitude": "62.5", "in_movement": 1}}, (62.5, 1, None)),
+        ({"location": {"latitude": None, "in_movement": "false"}, "odometer": None}, (None, 0, None)),
+        ({"location": {"Latitude": 62}, "fuel_consumption": ""}, (0.0, 0, None)),
+        ({"location": {"latitude": "north"}}, (0.0, 0, "bad_value")),
+        ({"location": {"in_movement": None}}, (0.0, 0, "null_field")),
+        ({"location": {}, "model": None}, (0.0, 0, "null_field")),
+        ({"location": "here", "model": None}, (0.0, 0, "no_location")),
+    ]
+    body = json.dumps({"items": [*({"asset_id": "a", **item} for item, _ in cases), None, 7]})
+    rows = flatten_reports(parse_telematics(payloads(spark, body)))
+    expected = [row for _, row in cases] + [(0.0, 0, "no_asset")] * 2
+    assert values(rows, "latitude", "is_moving", "reject_reason") == expected
+
+
+def test_empty_and_broken_feed_files_are_quarantined_with_their_body(new_run, tmp_path):
+    run = new_run(tmp_path / "in")
+    for dataset in FEEDS.values():
+        land(tmp_path, f"in/{dataset}/20241028120000.raw", "")
+        land(tmp_path, f"in/{dataset}/20241028120100.raw", '{"items": [{"asset_id": "cut')
+    ingest.start_empty(run)
+    bodies = {20241028120000: "", 20241028120100: '{"items": [{"asset_id": "cut'}
+    expected = [(feed, number, -1, "unreadable", body) for feed in FEEDS for number, body in bodies.items()]
+    assert sorted(values(ingest.check_feeds(run))) == sorted(expected)
+
+
+def test_a_stream_quarantines_each_empty_and_broken_file_once(new_run, tmp_path):
+    run = new_run(tmp_path / "in")
+    ingest.start_empty(run)
+    land(tmp_path, "in/telematics_reports/1.json", "{")
+    land(tmp_path, "in/telematics_reports/2.json", {"items": [{"asset_id": "van", "location": {}}]})
+    for number in (3, 4):
+        land(tmp_path, f"in/telematics_reports/{number}.json", "")
+        stream = TelematicsUpserts(run).catch_up()
+    filed = run.outputs.read("quarantine", QUARANTINE)
+    assert sorted(values(filed, "source_id", "raw")) == [(1, "{"), (3, ""), (4, "")]
+    assert values(stream.result(), "asset_id") == ["van"]
+
+
+@pytest.mark.parametrize("folder", ["layer_features", "employees", "course_completions/course_id=C41"])
+def test_an_empty_page_among_good_ones_is_refused_at_once(spark, tmp_path, folder):
+    land(tmp_path, f"{folder}/1.json", {"features": []} if folder == "layer_features" else [])
+    land(tmp_path, f"{folder}/2.json", "")
+    with pytest.raises(MissingInput, match="2.json"):
+        Inputs(spark, tmp_path, Rules(courses=(("C41", "Truck"),)))[folder.split("/")[0]]
 
 
 def test_staff_files_equal_the_tables(spark, odd_world, tmp_path):
@@ -97,6 +161,8 @@ def test_staff_files_equal_the_tables(spark, odd_world, tmp_path):
     [
         ("employees", "1.json", '[{"employeeId": "cut'),
         ("course_completions", "course_id=C41/all.json", '[{"employeeId": "cut'),
+        ("course_completions", "course_id=C41/all.json", '{"error": "Timed out"}'),
+        ("course_completions", "course_id=C41/all.json", "\n"),
         ("layer_features", "1.json", '{"features": [{"attri'),
         ("layer_features", "1.json", '{"error": {"code": 498}}'),
     ],
@@ -104,7 +170,7 @@ def test_staff_files_equal_the_tables(spark, odd_world, tmp_path):
 def test_input_that_must_be_whole_fails_when_it_is_not(spark, tmp_path, name, file, content):
     land(tmp_path, f"{name}/{file}", content)
     rows = Inputs(spark, tmp_path, Rules(courses=(("C41", "Truck"),)))[name]
-    with pytest.raises(Exception, match="Unreadable page|MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="Unreadable page"):
         rows.collect()
 
 
@@ -150,6 +216,21 @@ def test_answers_to_updates_are_read_from_files(spark, tmp_path):
     assert values(read) == [(41, 1, NOW, True, None), (41, 2, NOW, None, error)]
 
 
+def test_an_outage_of_the_map_service_does_not_read_as_success(spark, tmp_path):
+    answers = [{"updateResults": [{"objectId": 1, "success": True}]}, {"error": {"code": 503}}, '{"upd', ""]
+    for call, answer in enumerate(answers):
+        land(tmp_path, f"edit_results/{call}.json", answer)
+
+    def summary():
+        calls = results_per_request(Inputs(spark, tmp_path)["edit_results"])
+        return values(calls.orderBy("call_id"), "succeeded", "failed")
+
+    assert summary() == [(1, 0)] + [(0, 1)] * 3
+    for call in range(5):
+        land(tmp_path, f"edit_requests/{call}.json", [{"attributes": {"OBJECTID": key}} for key in (1, 2)])
+    assert summary() == [(1, 1)] + [(0, 2)] * 4
+
+
 def test_both_passes_of_the_repeated_hour_show_the_same_local_time(spark):
     summer, winter = (datetime(2024, 10, 27, hour, 30, 0, 5000, UTC) for hour in (0, 1))
     rows = ({"attributes": {"last_updated": round(time.timestamp() * 1000)}} for time in (summer, winter))
@@ -172,6 +253,9 @@ XML_CASES = {
     f"<!DOCTYPE Positions><Positions n='1'>{UNIT}</Positions> <!-- end -->\n": ["a"],
     f"<Positions><Other>{UNIT}</Other>text{UNIT}<Position/></Positions >": ["a", None],
     "<Positions><Position><SerialNo k='v'> 0&#48;7&lt; </SerialNo></Position></Positions>": ["007<"],
+    f"<Positions>{UNIT.lower()}{UNIT}<POSITION/></Positions>": ["a"],
+    "<Positions><Position><serialno>a</serialno></Position></Positions>": [None],
+    "<Positions><Position><SerialNo><![CDATA[<position>]]></SerialNo></Position></Positions>": ["<position>"],
     "<Positions n='0' />": [],
     f"<Positions/><Positions>{UNIT}</Positions>": None,
     f"<Positions>{UNIT}</Positions><Other/>": None,

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from crewmap.queries.layer import driver_map_points
 from crewmap.session import shared_folder
 from crewmap.storage.database import Database
 from crewmap.storage.versions import ConcurrentUpdate, Draft, VersionStore
@@ -31,12 +32,45 @@ def test_a_draft_is_invisible_and_old_versions_stay(spark, store):
     assert values(store.version(first.number)["log"], "id") == [1]
 
 
-def test_a_position_is_applied_once_per_writer(spark, store):
+def test_a_batch_number_is_applied_once_per_stream(spark, store):
     for writer, position in (("a", 0), ("a", 5), ("a", 5), ("a", 4), ("b", 4)):
         latest = store.update(writer, position, append(spark, position))
     assert sorted(values(latest["log"], "id")) == [0, 4, 5]
 
 
+def test_a_run_is_applied_once_however_many_follow_and_a_bare_claim_does_not_count(spark, store):
+    store.folder.write_text("runs/stopped/000000000001", "")
+    runs = ("first", "second", "first", "stopped", "stopped")
+    numbers = [store.apply_once(run, append(spark, turn)).number for turn, run in enumerate(runs)]
+    assert numbers == [1, 2, 1, 3, 3]
+    assert sorted(values(store.latest()["log"], "id")) == [0, 1, 3]
+
+
+def test_the_newest_version_is_found_without_a_listing_unless_the_hint_is_broken(store, monkeypatch):
+    for _ in range(3):
+        Draft(store, "run").publish()
+    store.folder.write_text("versions/_latest", "")
+    assert store.latest_number() == 3
+    store.folder.write_text("versions/_latest", "1")
+    monkeypatch.setattr(store.folder, "last_match", None)
+    assert Draft(store, "run").publish().number == store.latest_number() == 4
+
+
+def test_a_waiting_row_is_written_once(spark, store):
+    for batch in range(4):
+        rows = spark.range(100).selectExpr(f"timestamp_micros(id + {100 * batch}) AS polled_at")
+        store.update("stream", batch, lambda draft: Backlog(draft).add(rows))
+    assert spark.read.parquet(store.folder.path("tables/*/*")).count() == 400
+    due = Backlog(Draft(store, "stream")).take(until=149)
+    assert due.count() == 150
+    assert len({file.rpartition("/")[0] for file in due.inputFiles()}) == 2
+
+
+def test_a_plain_report_needs_no_shared_folder(spark, odd_world, monkeypatch):
+    monkeypatch.setattr("crewmap.queries.scratch_folder", None)
+    assert driver_map_points(spark, odd_world.folder).count() > 0
+
+
 def test_the_slower_of_two_drafts_is_refused(store):
     slower, faster = Draft(store, "slow"), Draft(store, "fast")
     faster.publish()

@@ -9,16 +9,17 @@ import pytest
 from crewmap import schemas
 from crewmap.fleet.outcomes import driver_outcomes
 from crewmap.fleet.quarantine import QUARANTINE
-from crewmap.layer.edits import edit_overview
+from crewmap.layer.edits import edit_overview, flat
+from crewmap.layer.requests import read_requests
 from crewmap.plans import ingest
 from crewmap.storage.versions import Draft
 from crewmap.streaming.alerts import MovingWhileInactive, SilenceAlerts
-from crewmap.streaming.layer import LayerEdits, Ticks
+from crewmap.streaming.layer import TICK_REQUESTS, LayerEdits, LiveMap, Ticks
 from crewmap.streaming.positions import GeofenceCrossings, LatestPositions, PositionWindows
 from crewmap.streaming.upserts import AllFeeds, ContractorUpserts, StatusChanges, TelematicsUpserts
 from tests.brute_force import feeds, fleet, movement, streams
 from tests.odd_world import NOW, STRETCHES
-from tests.support import assert_same_rows, values, write_table
+from tests.support import assert_same_rows, rows_of, values, write_table
 
 REPORTS, CONTRACTOR, AVAILABILITY = "telematics_reports", "contractor_payloads", "availability_payloads"
 PIECES = 3
@@ -51,6 +52,11 @@ def landing(tmp_path, odd_world):
     return Landing(tmp_path / "input", odd_world.tables)
 
 
+def report(seq, time, latitude=62.0, asset="new van"):
+    location = {"latitude": latitude, "longitude": 6.0, "timestamp": time.isoformat()}
+    return {"seq": seq, "polled_at": time, "asset_id": asset, "location": location}
+
+
 def quarantined(run, feed):
     return run.outputs.read("quarantine", QUARANTINE).where(f"feed = '{feed}'").drop("raw", "run")
 
@@ -103,21 +109,36 @@ def test_windows_close_once_and_untimely_fixes_are_set_aside(spark, new_run, lan
         stream = PositionWindows(run).catch_up()
     expected = streams.stream_position_windows(landing.tables)
     assert_same_rows(stream.result(), expected)
-    assert 0 < spark.read.parquet(run.outputs.path(stream.name)).count() < len(expected)
-    still_open = run.outputs.read(stream.finish().STILL_OPEN, stream.COUNTS).drop("run")
-    assert_same_rows(still_open.union(spark.read.parquet(run.outputs.path(stream.name))), expected)
+    written = spark.read.parquet(run.outputs.path(stream.name))
+    assert_same_rows(written.drop("run"), expected)
+    assert 0 < written.where("run = 'open'").count() < len(expected)
     fixes = movement.fixes(landing.tables)
     untimely = [fix for fix in fixes if abs(fix["polled_at"] - fix["fix_time"]) > timedelta(hours=1)]
-    assert_same_rows(spark.read.parquet(run.outputs.path(stream.SET_ASIDE)), untimely)
+    assert_same_rows(spark.read.parquet(run.outputs.path(stream.SET_ASIDE)).drop("run", "reason"), untimely)
+
+    landing.land(REPORTS, [report(-1, STRETCHES[0])])
+    assert_same_rows(stream.catch_up().result(), expected)
+    late = spark.read.parquet(run.outputs.path(stream.SET_ASIDE)).where("reason = 'late'")
+    assert values(late, "seq") == [-1]
+
+
+def test_open_windows_hold_one_row_per_vehicle_however_much_it_reports(new_run, landing):
+    landing.land(REPORTS, [report(seq, NOW) for seq in range(-100, 100)])
+    landing.land(REPORTS, [report(seq, NOW) for seq in range(-150, 150)])
+    stream = PositionWindows(new_run(landing.folder)).catch_up(files_per_batch=1)
+    assert values(stream.result(), "reports", "assets") == [(300, 1)]
+    assert stream.store.latest()["open_windows"].count() == 1
 
 
 @pytest.mark.parametrize(("ahead", "behind"), [(REPORTS, AVAILABILITY), (AVAILABILITY, REPORTS)])
-def test_moving_while_inactive_whichever_feed_runs_ahead(new_run, landing, ahead, behind):
+def test_moving_while_inactive_whichever_feed_runs_ahead(spark, new_run, landing, ahead, behind):
     landing.land(ahead, landing.tables[ahead])
     for piece in landing.pieces(behind, by_time=True):
         landing.land(behind, piece)
     stream = MovingWhileInactive(new_run(landing.folder)).catch_up(files_per_batch=1)
     assert_same_rows(stream.result(), streams.stream_moving_while_inactive(landing.tables))
+    records = values(spark.read.parquet(stream.store.folder.path("tables/records/*")), "payload_id", "pos")
+    assert len(set(records)) == len(records)
 
 
 def test_all_feeds_wait_for_the_slowest(new_run, landing):
@@ -144,10 +165,39 @@ def test_ticks_run_with_and_without_new_reports(new_run, landing):
     for piece in landing.pieces(REPORTS, by_time=True):
         landing.land(REPORTS, piece)
         stream = LayerEdits(new_run(landing.folder), ticks).catch_up()
-    times = list(ticks.after(None))
+    times = list(ticks.starting_at(ticks.first))
     assert set(values(stream.result(), "tick")) == set(times[:-1])
     found = edit_overview(stream.finish().result(), "tick")
     assert_same_rows(found, streams.stream_layer_edits(landing.tables, times))
+    assert set(values(stream.result(since=times[-2]), "tick")) == set(times[-2:])
+
+
+def test_the_live_map_is_the_same_when_one_feed_lags_and_each_tick_writes_requests(spark, new_run, landing):
+    run, ticks = new_run(landing.folder), Ticks(NOW - timedelta(hours=12), timedelta(hours=12), last=NOW)
+    landing.land(CONTRACTOR, landing.tables[CONTRACTOR])
+    landing.land(REPORTS, landing.tables[REPORTS])
+    for piece in landing.pieces(AVAILABILITY, by_time=True):
+        landing.land(AVAILABILITY, piece)
+        stream = LiveMap(run, ticks).catch_up()
+    expected = streams.stream_live_map(landing.tables, [ticks.first, NOW])
+    assert_same_rows(flat(stream.finish().result()).drop("id"), expected)
+    for tick in (ticks.first, NOW):
+        requested = read_requests(spark, run.outputs.path(f"{TICK_REQUESTS}/run={stream.tick_part(tick)}"))
+        assert_same_rows(flat(requested).select("op", "x"), [row for row in expected if row["tick"] == tick])
+
+
+def test_another_writer_does_not_erase_what_a_stream_remembers(new_run, landing):
+    run, stored = new_run(landing.folder), next(row for row in landing.tables["vehicles"] if row["asset_id"])
+    early = [report(1, NOW), report(2, NOW, asset=stored["asset_id"])]
+    landing.land(REPORTS, [*early, report(3, NOW, 63.0), report(4, NOW, 63.0, stored["asset_id"])])
+    landing.land(AVAILABILITY, landing.tables[AVAILABILITY])
+    before = rows_of(TelematicsUpserts(run).catch_up().result())
+    assert {row["action"] for row in before} == {"kept", "updated", "inserted"}
+
+    ingest.refresh_availability(run)
+    assert_same_rows(TelematicsUpserts(run).result().drop("status"), before)
+    landing.land(REPORTS, early)
+    assert_same_rows(TelematicsUpserts(run).catch_up().result().drop("status"), before)
 
 
 @pytest.mark.parametrize("published", [False, True])
