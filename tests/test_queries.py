@@ -7,6 +7,7 @@ from crewmap import schemas
 from crewmap.cli import QUERIES
 from crewmap.queries import sql
 from tests.brute_force import feeds, fleet, layer, movement, shifts, staff, streams
+from tests.shapes import with_checked_shape
 from tests.support import assert_same_rows, frame, values
 
 BRUTE_FORCE = {
@@ -23,7 +24,7 @@ FREE_COLUMNS = ("raw", "payload", "new_id")
 
 
 def answer(spark, name, world):
-    return QUERIES[name](spark, world.folder).drop(*FREE_COLUMNS)
+    return with_checked_shape(name, QUERIES[name](spark, world.folder)).drop(*FREE_COLUMNS)
 
 
 def answer_of_sql(name, world):
@@ -57,14 +58,19 @@ def test_on_sample_payloads(spark, sample_world, name):
     [
         "approx_active_fleet",
         "approx_chatty_assets",
+        "archive_raw_responses",
         "archive_telematics_json",
         "driver_identity_clusters",
+        "lone_work_audit",
         "nearest_safety_leader",
         "position_history",
         "predict_unit_availability",
         "publish_layer_edits",
+        "publish_minute_cycle",
+        "repair_state_tables",
         "safety_leader_gaps",
         "standby_site_centres",
+        "stream_position_windows",
         "stream_silence_alerts",
         "sync_telematics_to_map",
     ],
@@ -73,6 +79,11 @@ def test_on_empty_tables(spark, empty_world, name):
     assert answer(spark, name, empty_world).count() == 0
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - BRUTE_FORCE))
+def test_estimates_and_models_have_their_columns_and_key(spark, sample_world, name):
+    assert answer(spark, name, sample_world).count() > 0
+
+
 def test_only_estimates_and_models_lack_a_brute_force_version():
     assert all(name.startswith(("approx_", "predict_", "standby_")) for name in QUERIES.keys() - BRUTE_FORCE)
 
