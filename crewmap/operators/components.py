@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from crewmap.operators.keyed import look_up, summarize
 from crewmap.session import as_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame | None] = lambda _: None
+) -> DataFrame:
     """Label the nodes of an undirected graph, given as pairs ``a, b``, as ``node, component``.
 
     The label is an arbitrary node of the component. Nodes without a neighbour get no row.
@@ -16,10 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass each node joins the node with the lowest hash around it, and the edges shrink to
     those between different groups. Even a long chain halves each time, finished components drop
     out, and a node with very many neighbours is only ever aggregated, never collected.
+
+    After each pass ``finish`` may label the contracted graph in some quicker way, if it is small enough.
     """
     passes = []
     edges = _between_different_nodes(edges)
     while not edges.isEmpty():
+        if passes and (rest := finish(edges)) is not None:
+            passes.append(rest)
+            break
         groups = as_table(_join_lowest_neighbour(edges, seed=len(passes)))
         passes.append(groups)
         for end, other in ("ab", "ba"):
