@@ -30,7 +30,7 @@ def plan_mix(
     preference: Preference = prefer_long,
     seed: int = 0,
 ) -> DataFrame:
-    """Decide how many ``copies`` of each document a mix takes. Also adds ``size``, ``source_size``, ``target``.
+    """Add how many ``copies`` of each document a mix takes, and its ``size``, ``source_size`` and ``target``.
 
     Sizes count words. The sources split ``share`` of all words by weight, given by name (0 if missing)
     or as a sequence that repeats over the sources in code point order. No target exceeds ``max_copies``
@@ -173,7 +173,8 @@ def _cutoffs(tickets: DataFrame, sources: DataFrame, store: Store) -> DataFrame:
 
     def running(rows: DataFrame, order: str, *kept: str) -> DataFrame:
         totals = summarize(rows, ["stratum", order, *kept], "sum(size) AS size")
-        return totals.selectExpr("*", f"sum(size) OVER (PARTITION BY stratum ORDER BY {order}) - size AS before")
+        before = f"sum(size) OVER (PARTITION BY stratum ORDER BY {order}) - size"
+        return totals.withColumn("before", F.expr(before))
 
     last_slices = running(ranked, "slice_end", "wanted").where("before <= wanted AND wanted < before + size")
     last_slices = store(last_slices.selectExpr("stratum", "slice_end", "wanted - before AS missing"))

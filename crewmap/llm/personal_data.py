@@ -102,7 +102,9 @@ KINDS = (
         _MAILBOX.replace("%", ""),
     ),
     Kind("login", ["://"], re.compile(r"://(?P<value>[^\s/:@]++:[^\s/@]++)@")),
-    _after_cue("dial", ["tel:", "sms:", "fax:", "phone:"], r"[0-9(][ ().0-9-]{5,24}[0-9]", _has_digits(7, 15)),
+    _after_cue(
+        "dial", ["tel:", "sms:", "fax:", "phone:"], r"[0-9(][ ().0-9-]{5,24}[0-9]", _has_digits(7, 15)
+    ),
     _after_cue("iban", ["iban"], r"[a-z]{2}[0-9]{2}(?: ?[a-z]{4})?(?: ?[a-z]{0,2}[0-9]){7,30}", _is_iban),
     _after_cue("ssn", ["ssn", "social security"], r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
     _after_cue("account", ["account", "acct"], r"[0-9](?:[ .-]?[0-9]){7,19}"),

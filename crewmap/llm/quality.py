@@ -161,7 +161,8 @@ def _judgement(cascade: Sequence[Rule], report: Sequence[str] = ()) -> Column:
 
             rejections = (F.when(rule.rejects(measure), rule.name) for rule in cascade)
             first_rejection = F.coalesce(*rejections, F.lit(None).cast("string"))
-            return F.struct(*(measure(name).alias(name) for name in report), first_rejection.alias("rejected_by"))
+            measures = (measure(name).alias(name) for name in report)
+            return F.struct(*measures, first_rejection.alias("rejected_by"))
 
         return bind(F.array(*map(take, report)), decide)
 

@@ -64,7 +64,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("personal_spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return find_personal_data(read_table(spark, folder)).select(
         "doc_id",
@@ -117,7 +118,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, and by which rule."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1, numPartitions=1).select(F.inline(rows)).toDF("verdict", "host", "path")
-    return judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+    judged = judge_urls(read_table(spark, folder, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,9 +132,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words repeat an earlier document, and a digest of those that are left."""
-    single_spaced = F.regexp_replace(or_empty("clean_text"), r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*", " ")
+    single_spaced = F.trim(F.regexp_replace(or_empty("clean_text"), r"[\x20\x09-\x0D]+", " "))
     cleaned = remove_repeated_passages(read_table(spark, folder))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

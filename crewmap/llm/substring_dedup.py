@@ -97,7 +97,8 @@ def _gather(texts: DataFrame, routes: DataFrame, width: int, block_words: int) -
     sources = look_up(texts, wanted.toDF(*IDENTITY, "blocks"), IDENTITY, "inner")
     blocks = per_batch(sources, partial(_cut_blocks, width, block_words), _BLOCKS)
     delivered = look_up(routes, blocks.distinct(), _BLOCK_KEY, "inner")
-    return summarize(delivered, IDENTITY, "sort_array(collect_list(struct(start, end, content))) AS references")
+    in_order = "sort_array(collect_list(struct(start, end, content)))"
+    return summarize(delivered, IDENTITY, f"{in_order} AS references")
 
 
 def _anchor_runs(width: int, block_words: int, batch: pa.RecordBatch) -> dict:

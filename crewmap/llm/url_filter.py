@@ -52,7 +52,8 @@ def judge_urls(
             judged = (materialize(judged) if number else judged).withColumn(best, F.greatest(best, match))
     blocks = F.col(best)["blocks"]
     verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
-    return with_fields(judged, F.struct(F.col(best)["rule"].alias("rule"), verdict.alias("verdict"))).drop(best)
+    decision = F.struct(F.col(best)["rule"].alias("rule"), verdict.alias("verdict"))
+    return with_fields(judged, decision).drop(best)
 
 
 def _lowered(text: Column) -> Column:

@@ -11,7 +11,8 @@ def one_by_one(rows, width):
     seen, results = set(), {}
     for doc_id, text in sorted({row for row in rows if row[0] is not None}, key=lambda row: row[0]):
         lines = (text or "").split("\n")
-        filled = [(number, content) for number, line in enumerate(lines) if (content := line.strip(" \t\v\f\r"))]
+        stripped = (line.strip(" \t\v\f\r") for line in lines)
+        filled = [(number, content) for number, content in enumerate(stripped) if content]
         results[doc_id, text] = removed = set()
         for at in range(len(filled) - width + 1):
             numbers, window = zip(*filled[at : at + width])

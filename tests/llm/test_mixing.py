@@ -32,7 +32,8 @@ def assert_on_target(planned, weights, share, max_copies):
         weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle(weights)))
     for source, target in by_resharing(sizes, defaultdict(int, weights), share, max_copies).items():
         rows = by_source[source]
-        assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(target)) for row in rows)
+        (stated,) = {(row["source_size"], row["target"]) for row in rows}
+        assert stated == (sizes[source], pytest.approx(target))
         taken = sum(row["size"] * row["copies"] for row in rows)
         assert abs(taken - target) <= max(row["size"] for row in rows) / 2 + 1e-6
         assert all(abs(row["copies"] - target / sizes[source]) < 1 for row in rows if row["size"])
@@ -49,7 +50,8 @@ def docs(spark):
 
 
 @pytest.mark.parametrize(
-    ("weights", "share", "max_copies"), [((5, 2, 1), 1.5, 2), ({"hot": 1, "a": 0.5, None: 3, "gone": 9}, 0.7, 4)]
+    ("weights", "share", "max_copies"),
+    [((5, 2, 1), 1.5, 2), ({"hot": 1, "a": 0.5, None: 3, "gone": 9}, 0.7, 4)],
 )
 def test_every_source_comes_within_half_a_document_of_its_target(docs, weights, share, max_copies):
     planned = rows_of(plan_mix(docs, weights, share, max_copies))

@@ -60,7 +60,8 @@ def test_cues_and_schemes_add_spans_and_plain_prose_is_left_alone(spark):
         "SSN 123-45-6789, account no. 1234.56.78901": "SSN <SSN>, account no. <ACCOUNT>",
         'ø MY_TOKEN = "0a1b2c3d4e5f" +1 (555) 010-0000': 'ø MY_TOKEN = "<SECRET>" <PHONE>',
     }
-    clean = ["IBAN GB83 WEST 1234 5698 7654 32", "a token gesture, secret ingredients", "v3.1 @home", "", None]
+    clean = ["IBAN GB83 WEST 1234 5698 7654 32", "a token gesture, secret ingredients", "v3.1 @home"]
+    clean += ["", None]
     rows = list(enumerate([*redactions, *clean]))
     found = dict(values(find_personal_data(documents(spark, rows)), "text", "redacted_text"))
     assert found == redactions | {text: text for text in clean}

@@ -42,7 +42,7 @@ def test_quoted_passages_go_from_all_but_the_first_document(spark):
         words = sources[0][:60] if key % 3 == 0 else []
         for piece in range(dice.randint(1, 3)):
             start, length = dice.randrange(200), dice.choice([30, 49, 50, 51, 200])
-            words = words + dice.choice(sources)[start : start + length] + prose(f"{key} {piece}", key % 2 * 9)
+            words += dice.choice(sources)[start : start + length] + prose(f"{key} {piece}", key % 2 * 9)
         rows.append((key, spaced(words, key)))
     assert_exact(spark, [*rows, (2000, spaced(prose("only itself", 70) * 3))], 50)
 
@@ -52,7 +52,8 @@ def test_the_shape_of_the_index_changes_nothing_even_in_repetitive_text(spark, w
     dice = random.Random(width)
     vocabulary = ["a", "A"] if width > 2 else prose(0, 30)
     rows = [(key // 2, spaced(dice.choices(vocabulary, k=dice.randint(0, 60)), key)) for key in range(50)]
-    assert_exact(spark, [*rows, (70, "a " * 300), (71, "a " * 200)], width, block_words=block_words, few_runs=few_runs)
+    rows += [(70, "a " * 300), (71, "a " * 200)]
+    assert_exact(spark, rows, width, block_words=block_words, few_runs=few_runs)
 
 
 def test_no_rows_give_no_rows(spark):

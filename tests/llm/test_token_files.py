@@ -32,7 +32,8 @@ def test_documents_and_sequences_read_back_exactly(spark, tmp_path, vocabulary):
     found = sorted(rows_of(read_documents(spark, str(tmp_path))), key=lambda row: row["start"])
     ids = [np.frombuffer(row["ids"], "<u4").tolist() for row in found]
     doc_ids, encode = [row["doc_id"] for row in found], plain_encoder(vocabulary)
-    assert sorted(zip(doc_ids, ids), key=repr) == sorted(((key, encode(text)) for key, text in rows), key=repr)
+    expected = [(key, encode(text)) for key, text in rows]
+    assert sorted(zip(doc_ids, ids), key=repr) == sorted(expected, key=repr)
     assert doc_ids == sorted(doc_ids, key=lambda key: (key is None, key or 0))
     assert [row["n_tokens"] for row in found] == [len(some) for some in ids]
     assert [row["start"] for row in found] == np.cumsum([0, *map(len, ids)])[:-1].tolist()

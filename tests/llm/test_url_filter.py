@@ -38,8 +38,8 @@ def test_the_cascade_is_exact_where_one_filter_is_not(spark):
 @pytest.mark.parametrize("rules_per_pass", [5, 1000])
 def test_the_longest_fitting_rule_decides(spark, rules_per_pass):
     dice = random.Random(7)
-    hosts = ["org", "Example.ORG", "a.b.example.org", "badexample.org", "x.com", "com.net", "x.com:80", "É.net", ""]
-    paths = ["", "/", "/es/", "/es", "/ES/", "/en/1", "/en/12?x=/es/", "/fr/a#b", "/de/", "?/de/", "/a://com/de/"]
+    hosts = ["", *"org Example.ORG a.b.example.org badexample.org x.com com.net x.com:80 É.net".split()]
+    paths = ["", *"/ /es/ /es /ES/ /en/1 /en/12?x=/es/ /fr/a#b /de/ ?/de/ /a://com/de/".split()]
     urls = [f"{dice.choice(['https', ''])}://{host}{path}" for host in hosts for path in paths]
     urls += [None, "", "example.org/es/", urls[0], "http://" + "a." * 20_000 + "com/de/\n" + "b" * 50_000]
     rules = [*URL_RULES, ("block", "net", ""), ("allow", "net", ""), ("allow", "x.com", "/d")]
