@@ -42,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files, to the shared folder unless the session names an output, and list their documents."""
+    """Write token files, to the shared folder unless the session names an output, and list their content."""
     return token_report(docs, spark.conf.get(OUTPUT_SETTING, None) or scratch_folder(spark))
 
 
