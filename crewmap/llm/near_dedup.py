@@ -11,8 +11,10 @@ So the components are those of all alike pairs that share a region, and every li
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from crewmap.llm.columns import identified, spare_name, text_key
 from crewmap.llm.lsh_forest import LABELS, Forest
 from crewmap.llm.shingles import Similarity, confirm, possible_links
-from crewmap.llm.tasks import per_batch
+from crewmap.llm.tasks import per_batch, per_partition
 from crewmap.llm.workspace import Store, workspace
 from crewmap.operators.components import connected_components
 from crewmap.operators.keyed import first_per_key, look_up, summarize
@@ -29,6 +31,7 @@ from crewmap.session import as_table
 
 _SKETCHES = f"doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, digest BINARY, {LABELS}"
 _FIRST_TRIES = 2
+_SMALL_GRAPH_EDGES = 1_000_000
 
 
 def near_duplicate_groups(
@@ -73,13 +76,12 @@ def _groups(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFram
         by_id = ["doc_id IS NULL", "doc_id", "node"]
         nodes = store(first_per_key(sketches.where("n_shingles > 0"), "digest", by_id))
         leaves = store(forest.plant(nodes))
-        texts = store(_texts_of(documents, nodes.join(leaves, "node", "semi")))
-        components = _connect(leaves, texts, similarity, forest, store)
+        texts = store(_texts_in_company(documents, nodes, leaves))
+        linked = store(_connect(leaves, texts, similarity, forest, store))
 
-        linked = store(nodes.select("node", "digest", "doc_id").join(components, "node"))
         lowest = look_up(linked, summarize(linked, "component", "min(doc_id) AS lowest"), "component")
-        classes = nodes.join(lowest.select("digest", "lowest"), "digest", "left")
-        classes = classes.selectExpr("digest", "coalesce(lowest, doc_id) AS lowest")
+        offers = lowest.select("digest", "lowest").union(nodes.select("digest", "doc_id"))
+        classes = summarize(offers, "digest", "min(lowest) AS lowest")
         labelled = look_up(sketches, classes, "digest").selectExpr(
             "doc_id", "text_key", "n_shingles", "coalesce(lowest, doc_id) AS component_id"
         )
@@ -97,39 +99,35 @@ def _sketch(similarity: Similarity, forest: Forest, batch: pa.RecordBatch) -> di
     }
 
 
-def _texts_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def _texts_in_company(documents: DataFrame, nodes: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The nodes that share a region with another: their text, and whether any such region is ``crowded``."""
     key = _row_key(F.col("text_key")).alias("key")
-    found = look_up(documents.select(key, "text"), nodes.select(key, "node"), "key", "inner")
-    return found.select("node", "text").distinct()
+    wanted = nodes.join(summarize(leaves, "node", "bool_or(crowded) AS crowded"), "node")
+    wanted = wanted.select(key, "node", "digest", "doc_id", "crowded")
+    return documents.select(key, "text").join(wanted, "key").distinct().drop("key")
 
 
 def _connect(
     leaves: DataFrame, texts: DataFrame, similarity: Similarity, forest: Forest, store: Store
 ) -> DataFrame:
-    """The ``component`` of every node that has company in the forest."""
+    """The ``digest``, ``doc_id`` and ``component`` of every node that has company in the forest."""
     candidates = store(_candidates(forest.neighbours(leaves, similarity.percent)))
     first_links = confirm(candidates.where("promising").select("a", "b"), texts, similarity)
-    labels = store(_merged(texts.selectExpr("node", "node AS component"), first_links))
+    labelled = store(_merged(texts.withColumn("component", F.col("node")), first_links))
 
-    crowds = leaves.where("crowded").select("node", "region").join(labels, "node")
-    mixed = summarize(crowds, "region", "min(component) < max(component) AS mixed").where("mixed")
-    unsettled = look_up(crowds, mixed, "region", "inner").select("node", "component").distinct()
-    remaining = possible_links(texts.join(unsettled, "node"), similarity, store)
-    remaining = remaining.union(candidates.where("NOT promising AND NOT crowded").select("a", "b")).distinct()
-
-    def across_components(pairs: DataFrame) -> DataFrame:
-        for end in "ab":
-            pairs = look_up(pairs, labels.toDF(end, f"component_{end}"), end, "inner")
-        return pairs.where("component_a != component_b")
-
-    last_links = confirm(across_components(remaining).select("a", "b"), texts, similarity)
-    return _merged(labels, across_components(last_links).selectExpr("component_a AS a", "component_b AS b"))
+    sparse = candidates.where("NOT promising AND NOT crowded").select("a", "b")
+    for end in "ab":
+        sparse = look_up(sparse, labelled.select("node", "component").toDF(end, f"component_{end}"), end)
+    crowded = possible_links(labelled.where("crowded"), similarity, store)
+    remaining = crowded.unionByName(sparse.where("component_a != component_b")).distinct()
+    last_links = confirm(remaining, texts, similarity).select("component_a", "component_b").toDF("a", "b")
+    return _merged(labelled.select("digest", "doc_id", "component"), last_links)
 
 
 def _candidates(neighbours: DataFrame) -> DataFrame:
     """Each pair once. It is ``promising`` if one end has few with longer prefixes, or with more pull."""
     both_ways = "stack(2, a, b, pull_b, b, a, pull_a) AS (node, partner, pull)"
-    directed = neighbours.selectExpr(both_ways, "prefix", "crowded")
+    directed = neighbours.selectExpr(both_ways, "prefix", "crowded").repartition("node")
     over_trees = "sum(prefix) AS prefix", "bool_and(crowded) AS crowded"
     ranks = ", ".join(
         f"row_number() OVER (PARTITION BY node ORDER BY {merit} DESC, xxhash64(node, partner))"
@@ -142,6 +140,25 @@ def _candidates(neighbours: DataFrame) -> DataFrame:
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of ``node, component`` after joining the components that are linked as ``a, b``."""
-    moved = look_up(labels, connected_components(links).toDF("component", "merged"), "component")
-    return moved.selectExpr("node", "coalesce(merged, component) AS component")
+    """The rows with their new ``component`` after joining the components that are linked as ``a, b``."""
+    components = connected_components(links, _finish_small_graph)
+    moved = look_up(labels, components.toDF("component", "merged"), "component")
+    return moved.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+
+
+def _finish_small_graph(edges: DataFrame) -> DataFrame | None:
+    """Once contraction has left at most 16 MB of edges, one task saves a dozen nearly empty passes."""
+    if edges.count() > _SMALL_GRAPH_EDGES:
+        return None
+    return per_partition(edges.coalesce(1), _hook_and_compress, "node BIGINT, component BIGINT")
+
+
+def _hook_and_compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique([edges[end].to_numpy() for end in "ab"], return_inverse=True)
+    roots = np.arange(len(nodes))
+    while not np.array_equal(*(joined := roots[ends])):
+        np.minimum.at(roots, joined.max(0), joined.min(0))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})

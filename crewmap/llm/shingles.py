@@ -45,15 +45,18 @@ class Similarity:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are alike, given rows of ``node, text``."""
+    """The rows whose nodes ``a`` and ``b`` have full sets that are alike, given rows of ``node, text``."""
+    schema = pairs.schema.toNullable().toDDL()
     for end in "ab":
         pairs = look_up(pairs, texts.select("node", "text").toDF(end, f"text_{end}"), end, "inner")
-    return per_batch(pairs, partial(_alike_pairs, similarity), "a BIGINT, b BIGINT")
+    return per_batch(pairs, partial(_alike_pairs, similarity), schema)
 
 
 def possible_links(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """All pairs ``a, b`` from different components that can be alike, given ``node, component, text``.
 
+    A pair may be listed several times, each with ``component_a`` and ``component_b``.
+
     This is prefix and position filtering (Xiao et al., 2008), which loses no pair. With each set ordered
     rarest shingle first, two sets share no more than what is left of either from their first common
     shingle on. That gives each shingle of a set a largest ``partner`` that it could still introduce.
@@ -63,6 +66,7 @@ def possible_links(texts: DataFrame, similarity: Similarity, store: Store) -> Da
     component are never paired with each other.
     """
     percent = similarity.percent
+    texts = texts.select("node", "component", "text")
     shingles = store(per_batch(texts, partial(_postings, similarity), _POSTINGS))
     usage = "count(*) AS holders", "min(component) < max(component) AS crosses"
     crossing = summarize(shingles, "shingle", *usage).where("crosses")
@@ -77,8 +81,13 @@ def possible_links(texts: DataFrame, similarity: Similarity, store: Store) -> Da
     fitting = look_up(prefixes, smaller.select(kind).distinct(), "shingle", "inner").where(
         "component != small_component AND small_size <= least(size, partner) AND size <= small_partner"
     )
-    pairs = look_up(fitting.select("node", *kind), smaller, kind, "inner")
-    return pairs.selectExpr("least(node, small) AS a", "greatest(node, small) AS b")
+    pairs = look_up(fitting.select("node", "component", *kind), smaller, kind, "inner")
+    return pairs.selectExpr(
+        "least(node, small) AS a",
+        "greatest(node, small) AS b",
+        "IF(node < small, component, small_component) AS component_a",
+        "IF(node < small, small_component, component) AS component_b",
+    )
 
 
 def _alike_pairs(similarity: Similarity, pairs: pa.RecordBatch) -> dict:
@@ -86,7 +95,7 @@ def _alike_pairs(similarity: Similarity, pairs: pa.RecordBatch) -> dict:
     sets = similarity.sets(texts.dictionary)
     ends = texts.indices.to_numpy().reshape(2, -1).T.tolist()
     alike = pa.array([similarity.are_alike(sets[a], sets[b]) for a, b in ends], pa.bool_())
-    return {end: pairs[end].filter(alike) for end in "ab"}
+    return {name: pairs[name].filter(alike) for name in pairs.schema.names if not name.startswith("text_")}
 
 
 def _postings(similarity: Similarity, batch: pa.RecordBatch) -> dict:
