@@ -63,9 +63,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small file in place. Unlike with ``create_text``, a reader may see half of it."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Like ``write_text``, for any content."""
         stream = self._files.create(self._locate(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
