@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, pe
 
 def _findings(docs: DataFrame, benchmark: DataFrame, width: int, percent: int, shard_bytes: int) -> Column:
     items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
-    search = partial(_search_shard, as_table(items).inputFiles(), width, percent)
+    search = partial(_search_shard, list(map(unquote, as_table(items).inputFiles())), width, percent)
     return per_row(docs.sparkSession, search, _RESULT, or_empty("text").alias("text"), size=shard_bytes)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache
@@ -19,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crewmap.llm.words import differs_from_previous
-from crewmap.session import scratch_folder
+from crewmap.session import shared_folder
+from crewmap.storage.files import Folder
 
 BATCH_BYTES = 4 << 20
 
@@ -94,8 +96,6 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    uri = f"{scratch_folder(spark)}.zip"
-    files, path = locate(uri)
-    with files.open_output_stream(path) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(uri)
+    shared, name = Folder(spark, shared_folder(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
+    shared.write_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(shared.path(name))
