@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewmap.operators.keyed import look_up, unknown_to
+from crewmap.operators.keyed import look_up
 
 # Ids depend on this number, so it must not follow the size of the cluster.
 ID_LANES = 16_384
@@ -83,7 +83,9 @@ def upsert(
     """
     changes = changes.where(f"{key} IS NOT NULL")
     updated = update(stored, changes, key, allowed=allowed, values=values)
-    inserted = with_new_ids(unknown_to(changes, stored, key), key, id_column, ids_above)
+    # Both sides have one row per key here, so nothing can be skewed and they keep their partitioning.
+    unknown = changes.join(stored.select(key).distinct(), key, "left_anti")
+    inserted = with_new_ids(unknown, key, id_column, ids_above)
     inserted = inserted.withColumns({**(on_insert or {}), "action": F.lit("inserted")})
     helpers = set(inserted.columns) - set(stored.columns)
     return updated.unionByName(inserted.drop(*helpers), allowMissingColumns=True)
