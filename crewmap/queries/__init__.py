@@ -6,6 +6,7 @@ what a job would do, and changes neither the input nor the live state.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -14,7 +15,7 @@ from pyspark.sql import SparkSession
 from crewmap.fleet.state import RUN_COLUMNS
 from crewmap.plans import Run
 from crewmap.rules import DEFAULT_RULES, Rules
-from crewmap.session import scratch_folder
+from crewmap.session import shared_folder
 
 
 @dataclass(frozen=True)
@@ -33,17 +34,18 @@ DEFAULT_SETUP = Setup()
 
 
 class _TrialRun(Run):
-    """Takes scratch folders only once it writes, so that a plain report needs no shared folder."""
+    """Has its locations in the shared folder, but asks for that only on use: a plain report needs none."""
 
     def _resolve(self, location: str) -> str:
-        return f"{scratch_folder(self.spark)}/{location}"
+        return f"{shared_folder(self.spark)}/{location}"
 
 
 def trial_run(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> Run:
     """A run on the folder's input whose state and output go to a new scratch folder."""
-    run = _TrialRun(spark, folder, "trial-state", "trial-output", setup.time, setup.rules)
+    state, output = (f"scratch-{uuid.uuid4().hex}" for _ in range(2))
+    run = _TrialRun(spark, folder, state, output, setup.time, setup.rules)
     if setup.state_location:
-        live = Run(spark, folder, setup.state_location, "trial-output", setup.time).fleet()
+        live = Run(spark, folder, setup.state_location, output, setup.time).fleet()
         run.inputs["drivers"] = live.drivers.drop(*RUN_COLUMNS)
         run.inputs["vehicles"] = live.vehicles.drop(*RUN_COLUMNS)
     return run

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Steps that run side by side may be the first to ask for the shared folder, and must get the same one.
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that the jobs are tuned for, plus any given ones."""
@@ -46,14 +50,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if named and (in_use is None or f"/{urlparse(named).path.strip('./')}/" not in in_use):
-        context.setCheckpointDir(named)
-    elif in_use is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="crewmap-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if named and (in_use is None or f"/{urlparse(named).path.strip('./')}/" not in in_use):
+            context.setCheckpointDir(named)
+        elif in_use is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="crewmap-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:

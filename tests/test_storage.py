@@ -67,7 +67,7 @@ def test_a_waiting_row_is_written_once(spark, store):
 
 
 def test_a_plain_report_needs_no_shared_folder(spark, odd_world, monkeypatch):
-    monkeypatch.setattr("crewmap.queries.scratch_folder", None)
+    monkeypatch.setattr("crewmap.queries.shared_folder", None)
     assert driver_map_points(spark, odd_world.folder).count() > 0
 
 
