@@ -19,13 +19,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmap.llm.columns import IDENTITY, identified, or_empty, with_findings
 from crewmap.llm.relative_lz import Reference
-from crewmap.llm.tasks import per_batch, per_row
+from crewmap.llm.tasks import list_lengths, per_batch, per_row
 from crewmap.llm.words import SPANS, Words, differs_from_previous, offsets_of, ranges, window_hashes
 from crewmap.llm.workspace import Store, workspace
 from crewmap.operators.keyed import look_up, summarize
@@ -119,7 +118,7 @@ def _anchor_runs(width: int, block_words: int, batch: pa.RecordBatch) -> dict:
 def _single_windows(width: int, batch: pa.RecordBatch) -> dict:
     """Each window of the given runs as a run of its own, with its fingerprint for an anchor."""
     words, runs = Words.split(batch["text"]), batch["runs"].flatten()
-    firsts = np.repeat(words.bounds[:-1], _lengths(batch["runs"])) + runs.field("start").to_numpy()
+    firsts = np.repeat(words.bounds[:-1], list_lengths(batch["runs"])) + runs.field("start").to_numpy()
     starts = ranges(firsts, runs.field("windows").to_numpy())
     return _as_runs(batch, words, window_hashes(words.hashes(), width), starts, np.ones_like(starts))
 
@@ -139,7 +138,7 @@ def _as_runs(
 
 def _cut_blocks(width: int, block_words: int, batch: pa.RecordBatch) -> dict:
     words, blocks = Words.split(batch["text"]), batch["blocks"].flatten()
-    owners = np.repeat(np.arange(len(batch)), _lengths(batch["blocks"]))
+    owners = np.repeat(np.arange(len(batch)), list_lengths(batch["blocks"]))
     firsts = words.bounds[owners] + blocks.to_numpy() * block_words
     lasts = np.minimum(firsts + block_words + width - 1, words.bounds[owners + 1]) - 1
     data = b"".join(words.texts.tolist())
@@ -157,7 +156,7 @@ def _factor(width: int, batch: pa.RecordBatch) -> dict:
     # Splitting documents and blocks together gives equal words equal symbols.
     words = Words.split(pa.concat_arrays([batch["text"], references.field("content")]))
     stretches = list(zip(references.field("start").tolist(), references.field("end").tolist()))
-    owned = offsets_of(_lengths(batch["references"]))
+    owned = offsets_of(list_lengths(batch["references"]))
     covered = np.zeros(len(words.symbols), bool)
     for text in np.flatnonzero(np.diff(owned)):
         first, end = owned[text : text + 2]
@@ -183,7 +182,3 @@ def _joined(stretches: list[tuple[int, int]], offset: int) -> Iterator[slice]:
             first = start
         last = max(last, end)
     yield slice(offset + first, offset + last)
-
-
-def _lengths(lists: pa.ListArray) -> np.ndarray:
-    return pc.fill_null(lists.value_lengths(), 0).to_numpy()

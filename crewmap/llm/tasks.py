@@ -62,16 +62,23 @@ def per_partition(rows: DataFrame, work: Callable[[Iterator], Iterator], schema:
 
 
 def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of whole rows whose strings fill about ``size`` bytes."""
+    """Cut a batch into runs of whole rows whose strings and lists fill about ``size`` bytes."""
     weights = np.zeros(len(batch), np.int64)
     for column in batch.columns:
         if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
             weights += pc.fill_null(pc.binary_length(column), 0).to_numpy()
+        elif pa.types.is_list(column.type) and len(items := column.flatten()):
+            weights += list_lengths(column) * (items.nbytes // len(items))
     starts = np.flatnonzero(differs_from_previous(np.cumsum(weights) // size))
     for start, length in zip(starts, np.diff(starts, append=len(batch))):
         yield batch.slice(start, length)
 
 
+def list_lengths(lists: pa.ListArray) -> np.ndarray:
+    """The number of items in each list; 0 for null."""
+    return pc.fill_null(lists.value_lengths(), 0).to_numpy().astype(np.int64)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema given as DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -76,6 +76,8 @@ def test_slices_keep_every_row_whole():
     parts = list(slices(batch, 5))
     assert len(parts) > 2 and pa.concat_batches(parts) == batch
     assert not list(slices(batch[:0], 5))
+    nested = pa.record_batch({"blocks": [["x" * 100] * 3, ["y" * 100] * 3, None]})
+    assert [len(part) for part in slices(nested, 200)] == [1, 2]
 
 
 def test_local_paths_are_found_in_every_spelling():

@@ -1,3 +1,5 @@
+"""All addresses and rules here are made up for the test."""
+
 import random
 import re
 
