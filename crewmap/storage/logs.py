@@ -35,6 +35,8 @@ class Log:
 
     def read(self, parts: Iterable[Part]) -> DataFrame:
         """All rows of some parts. The log must have been added to before, if only an empty table."""
+        if self._note["schema"] is None:
+            raise FileNotFoundError(f"There are no {self._name} in {self._version.store.folder.root} yet.")
         store, schema = self._version.store, StructType.fromJson(self._note["schema"])
         folders = [store.folder.path(part.folder) for part in parts]
         if not folders:
