@@ -14,8 +14,10 @@ from crewmap.llm.tasks import per_batch
 from crewmap.llm.words import Words, differs_from_previous, window_hashes
 from crewmap.llm.workspace import Store
 from crewmap.operators.keyed import look_up, summarize
+from crewmap.operators.pairs import pair_up
 
 _POSTINGS = "node BIGINT, shingle BIGINT, component BIGINT, size INT"
+_BITMAP = [f"bits{number}" for number in range(8)]
 
 
 @dataclass(frozen=True)
@@ -62,32 +64,61 @@ def possible_links(texts: DataFrame, similarity: Similarity, store: Store) -> Da
     shingle on. That gives each shingle of a set a largest ``partner`` that it could still introduce.
     Shingles that many texts share come last, where that size is too small for any.
 
-    Texts that agree in component, size and shingle are tested as one, so the members of a large
-    component are never paired with each other.
+    Variants of one text that just miss each other pass that filter. So each set also has a bitmap in which
+    every shingle flips one bit (Sandes et al., 2020): two sets differ in at least as many shingles as
+    their bitmaps do in bits. That test is part of the join, so a pair that fails it is never made.
+
+    Texts that agree in component, size and shingle are first tested as one, on the bits that they agree
+    in, so the members of a large component are never paired with each other.
+    """
+    prefixes = store(_prefixes(texts.select("node", "component", "text"), similarity, store))
+    smaller = prefixes.where("partner >= size").selectExpr(
+        "shingle",
+        *(f"{name} AS small_{name}" for name in ("node", "component", "size", "partner", "private")),
+        *(f"{word} AS {bound}_{word}" for word in _BITMAP for bound in ("all", "any")),
+    )
+    kind = ["shingle", "small_component", "small_size", "small_partner"]
+    kinds = summarize(
+        smaller,
+        kind,
+        "min(small_private) AS small_private",
+        *(f"bit_and(all_{word}) AS all_{word}" for word in _BITMAP),
+        *(f"bit_or(any_{word}) AS any_{word}" for word in _BITMAP),
+    )
+    flipped = " + ".join(f"bit_count(({word} & ~any_{word}) | (~{word} & all_{word}))" for word in _BITMAP)
+    can_be_alike = f"""
+        component != small_component AND small_size <= least(size, partner) AND size <= small_partner
+        AND (private + small_private + {flipped}) * {100 + similarity.percent}
+            <= (bigint(size) + small_size) * {100 - similarity.percent}"""
+    fitting = pair_up(prefixes, kinds, "shingle").where(can_be_alike).select(*prefixes.columns, *kind[1:])
+    pairs = pair_up(fitting, smaller, kind).where(can_be_alike)
+    return pairs.selectExpr(
+        "least(node, small_node) AS a",
+        "greatest(node, small_node) AS b",
+        "IF(node < small_node, component, small_component) AS component_a",
+        "IF(node < small_node, small_component, component) AS component_b",
+    )
+
+
+def _prefixes(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The shingles that can introduce a ``partner``, each with its set's bitmap.
+
+    Shingles that no other component has are left out of both, and counted as ``private``.
     """
     percent = similarity.percent
-    texts = texts.select("node", "component", "text")
     shingles = store(per_batch(texts, partial(_postings, similarity), _POSTINGS))
     usage = "count(*) AS holders", "min(component) < max(component) AS crosses"
     crossing = summarize(shingles, "shingle", *usage).where("crosses")
     left = "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle DESC))"
+    bit, place = "shiftleft(1L, int(shingle & 63))", f"pmod(shiftright(shingle, 32), {len(_BITMAP)})"
+    whole_set = "OVER (PARTITION BY node)"
     limited = look_up(shingles, crossing, "shingle", "inner").selectExpr(
-        *shingles.columns, f"{left} * {100 + percent} DIV {percent} - size AS partner"
-    )
-    prefixes = store(limited.where(f"100 * partner >= {percent} * bigint(size)"))
-
-    kind = ["shingle", "small_component", "small_size", "small_partner"]
-    smaller = prefixes.where("partner >= size").toDF("small", *kind)
-    fitting = look_up(prefixes, smaller.select(kind).distinct(), "shingle", "inner").where(
-        "component != small_component AND small_size <= least(size, partner) AND size <= small_partner"
-    )
-    pairs = look_up(fitting.select("node", "component", *kind), smaller, kind, "inner")
-    return pairs.selectExpr(
-        "least(node, small) AS a",
-        "greatest(node, small) AS b",
-        "IF(node < small, component, small_component) AS component_a",
-        "IF(node < small, small_component, component) AS component_b",
+        *shingles.columns,
+        f"{left} * {100 + percent} DIV {percent} - size AS partner",
+        f"size - count(*) {whole_set} AS private",
+        *(f"bit_xor(IF({place} = {at}, {bit}, 0)) {whole_set} AS {word}" for at, word in enumerate(_BITMAP)),
     )
+    return limited.where(f"100 * partner >= {percent} * bigint(size)")
 
 
 def _alike_pairs(similarity: Similarity, pairs: pa.RecordBatch) -> dict:
