@@ -52,5 +52,6 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     name = spare_name(docs)
     found = F.col(name)
     same = (F.col("doc_id") == found["doc_id"]) & (text_key() == found["text_key"])
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
+    # Findings grow with the corpus, so a small corpus gets the same plan as a large one.
+    joined = docs.join(findings.select(F.struct("*").alias(name)).hint("merge"), same, "left")
     return with_fields(joined, derive(found)).drop(name)
