@@ -11,7 +11,7 @@ from crewmap.session import as_table
 
 
 def connected_components(
-    edges: DataFrame, finish: Callable[[DataFrame], DataFrame | None] = lambda _: None
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame | None] = lambda _: None, repeats: bool = True
 ) -> DataFrame:
     """Label the nodes of an undirected graph, given as pairs ``a, b``, as ``node, component``.
 
@@ -22,9 +22,10 @@ def connected_components(
     out, and a node with very many neighbours is only ever aggregated, never collected.
 
     After each pass ``finish`` may label the contracted graph in some quicker way, if it is small enough.
+    Say that the edges have no ``repeats`` to save the shuffle that drops them. The result is the same.
     """
     passes = []
-    edges = _between_different_nodes(edges)
+    edges = _between_different_nodes(edges, repeats)
     while not edges.isEmpty():
         if passes and (rest := finish(edges)) is not None:
             passes.append(rest)
@@ -42,9 +43,9 @@ def connected_components(
     return labels
 
 
-def _between_different_nodes(edges: DataFrame) -> DataFrame:
+def _between_different_nodes(edges: DataFrame, repeats: bool = True) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return as_table(ordered.distinct())
+    return as_table(ordered.distinct() if repeats else ordered)
 
 
 def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
