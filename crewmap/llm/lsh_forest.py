@@ -59,7 +59,7 @@ class Forest:
         """The leaves that are not alone in their region, given ``node``, ``n_shingles`` and the labels.
 
         A node's ``pull`` counts its company in all trees. Among variants of a text, it is highest for
-        those nearest to the original.
+        those nearest to the original. One leaf of each node is its ``busiest``, in its fullest region.
         """
         label = "inline(arrays_zip(regions, paths)) AS (region, path)"
         leaves = nodes.selectExpr("node", "n_shingles AS size", label)
@@ -67,6 +67,7 @@ class Forest:
         return look_up(leaves, regions.where("company > 1"), "region", "inner").selectExpr(
             *leaves.columns,
             f"company > {self.capacity} AS crowded",
+            "row_number() OVER (PARTITION BY node ORDER BY company DESC, region) = 1 AS busiest",
             "sum(company) OVER (PARTITION BY node) AS pull",
         )
 
@@ -81,7 +82,7 @@ class Forest:
         """
         shuffled = F.xxhash64("region", "node")
         splits = (F.when(F.col("crowded"), key) for key in (F.col("path"), shuffled))
-        by_range = leaves.repartitionByRange("region", *splits)
+        by_range = leaves.drop("busiest").repartitionByRange("region", *splits)
         in_order = by_range.sortWithinPartitions("region", "path", shuffled)
         return per_partition(in_order, partial(self._scan, percent, arrow_schema(_NEIGHBOURS)), _NEIGHBOURS)
 

@@ -102,8 +102,9 @@ def _sketch(similarity: Similarity, forest: Forest, batch: pa.RecordBatch) -> di
 def _texts_in_company(documents: DataFrame, nodes: DataFrame, leaves: DataFrame) -> DataFrame:
     """The nodes that share a region with another: their text, and whether any such region is ``crowded``."""
     key = _row_key(F.col("text_key")).alias("key")
-    wanted = nodes.join(summarize(leaves, "node", "bool_or(crowded) AS crowded"), "node")
-    wanted = wanted.select(key, "node", "digest", "doc_id", "crowded")
+    wanted = nodes.join(leaves.where("busiest").select("node", "crowded"), "node")
+    # A merge join leaves repeated rows in one task, so the texts are not shuffled again to drop them.
+    wanted = wanted.select(key, "node", "digest", "doc_id", "crowded").hint("merge")
     return documents.select(key, "text").join(wanted, "key").distinct().drop("key")
 
 
@@ -113,15 +114,19 @@ def _connect(
     """The ``digest``, ``doc_id`` and ``component`` of every node that has company in the forest."""
     candidates = store(_candidates(forest.neighbours(leaves, similarity.percent)))
     first_links = confirm(candidates.where("promising").select("a", "b"), texts, similarity)
-    labelled = store(_merged(texts.withColumn("component", F.col("node")), first_links))
+    components = connected_components(first_links, _finish_small_graph, repeats=False)
+    labelled = store(_merged(texts.withColumn("component", F.col("node")), components))
 
     sparse = candidates.where("NOT promising AND NOT crowded").select("a", "b")
     for end in "ab":
         sparse = look_up(sparse, labelled.select("node", "component").toDF(end, f"component_{end}"), end)
     crowded = possible_links(labelled.where("crowded"), similarity, store)
     remaining = crowded.unionByName(sparse.where("component_a != component_b")).distinct()
-    last_links = confirm(remaining, texts, similarity).select("component_a", "component_b").toDF("a", "b")
-    return _merged(labelled.select("digest", "doc_id", "component"), last_links)
+    # These links join whole components, so their graph is a contracted one from the start.
+    bridges = store(confirm(remaining, texts, similarity).selectExpr("component_a AS a", "component_b AS b"))
+    if (components := _finish_small_graph(bridges)) is None:
+        components = connected_components(bridges, _finish_small_graph)
+    return _merged(labelled.select("digest", "doc_id", "component"), components)
 
 
 def _candidates(neighbours: DataFrame) -> DataFrame:
@@ -139,16 +144,15 @@ def _candidates(neighbours: DataFrame) -> DataFrame:
     return summarize(ranked, ["a", "b", "crowded"], f"min(rank) <= {_FIRST_TRIES} AS promising")
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows with their new ``component`` after joining the components that are linked as ``a, b``."""
-    components = connected_components(links, _finish_small_graph)
+def _merged(labels: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows with their new ``component``, given the old and the new one of all that were joined."""
     moved = look_up(labels, components.toDF("component", "merged"), "component")
     return moved.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _finish_small_graph(edges: DataFrame) -> DataFrame | None:
     """Once contraction has left at most 16 MB of edges, one task saves a dozen nearly empty passes."""
-    if edges.count() > _SMALL_GRAPH_EDGES:
+    if not 0 < edges.count() <= _SMALL_GRAPH_EDGES:
         return None
     return per_partition(edges.coalesce(1), _hook_and_compress, "node BIGINT, component BIGINT")
 

@@ -14,10 +14,10 @@ from crewmap.llm.tasks import per_batch
 from crewmap.llm.words import Words, differs_from_previous, window_hashes
 from crewmap.llm.workspace import Store
 from crewmap.operators.keyed import look_up, summarize
-from crewmap.operators.pairs import pair_up
 
 _POSTINGS = "node BIGINT, shingle BIGINT, component BIGINT, size INT"
 _BITMAP = [f"bits{number}" for number in range(8)]
+_ROWS_PER_LANE = 500
 
 
 @dataclass(frozen=True)
@@ -81,17 +81,21 @@ def possible_links(texts: DataFrame, similarity: Similarity, store: Store) -> Da
     kinds = summarize(
         smaller,
         kind,
+        "count(*) AS members",
         "min(small_private) AS small_private",
         *(f"bit_and(all_{word}) AS all_{word}" for word in _BITMAP),
         *(f"bit_or(any_{word}) AS any_{word}" for word in _BITMAP),
     )
+    kinds = store(kinds)
     flipped = " + ".join(f"bit_count(({word} & ~any_{word}) | (~{word} & all_{word}))" for word in _BITMAP)
     can_be_alike = f"""
         component != small_component AND small_size <= least(size, partner) AND size <= small_partner
         AND (private + small_private + {flipped}) * {100 + similarity.percent}
             <= (bigint(size) + small_size) * {100 - similarity.percent}"""
-    fitting = pair_up(prefixes, kinds, "shingle").where(can_be_alike).select(*prefixes.columns, *kind[1:])
-    pairs = pair_up(fitting, smaller, kind).where(can_be_alike)
+    kinds_per_shingle = summarize(kinds, "shingle", "count(*) AS members")
+    fitting = _join_in_lanes(prefixes, kinds, ["shingle"], kinds_per_shingle, store).where(can_be_alike)
+    fitting = fitting.select(*prefixes.columns, *kind[1:])
+    pairs = _join_in_lanes(fitting, smaller, kind, kinds, store).where(can_be_alike)
     return pairs.selectExpr(
         "least(node, small_node) AS a",
         "greatest(node, small_node) AS b",
@@ -100,6 +104,24 @@ def possible_links(texts: DataFrame, similarity: Similarity, store: Store) -> Da
     )
 
 
+def _join_in_lanes(
+    rows: DataFrame, table: DataFrame, keys: list[str], counts: DataFrame, store: Store
+) -> DataFrame:
+    """An inner join whose keys may be hot on both sides, given each key's ``members`` in the table.
+
+    These are dealt into lanes of a few hundred, and a row is copied to every lane of its key. No copy meets
+    more than one lane, so a partition's work follows its bytes, and Spark splits those that are too large.
+    """
+    hot = counts.where(f"members > {_ROWS_PER_LANE}")
+    hot = store(hot.selectExpr(*keys, f"ceil(members / {_ROWS_PER_LANE}) AS lanes"))
+    own_lane = f"pmod(xxhash64({', '.join(table.columns)}), coalesce(lanes, 1)) AS lane"
+    every_lane = "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"
+    dealt = look_up(table, hot, keys).selectExpr(*table.columns, own_lane)
+    copied = look_up(rows, hot, keys).selectExpr(*rows.columns, every_lane)
+    # A broadcast would leave all lanes of a row in one task.
+    return look_up(copied, dealt.hint("merge"), [*keys, "lane"], "inner").drop("lane")
+
+
 def _prefixes(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The shingles that can introduce a ``partner``, each with its set's bitmap.
 
