@@ -2,6 +2,9 @@
 
 Run it with ``spark-submit corpus_pipeline.py FOLDER OUTPUT``. The folder holds the Parquet tables
 ``documents`` and ``benchmark``.
+
+Every stage reads long texts whole and gives no rows for no rows. All but the last pass on their input's
+columns unchanged, whatever these are called and whether or not they hold nulls.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from crewmap.llm.mixing import mix_sources
 from crewmap.llm.near_dedup import drop_near_duplicates
 from crewmap.llm.quality import drop_low_quality
 from crewmap.llm.queries import MIX, read_table, token_report
+from crewmap.llm.token_files import require_unused
 from crewmap.llm.workspace import workspace
 from crewmap.session import as_table, build_session, scratch_folder
 
@@ -22,27 +26,42 @@ OUTPUT_SETTING = "spark.crewmap.tokens.output"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects.
+
+    Null and empty texts go as too short. Each row is judged alone, so repeated rows share their fate.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: that with the smallest id, where null sorts last.
+
+    Repeated rows stay once. A null or wordless text is like no other, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Each row is judged alone.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null is a source of its own. Null and empty texts go. Rows that tie in rank are taken equally often.
+    """
     return mix_sources(docs, **MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files, to the shared folder unless the session names an output, and list their content."""
+    """Write token files, to the shared folder unless the session names an output, and list their content.
+
+    A null or empty text is the end id alone. Every copy of a document is written, and null ids come last.
+    """
     return token_report(docs, spark.conf.get(OUTPUT_SETTING, None) or scratch_folder(spark))
 
 
@@ -56,7 +75,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads its predecessor's result from Parquet."""
+    """Apply all stages to the folder's documents. Each reads its predecessor's result from Parquet.
+
+    An output that is taken ends the run before the first stage, rather than in the last.
+    """
+    if output := spark.conf.get(OUTPUT_SETTING, None):
+        require_unused(spark, output)
     docs = read_table(spark, sf_dir)
     with workspace(spark) as store:
         for _, stage in STAGES:

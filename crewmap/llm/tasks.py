@@ -84,6 +84,13 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Where Spark takes a path to be. Without a scheme, each task would look for it on its own disk."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.makeQualified(location).toString()
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a location as Spark names it. Local files are memory-mapped."""
     scheme, colon, rest = uri.partition(":")

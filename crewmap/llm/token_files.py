@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewmap.llm.columns import identified
-from crewmap.llm.tasks import arrow_schema, locate, per_partition, slices
+from crewmap.llm.tasks import arrow_schema, full_uri, locate, per_partition, slices
 from crewmap.llm.tokenizer import Vocabulary, worker_encoder
 from crewmap.llm.words import offsets_of
 from crewmap.llm.workspace import workspace
@@ -50,15 +50,15 @@ def write_token_files(
 
     Each shuffle partition holds a range of ids and becomes one file. Every task attempt writes under
     a name of its own and only finished files enter the manifest, so a lost executor spoils nothing.
-    ``folder`` must be a full URI unless it is local.
+    A ``folder`` without a scheme lies on the session's default file system, like any path in Spark.
 
     A null or empty text is the end id alone, and a long one fills as many sequences as it needs. Every
     row is written, repeated ones too. Rows that share an id are ordered by a hash of their text, null
     ids come last, and other columns are ignored. No rows give an empty manifest.
     """
     spark = docs.sparkSession
-    if Folder(spark, folder).exists("manifest/_SUCCESS"):
-        raise FileExistsError(f"{folder} already holds a dataset.")
+    folder = full_uri(spark, folder)
+    require_unused(spark, folder)
     order = [F.asc_nulls_last("doc_id"), "text_key"]
     in_order = identified(docs).repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
     write = partial(_write_shard, folder, vocabulary, length, batch_rows, arrow_schema(SHARDS))
@@ -72,6 +72,12 @@ def write_token_files(
     return read_manifest(spark, folder)
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds a finished dataset."""
+    if Folder(spark, folder).exists("manifest/_SUCCESS"):
+        raise FileExistsError(f"{folder} already holds a dataset.")
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each file of a dataset."""
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
@@ -82,6 +88,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` is the number of ids of all documents before, without padding.
     """
+    folder = full_uri(spark, folder)
     files = read_manifest(spark, folder).repartitionByRange(task_count(spark), "shard")
     return per_partition(files, partial(_read_shards, folder, arrow_schema(DOCUMENTS)), DOCUMENTS)
 

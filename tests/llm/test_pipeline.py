@@ -49,6 +49,16 @@ def test_an_empty_corpus_gives_an_empty_dataset_at_the_named_output(spark, tmp_p
     assert written.count() == len(TokenSequences(str(tmp_path / "tokens"))) == 0
 
 
+def test_a_taken_output_is_refused_before_any_input_is_read(spark, tmp_path):
+    spark.range(0).write.parquet(f"{tmp_path}/tokens/manifest")
+    spark.conf.set(corpus_pipeline.OUTPUT_SETTING, f"{tmp_path}/tokens")
+    try:
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.run(spark, f"{tmp_path}/missing")
+    finally:
+        spark.conf.unset(corpus_pipeline.OUTPUT_SETTING)
+
+
 def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), workspace(spark) as store:
         file = Path(locate(store(spark.range(3)).inputFiles()[0])[1])

@@ -61,6 +61,23 @@ def test_files_are_plain_arrow_streams_that_are_read_without_copying(spark, tmp_
         write_token_files(docs, str(tmp_path), BY_WORD)
 
 
+def test_tasks_write_where_spark_resolves_a_path_without_a_scheme(spark, tmp_path):
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    local = hadoop.FileSystem.getLocal(spark._jsc.hadoopConfiguration())
+    usual = local.getWorkingDirectory()
+    # Spark and the Python workers now read this path differently, as they would on a cluster.
+    relative = os.path.relpath(tmp_path / "tokens")
+    elsewhere = f"{tmp_path}/elsewhere{os.getcwd()}"
+    local.setWorkingDirectory(hadoop.Path(f"file:{elsewhere}"))
+    try:
+        write_token_files(documents(spark, [(1, "a b c")]), relative, BY_WORD)
+        assert read_documents(spark, relative).first()["n_tokens"] == 4
+    finally:
+        local.setWorkingDirectory(usual)
+    assert not (tmp_path / "tokens").exists()
+    assert len(list(TokenSequences(os.path.normpath(f"{elsewhere}/{relative}")))) == 1
+
+
 def test_no_documents_give_an_empty_dataset(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), BY_WORD).count() == 0
     assert read_documents(spark, str(tmp_path)).count() == len(TokenSequences(str(tmp_path))) == 0
