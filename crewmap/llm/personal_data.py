@@ -78,7 +78,7 @@ def _is_iban(candidate: str) -> bool:
 
 
 def _is_secret(candidate: str) -> bool:
-    return not candidate.isalpha()
+    return re.search("[0-9]", candidate) is not None
 
 
 def _after_cue(name: str, cues: Sequence[str], value: str, is_valid: Callable[[str], bool] = bool) -> Kind:
@@ -111,7 +111,7 @@ KINDS = (
     _after_cue(
         "secret",
         ["password", "passwd", "secret", "token", "api_key", "api-key", "apikey", "bearer"],
-        r"(?=[a-z_+/.-]{0,255}[0-9])[a-z0-9_+/.!$%&*-]{7,2047}[a-z0-9]={0,2}",
+        r"(?>[a-z0-9_+/.!$%&*-]{7,}[a-z0-9])(?:={1,2}+(?![0-9a-z]))?",
         _is_secret,
     ),
 )
@@ -124,8 +124,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     one kind are the leftmost that do not overlap, and a candidate that fails validation is not tried
     again in part. Spans of different kinds may overlap; they are redacted as one. Nothing is shuffled.
 
-    Every row is judged alone and whole, so ids, ties and repeats do not matter. A null or empty text has
-    no spans and stays as it is. No rows give no rows.
+    Every row is judged alone and whole, so ids, ties and repeats do not matter, and a secret may have any
+    length. A null or empty text has no spans and stays as it is. The two results replace any columns of
+    their names. No rows give no rows.
     """
     found = with_fields(docs, per_row(docs.sparkSession, _inspect, _RESULT, or_empty("text").alias("text")))
     return found.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
