@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 
@@ -15,6 +15,22 @@ Store = Callable[[DataFrame], DataFrame]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session until the block ends."""
+    originals = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in originals.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Give a function that writes rows to a table and reads them back, which cuts their lineage.
@@ -29,11 +45,9 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         rows.write.parquet(table, compression="zstd")
         return spark.read.schema(rows.schema).parquet(table)
 
-    setting = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        yield store
+        with session_settings(spark, {_FREE_SHUFFLES: "true"}):
+            yield store
     finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
         own_folder = spark._jvm.org.apache.hadoop.fs.Path(folder)
         own_folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(own_folder, True)
