@@ -1,6 +1,6 @@
 """Preparing text for language-model training: filtering, deduplication, mixing and token output.
 
-Operators take DataFrames. Documents need an integer ``doc_id`` and a ``text``; other columns pass
-through, and a result column replaces an input column of the same name. Nothing else in the library
-depends on this subpackage.
+Operators take DataFrames. Documents need an integer ``doc_id`` and a ``text``, embeddings a ``vec_id``
+and an ``embedding``. Other columns pass through, and a result column replaces an input column of the
+same name. Nothing else in the library depends on this subpackage.
 """

@@ -1,15 +1,20 @@
 """Each operator with its production settings, as a function of ``(spark, folder)``.
 
-The folder holds the Parquet tables ``documents``, ``benchmark`` and ``pages``. Results describe texts
-by counts and digests, so that two runs can be compared without comparing their texts.
+The folder holds the Parquet tables ``documents``, ``benchmark``, ``pages`` and ``embeddings``. Results
+describe texts by counts and digests, so that two runs can be compared without comparing their texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewmap.llm import chat, token_files
+from crewmap.llm import chat, secret_rules, token_files
+from crewmap.llm.clustering import cluster_vectors
 from crewmap.llm.columns import or_empty
 from crewmap.llm.decontamination import find_contamination
 from crewmap.llm.line_dedup import remove_repeated_lines
@@ -17,9 +22,12 @@ from crewmap.llm.mixing import plan_mix
 from crewmap.llm.near_dedup import near_duplicate_groups
 from crewmap.llm.personal_data import BASE_KINDS, find_personal_data
 from crewmap.llm.quality import BASE_RULES, judge_quality
+from crewmap.llm.secret_ledger import find_secrets
 from crewmap.llm.substring_dedup import remove_repeated_passages
 from crewmap.llm.tokenizer import Vocabulary
 from crewmap.llm.url_filter import ALLOW, BLOCK, judge_urls
+from crewmap.llm.vectors import quantize
+from crewmap.llm.whitening import fit_whitening, whiten
 from crewmap.session import scratch_folder
 
 VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=1, by_word=True)
@@ -56,25 +64,31 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "removed_lines", "clean_text")
 
 
-def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the counts and digest of the four base kinds, and the spans of all kinds."""
-    names = [kind.name for kind in BASE_KINDS]
+def span_report(found: DataFrame, column: str, base_kinds: Sequence[str]) -> DataFrame:
+    """Per document, the counts and the digest of the spans of some kinds, and the spans of all kinds."""
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("personal_spans", lambda span: span["kind"].isin(*kinds))
+        return F.filter(column, lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
         spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(spelled, ",")
 
-    return find_personal_data(read_table(spark, folder)).select(
+    return found.select(
         "doc_id",
-        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in names),
-        F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
-        listed(F.col("personal_spans")).alias("spans"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col(column)).alias("spans"),
+        F.size(column).cast("long").alias("n_spans"),
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the counts and digest of the four base kinds, and the spans of all kinds."""
+    found = find_personal_data(read_table(spark, folder))
+    return span_report(found, "personal_spans", [kind.name for kind in BASE_KINDS])
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one that stays."""
     return near_duplicate_groups(read_table(spark, folder))
@@ -141,3 +155,56 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its source's target and how many words the mix takes from it."""
     planned = plan_mix(read_table(spark, folder), **MIX)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the secrets that a scan into a new ledger in the shared folder finds."""
+    found = find_secrets(read_table(spark, folder), scratch_folder(spark))
+    return span_report(found, "secret_spans", [rule.kind for rule in secret_rules.BASE_RULES])
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every usable embedding, taken on a grid far from the origin.
+
+    ``deviation`` is the exact squared distance from the mean times ``n`` squared; null beyond 64 bits.
+    """
+    grid = _on_grid(spark, folder, scale=64, offset=1_000_000)
+    model = fit_whitening(grid, components=16)
+    sums = F.lit([Decimal(total) for total in model.sums]).cast("array<decimal(38)>")
+    offsets = F.zip_with(
+        "embedding", sums, lambda x, total: (x.cast("decimal(19)") * model.count - total).try_cast("long")
+    )
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: F.try_add(total, square))
+    measured = whiten(grid, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's place among 40 clusters. An inertia beyond 64 bits is null."""
+    found = cluster_vectors(_on_grid(spark, folder, scale=256), width=64, clusters=40, iterations=5, seed=2)
+    inertias = found.inertias()
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+
+    def of_cluster(values: Sequence[int | str]) -> Column:
+        return F.lit([str(value) for value in values]).cast("array<string>")[F.col("cluster")]
+
+    return found.assignments.select(
+        "*",
+        of_cluster(inertias).try_cast("long").alias("cluster_inertia"),
+        F.lit(str(sum(inertias))).try_cast("long").alias("inertia"),
+        of_cluster(digests).alias("centroid_sha256"),
+    )
+
+
+def _on_grid(spark: SparkSession, folder: str, scale: int, offset: int = 0) -> DataFrame:
+    embeddings = read_table(spark, folder, "embeddings")
+    return embeddings.select("vec_id", quantize(F.col("embedding"), scale, offset).alias("embedding"))

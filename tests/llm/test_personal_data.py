@@ -4,6 +4,7 @@ import random
 import re
 
 from crewmap.llm.personal_data import find_personal_data
+from crewmap.llm.queries import span_report
 from tests.llm.corpus import documents, odd_documents
 from tests.support import values
 
@@ -67,5 +68,22 @@ def test_cues_and_schemes_add_spans_and_plain_prose_is_left_alone(spark):
     assert found == redactions | {text: text for text in clean}
 
 
+def test_a_secret_is_one_span_however_long_and_wherever_its_first_digit_is(spark):
+    secrets = ["a1" * 50_000, "x" * 100_000 + "7", "pass-phrase!" * 300 + "9z==", "abc12345"]
+    rows = list(enumerate(f"token={secret}... or so" for secret in secrets))
+    # Every cue here leads into one long run without a digit, which must be read only once.
+    rows += [(-1, "token-" * 200_000), (-2, "token=" + "-" * 500_000)]
+    found = find_personal_data(documents(spark, rows)).orderBy("doc_id")
+    spans = [[{"kind": "secret", "start": 6, "end": 6 + len(secret)}] for secret in secrets]
+    assert values(found, "personal_spans") == [[], [], *spans]
+    assert set(values(found.where("doc_id >= 0"), "redacted_text")) == {"token=<SECRET>... or so"}
+
+
+def test_the_report_lists_the_spans_of_all_kinds(spark):
+    found = find_personal_data(documents(spark, [(1, "𝔁 a@b.c password: hunter2222 1.2.3.4"), (2, None)]))
+    report = span_report(found, "personal_spans", list(PATTERNS)).orderBy("doc_id")
+    assert values(report, "spans", "n_spans") == [("email:2:7,secret:18:28,ip:29:36", 3), ("", 0)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert not find_personal_data(documents(spark, [])).collect()
