@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from crewmap import schemas
 from crewmap.functions.times import parse_instant
+from crewmap.session import task_count
 from crewmap.sources.payloads import ARRIVAL_NUMBER, Reader, arrival_number, explode_entries, parse_json
 
 _ITEM = f"STRUCT<{schemas.TELEMATICS_REPORTS.replace('polled_at TIMESTAMP', 'polled_at STRING')}>"
 
+# So many consecutive items of a response are parsed by the same task.
+_ITEMS_PER_SLICE = 64
+
 # Readings of the location that are 0 when left out, but stay null when they are sent as null.
 _READINGS = ("latitude", "longitude", "accuracy")
 
@@ -116,6 +120,8 @@ def parse_telematics(payloads: DataFrame) -> DataFrame:
     cannot be is the fault 'bad_value', and a forbidden null is 'null_field'. A response that cannot be
     read to its end gives one row that is ``sent.unreadable`` and keeps the body. Items without a ``seq``
     and ``polled_at`` of their own take them from the response.
+
+    One poll may list the whole fleet. Its task only cuts it into items, which all tasks then parse.
     """
 
     def is_null(key: str) -> str:
@@ -132,6 +138,7 @@ def parse_telematics(payloads: DataFrame) -> DataFrame:
     items = parse_json("body", "STRUCT<items ARRAY<STRING>>")["items"]
     return (
         explode_entries(payloads, items, "body", "payload_id", "polled_at")
+        .repartition(task_count(payloads.sparkSession), "payload_id", F.expr(f"pos DIV {_ITEMS_PER_SLICE}"))
         # Unfolding the value keeps later filters from being pushed down into a second parse.
         .selectExpr("*", "explode(array(try_parse_json(record))) AS json")
         .select("*", F.explode(F.array(F.try_variant_get("json", "$", _ITEM))).alias("item"))
