@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
+        self._java = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.root).getFileSystem(settings)
@@ -39,6 +40,18 @@ class Folder:
         matches = self._files.globStatus(self._locate(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths of the files and folders that match a glob pattern."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._locate(pattern)) or ()]
+
+    def empty_among(self, uris: Iterable[str]) -> Iterator[File]:
+        """Those of some files on this file system that have no content."""
+        parse = self._java.java.net.URI
+        for uri in uris:
+            status = self._files.getFileStatus(self._hadoop_path(parse(uri)))
+            if not status.getLen():
+                yield File(status.getPath().toString(), status.getModificationTime(), 0)
+
     def walk(self, name: str = ".") -> Iterator[File]:
         """The data files at or under a name. Unlike Spark's readers, this shows empty ones too."""
         waiting = [self._locate(name)]

@@ -18,6 +18,7 @@ from crewmap.sources.inputs import FEEDS
 from crewmap.sources.payloads import empty_files, numbered
 from crewmap.storage.logs import Log
 from crewmap.storage.versions import Draft, VersionStore
+from crewmap.streaming.arrivals import files_of_batch
 
 
 class BatchFold(ABC):
@@ -30,7 +31,7 @@ class BatchFold(ABC):
     name: str
     output_mode = "append"
 
-    # The feeds whose unreadable payloads this stream files in the quarantine.
+    # The feeds whose unreadable payloads this stream quarantines, in the order in which its source has them.
     quarantines: tuple[str, ...] = ()
 
     def __init__(self, run: Run) -> None:
@@ -57,8 +58,7 @@ class BatchFold(ABC):
         """Look for input at an interval such as '1 minute', or else take what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source(files_per_batch).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        checkpoint = f"{self.run.state_location}/checkpoints/{self.name}/batches"
-        return writer.option("checkpointLocation", checkpoint).foreachBatch(self.fold).start()
+        return writer.option("checkpointLocation", self._checkpoint).foreachBatch(self.fold).start()
 
     def catch_up(self, files_per_batch: int | None = None) -> Self:
         """Process the input that has arrived since the job last ran."""
@@ -86,8 +86,8 @@ class BatchFold(ABC):
 
         def change(draft: Draft) -> None:
             self.apply(batch, draft, self.part(number))
-            for feed in self.quarantines:
-                self._quarantine_empty_files(feed, draft, self.part(number))
+            for source, feed in enumerate(self.quarantines):
+                self._quarantine_empty_files(feed, source, number)
 
         self.store.update(self.name, number, change)
 
@@ -110,17 +110,19 @@ class BatchFold(ABC):
         parts = self.run.outputs.read(self.name, schema.format(seq_type=self.run.inputs.seq_type))
         return parts.where(f"run = 'open' OR run BETWEEN '{self.name}-' AND '{last}'").drop("run")
 
-    def _quarantine_empty_files(self, feed: str, draft: Draft, part: str) -> None:
-        """An empty file starts a batch but gives it no row, so it is looked for in the listing."""
-        inputs, note = self.run.inputs, f"{self.name} empty files of {feed}"
-        if inputs.has_table(FEEDS[feed]):
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.run.state_location}/checkpoints/{self.name}/batches"
+
+    def _quarantine_empty_files(self, feed: str, source: int, batch_number: int) -> None:
+        """An empty file starts a batch but gives it no row, so it is looked for among the batch's files."""
+        run = self.run
+        if run.inputs.has_table(FEEDS[feed]):
             return
-        empty = [file for file in inputs.files(FEEDS[feed]) if not file.size]
-        filed = set(draft.notes.get(note, ()))
-        if unfiled := [file for file in empty if file.path not in filed]:
-            payloads = numbered(empty_files(self.run.spark, unfiled))
-            self.run.quarantine(f"{part}-empty-{feed}", unreadable_payloads(payloads, feed, "file_id", "''"))
-        draft.notes[note] = [file.path for file in empty]
+        landed = files_of_batch(run.spark, self._checkpoint, source, batch_number)
+        if empty := list(run.inputs.folder.empty_among(landed)):
+            payloads = numbered(empty_files(run.spark, empty))
+            run.quarantine(self.part(batch_number), unreadable_payloads(payloads, feed, "file_id", "''"))
 
 
 class Backlog:

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -12,14 +13,16 @@ from crewmap.layer.edits import feature_overview, flat
 from crewmap.layer.requests import request_bodies
 from crewmap.layer.results import results_per_request
 from crewmap.plans import ingest
+from crewmap.session import task_count
 from crewmap.sources.availability import parse_availability
 from crewmap.sources.contractor import parse_contractor
 from crewmap.sources.inputs import FEEDS, Inputs, MissingInput
 from crewmap.sources.payloads import arrival_number
 from crewmap.sources.roster import parse_roster
 from crewmap.sources.telematics import flatten_reports, parse_telematics
+from crewmap.storage.files import Folder
 from crewmap.streaming.positions import LatestPositions
-from crewmap.streaming.upserts import TelematicsUpserts
+from crewmap.streaming.upserts import MINUTE_FEEDS, AllFeeds, TelematicsUpserts
 from tests.brute_force.common import grouped
 from tests.odd_world import NOW
 from tests.support import assert_same_rows, frame, rows_of, values
@@ -128,6 +131,37 @@ def test_a_stream_quarantines_each_empty_and_broken_file_once(new_run, tmp_path)
     assert values(stream.result(), "asset_id") == ["van"]
 
 
+def test_a_batch_looks_only_at_its_own_files(new_run, tmp_path, settings, monkeypatch):
+    def recording(folder, uris):
+        looked_at.extend(uris := list(uris))
+        return empty_among(folder, uris)
+
+    settings({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+    run, looked_at, empty_among = new_run(tmp_path / "in put"), [], Folder.empty_among
+    ingest.start_empty(run)
+    for number in range(300):
+        land(tmp_path, f"in put/{FEEDS[MINUTE_FEEDS[number % 3]]}/{number}.raw", "")
+    monkeypatch.setattr(Folder, "walk", None)
+    monkeypatch.setattr(Folder, "empty_among", recording)
+    AllFeeds(run).catch_up()
+    for number in (301, 304):
+        looked_at.clear()
+        land(tmp_path, f"in put/contractor_payloads/blå/{number}.raw", "")
+        notes = AllFeeds(run).catch_up().store.latest().notes
+        assert len(looked_at) == 1 and ".raw" not in json.dumps(notes)
+    filed = values(run.outputs.read("quarantine", QUARANTINE), "source_id", "feed")
+    assert sorted(filed) == [(number, MINUTE_FEEDS[number % 3]) for number in (*range(300), 301, 304)]
+
+
+def test_the_items_of_one_large_response_are_parsed_by_all_tasks(spark):
+    body = json.dumps({"items": [{"asset_id": str(number), "location": {}} for number in range(20_000)]})
+    reports = parse_telematics(payloads(spark, body))
+    parsed = values(reports.selectExpr("seq", "asset_id", "spark_partition_id()"))
+    assert sorted(row[:2] for row in parsed) == [(number, str(number)) for number in range(20_000)]
+    shares = Counter(task for *_, task in parsed)
+    assert len(shares) == task_count(spark) and max(shares.values()) < 3 * 20_000 / len(shares)
+
+
 @pytest.mark.parametrize("folder", ["layer_features", "employees", "course_completions/course_id=C41"])
 def test_an_empty_page_among_good_ones_is_refused_at_once(spark, tmp_path, folder):
     land(tmp_path, f"{folder}/1.json", {"features": []} if folder == "layer_features" else [])
