@@ -2,17 +2,43 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmap.fleet.vehicles import CONTRACTOR_COLUMNS, SOUND_CONTRACTOR_ENTRY
-from crewmap.operators.keyed import look_up
+from crewmap.operators.keyed import first_per_key, look_up
 from crewmap.rules import DEFAULT_RULES, Rules
+from crewmap.session import concurrently, materialize_observed
+from crewmap.sources.inputs import FEEDS
 from crewmap.sources.payloads import WHOLE_PAYLOAD
 from crewmap.sources.telematics import report_entries
+from crewmap.storage.ledger import Ledger
 
 QUARANTINE = "feed STRING, source_id BIGINT, pos INT, reason STRING, raw STRING"
 
+# Besides the feeds, map points and the map service's answers can be rejected.
+_ORIGINS = (*FEEDS, "map", "answers")
+
+
+def file_rejects(rejects: DataFrame, table: str, run: str) -> DataFrame:
+    """Add to a quarantine table the rejects whose ``feed, source_id, pos`` it lacks, whoever filed the rest.
+
+    Returns all the given rejects, each once.
+    """
+    spark, key = rejects.sparkSession, ["source_id", "pos"]
+    ends = ("min", "max")
+    bounds = (f"{end}(IF(feed = '{f}', source_id, NULL)) AS {end}_{f}" for f in _ORIGINS for end in ends)
+    rejects, ids = materialize_observed(first_per_key(rejects, ["feed", *key], ["reason", "raw"]), *bounds)
+
+    def file(feed: str) -> None:
+        own = rejects.where(f"feed = '{feed}'").drop("feed")
+        Ledger(spark, f"{table}/feed={feed}", key).add(own, ids[f"min_{feed}"], ids[f"max_{feed}"], run)
+
+    concurrently(spark, *(partial(file, feed) for feed in _ORIGINS if ids[f"min_{feed}"] is not None))
+    return rejects
+
 
 def rejected_entries(entries: DataFrame, feed: str, source_id: str = "payload_id") -> DataFrame:
     """The entries of a feed that have a reject reason, as quarantine rows."""
@@ -22,8 +48,8 @@ def rejected_entries(entries: DataFrame, feed: str, source_id: str = "payload_id
 
 
 def telematics_rejects(reports: DataFrame) -> DataFrame:
-    """Unreadable responses and the reports without a usable vehicle, each once."""
-    return rejected_entries(report_entries(reports), "telematics").distinct()
+    """Unreadable responses and the reports without a usable vehicle."""
+    return rejected_entries(report_entries(reports), "telematics")
 
 
 def unreadable_payloads(payloads: DataFrame, feed: str, source_id: str, raw: str) -> DataFrame:

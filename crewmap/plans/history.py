@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from crewmap import schemas
 from crewmap.analytics.movement import history_of, position_fixes, with_local_date
 from crewmap.analytics.sketches import hourly_fleet_sketches, merge_fleet_sketches
-from crewmap.functions.times import local_date
-from crewmap.operators.keyed import summarize
+from crewmap.operators.keyed import first_per_key, summarize
 from crewmap.plans.run import Run
 from crewmap.session import concurrently, materialize
 from crewmap.sources.inputs import FEEDS, REPORT_ARCHIVE, REPORTS, RESPONSE_ARCHIVE, MissingInput
 from crewmap.sources.telematics import archive_lines, read_archive
+from crewmap.storage.ledger import Ledger
 from crewmap.storage.logs import Log, Part
 from crewmap.storage.versions import Draft, Version, VersionStore
 
@@ -52,22 +52,20 @@ def archive_responses(run: Run) -> DataFrame:
 def archive_feed(run: Run, feed: str) -> bool:
     """Add the responses of one feed that the archive lacks. False if the input has none of that feed.
 
-    Files are only ever added, so a stop harms nothing and the next run adds the rest. Of the archive,
-    only the numbers and digests of the days in question are read.
+    A response is known by its number and the digest of its bytes, whenever it lands. Of the archive, only
+    these two columns are read, and only near the numbers in question. Files are only ever added, so a stop
+    harms nothing and the next run adds the rest.
     """
-    responses, place = run.inputs.responses(feed), f"{RESPONSE_ARCHIVE}/feed={feed}"
+    responses, key = run.inputs.responses(feed), ["file_id", "sha256"]
     if responses is None:
         return False
-    digest, day = F.sha2("content", 256), local_date("received_at", "UTC")
-    arrived = responses.withColumns({"sha256": digest, "day": day})
-    if run.outputs.exists(place):
-        # One row per calendar day.
-        days = (f"{place}/day={day}" for (day,) in arrived.select("day").distinct().collect())
-        if folders := [run.outputs.path(day) for day in days if run.outputs.exists(day)]:
-            kept = run.spark.read.schema(_ARCHIVED).parquet(*folders)
-            is_kept = (arrived.file_id == kept.file_id) & arrived.sha256.eqNullSafe(kept.sha256)
-            arrived = arrived.join(kept, is_kept, "left_anti")
-    arrived.write.mode("append").partitionBy("day").parquet(run.outputs.path(place))
+    numbers = "min(file_id)", "max(file_id)", "count(*) > count(DISTINCT file_id)"
+    lowest, highest, has_repeats = responses.selectExpr(*numbers).first()
+    arrived = responses.withColumn("sha256", F.sha2("content", 256))
+    if has_repeats:
+        arrived = first_per_key(arrived, key, "received_at")
+    archive = Ledger(run.spark, run.outputs.path(f"{RESPONSE_ARCHIVE}/feed={feed}"), key)
+    archive.add(arrived, lowest or 0, highest or 0, run.label("archive"))
     return True
 
 

@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from crewmap.fleet.quarantine import file_rejects
 from crewmap.fleet.state import Fleet
 from crewmap.functions.times import in_utc, instant
 from crewmap.rules import DEFAULT_RULES, Rules
@@ -86,8 +87,8 @@ class Run:
         return Fleet(Draft(self.store(), "reading"), self.inputs)
 
     def quarantine(self, part: str, rejects: DataFrame) -> DataFrame:
-        """File rejected input in the one quarantine table, separated by feed."""
-        return self.outputs.write("quarantine", part, rejects, "feed")
+        """File rejected input in the one quarantine table, separated by feed, unless it is there."""
+        return file_rejects(rejects, self.outputs.path("quarantine"), part)
 
     def _resolve(self, location: str) -> str:
         return location

@@ -72,11 +72,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and compute named SQL aggregates over the rows on their way."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *map(F.expr, aggregates)))
+    return stored, seen.get
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows on their way to the shared folder."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr("count(*) AS rows")))
-    return stored, seen.get["rows"]
+    stored, seen = materialize_observed(rows, "count(*) AS rows")
+    return stored, seen["rows"]
 
 
 def as_table(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmap import schemas
+from crewmap.fleet.quarantine import telematics_rejects
 from crewmap.fleet.state import Fleet
 from crewmap.functions.times import epoch_micros, in_utc, instant
 from crewmap.layer.requests import write_requests
@@ -172,7 +173,7 @@ class LayerEdits(MapStream):
 
     def hold(self, batch: DataFrame, draft: Draft, part: str) -> int | None:
         reports = Backlog(draft).add(batch)
-        self.quarantine_reports(reports, draft, part)
+        self.run.quarantine(part, telematics_rejects(reports))
         return advance_clocks(reports.withColumn("feed", F.lit("telematics")), draft, "telematics")[0]
 
     def advance(self, fleet: Fleet, due: DataFrame | None, tick: datetime) -> None:

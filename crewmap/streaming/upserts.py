@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from bisect import bisect_left
 from functools import reduce
 from typing import Self
 
@@ -50,28 +49,6 @@ class FleetStream(BatchFold):
     def result(self) -> DataFrame:
         return vehicle_outcomes(self.fleet())
 
-    def quarantine_reports(self, reports: DataFrame, draft: Draft, part: str) -> None:
-        """File rejected reports once, though any of them may be delivered again in a later batch."""
-        note = f"{self.name} highest rejected number"
-        rejects, filed_until = materialize(quarantine.telematics_rejects(reports)), draft.notes.get(note)
-        lowest, highest = rejects.selectExpr("min(source_id)", "max(source_id)").first()
-        if lowest is not None and filed_until is not None and lowest <= filed_until:
-            batches = range(self._first_batch_reaching(note, lowest, draft), draft.position(self.name) + 1)
-            filed = self.run.outputs.read("quarantine", quarantine.QUARANTINE, map(self.part, batches))
-            rejects = materialize(rejects.join(filed, ["feed", "source_id", "pos"], "left_anti"))
-        self.run.quarantine(part, rejects)
-        draft.raise_note(note, highest)
-
-    def _first_batch_reaching(self, note: str, value: int, draft: Draft) -> int:
-        """Bisect the versions for the batch that first raised a note as far as a value."""
-
-        def has_reached(number: int) -> bool:
-            noted = self.store.version(number).notes.get(note) if self.store.has_version(number) else None
-            return noted is not None and noted >= value
-
-        before = bisect_left(range(draft.number), True, key=has_reached) - 1
-        return (self.store.version(before).position(self.name) or 0) if self.store.has_version(before) else 0
-
 
 class TelematicsUpserts(FleetStream):
     """Fold telematics reports into the fleet. Per key the highest ``seq`` wins across batches."""
@@ -83,12 +60,9 @@ class TelematicsUpserts(FleetStream):
         return self.run.inputs.stream("telematics_reports", files_per_batch)
 
     def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
-        def upsert() -> None:
-            feed = StreamedTelematics(self.run, batch)
-            feed.prepare()
-            feed.merge(fleet)
-
-        concurrently(self.run.spark, upsert, lambda: self.quarantine_reports(batch, fleet.draft, part))
+        feed = StreamedTelematics(self.run, batch)
+        feed.prepare()
+        feed.apply(fleet, part)
 
 
 class ContractorUpserts(FleetStream):

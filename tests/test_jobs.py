@@ -17,7 +17,7 @@ from crewmap.layer.requests import request_bodies
 from crewmap.plans import Run, history, ingest, map_sync
 from crewmap.plans.cycle import MinuteFeeds
 from crewmap.queries.fleet import assign_surrogate_ids
-from crewmap.sources.inputs import Inputs, MissingInput
+from crewmap.sources.inputs import FEEDS, Inputs, MissingInput
 from crewmap.storage.database import Database
 from tests.brute_force import feeds as brute_feeds
 from tests.brute_force import fleet, layer, movement, staff
@@ -326,11 +326,28 @@ def test_the_archive_holds_every_field_and_can_be_replayed(spark, new_run, odd_w
     assert rows_of(replayed.orderBy("seq")) == brute_feeds.reports_in_order(odd_world.tables)
 
 
-def test_checking_the_feeds_twice_files_nothing_twice(new_run, odd_world, tmp_path):
-    run = new_run(odd_world.folder)
-    counts = [ingest.check_feeds(run).count() for _ in range(2)]
-    assert run.outputs.read("quarantine", QUARANTINE).count() == counts[0] == counts[1]
-    assert len(list(tmp_path.glob("output/quarantine/run=*/feed=*"))) == 4
+def test_reruns_other_jobs_and_overlapping_input_file_no_reject_twice(spark, new_run, odd_world, tmp_path):
+    some = World.write(tmp_path / "some", **{name: odd_world.tables[name][::2] for name in FEEDS.values()})
+    ingest.check_feeds(new_run(some.folder))
+    ingest.refresh_availability(new_run(odd_world.folder))
+    ingest.check_feeds(new_run(odd_world.folder))
+    files, expected = set(tmp_path.glob("output/**")), brute_feeds.quarantine_bad_rows(odd_world.tables)
+
+    assert_same_rows(ingest.check_feeds(new_run(odd_world.folder, LATER)).drop("raw"), expected)
+    assert set(tmp_path.glob("output/**")) == files
+    whole_table = spark.read.parquet(f"{tmp_path}/output/quarantine")
+    assert_same_rows(whole_table.select("feed", "source_id", "pos", "reason"), expected)
+    assert len(list(tmp_path.glob("output/quarantine/feed=*"))) == 4
+
+
+def test_a_response_that_lands_again_on_another_day_is_archived_once(new_run, tmp_path):
+    loads = [{"7_20241027T120000Z": "[]"}, {"7_20241028T120000Z": "[]", "8": "[1]", "8_again": "[1]"}]
+    for load, files in enumerate([*loads, {"7": "[]"}, {"8": "[2]"}]):
+        (tmp_path / f"{load}/contractor_payloads").mkdir(parents=True)
+        for name, body in files.items():
+            (tmp_path / f"{load}/contractor_payloads/{name}.json").write_text(body)
+        archived = history.archive_responses(new_run(tmp_path / str(load)))
+    assert sorted(values(archived, "file_id", "content")) == [(7, b"[]"), (8, b"[1]"), (8, b"[2]")]
 
 
 def test_the_database_gets_every_column_once(spark, new_run, odd_world):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from crewmap.queries.layer import driver_map_points
 from crewmap.session import shared_folder
 from crewmap.storage.database import Database
+from crewmap.storage.ledger import Ledger
 from crewmap.storage.versions import ConcurrentUpdate, Draft, VersionStore
 from crewmap.streaming.base import Backlog
 from tests.support import frame, values
@@ -56,6 +57,18 @@ def test_the_newest_version_is_found_without_a_listing_unless_the_hint_is_broken
     assert Draft(store, "run").publish().number == store.latest_number() == 4
 
 
+def test_a_ledger_holds_each_key_once_and_compares_a_load_with_its_neighbours_only(spark, tmp_path):
+    ledger, far, ends = Ledger(spark, tmp_path, ["id", "tag"]), 10**12, (-(2**63), 2**63 - 1)
+    loads = [(5, 6), (far, far + 1), (2 * far,), (6, 7), (7, 300), (300,), (*ends, far), ends[:1], (far,)]
+    for turn, ids in enumerate(loads):
+        rows = frame(spark, "id BIGINT, tag STRING", *((number, None) for number in ids))
+        ledger.add(rows, min(ids), max(ids), f"load{turn}")
+    filed = values(spark.read.parquet(str(tmp_path)), "id")
+    assert sorted(filed) == sorted({number for ids in loads for number in ids})
+    assert len(list(tmp_path.glob("*/ids=*"))) == 5
+    assert len(ledger.folders_near(2 * far, 2 * far + 1)) == 2
+
+
 def test_a_waiting_row_is_written_once(spark, store):
     for batch in range(4):
         rows = spark.range(100).selectExpr(f"timestamp_micros(id + {100 * batch}) AS polled_at")
