@@ -4,21 +4,31 @@ Besides their business columns both tables have three about their writers. ``act
 that wrote the table did to the row, and starts afresh in the next run. The other two are the memory of
 the streams, which every writer carries along: ``report_seq``, the telematics report that a stream last
 took the row from, and ``stream_actions``, where a stream's ``action`` waits while others write.
+
+Both tables lie in buckets by their merge key. A load reads and rewrites only those that its keys fall
+into, so the rows of one version have different writers, and each is stored with its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+from copy import copy
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmap import schemas
+from crewmap.session import concurrently
 from crewmap.sources.inputs import Inputs
+from crewmap.storage.buckets import BucketedTable
 from crewmap.storage.outputs import empty_table
-from crewmap.storage.versions import Draft
+from crewmap.storage.versions import Draft, Version, VersionStore
 
 RUN_COLUMNS = ("report_seq", "stream_actions", "action")
 
-_TABLES = ("drivers", "vehicles")
+# The tables and their merge keys.
+_TABLES = {"drivers": "external_id", "vehicles": "asset_id"}
 _HIGHEST_ID_NOTES = {"driver_id": "highest driver id", "vehicle_id": "highest vehicle id"}
 _STREAMS_NOTE = "highest ids when each stream began"
 
@@ -55,6 +65,27 @@ def highest_ids(drivers: DataFrame, vehicles: DataFrame) -> tuple[int, int]:
     return tuple(ids.selectExpr("greatest(max(driver_id), 0)", "greatest(max(vehicle_id), 0)").first())
 
 
+class FleetStore(VersionStore):
+    """The versions of the fleet. In each, ``action`` tells what that version's own run has done."""
+
+    def present(self, version: Version, name: str, stored: DataFrame) -> DataFrame:
+        if name not in _TABLES:
+            return stored
+        reader, streams = version.run, version.notes.get(_STREAMS_NOTE, {})
+        writer = "writer" if version.tables[name].buckets else f"'{version.tables[name].run}'"
+        afresh, columns = "'kept'", {}
+        if reader in streams:
+            id_column = f"{name.removesuffix('s')}_id"
+            remembered = f"coalesce(stream_actions['{reader}'], 'kept')"
+            afresh = f"IF({id_column} > {streams[reader][id_column]}, 'inserted', {remembered})"
+        if others := ", ".join(f"'{stream}'" for stream in streams if stream != reader):
+            rest = f"map_filter(coalesce(stream_actions, map()), (stream, done) -> stream != {writer})"
+            put_aside = f"map_concat({rest}, map({writer}, action))"
+            columns["stream_actions"] = f"IF({writer} IN ({others}), {put_aside}, stream_actions)"
+        columns["action"] = f"IF({writer} = '{reader}', action, {afresh})"
+        return stored.withColumns({column: F.expr(value) for column, value in columns.items()}).drop("writer")
+
+
 class Fleet:
     """Drivers and vehicles inside a draft version.
 
@@ -65,6 +96,7 @@ class Fleet:
 
     def __init__(self, draft: Draft, seed: Inputs | None) -> None:
         self.draft = draft
+        self._buckets: dict[str, list[int] | None] = dict.fromkeys(_TABLES)
         if seed is None and "drivers" in draft:
             self.used_ids()
             for name in _TABLES:
@@ -85,6 +117,22 @@ class Fleet:
         """The vehicles as the run has left them so far."""
         return self["vehicles"]
 
+    def holding(self, people: Sequence[DataFrame] = (), assets: Sequence[DataFrame] = ()) -> Fleet:
+        """A part of the fleet with every row that has an ``external_id`` or ``asset_id`` of the given ones.
+
+        Nothing else is read through it, and what is written through it replaces that part alone.
+        """
+
+        def reached(name: str, changes: Sequence[DataFrame]) -> list[int] | None:
+            keys = [rows.select(_TABLES[name]) for rows in changes]
+            return self._table(name).reached_by(reduce(DataFrame.union, keys)) if keys else None
+
+        if not self._has_noted_ids():
+            return self
+        part, finders = copy(self), (partial(reached, *pair) for pair in zip(_TABLES, (people, assets)))
+        part._buckets = dict(zip(_TABLES, concurrently(self.draft.store.spark, *finders)))
+        return part
+
     def write_drivers(self, drivers: DataFrame) -> None:
         """Replace the drivers of the draft."""
         self._write("drivers", drivers)
@@ -95,19 +143,16 @@ class Fleet:
 
     def complete(self) -> None:
         """Copy in a seed table that the run did not change, so that every version has both."""
-        for name in _TABLES:
-            if name not in self.draft:
-                self._write(name, self[name])
+        missing = (name for name in _TABLES if name not in self.draft)
+        concurrently(self.draft.store.spark, *(partial(self._write, name, self[name]) for name in missing))
 
     def used_ids(self) -> tuple[int, int]:
         """The highest driver id and vehicle id that this or any earlier version has known.
 
         Every write notes them, so only seed tables have to be scanned.
         """
-        notes = _HIGHEST_ID_NOTES.values()
-        is_noted = all(name in self.draft for name in _TABLES) and self.draft.notes.keys() >= set(notes)
-        found = (0, 0) if is_noted else highest_ids(self.drivers, self.vehicles)
-        return tuple(map(self.draft.raise_note, notes, found))
+        found = (0, 0) if self._has_noted_ids() else highest_ids(self.drivers, self.vehicles)
+        return tuple(map(self.draft.raise_note, _HIGHEST_ID_NOTES.values(), found))
 
     def begin_stream(self) -> None:
         """Make the draft's run a stream, whose actions add up over its batches whoever writes between."""
@@ -118,22 +163,19 @@ class Fleet:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.draft:
             return untouched(self._starting[name])
-        table, reader, writer = self.draft[name], self.draft.run, self.draft.tables[name].run
-        if reader == writer:
-            return table
-        streams, columns = self.draft.notes.get(_STREAMS_NOTE, {}), {"action": "'kept'"}
-        if writer in streams:
-            others = f"map_filter(coalesce(stream_actions, map()), (stream, done) -> stream != '{writer}')"
-            columns["stream_actions"] = f"map_concat({others}, map('{writer}', action))"
-        if reader in streams:
-            id_column = f"{name.removesuffix('s')}_id"
-            remembered = f"coalesce(stream_actions['{reader}'], 'kept')"
-            columns["action"] = f"IF({id_column} > {streams[reader][id_column]}, 'inserted', {remembered})"
-        return table.withColumns({column: F.expr(value) for column, value in columns.items()})
+        return self.draft.read(name, self._buckets[name])
+
+    def _has_noted_ids(self) -> bool:
+        draft = self.draft
+        return draft.tables.keys() >= _TABLES.keys() and draft.notes.keys() >= set(_HIGHEST_ID_NOTES.values())
+
+    def _table(self, name: str) -> BucketedTable:
+        return BucketedTable(self.draft, name, _TABLES[name])
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        seen = Observation()
+        if self._buckets[name] == []:
+            return
         highest = (F.max(column).alias(column) for column in _HIGHEST_ID_NOTES if column in rows.columns)
-        self.draft.write(name, rows.observe(seen, *highest))
-        for column, value in seen.get.items():
+        signed = rows.withColumn("writer", F.lit(self.draft.run))
+        for column, value in self._table(name).write(signed, self._buckets[name], *highest).items():
             self.draft.raise_note(_HIGHEST_ID_NOTES[column], value)

@@ -174,6 +174,11 @@ def _latest_per_unit(entries: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(records, "serial_no", ["payload_id", "pos"]).drop("payload_id", "pos")
 
 
+def carriers(vehicles: DataFrame, entries: DataFrame) -> DataFrame:
+    """The vehicles that carry a tracking unit which the availability feed speaks of."""
+    return vehicles.join(unit_records(entries).select("serial_no").distinct(), "serial_no", "semi")
+
+
 def merge_availability(vehicles: DataFrame, entries: DataFrame) -> DataFrame:
     """Set the status of the vehicles that carry each tracking unit. No vehicle is added."""
     return update(vehicles, _latest_per_unit(entries, "status"), "serial_no")

@@ -46,6 +46,10 @@ class Step(ABC):
 class Upsert(Step):
     """A feed that brings drivers, and vehicles that link to them."""
 
+    def reach(self, fleet: Fleet) -> Fleet:
+        """A part of the fleet with all that the feed can change or link to."""
+        return fleet.holding([self.rows], [self.rows])
+
     @abstractmethod
     def merge_drivers(self, fleet: Fleet, ids_above: int) -> DataFrame:
         """The fleet's drivers after the feed."""
@@ -61,12 +65,14 @@ class Upsert(Step):
     def merge(self, fleet: Fleet) -> None:
         """Write the drivers, and then the vehicles that link to them."""
         driver_id, vehicle_id = fleet.used_ids()
+        fleet = self.reach(fleet)
         fleet.write_drivers(self.merge_drivers(fleet, driver_id))
         fleet.write_vehicles(self.merge_vehicles(fleet, vehicle_id))
 
     def merge_only_drivers(self, fleet: Fleet) -> None:
         """Write the drivers and leave the vehicles as they are."""
         driver_id, _ = fleet.used_ids()
+        fleet = self.reach(fleet)
         fleet.write_drivers(self.merge_drivers(fleet, driver_id))
 
     def apply(self, fleet: Fleet, part: str) -> None:
@@ -102,6 +108,9 @@ class Telematics(Upsert):
             self.run.spark, lambda: materialize(self.people), lambda: materialize(self.assets)
         )
 
+    def reach(self, fleet: Fleet) -> Fleet:
+        return fleet.holding([self.people], [self.assets])
+
     def merge_drivers(self, fleet: Fleet, ids_above: int) -> DataFrame:
         return drivers.merge_telematics_drivers(
             fleet.drivers, self.people, self.now, ids_above, self.run.rules, self.streamed
@@ -152,6 +161,10 @@ class Roster(Upsert):
     def read(self) -> DataFrame:
         return self.run.inputs.roster_entries()
 
+    def reach(self, fleet: Fleet) -> Fleet:
+        keys = self.rows.selectExpr("phone AS external_id", "phone AS asset_id")
+        return fleet.holding([keys], [keys])
+
     def merge_drivers(self, fleet: Fleet, ids_above: int) -> DataFrame:
         return drivers.merge_roster_drivers(fleet.drivers, self.rows, self.now, ids_above, self.run.rules)
 
@@ -172,6 +185,7 @@ class Availability(Step):
         return self.run.inputs.availability_entries()
 
     def apply(self, fleet: Fleet, part: str) -> None:
+        fleet = fleet.holding(assets=[vehicles.carriers(fleet.vehicles, self.rows)])
         before = fleet.vehicles
         changed = vehicles.status_differences(before, self.rows)
         concurrently(

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from crewmap.fleet import repair
 from crewmap.fleet.quarantine import availability_rejects, telematics_rejects
 from crewmap.fleet.state import RUN_COLUMNS, Fleet
-from crewmap.fleet.vehicles import merge_unit_positions
+from crewmap.fleet.vehicles import carriers, merge_unit_positions
 from crewmap.plans.feeds import Availability, Contractor, Enrichment, Roster, Step, Telematics, Upsert
 from crewmap.plans.run import Run
 from crewmap.session import concurrently, materialize, spread
 from crewmap.sources.inputs import FEEDS
 from crewmap.sources.telematics import flatten_reports, parse_telematics
 from crewmap.storage.database import Database
+from crewmap.storage.retention import Retention, expire, unneeded
 from crewmap.storage.versions import Version
 
 
@@ -82,11 +83,24 @@ def ingest_drivers(run: Run, feed: type[Upsert]) -> Version:
 def update_positions(run: Run) -> Version:
     """Take positions from the availability feed, for when the telematics feed is down."""
     entries = run.inputs.availability_entries()
-    return run.update_fleet(
-        "unit-positions",
-        lambda fleet: fleet.write_vehicles(merge_unit_positions(fleet.vehicles, entries, run.now)),
-        "availability_payloads",
-    )
+
+    def change(fleet: Fleet) -> None:
+        fleet = fleet.holding(assets=[carriers(fleet.vehicles, entries)])
+        fleet.write_vehicles(merge_unit_positions(fleet.vehicles, entries, run.now))
+
+    return run.update_fleet("unit-positions", change, "availability_payloads")
+
+
+def expire_state(run: Run, retention: Retention, store: str = "fleet") -> list[int]:
+    """Remove all but the newest and the pinned versions of the state, and return those that remain.
+
+    What the run has written itself is deleted at once. The paths that earlier runs have written and no
+    version needs any more are listed, one per line, in a file under ``unneeded_state`` in the output.
+    """
+    remaining = expire(run.store(store), retention)
+    listing = "".join(f"{path}\n" for path in unneeded(run.store(store)))
+    run.outputs.write_text(f"unneeded_state/{store}/{run.label('expiry')}.txt", listing)
+    return remaining
 
 
 def repair_state(run: Run) -> DataFrame:

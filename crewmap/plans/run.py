@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crewmap.fleet.quarantine import file_rejects
-from crewmap.fleet.state import Fleet
+from crewmap.fleet.state import Fleet, FleetStore
 from crewmap.functions.times import in_utc, instant
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.sources.inputs import Inputs
@@ -40,6 +40,7 @@ class Run:
         self._locations = str(state_location).rstrip("/"), str(output_location)
         self.time = in_utc(time)
         self.rules = rules
+        self._stores: dict[str, VersionStore] = {}
 
     @cached_property
     def state_location(self) -> str:
@@ -63,7 +64,10 @@ class Run:
 
     def store(self, name: str = "fleet") -> VersionStore:
         """One of the versioned sets of tables in the state location."""
-        return VersionStore(self.spark, f"{self.state_location}/{name}")
+        if name not in self._stores:
+            kind = FleetStore if name == "fleet" else VersionStore
+            self._stores[name] = kind(self.spark, f"{self.state_location}/{name}")
+        return self._stores[name]
 
     def update(self, store: str, job: str, change: Callable[[Draft], None], *datasets: str) -> Version:
         """Publish what a job makes of the fleet and some datasets as a new version of another store."""

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.analytics import audits
 from crewmap.fleet.outcomes import driver_outcomes, new_keys, vehicle_differences, vehicle_outcomes
+from crewmap.functions.times import instant
 from crewmap.layer.points import map_points
+from crewmap.operators.keyed import look_up
 from crewmap.plans import ingest
 from crewmap.plans.feeds import Contractor, Roster, Telematics
 from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
 from crewmap.staff.matching import match_employees
 from crewmap.storage.database import Database
+from crewmap.storage.retention import Retention
 
 
 def ingest_telematics(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
@@ -110,6 +115,33 @@ def diff_state_versions(spark: SparkSession, folder: str, setup: Setup = DEFAULT
     return vehicle_differences(older["vehicles"], newer["vehicles"])
 
 
+def expire_state_versions(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """The vehicles of the versions that remain when four loads of reports are followed by a removal.
+
+    Version 0 is the stored fleet. The loads are cut at the last three midnights, in UTC, up to the run
+    time. The newest two versions are kept, and that of the first load is pinned.
+    """
+    run = trial_run(spark, folder, setup)
+    reports = run.inputs["telematics_reports"]
+    midnight = run.time.replace(hour=0, minute=0, second=0, microsecond=0)
+    cuts = [instant(midnight - timedelta(days=back)) for back in range(3)]
+    load_of_report = sum((reports["polled_at"] >= cut).cast("int") for cut in cuts)
+    first = ingest.adopt_state(run).number
+    for load in range(len(cuts) + 1):
+        ingest.apply_steps(run, f"load{load}", Telematics(run, reports.where(load_of_report == load)))
+    stored = run.inputs["vehicles"].selectExpr("vehicle_id", "vehicle_id AS stored_id")
+
+    def vehicles_of(number: int) -> DataFrame:
+        version = run.store().version(number)
+        drivers = version["drivers"].selectExpr("driver_id", "external_id driver_key", "name driver_name")
+        own = "asset_id", "serial_no", "status", "latitude", "longitude", "last_updated"
+        linked = look_up(version["vehicles"].join(stored, "vehicle_id", "left"), drivers, "driver_id")
+        return linked.selectExpr(f"{number - first} version", "stored_id", *own, "driver_key", "driver_name")
+
+    remaining = ingest.expire_state(run, Retention(keep=2, pinned=[first + 1]))
+    return reduce(DataFrame.union, map(vehicles_of, remaining))
+
+
 def sync_state_database(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each vehicle with its driver, as read back from the database that both were copied to.
 

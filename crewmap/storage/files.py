@@ -66,6 +66,10 @@ class Folder:
                 else:
                     yield File(text, status.getModificationTime(), status.getLen())
 
+    def size(self, name: str) -> int:
+        """The number of bytes at or under a name."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -90,10 +94,19 @@ class Folder:
         """Make a new file appear with all its content at once; it must not exist yet."""
         hidden = f"_pending/{uuid.uuid4().hex}"
         self.write_text(hidden, text)
+        self.reveal(hidden, name)
+
+    def reveal(self, hidden: str, name: str) -> None:
+        """Give a finished file or folder the name that readers look for, which must not be taken."""
         target = self._locate(name)
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._locate(hidden), target):
             raise FileExistsError(self.path(name))
 
+    def delete(self, name: str) -> None:
+        """Delete a file or folder. This is only for what the current run has made itself."""
+        if not self._files.delete(self._locate(name), True) and self.exists(name):
+            raise OSError(f"Could not delete {self.path(name)}.")
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

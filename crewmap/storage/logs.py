@@ -3,55 +3,75 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewmap.storage.outputs import empty_table
 from crewmap.storage.versions import Version
 
+_NOTE = "log of "
+
+# Once there are so many parts of under so many bytes, ``gather`` makes one of them.
+_SMALL_PARTS, _SMALL_BYTES = 32, 32 << 20
+
 
 class Part(NamedTuple):
-    """A folder of rows, and the range of the number that the log is searched by, such as a time."""
+    """A folder of rows, the range of the number that the log is searched by, and its bytes if known."""
 
     folder: str
     low: int
     high: int
+    size: int = 0
 
 
 class Log:
-    """The parts of one table, listed in a version's notes. Only a draft's log can be changed."""
+    """The parts of one table, listed in a version's notes. Only a draft's log can be changed.
+
+    With a declared ``schema`` it can be read before anything has been added.
+    """
+
+    def __init__(self, version: Version, name: str, schema: str | None = None) -> None:
+        self._version, self._name, self._declared = version, name, schema
+        self._note = version.notes.setdefault(f"{_NOTE}{name}", {"schema": None, "parts": []})
 
-    def __init__(self, version: Version, name: str) -> None:
-        self._version, self._name = version, name
-        self._note = version.notes.setdefault(f"log of {name}", {"schema": None, "parts": []})
+    @classmethod
+    def all_of(cls, version: Version) -> Iterator[Log]:
+        """Every log that a version has."""
+        return (cls(version, note.removeprefix(_NOTE)) for note in version.notes if note.startswith(_NOTE))
 
     def parts(self, low: float = -math.inf, high: float = math.inf) -> list[Part]:
         """The parts that reach into a closed range."""
-        listed = map(Part._make, self._note["parts"])
+        listed = (Part(*part) for part in self._note["parts"])
         return [part for part in listed if part.low <= high and low <= part.high]
 
-    def read(self, parts: Iterable[Part]) -> DataFrame:
-        """All rows of some parts. The log must have been added to before, if only an empty table."""
-        if self._note["schema"] is None:
+    def reached_by(self, rows: DataFrame, number: str) -> list[Part]:
+        """The parts whose range holds the value that any of the rows has in a column."""
+        if not (parts := self.parts()):
+            return []
+        ranges = ", ".join(f"struct({at} at, {p.low}L low, {p.high}L high)" for at, p in enumerate(parts))
+        holding = f"explode(filter(array({ranges}), part -> {number} BETWEEN part.low AND part.high).at)"
+        (places,) = rows.select(number).distinct().selectExpr(holding).select(F.collect_set("col")).first()
+        return [parts[at] for at in sorted(places)]
+
+    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """All rows of some parts, or else of all."""
+        stored = self._note["schema"]
+        if not stored and not self._declared:
             raise FileNotFoundError(f"There are no {self._name} in {self._version.store.folder.root} yet.")
-        store, schema = self._version.store, StructType.fromJson(self._note["schema"])
-        folders = [store.folder.path(part.folder) for part in parts]
-        if not folders:
-            return empty_table(store.spark, schema)
-        return store.spark.read.schema(schema).parquet(*folders)
+        folders = [part.folder for part in (self.parts() if parts is None else parts)]
+        return self._version.read_folders(folders, self._declared or StructType.fromJson(stored))
 
     def append(self, rows: DataFrame, number: str) -> DataFrame:
         """Write rows as one part, whose range is that of an SQL expression, and return them as stored."""
-        folder = self._version.new_folder(self._name)
-        path = self._version.store.folder.path(folder)
-        rows.write.parquet(path)
-        stored = self._version.store.spark.read.schema(rows.schema).parquet(path)
-        low, high = stored.selectExpr(f"min({number})", f"max({number})").first()
-        self.add([] if low is None else [Part(folder, low, high)], rows.schema)
-        return stored
+        folder, files, seen = self._version.new_folder(self._name), self._version.store.folder, Observation()
+        bounds = F.expr(f"min({number}) AS low"), F.expr(f"max({number}) AS high")
+        rows.observe(seen, *bounds).write.parquet(files.path(folder))
+        part = Part(folder, size=files.size(folder), **seen.get)
+        self.add([] if part.low is None else [part], rows.schema)
+        return self._version.read_folders([folder], rows.schema)
 
     def add(self, parts: Iterable[Part], schema: StructType) -> None:
         """List parts that have already been written."""
@@ -61,3 +81,17 @@ class Log:
         """Stop listing some parts. Their files stay, for the versions that still list them."""
         dropped = set(parts)
         self._note["parts"] = [part for part in self.parts() if part not in dropped]
+
+    def discard(self, keys: DataFrame, number: str) -> None:
+        """Leave out the rows that equal some keys, by rewriting just the parts that their number reaches."""
+        if reached := self.reached_by(keys, number):
+            rows = self.read(reached)
+            self.drop(reached)
+            self.append(rows.join(keys, keys.columns, "anti").select(rows.columns), number)
+
+    def gather(self, number: str) -> None:
+        """Rewrite the small parts as one if there are many, so that the list follows bytes, not loads."""
+        small = [part for part in self.parts() if part.size < _SMALL_BYTES]
+        if len(small) >= _SMALL_PARTS:
+            self.drop(small)
+            self.append(self.read(small), number)

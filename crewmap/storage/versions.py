@@ -2,7 +2,8 @@
 
 Tables are written to new folders under ``tables/``. They become visible when a small manifest that
 names them appears under ``versions/``. Nothing is changed in place, so readers never see half of an
-update, older versions stay readable, and a run that stops leaves only folders that nobody reads.
+update, older versions stay readable until they are removed, and a run that stops leaves only folders
+that nobody reads.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crewmap.storage.files import Folder
+from crewmap.storage.outputs import empty_table
 
 _log = logging.getLogger(__name__)
 
@@ -31,13 +33,49 @@ class ConcurrentUpdate(RuntimeError):
     """Another writer published a version after this one had read its own starting point."""
 
 
+class RemovedVersion(FileNotFoundError):
+    """A version has been removed, whether or not its files are still there."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table lies, its schema as JSON, and the run that wrote it."""
+    """Where a table was last written, its schema as JSON, and the run that wrote it.
+
+    A table with ``buckets`` names for each the folder that holds it, or '' if it has no rows.
+    """
 
     folder: str
     schema: dict[str, Any]
     run: str
+    buckets: list[str] = field(default_factory=list)
+
+    def folders(self, buckets: Iterable[int] | None = None) -> list[str]:
+        """The folders with the files of some buckets, or else of the whole table."""
+        if not self.buckets:
+            return [self.folder]
+        chosen = range(len(self.buckets)) if buckets is None else buckets
+        return [f"{self.buckets[bucket]}/bucket={bucket}" for bucket in chosen if self.buckets[bucket]]
+
+
+@dataclass(frozen=True)
+class Remaining:
+    """The versions left after so many removals: all from the ``oldest`` on, and some ``pinned`` before it."""
+
+    oldest: int = 1
+    pinned: list[int] = field(default_factory=list)
+    removals: int = 0
+
+    def __contains__(self, number: int) -> bool:
+        return number >= self.oldest or number in self.pinned
+
+    @property
+    def record(self) -> str:
+        """The name of the file that says so."""
+        return f"removals/{self.removals:012d}.json"
+
+    def numbers(self, latest: int) -> list[int]:
+        """Their numbers in order."""
+        return [*self.pinned, *range(self.oldest, latest + 1)]
 
 
 class Version:
@@ -50,15 +88,35 @@ class Version:
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict[str, Any] = {}
         if number:
-            self._load(_manifest_name(number))
+            self._load(self.manifest)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    @property
+    def manifest(self) -> str:
+        """The name of the file that describes the version."""
+        return _manifest_name(self.number)
+
+    def read(self, name: str, buckets: Iterable[int] | None = None) -> DataFrame:
+        """A table, or only some of its buckets, as the version's run sees it."""
+        return self.store.present(self, name, self.stored(name, buckets))
+
+    def stored(self, name: str, buckets: Iterable[int] | None = None) -> DataFrame:
+        """A table, or only some of its buckets, just as it lies in its files."""
         table = self.tables[name]
-        reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
-        return reader.parquet(self.store.folder.path(table.folder))
+        return self.read_folders(table.folders(buckets), StructType.fromJson(table.schema))
+
+    def read_folders(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        """The rows in some folders of this version. Whatever the session says, a missing file is an error."""
+        self.store.require(self.number)
+        if not folders:
+            return empty_table(self.store.spark, schema)
+        reader = self.store.spark.read.schema(schema).option("ignoreMissingFiles", "false")
+        return reader.parquet(*map(self.store.folder.path, folders))
 
     def plus(self, name: str, rows: DataFrame) -> DataFrame:
         """The given rows together with those of a table, if the version has it."""
@@ -83,7 +141,9 @@ class Draft(Version):
 
     def new_folder(self, name: str) -> str:
         """An unused folder for a table's files, relative to the store."""
-        return f"tables/{name}/{self.number + 1:012d}-{uuid.uuid4().hex[:12]}"
+        folder = f"tables/{name}/{self.number + 1:012d}-{uuid.uuid4().hex[:12]}"
+        self.store.made.add(folder)
+        return folder
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a table. Later steps read the written copy, which keeps their plans short."""
@@ -111,9 +171,10 @@ class Draft(Version):
     def publish(self) -> Version:
         """Make all tables of the draft visible at once."""
         try:
+            self.store.require(self.number + 1)
             self._save(_manifest_name(self.number + 1))
-        except FileExistsError as taken:
-            raise ConcurrentUpdate(f"Another run has published {taken}.") from taken
+        except (FileExistsError, RemovedVersion) as taken:
+            raise ConcurrentUpdate(f"Another run has published version {self.number + 1}.") from taken
         with suppress(Py4JJavaError):
             self.store.folder.write_text(_LATEST_HINT, str(self.number + 1))
         _log.info("%s published version %d of %s.", self.run, self.number + 1, self.store.folder.root)
@@ -126,14 +187,38 @@ class Draft(Version):
         tables = {name: asdict(table) for name, table in self.tables.items()}
         manifest = json.dumps({"run": self.run, "notes": self.notes, "tables": tables})
         self.store.folder.create_text(manifest_name, manifest)
+        self.store.made.add(manifest_name)
 
 
 class VersionStore:
-    """All versions under one location. Version 0 is the empty one before the first."""
+    """All versions under one location. Version 0 is the empty one before the first.
+
+    ``made`` names the files and folders that have been made through this very object.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.made: set[str] = set()
+
+    def present(self, version: Version, name: str, stored: DataFrame) -> DataFrame:
+        """What the readers of a version get of a table's stored rows. Here, the rows themselves."""
+        return stored
+
+    def remaining(self) -> Remaining:
+        """Which versions have not been removed."""
+        record = self.folder.exists("removals") and self.folder.last_match("removals/*.json")
+        return Remaining(**json.loads(self.folder.read_text(f"removals/{record}"))) if record else Remaining()
+
+    def restrict_to(self, remaining: Remaining) -> None:
+        """Refuse all other versions from now on."""
+        self.folder.create_text(remaining.record, json.dumps(asdict(remaining)))
+        self.made.add(remaining.record)
+
+    def require(self, number: int) -> None:
+        """Raise ``RemovedVersion`` if a version has been removed."""
+        if number and number not in self.remaining():
+            raise RemovedVersion(f"Version {number} of {self.folder.root} has been removed.")
 
     def latest_number(self) -> int:
         """The number of the newest version.
@@ -144,20 +229,18 @@ class VersionStore:
             number = int(self.folder.read_text(_LATEST_HINT)) if self.folder.exists("versions") else 0
         except (Py4JJavaError, ValueError):
             number = int((self.folder.last_match("versions/*.json") or "0").removesuffix(".json"))
-        while self.has_version(number + 1):
+        number = max(number, self.remaining().oldest - 1)
+        while self.folder.exists(_manifest_name(number + 1)):
             number += 1
         return number
 
-    def has_version(self, number: int) -> bool:
-        """Whether a version has been published and not expired since."""
-        return self.folder.exists(_manifest_name(number))
-
     def latest(self) -> Version:
         """The newest version."""
         return self.version(self.latest_number())
 
     def version(self, number: int) -> Version:
         """An earlier or the newest version."""
+        self.require(number)
         return Version(self, number)
 
     def update(self, writer: str, position: int, change: Callable[[Draft], None]) -> Version:
@@ -181,12 +264,13 @@ class VersionStore:
         """Apply a change unless a run of this name ever has, and return the version that it made.
 
         Before publishing, a run claims the version's number under its own name. So its version is
-        found again by one lookup, however many others have followed.
+        found again by one lookup, however many others have followed. If that version has been removed,
+        the run is refused rather than applied a second time.
         """
 
-        def already_done(_: Draft) -> Version | None:
+        def already_done(draft: Draft) -> Version | None:
             claimed = int(self.folder.last_match(f"runs/{run}/*") or 0)
-            version = self.version(claimed if self.has_version(claimed) else 0)
+            version = self.version(claimed if claimed <= draft.number else 0)
             return version if version.run == run else None
 
         def change_and_claim(draft: Draft) -> None:

@@ -17,6 +17,7 @@ from crewmap.plans.run import Run
 from crewmap.sources.inputs import FEEDS
 from crewmap.sources.payloads import empty_files, numbered
 from crewmap.storage.logs import Log
+from crewmap.storage.retention import Retention, expire
 from crewmap.storage.versions import Draft, VersionStore
 from crewmap.streaming.arrivals import files_of_batch
 
@@ -37,6 +38,12 @@ class BatchFold(ABC):
     def __init__(self, run: Run) -> None:
         self.run = run
         self.store = self.open_store()
+        self.retention: Retention | None = None
+
+    def keeping(self, retention: Retention | None) -> Self:
+        """Remove old versions whenever the stream publishes one, and delete what it had written for them."""
+        self.retention = retention
+        return self
 
     def open_store(self) -> VersionStore:
         """Where the job carries its tables from batch to batch."""
@@ -90,10 +97,12 @@ class BatchFold(ABC):
                 self._quarantine_empty_files(feed, source, number)
 
         self.store.update(self.name, number, change)
+        self._expire()
 
     def between_batches(self, change: Callable[[Draft], None]) -> None:
         """Publish a change that no batch has caused."""
         self.store.apply(self.name, change)
+        self._expire()
 
     def part(self, batch_number: int) -> str:
         """The name under which a batch files its output."""
@@ -110,6 +119,10 @@ class BatchFold(ABC):
         parts = self.run.outputs.read(self.name, schema.format(seq_type=self.run.inputs.seq_type))
         return parts.where(f"run = 'open' OR run BETWEEN '{self.name}-' AND '{last}'").drop("run")
 
+    def _expire(self) -> None:
+        if self.retention:
+            expire(self.store, self.retention)
+
     @property
     def _checkpoint(self) -> str:
         return f"{self.run.state_location}/checkpoints/{self.name}/batches"

@@ -13,7 +13,7 @@ from crewmap.analytics.activity import status_changes
 from crewmap.fleet import interleaved, quarantine
 from crewmap.fleet.outcomes import vehicle_outcomes, vehicles_with_drivers
 from crewmap.fleet.state import Fleet
-from crewmap.fleet.vehicles import merge_availability
+from crewmap.fleet.vehicles import carriers, merge_availability
 from crewmap.plans.feeds import Contractor, StreamedTelematics
 from crewmap.plans.run import Run
 from crewmap.session import concurrently, materialize, spread
@@ -96,7 +96,9 @@ class StatusChanges(FleetStream):
         return self.run.inputs.stream("availability_payloads", files_per_batch)
 
     def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
-        entries, before = materialize(parse_availability(spread(batch))), fleet.vehicles
+        entries = materialize(parse_availability(spread(batch)))
+        fleet = fleet.holding(assets=[carriers(fleet.vehicles, entries)])
+        before = fleet.vehicles
         concurrently(
             self.run.spark,
             lambda: self.run.outputs.write(self.name, part, status_changes(before, entries)),
@@ -164,8 +166,9 @@ def merge_in_poll_order(run: Run, rows: DataFrame, fleet: Fleet, part: str) -> N
         lambda: materialize(parse_contractor(spread(by_feed["contractor"]), rules)),
         fleet.used_ids,
     )
-    before = fleet.drivers
     sightings = materialize(interleaved.driver_sightings(reported_drivers(reports), contractor, rules))
+    fleet = fleet.holding([sightings], [reports, contractor, carriers(fleet.vehicles, availability)])
+    before = fleet.drivers
     fleet.write_drivers(interleaved.merge_sightings(before, sightings, driver_id))
     linked = interleaved.link_contractor_records(contractor, sightings, before, fleet.drivers, rules)
     linked = materialize(linked)

@@ -171,3 +171,13 @@ def repair_state_tables(tables):
         action = "kept" if link == vehicle["driver_id"] else "unlinked" if link is None else "relinked"
         rows.append(("vehicle", own, kept, *((link, action) if kept == own else (None, "merged"))))
     return [dict(zip(("entity", "row_id", "kept_id", "driver_id", "action"), row)) for row in rows]
+
+
+def expire_state_versions(tables):
+    state, rows = State(tables), []
+    for version in (1, 2, 3, 4):
+        for report in feeds.reports_in_order(tables):
+            if version == min(max((report["polled_at"].date() - NOW.date()).days + 4, 1), 4):
+                state.take_report(report)
+        rows += [{**row, "version": version} for row in state.vehicle_rows() if version != 2]
+    return rows
