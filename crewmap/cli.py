@@ -11,12 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from crewmap.plans import Run, history, ingest, learning, map_sync
+from crewmap.plans import Run, history, ingest, learning, map_sync, settlement
 from crewmap.queries import Setup, feeds, fleet, layer, movement, shifts, staff, streams
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import build_session
+from crewmap.storage.retention import Retention
 from crewmap.streaming import alerts, positions, upserts
-from crewmap.streaming.layer import LayerEdits, LiveMap, MapStream, Ticks
+from crewmap.streaming.layer import ConfirmedMap, LayerEdits, LiveMap, MapStream, Ticks
 
 JOBS = {
     job.__name__: job
@@ -26,7 +27,8 @@ JOBS = {
         map_sync.reconcile_layer,
         map_sync.publish_layer_edits,
         map_sync.update_layer_copy,
-        map_sync.settle_requests,
+        settlement.settle_requests,
+        settlement.track_outbox,
         ingest.ingest_telematics,
         ingest.ingest_contractor,
         ingest.ingest_roster,
@@ -37,6 +39,7 @@ JOBS = {
         ingest.start_empty,
         ingest.rebuild_state,
         ingest.repair_state,
+        ingest.expire_state,
         ingest.export_state,
         ingest.check_feeds,
         ingest.check_telematics_responses,
@@ -60,6 +63,7 @@ STREAMS = {
         upserts.ContractorUpserts,
         upserts.StatusChanges,
         LayerEdits,
+        ConfirmedMap,
         positions.LatestPositions,
         positions.PositionWindows,
         positions.GeofenceCrossings,
@@ -83,8 +87,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a batch job against the live state."""
     job, run = JOBS[options.name], _run(spark, options)
-    if job is map_sync.settle_requests:
+    if job in (settlement.settle_requests, settlement.track_outbox):
         job(run, options.answers)
+    elif job is ingest.expire_state:
+        if options.keep is None:
+            raise SystemExit("Say how many versions to --keep.")
+        job(run, Retention(options.keep, options.pin), options.store)
     else:
         job(run)
 
@@ -94,9 +102,13 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     run, kind = _run(spark, options), STREAMS[options.name]
     if issubclass(kind, MapStream):
         every, grace = timedelta(seconds=options.tick_seconds), timedelta(seconds=options.grace_seconds)
-        stream = kind(run, Ticks(first=run.time, every=every, grace=grace))
+        stream = kind(run, Ticks(first=run.time, every=every, grace=grace), options.answers)
+        if options.reload_layer:
+            stream.reload_layer(options.forget_unanswered)
     else:
         stream = kind(run)
+    if options.keep is not None:
+        stream.keeping(Retention(options.keep, options.pin))
     if options.every:
         stream.follow(options.every, options.files_per_batch)
     elif options.finish:
@@ -146,10 +158,14 @@ def _parser() -> argparse.ArgumentParser:
             default=DEFAULT_RULES,
             help="a JSON file of settings that differ from the defaults",
         )
+        if writes:
+            command.add_argument("--answers", help="where the map service's answers lie, if not in the input")
+            command.add_argument("--keep", type=int, help="how many of the newest versions of the state stay")
+            command.add_argument("--pin", type=int, nargs="+", default=(), help="further versions that stay")
         return command
 
     job = add("job", run_job, JOBS, writes=True)
-    job.add_argument("--answers", help="where settle_requests finds the answers, if not in the input")
+    job.add_argument("--store", default="fleet", help="the folder of the state that expire_state works on")
     add("query", run_query, QUERIES, writes=False)
     stream = add("stream", run_stream, STREAMS, writes=True)
     ending = stream.add_mutually_exclusive_group()
@@ -158,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes of a feed")
     stream.add_argument("--tick-seconds", type=int, default=60, help="the time between ticks of the map")
     stream.add_argument("--grace-seconds", type=int, default=5, help="how long a tick waits for its input")
+    stream.add_argument("--reload-layer", action="store_true", help="start from the input's layer export")
+    stream.add_argument("--forget-unanswered", action="store_true", help="and then give up on open edits")
     return parser
 
 

@@ -58,6 +58,11 @@ def unreadable_payloads(payloads: DataFrame, feed: str, source_id: str, raw: str
     return rejected_entries(payloads.selectExpr(source_id, *whole), feed, source_id)
 
 
+def unreadable_answers(answers: DataFrame) -> DataFrame:
+    """The parsed answers of the map service that were empty or cut short."""
+    return unreadable_payloads(answers.where("unreadable"), "answers", "call_id", "raw")
+
+
 def availability_rejects(entries: DataFrame) -> DataFrame:
     """Unreadable responses and records without a serial."""
     return rejected_entries(entries, "availability")

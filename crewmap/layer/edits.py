@@ -21,6 +21,8 @@ from crewmap.operators.keyed import look_up, unknown_to
 from crewmap.operators.upsert import with_new_ids
 from crewmap.rules import DEFAULT_RULES, Rules
 
+FEATURE = ["object_id", "attributes", "geometry"]
+
 # A new feature has only these attributes. The others arrive with its first update.
 ATTRIBUTES_OF_ADDS = (
     "asset_id",
@@ -148,11 +150,16 @@ def attribute_drift(
     )
 
 
-def apply_edits(features: DataFrame, edits: DataFrame, ids_above: int) -> DataFrame:
-    """The layer after the edits, with an ``action`` of 'kept', 'updated' or 'added'."""
-    by_object = edits.where("op != 'add'").selectExpr("object_id", "struct(*) AS edit")
-    remaining = (
-        features.join(by_object, "object_id", "left")
+def apply_changes(features: DataFrame, edits: DataFrame) -> DataFrame:
+    """The features after the updates and deletes, with an ``action`` of 'kept' or 'updated'.
+
+    A feature that has no object id yet is known by its asset.
+    """
+    identity = "IF(object_id IS NULL, 'of ' || attributes.asset_id, STRING(object_id)) AS feature"
+    changes = edits.where("op != 'add'").selectExpr(identity, "struct(*) AS edit")
+    return (
+        features.selectExpr("*", identity)
+        .join(changes, "feature", "left")
         .where("NOT edit.op <=> 'delete'")
         .selectExpr(
             "object_id",
@@ -161,6 +168,11 @@ def apply_edits(features: DataFrame, edits: DataFrame, ids_above: int) -> DataFr
             "IF(edit IS NULL, 'kept', 'updated') AS action",
         )
     )
+
+
+def apply_edits(features: DataFrame, edits: DataFrame, ids_above: int) -> DataFrame:
+    """The layer after all edits. Features with the ``action`` 'added' get ids that only this table knows."""
+    remaining = apply_changes(features, edits)
     adds = with_new_ids(edits.where("op = 'add'"), "attributes.asset_id", "object_id", ids_above)
     return remaining.unionByName(adds.drop("op").withColumn("action", F.lit("added")))
 

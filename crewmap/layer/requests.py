@@ -1,12 +1,14 @@
 """Edits as the request bodies that the map service takes. Sending them is someone else's job.
 
-Bodies are lines of text files under ``send_order=<n>/op=<op>/``: a JSON array of features for adds
-and updates, and comma-separated object ids for deletes.
+Each request is one file under ``run=<issue>/send_order=<n>/op=<op>/call_id=<id>/``: a JSON array of
+features for adds and updates, and comma-separated object ids for deletes. Call ids rise in the order of
+sending, from run to run too, and whoever sends a request files its answer under that id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from crewmap.layer.edits import ATTRIBUTES_OF_ADDS
 from crewmap.operators.keyed import summarize
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.sources.layer import (
+    ISSUES,
     from_service,
     read_request_bodies,
     service_attributes,
@@ -22,9 +25,14 @@ from crewmap.sources.layer import (
     service_geometry,
     service_name,
 )
+from crewmap.storage.files import Folder
+from crewmap.storage.versions import Draft, VersionStore
 
 MOST_EDITS_PER_REQUEST = 1000
 
+# A call id spells the run's issue, then the op's place in the order of sending, then eight more digits.
+_CALLS_PER_OP = 10**8
+
 _SEND_ORDER = "CASE op WHEN 'add' THEN 1 WHEN 'delete' THEN 2 WHEN 'update' THEN 3 END"
 
 # Hashing fills requests unevenly; aiming a little low keeps nearly all of them under the limit.
@@ -39,51 +47,90 @@ def _feature_json(attributes: Iterable[str], rules: Rules) -> str:
     return f"to_json({feature}, map('ignoreNullFields', 'false'))"
 
 
-def request_bodies(
-    edits: DataFrame, rules: Rules = DEFAULT_RULES, most_edits: int = MOST_EDITS_PER_REQUEST
-) -> DataFrame:
-    """One row per request, ``send_order, op, body``, with at most ``most_edits`` edits of one op.
+def in_calls(edits: DataFrame, issue: int, most_edits: int = MOST_EDITS_PER_REQUEST) -> DataFrame:
+    """Deal edits into requests of one op and at most ``most_edits``. Adds ``lot``, ``call_id`` and ``pos``.
 
     Edits are hashed into as many lots as their number calls for, so that none has to be ranked among
     all the others. A lot that still runs over is cut into several requests.
     """
-    added = _feature_json(ATTRIBUTES_OF_ADDS, rules)
-    updated = _feature_json(service_attributes(rules), rules)
     # There are three ops, so this is at most three rows.
     lots_per_op = summarize(edits, "op", f"ceil(count(*) / {_TARGET_FILL * most_edits}D) AS lots")
-    items = edits.select("*", "attributes.*").join(F.broadcast(lots_per_op), "op").selectExpr(
-        "op",
-        "pmod(xxhash64(object_id, asset_id), lots) AS lot",
-        f"""CASE op WHEN 'add' THEN {added} WHEN 'update' THEN {updated}
-                    ELSE CAST(object_id AS STRING) END AS item""",
-    )
-    part = f"(row_number() OVER (PARTITION BY op, lot ORDER BY item) - 1) DIV {most_edits}"
-    requests = summarize(
-        items.withColumn("part", F.expr(part)),
-        ["op", "lot", "part"],
-        "array_join(sort_array(collect_list(item)), ',') AS items",
-    )
-    return requests.selectExpr(
-        f"{_SEND_ORDER} AS send_order", "op", "IF(op = 'delete', items, '[' || items || ']') AS body"
-    )
+    key = "object_id, attributes.asset_id"
+    dealt = edits.join(F.broadcast(lots_per_op), "op").selectExpr("*", f"pmod(xxhash64({key}), lots) AS lot")
+    ranked = dealt.selectExpr("*", f"row_number() OVER (PARTITION BY op, lot ORDER BY {key}) - 1 AS rank")
+    first_call = f"({issue}L * 10 + {_SEND_ORDER}) * {_CALLS_PER_OP}"
+    place = f"{first_call} + rank DIV {most_edits} * lots + lot AS call_id", f"rank % {most_edits} AS pos"
+    return ranked.selectExpr(*edits.columns, "lot", *place)
+
+
+def request_bodies(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per request of ``in_calls``: ``send_order, op, call_id, body``."""
+    added = _feature_json(ATTRIBUTES_OF_ADDS, rules)
+    updated = _feature_json(service_attributes(rules), rules)
+    item = f"CASE op WHEN 'add' THEN {added} WHEN 'update' THEN {updated} ELSE STRING(object_id) END AS item"
+    items = calls.select("*", "attributes.*").selectExpr("op", "lot", "call_id", "pos", item)
+    listed = "array_join(sort_array(collect_list(struct(pos, item))).item, ',') AS items"
+    body = "IF(op = 'delete', items, '[' || items || ']') AS body"
+    requests = summarize(items, ["op", "lot", "call_id"], listed)
+    return requests.selectExpr(f"{_SEND_ORDER} AS send_order", "op", "call_id", body)
+
 
+class PublishedRequests(Folder):
+    """The requests of all runs. Those of a run appear at once, and no later run changes or removes them."""
 
-def write_requests(edits: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Write edits as request bodies, in place of any that the folder held."""
-    writer = request_bodies(edits, rules).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("send_order", "op").text(folder)
+    def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(spark, root)
+        self.spark, self.rules = spark, rules
+        self._issues = VersionStore(spark, self.path(ISSUES))
+
+    def issue_of(self, run: str, time: datetime) -> int:
+        """A run's number: the same whenever it asks, and above those of all runs that asked before.
+
+        It is at least the run's time in seconds, so a new folder does not repeat the calls of a lost one.
+        """
+
+        def count_on(draft: Draft) -> None:
+            draft.notes["issue"] = max(draft.notes.get("issue", 0) + 1, int(time.timestamp()))
+
+        return self._issues.apply_once(run, count_on).notes["issue"]
+
+    def has(self, issue: int) -> bool:
+        """Whether the requests of an issue have been published."""
+        return self.exists(f"run={issue}")
+
+    def publish(self, issue: int, calls: DataFrame) -> None:
+        """Write the edits of ``in_calls`` as request bodies, unless that has been done."""
+        if not self.has(issue):
+            hidden, bodies = self.hidden_name(), request_bodies(calls, self.rules)
+            bodies.write.partitionBy("send_order", "op", "call_id").text(self.path(hidden))
+            self.reveal(hidden, f"run={issue}")
+
+    def edits(self, issue: int | None = None) -> DataFrame:
+        """The edits of an issue, or else of the last, as read back from their requests."""
+        issue = issue or self._issues.latest().notes["issue"]
+        return read_requests(self.spark, self.path(f"run={issue}"), self.rules)
+
+    def bodies_since(self, progress: list[int] | None) -> tuple[DataFrame, list[int]]:
+        """The requests published since an earlier call returned its ``progress``, and the new progress.
+
+        That lists the runs, counted from 1, which have an issue but no requests yet, and then the next run.
+        """
+        *waiting, coming = progress or [1]
+        beyond = self._issues.latest_number() + 1
+        issues = {run: self._issues.version(run).notes["issue"] for run in (*waiting, *range(coming, beyond))}
+        folders = {run: self.path(f"run={issue}") for run, issue in issues.items() if self.has(issue)}
+        return read_request_bodies(self.spark, *folders.values()), [*sorted(issues.keys() - folders), beyond]
 
 
 def read_requests(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The edits in a folder of request bodies, each with ``send_order`` and its ``payload``'s name."""
+    """The edits in a folder of request bodies, each with its ``send_order``, ``call_id`` and ``pos``."""
     bodies = read_request_bodies(spark, folder).selectExpr(
-        "*", f"{_SEND_ORDER} AS send_order", "op || '-' || payload_id AS payload"
-    )
-    request = ("op", "send_order", "payload")
-    features = bodies.where("op != 'delete'").select(
-        *request, F.inline(F.from_json("body", f"ARRAY<{service_feature(rules)}>"))
+        "*", f"{_SEND_ORDER} AS send_order", "payload_id AS call_id"
     )
+    request = ("op", "send_order", "call_id")
+    listed = F.posexplode(F.from_json("body", f"ARRAY<{service_feature(rules)}>"))
+    features = bodies.where("op != 'delete'").select(*request, listed).select(*request, "pos", "col.*")
     deletes = bodies.where("op = 'delete'").selectExpr(
-        *request, "explode(CAST(split(body, ',') AS ARRAY<BIGINT>)) AS object_id"
+        *request, "posexplode(CAST(split(body, ',') AS ARRAY<BIGINT>)) AS (pos, object_id)"
     )
     return from_service(features, rules).unionByName(deletes, allowMissingColumns=True)

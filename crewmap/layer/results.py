@@ -1,4 +1,4 @@
-"""The map service's answers to updates. An update that got no answer has failed."""
+"""The map service's answers. An answer belongs to one send: a call, and an attempt at it."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from crewmap.operators.keyed import last_per_key, look_up, summarize
 
+SEND = ["call_id", "attempt"]
+
 _FAILED = "success IS NOT TRUE"
 
 _OUTCOME = """
@@ -22,14 +24,14 @@ def settle(updates: DataFrame, answers: DataFrame) -> DataFrame:
     """Give every update that was sent its ``outcome``, ``success`` and ``error``.
 
     It starts from the updates, so one that the service never answered is a failure too. Of several
-    answers to one call the latest counts, and of several results for one object a success.
+    answers to one send the latest readable one counts, and of several results for one object a success.
     """
-    answers = last_per_key(answers.drop("raw"), "call_id", ["answered_at", "NOT unreadable", "results"])
-    listed = answers.selectExpr("call_id", "explode(results) AS result")
+    answers = last_per_key(answers.drop("raw"), SEND, ["NOT unreadable", "answered_at", "results"])
+    listed = answers.selectExpr(*SEND, "explode(results) AS result")
     by_object = listed.selectExpr("*", "result.objectId AS object_id")
-    results = last_per_key(by_object, ["call_id", "object_id"], "result")
-    called = look_up(updates, answers.select("call_id", "unreadable", "refusal"), "call_id")
-    return look_up(called, results, ["call_id", "object_id"]).selectExpr(
+    results = last_per_key(by_object, [*SEND, "object_id"], "result")
+    called = look_up(updates, answers.select(*SEND, "unreadable", "refusal"), SEND)
+    return look_up(called, results, [*SEND, "object_id"]).selectExpr(
         *updates.columns,
         "IF(refusal IS NULL, result.success, false) AS success",
         "coalesce(refusal, result.error) AS error",
@@ -37,6 +39,53 @@ def settle(updates: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def best_attempts(settled: DataFrame) -> DataFrame:
+    """One row per call and object: the last attempt that succeeded, or else was answered, or else any."""
+    merit = ["success IS TRUE", "outcome != 'no_response'", "attempt"]
+    return last_per_key(settled, ["call_id", "object_id"], merit)
+
+
+def send_states(settled: DataFrame) -> DataFrame:
+    """Per send its ``state``, and how many updates it ``sent``, ``succeeded`` in and has ``outstanding``.
+
+    It is 'open' until its own answer is in, then 'settled'. An update that has not succeeded stops being
+    outstanding once a later call has updated its object.
+    """
+    successes = summarize(settled.where("success"), "object_id", "max(call_id) AS last_success")
+    return summarize(
+        look_up(settled, successes, "object_id"),
+        SEND,
+        "IF(bool_or(outcome = 'no_response'), 'open', 'settled') AS state",
+        "count(*) AS sent",
+        "count_if(success) AS succeeded",
+        f"count_if({_FAILED} AND (call_id < last_success) IS NOT TRUE) AS outstanding",
+    )
+
+
+def decide(sent: DataFrame, answers: DataFrame) -> DataFrame:
+    """The ``call_id, pos`` of the sent edits that answers decide, with ``accepted`` and the ``given_id``.
+
+    The results of adds stand in the order of their request, where null leaves an add open. Those of updates
+    and deletes name their object. An error refuses the whole call, and an unreadable answer decides nothing.
+    If any attempt was accepted, the edit was.
+    """
+    by_op = "stack(3, 'add', add_results, 'update', results, 'delete', delete_results) AS (op, results)"
+    listed = answers.where("refusal IS NULL").selectExpr("call_id", by_op)
+    results = listed.selectExpr("call_id", "op", "posexplode(results) AS (pos, result)")
+    is_verdict = "IF(result.success, result.objectId IS NOT NULL, result IS NOT NULL)"
+    verdicts = results.where(is_verdict).selectExpr(
+        "call_id",
+        "op",
+        "IF(op = 'add', pos, result.objectId) AS subject",
+        "IF(result.success, result.objectId, NULL) AS given_id",
+    )
+    edits = sent.selectExpr("call_id", "pos", "op", "IF(op = 'add', pos, object_id) AS subject")
+    refused = edits.join(answers.where("refusal IS NOT NULL"), "call_id", "semi")
+    named = edits.join(verdicts, ["call_id", "op", "subject"])
+    best = "count(given_id) > 0 AS accepted", "min(given_id) AS given_id"
+    return summarize(named.unionByName(refused, allowMissingColumns=True), ["call_id", "pos"], *best)
+
+
 def with_call_totals(settled: DataFrame) -> DataFrame:
     """Settled updates with their error ``code``, and how many of their call were sent and succeeded."""
     totals = summarize(settled, "call_id", "count(*) AS call_sent", "count_if(success) AS call_succeeded")

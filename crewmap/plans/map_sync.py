@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from crewmap.fleet.quarantine import unreadable_payloads
 from crewmap.layer.edits import apply_edits, reconcile, untimed_points, wanted_features
 from crewmap.layer.points import map_points
-from crewmap.layer.requests import read_requests, write_requests
-from crewmap.layer.results import settle, with_call_totals
+from crewmap.layer.requests import PublishedRequests, in_calls
 from crewmap.plans.cycle import MINUTE_DATASETS, MinuteFeeds
 from crewmap.plans.feeds import Telematics
 from crewmap.plans.history import archive_feed, archive_reports
 from crewmap.plans.ingest import apply_steps
 from crewmap.plans.run import Run
 from crewmap.session import concurrently, materialize
-from crewmap.sources.inputs import Inputs
-from crewmap.sources.layer import parse_answers, parse_updates
+from crewmap.sources.inputs import REQUESTS
 from crewmap.storage.versions import Draft, Version
 
-REQUESTS = "edit_requests"
-
 
 def published_layer(run: Run) -> DataFrame:
     """The layer in the input. Exported pages are parsed here and now, so a broken one ends the run."""
@@ -39,35 +35,25 @@ class LayerSync:
         self.features = published_layer(run) if features is None else features
 
     def write_edits(
-        self, part: str, drivers: DataFrame, vehicles: DataFrame, time: datetime | None = None
+        self,
+        part: str,
+        drivers: DataFrame,
+        vehicles: DataFrame,
+        time: datetime | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda edits: edits,
     ) -> DataFrame:
-        """Write the edits, separated by op, and quarantine the points that have no time."""
+        """Write what ``prepare`` makes of the edits, by op, and quarantine the points that have no time."""
         run = self.run
         points = map_points(drivers, vehicles, self.schedules, time or run.time, run.rules)
         wanted = materialize(wanted_features(points, run.rules))
+        due = prepare(reconcile(wanted, self.features, run.rules))
         edits, _ = concurrently(
             run.spark,
-            lambda: run.outputs.write("edits", part, reconcile(wanted, self.features, run.rules), "op"),
+            lambda: run.outputs.write("edits", part, due, "op"),
             lambda: run.quarantine(f"{part}-map", untimed_points(wanted)),
         )
         return edits
 
-    def update_copy(
-        self, draft: Draft, part: str, drivers: DataFrame, vehicles: DataFrame, time: datetime | None = None
-    ) -> tuple[DataFrame, int]:
-        """Write the edits, and the layer after them into a draft.
-
-        Returns the edits and the highest object id that the copy had held before; new ones lie above it.
-        """
-        edits, (highest,) = concurrently(
-            self.run.spark,
-            lambda: self.write_edits(part, drivers, vehicles, time),
-            self.features.selectExpr("greatest(max(object_id), 0)").first,
-        )
-        ids_above = draft.raise_note("highest object id", highest)
-        draft.write("layer", apply_edits(self.features, edits, ids_above))
-        return edits, ids_above
-
 
 def reconcile_layer(run: Run) -> DataFrame:
     """Write the edits that bring the published layer in line with the current state."""
@@ -75,9 +61,22 @@ def reconcile_layer(run: Run) -> DataFrame:
     return LayerSync(run).write_edits(run.label("reconcile"), fleet.drivers, fleet.vehicles)
 
 
+def published_requests(run: Run) -> PublishedRequests:
+    """The requests in a run's output location."""
+    return PublishedRequests(run.spark, run.outputs.path(REQUESTS), run.rules)
+
+
+def _request(run: Run, fleet_name: str, edits: DataFrame) -> int:
+    """Publish the edits for a state of the fleet, and return their issue. Another layer is another run."""
+    requests, compared_with = published_requests(run), run.inputs.fingerprint("layer_features", "schedules")
+    issue = requests.issue_of(f"{fleet_name}-{compared_with}", run.time)
+    requests.publish(issue, in_calls(edits, issue))
+    return issue
+
+
 def _publish(run: Run, layer: LayerSync, state: Version) -> DataFrame:
     edits = layer.write_edits(state.run, state["drivers"], state["vehicles"])
-    write_requests(edits, run.outputs.path(REQUESTS), run.rules)
+    _request(run, state.run, edits)
     return edits
 
 
@@ -99,45 +98,30 @@ def run_minute_cycle(run: Run) -> DataFrame:
 
 
 def publish_layer_edits(run: Run) -> DataFrame:
-    """Write the current edits as request bodies, in place of those that were waiting."""
-    write_requests(reconcile_layer(run), run.outputs.path(REQUESTS), run.rules)
-    return waiting_edits(run)
+    """Write the current edits as request bodies. A rerun leaves the same ones, and no further."""
+    fleet_name = f"{run.label('publish', 'drivers', 'vehicles')}-fleet{run.store().latest_number()}"
+    return published_requests(run).edits(_request(run, fleet_name, reconcile_layer(run)))
 
 
 def waiting_edits(run: Run) -> DataFrame:
     """The edits in the request bodies that the last job has left for sending."""
-    return read_requests(run.spark, run.outputs.path(REQUESTS), run.rules)
+    return published_requests(run).edits()
 
 
-def settle_requests(run: Run, answer_location: str | None = None) -> DataFrame:
-    """Pair the updates that were sent with the service's answers, and write the outcome of each.
+def update_layer_copy(run: Run) -> Version:
+    """Merge the current edits into the table copy of the layer, as a new version of it.
 
-    The requests lie in the input location, and so do the answers unless another is named. Settling the
-    same requests again, at any time and with any further answers, replaces their outcomes.
+    The copy numbers its new features itself, so it is for reading: no request is ever made from it.
     """
-    answered = Inputs(run.spark, answer_location, run.rules) if answer_location else run.inputs
-    updates = parse_updates(run.inputs[REQUESTS], run.rules)
-    answers = materialize(parse_answers(answered["edit_answers"]))
-    settled, part = materialize(settle(updates, answers)), f"settle-{run.inputs.fingerprint(REQUESTS)}"
-    unreadable = unreadable_payloads(answers.where("unreadable"), "answers", "call_id", "raw")
-    outcomes, _ = concurrently(
-        run.spark,
-        lambda: run.outputs.write("edit_outcomes", part, with_call_totals(settled)),
-        lambda: run.quarantine(part, unreadable),
-    )
-    return outcomes
-
-
-def layer_copy(run: Run, version: Version) -> DataFrame:
-    """A version's copy of the layer, or the published layer until there is one."""
-    return version["layer"] if "layer" in version else published_layer(run)
-
-
-def update_layer_copy(run: Run) -> Version:
-    """Merge the current edits into the table copy of the layer, as a new version of it."""
 
     def change(draft: Draft) -> None:
-        fleet = run.fleet()
-        LayerSync(run, layer_copy(run, draft)).update_copy(draft, draft.run, fleet.drivers, fleet.vehicles)
+        fleet, sync = run.fleet(), LayerSync(run, draft["layer"] if "layer" in draft else None)
+        edits, (highest,) = concurrently(
+            run.spark,
+            lambda: sync.write_edits(draft.run, fleet.drivers, fleet.vehicles),
+            sync.features.selectExpr("greatest(max(object_id), 0)").first,
+        )
+        ids_above = draft.raise_note("highest object id", highest)
+        draft.write("layer", apply_edits(sync.features, edits, ids_above))
 
     return run.update("layer", "layer-copy", change, "drivers", "vehicles", "schedules")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,7 @@ from crewmap.fleet.state import RUN_COLUMNS
 from crewmap.plans import Run
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import shared_folder
+from crewmap.streaming.layer import Ticks
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,11 @@ class Setup:
     rules: Rules = DEFAULT_RULES
     state_location: str | None = None
 
+    @property
+    def ticks(self) -> Ticks:
+        """When the map's streams refresh it: every twelve hours of the three days up to the run time."""
+        return Ticks(first=self.time - timedelta(days=3), every=timedelta(hours=12), last=self.time)
+
 
 DEFAULT_SETUP = Setup()
 

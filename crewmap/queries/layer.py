@@ -9,6 +9,8 @@ from crewmap.layer import edits, points, results
 from crewmap.plans import Run, learning, map_sync
 from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
 
+_PAYLOAD = "STRING(call_id) AS payload"
+
 
 def _points(run: Run) -> DataFrame:
     inputs = run.inputs
@@ -50,7 +52,7 @@ def publish_minute_cycle(spark: SparkSession, folder: str, setup: Setup = DEFAUL
     """Every edit of the minute cycle in full, as read back from its request bodies."""
     run = trial_run(spark, folder, setup)
     map_sync.run_minute_cycle(run)
-    return edits.flat(map_sync.waiting_edits(run)).selectExpr("* EXCEPT (payload)", "payload")
+    return edits.flat(map_sync.waiting_edits(run)).selectExpr("* EXCEPT (call_id, pos)", _PAYLOAD)
 
 
 def reconcile_layer(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
@@ -74,7 +76,7 @@ def project_feature_adds(spark: SparkSession, folder: str, setup: Setup = DEFAUL
 def publish_layer_edits(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """Each edit with the request that carries it, as read back from the written requests."""
     published = edits.flat(map_sync.publish_layer_edits(trial_run(spark, folder, setup)))
-    return published.select("op", "object_id", "asset_id", "send_order", "name", "x", "y", "payload")
+    return published.selectExpr("op", "object_id", "asset_id", "send_order", "name", "x", "y", _PAYLOAD)
 
 
 def apply_layer_edits(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.layer.edits import edit_overview, flat
 from crewmap.queries import DEFAULT_SETUP, Setup, trial_run
 from crewmap.streaming.alerts import MovingWhileInactive, SilenceAlerts
-from crewmap.streaming.layer import LayerEdits, LiveMap, Ticks
+from crewmap.streaming.layer import LayerEdits, LiveMap
 from crewmap.streaming.positions import GeofenceCrossings, LatestPositions, PositionWindows
 from crewmap.streaming.upserts import AllFeeds, ContractorUpserts, StatusChanges, TelematicsUpserts
 
 
-def _twice_a_day(setup: Setup) -> Ticks:
-    return Ticks(first=setup.time - timedelta(days=3), every=timedelta(hours=12), last=setup.time)
-
-
 def stream_telematics_upserts(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The vehicles after streaming in the telematics feed."""
     return TelematicsUpserts(trial_run(spark, folder, setup)).catch_up().result()
@@ -52,13 +46,13 @@ def stream_all_feeds(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SE
 
 def stream_layer_edits(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The edits that the map gets every twelve hours of the three days up to the run time."""
-    stream = LayerEdits(trial_run(spark, folder, setup), _twice_a_day(setup))
+    stream = LayerEdits(trial_run(spark, folder, setup), setup.ticks)
     return edit_overview(stream.catch_up().finish().result(), "tick")
 
 
 def stream_live_map(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The edits at the same ticks when all three minute feeds and the midnight enrichment run."""
-    stream = LiveMap(trial_run(spark, folder, setup), _twice_a_day(setup))
+    stream = LiveMap(trial_run(spark, folder, setup), setup.ticks)
     who = "external_id", "name", "email", "company", "access_group", "courses", "is_safety_leader"
     state = "last_updated", "is_active", "has_shift", "visible", "x", "y"
     edits = flat(stream.catch_up().finish().result())

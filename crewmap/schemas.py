@@ -33,6 +33,9 @@ TELEMATICS_REPORTS = """
 
 PAYLOADS = "payload_id BIGINT, polled_at TIMESTAMP, body STRING"
 
+# A request to the map service or its answer, numbered by the call. No attempt means the first.
+SENDS = f"{PAYLOADS}, attempt INT"
+
 RESPONSES = "file_id BIGINT, received_at TIMESTAMP, content BINARY"
 
 ROSTER_FILES = RESPONSES

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from crewmap import schemas
-from crewmap.layer.results import listed_results, settle
+from crewmap.layer.results import best_attempts, listed_results, settle
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import spread
 from crewmap.sources import layer, payloads, staff, telematics
@@ -18,6 +18,7 @@ from crewmap.sources.roster import parse_roster
 from crewmap.storage.files import File, Folder
 
 REPORTS = "telematics_reports"
+REQUESTS, ANSWERS = "edit_requests", "edit_answers"
 REPORT_ARCHIVE = "telematics_archive"
 RESPONSE_ARCHIVE = "response_archive"
 
@@ -29,8 +30,8 @@ FEEDS = {
     "roster": "roster_files",
 }
 
-_RAW_BODIES = ("telematics_payloads", "edit_requests", "edit_answers")
-_SCHEMAS = schemas.TABLES | dict.fromkeys(_RAW_BODIES, schemas.PAYLOADS)
+_RAW_BODIES = {"telematics_payloads": schemas.PAYLOADS, REQUESTS: schemas.SENDS, ANSWERS: schemas.SENDS}
+_SCHEMAS = schemas.TABLES | _RAW_BODIES
 
 
 class MissingInput(FileNotFoundError):
@@ -68,6 +69,11 @@ class Inputs:
         """Whether the location has the dataset as a table rather than as raw files."""
         return self.folder.exists(f"{name}.parquet")
 
+    def has_published_requests(self) -> bool:
+        """Whether the requests are the folder that the map's jobs publish to, and not numbered files."""
+        is_folder = REQUESTS not in self._given and not self.has_table(REQUESTS)
+        return is_folder and self.folder.exists(f"{REQUESTS}/{layer.ISSUES}")
+
     @property
     def seq_type(self) -> str:
         """The type of a report's ``seq``, which is wider where it stands for a response and a place in it."""
@@ -132,9 +138,11 @@ class Inputs:
                 return telematics.read_archive(reader, self.folder.path(place))
             case "telematics_reports":
                 return telematics.parse_telematics(self._read(reader, "telematics_payloads"))
-            case "edit_requests" if self._holds_published_requests(place):
+            case "edit_requests" if self.folder.last_match(f"{place}/run=*"):
                 bodies = layer.read_request_bodies(self.spark, self.folder.path(place))
                 return bodies.where("op = 'update'").drop("op")
+            case "edit_requests" | "edit_answers":
+                return payloads.as_sends(self._read_files(reader, place))
             case str() if _SCHEMAS[name] == schemas.PAYLOADS:
                 return payloads.as_payloads(self._read_responses(reader, place))
             case "roster_files":
@@ -163,9 +171,6 @@ class Inputs:
             return payloads.numbered(self._read_files(reader, place))
         return reader.schema(schemas.RESPONSES).parquet(self.folder.path(place), recursiveFileLookup=True)
 
-    def _holds_published_requests(self, place: str) -> bool:
-        return any("/send_order=" in file.path for file in self.folder.walk(place))
-
     def _require_pages(self, name: str, *sections: tuple[str, str]) -> None:
         """Refuse an export with a gap. Even an empty list has a page, and that page is not empty.
 
@@ -183,4 +188,5 @@ class Inputs:
         answers = layer.parse_answers(self["edit_answers"])
         if "edit_requests" not in self:
             return listed_results(answers)
-        return settle(layer.parse_updates(self["edit_requests"], self.rules), answers).drop("outcome")
+        updates = layer.parse_updates(self["edit_requests"], self.rules)
+        return best_attempts(settle(updates, answers)).drop("attempt", "outcome")

@@ -9,10 +9,15 @@ from crewmap import schemas
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.sources.payloads import Reader, parse_json
 
+# Where a folder of published requests notes the number that each run was given.
+ISSUES = "_issues"
+
 ERROR = "STRUCT<code INT, description STRING, details ARRAY<STRING>>"
 
 _RESULT = f"STRUCT<objectId BIGINT, success BOOLEAN, error {ERROR}>"
-_ANSWER = f"STRUCT<updateResults ARRAY<{_RESULT}>, error {ERROR}>"
+_ANSWER = f"""STRUCT<
+    addResults ARRAY<{_RESULT}>, updateResults ARRAY<{_RESULT}>, deleteResults ARRAY<{_RESULT}>,
+    error {ERROR}>"""
 
 
 def service_name(field: str, rules: Rules) -> str:
@@ -68,34 +73,43 @@ def read_layer_pages(
     return from_service(pages.select(F.inline(features)), rules)
 
 
-def read_request_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests that a job has published, as payloads with their ``op``.
-
-    A request's number is the first 15 hexadecimal digits of the MD5 of its body. Whoever sends it files
-    the answer under that number.
-    """
-    return spark.read.schema("body STRING").text(folder, recursiveFileLookup=True).selectExpr(
-        "BIGINT(conv(left(md5(body), 15), 16, 10)) AS payload_id",
+def read_request_bodies(spark: SparkSession, *folders: str) -> DataFrame:
+    """The requests that jobs have published, as payloads numbered by their call, with their ``op``."""
+    return spark.read.schema("body STRING").text(list(folders), recursiveFileLookup=True).selectExpr(
+        "BIGINT(regexp_extract(_metadata.file_path, 'call_id=([0-9]+)/[^/]+$')) AS payload_id",
         "_metadata.file_modification_time AS polled_at",
         "body",
-        "regexp_extract(_metadata.file_path, 'op=([a-z]+)/[^/]+$') AS op",
+        "regexp_extract(_metadata.file_path, 'op=([a-z]+)/[^/]+/[^/]+$') AS op",
     )
 
 
+def with_attempt(payloads: DataFrame) -> DataFrame:
+    """Requests or answers, of which those without an ``attempt`` belong to the first."""
+    given = "attempt" if "attempt" in payloads.columns else "NULL"
+    return payloads.withColumn("attempt", F.expr(f"INT(coalesce({given}, 1))"))
+
+
 def parse_answers(payloads: DataFrame) -> DataFrame:
-    """Each answer with its ``results`` or its ``refusal``, or with its ``raw`` body if ``unreadable``."""
-    return payloads.select("*", F.explode(F.array(parse_json("body", _ANSWER))).alias("answer")).selectExpr(
+    """Each answer with its results or its ``refusal``, or with its ``raw`` body if ``unreadable``.
+
+    ``results`` are those of updates, and ``add_results`` and ``delete_results`` those of the other ops.
+    """
+    parsed = with_attempt(payloads).withColumn("answer", F.explode(F.array(parse_json("body", _ANSWER))))
+    return parsed.selectExpr(
         "payload_id AS call_id",
+        "attempt",
         "polled_at AS answered_at",
         "answer IS NULL AS unreadable",
         "answer.error AS refusal",
         "answer.updateResults AS results",
+        "answer.addResults AS add_results",
+        "answer.deleteResults AS delete_results",
         "IF(answer IS NULL, body, NULL) AS raw",
     )
 
 
 def parse_updates(payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The ``call_id, object_id, sent_at`` of the updates in requests, each a JSON array of features.
+    """The ``call_id, attempt, object_id, sent_at`` of the updates in requests, each a JSON array of features.
 
     An unreadable request fails the job, since nobody could tell which updates it was to make.
     """
@@ -104,8 +118,9 @@ def parse_updates(payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         parse_json("body", f"ARRAY<STRUCT<attributes STRUCT<{id_field} BIGINT>>>"),
         F.expr("raise_error('Unreadable request: ' || payload_id)"),
     )
-    return payloads.withColumn("features", features).selectExpr(
+    return with_attempt(payloads).withColumn("features", features).selectExpr(
         "payload_id AS call_id",
+        "attempt",
         f"explode(array_distinct(features.attributes.{id_field})) AS object_id",
         "polled_at AS sent_at",
     )

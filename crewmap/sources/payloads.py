@@ -80,6 +80,16 @@ def as_payloads(numbered_files: DataFrame) -> DataFrame:
     return files.selectExpr("file_id AS payload_id", "received_at AS polled_at", "body")
 
 
+def as_sends(files: DataFrame) -> DataFrame:
+    """Numbered UTF-8 files as payloads with the ``attempt`` that ``_attempt<n>`` in their name gives."""
+    return files.withColumn("body", utf8_text("content")).selectExpr(
+        f"{_FILE_NUMBER} AS payload_id",
+        f"{_FILE_TIME} AS polled_at",
+        "body",
+        "try_cast(regexp_extract(file_name, '_attempt([0-9]+)') AS INT) AS attempt",
+    )
+
+
 def arrival_number() -> Column:
     """The pair ``(payload_id, pos)`` as one value of the same order. Every possible pair has one.
 

@@ -92,10 +92,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all its content at once; it must not exist yet."""
-        hidden = f"_pending/{uuid.uuid4().hex}"
+        hidden = self.hidden_name()
         self.write_text(hidden, text)
         self.reveal(hidden, name)
 
+    def hidden_name(self) -> str:
+        """An unused name that readers overlook."""
+        return f"_pending/{uuid.uuid4().hex}"
+
     def reveal(self, hidden: str, name: str) -> None:
         """Give a finished file or folder the name that readers look for, which must not be taken."""
         target = self._locate(name)

@@ -82,9 +82,9 @@ class Log:
         dropped = set(parts)
         self._note["parts"] = [part for part in self.parts() if part not in dropped]
 
-    def discard(self, keys: DataFrame, number: str) -> None:
+    def discard(self, keys: DataFrame, number: str, reached: list[Part] | None = None) -> None:
         """Leave out the rows that equal some keys, by rewriting just the parts that their number reaches."""
-        if reached := self.reached_by(keys, number):
+        if reached := reached or self.reached_by(keys, number):
             rows = self.read(reached)
             self.drop(reached)
             self.append(rows.join(keys, keys.columns, "anti").select(rows.columns), number)

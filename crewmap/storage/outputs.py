@@ -27,6 +27,14 @@ class Outputs(Folder):
         writer.partitionBy(*split_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
+    def write_once(self, table: str, run: str, rows: DataFrame) -> DataFrame:
+        """Like ``write``, for a part that never changes. It appears whole, and is left alone once there."""
+        name, hidden = f"{table}/run={run}", self.hidden_name()
+        if not self.exists(name):
+            rows.write.parquet(self.path(hidden))
+            self.reveal(hidden, name)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def read(self, table: str, schema: str, runs: Iterable[str] | None = None) -> DataFrame:
         """The parts of the named runs, or else of all, each row with its ``run``. None need exist."""
         schema = f"{schema}, run STRING"

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crewmap.fleet.quarantine import unreadable_payloads
 from crewmap.operators.keyed import summarize
 from crewmap.plans.run import Run
-from crewmap.sources.inputs import FEEDS
+from crewmap.sources.inputs import ANSWERS, FEEDS
 from crewmap.sources.payloads import empty_files, numbered
 from crewmap.storage.logs import Log
 from crewmap.storage.retention import Retention, expire
@@ -37,10 +37,11 @@ class BatchFold(ABC):
 
     def __init__(self, run: Run) -> None:
         self.run = run
+        self.inputs = run.inputs
         self.store = self.open_store()
         self.retention: Retention | None = None
 
-    def keeping(self, retention: Retention | None) -> Self:
+    def keeping(self, retention: Retention) -> Self:
         """Remove old versions whenever the stream publishes one, and delete what it had written for them."""
         self.retention = retention
         return self
@@ -130,10 +131,10 @@ class BatchFold(ABC):
     def _quarantine_empty_files(self, feed: str, source: int, batch_number: int) -> None:
         """An empty file starts a batch but gives it no row, so it is looked for among the batch's files."""
         run = self.run
-        if run.inputs.has_table(FEEDS[feed]):
+        if self.inputs.has_table({**FEEDS, "answers": ANSWERS}[feed]):
             return
         landed = files_of_batch(run.spark, self._checkpoint, source, batch_number)
-        if empty := list(run.inputs.folder.empty_among(landed)):
+        if empty := list(self.inputs.folder.empty_among(landed)):
             payloads = numbered(empty_files(run.spark, empty))
             run.quarantine(self.part(batch_number), unreadable_payloads(payloads, feed, "file_id", "''"))
 

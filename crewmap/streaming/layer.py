@@ -14,21 +14,20 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmap import schemas
-from crewmap.fleet.quarantine import telematics_rejects
+from crewmap.fleet.quarantine import telematics_rejects, unreadable_answers
 from crewmap.fleet.state import Fleet
 from crewmap.functions.times import epoch_micros, in_utc, instant
-from crewmap.layer.requests import write_requests
 from crewmap.plans.feeds import Enrichment, StreamedTelematics
-from crewmap.plans.map_sync import LayerSync, layer_copy
+from crewmap.plans.map_sync import published_layer, published_requests
 from crewmap.plans.run import Run
-from crewmap.session import concurrently
-from crewmap.storage.versions import Draft, Version
-from crewmap.streaming.base import Backlog, advance_clocks
+from crewmap.session import concurrently, materialize
+from crewmap.sources.inputs import ANSWERS, Inputs
+from crewmap.sources.layer import parse_answers
+from crewmap.storage.versions import Draft, Version, VersionStore
+from crewmap.streaming.base import Backlog, BatchFold, advance_clocks
+from crewmap.streaming.copies import EDITS, PLACE, SENT_EDITS, AssumedCopy, ConfirmedCopy, LayerCopy
 from crewmap.streaming.upserts import MINUTE_FEEDS, FleetStream, merge_in_poll_order, minute_feeds
 
-TICK_REQUESTS = "tick_requests"
-
 
 @dataclass(frozen=True)
 class Ticks:
@@ -64,13 +63,27 @@ class MapStream(FleetStream):
     A tick runs as soon as later input shows that its own is complete. Shifts begin and end even when no
     vehicle reports, so ``keep_time`` also runs ticks by the clock; input that comes after its tick is
     merged at the next. The last tick takes all that remains, and so never runs on input alone.
+
+    A tick first takes the answers that have landed in ``answer_location``, by default the input. It is
+    published before its requests appear, so a stop can delay these but never change what has been sent.
+    ``exchange`` is called with the tick's time before and after all that, for a sender in the same process.
     """
 
-    def __init__(self, run: Run, ticks: Ticks) -> None:
+    copy_kind: type[LayerCopy] = AssumedCopy
+
+    def __init__(
+        self,
+        run: Run,
+        ticks: Ticks,
+        answer_location: str | None = None,
+        exchange: Callable[[datetime], None] = lambda _: None,
+    ) -> None:
         super().__init__(run)
-        self.ticks = ticks
-        self._next_tick_note = f"{self.name} next tick"
-        self._published_ids_note = "highest published object id"
+        self.ticks, self.exchange = ticks, exchange
+        self.requests = published_requests(run)
+        self.answers = Answers(self, answer_location)
+        self._next_tick_note, self._clock_note = f"{self.name} next tick", f"{self.name} complete until"
+        self._outgoing_note = f"{self.name} last part and issue"
 
     @abstractmethod
     def hold(self, batch: DataFrame, draft: Draft, part: str) -> int | None:
@@ -81,12 +94,15 @@ class MapStream(FleetStream):
         """Bring the fleet up to a tick, given the input that is due at it."""
 
     def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
-        clock = self.hold(batch, fleet.draft, part)
+        fleet.draft.notes[self._clock_note] = self.hold(batch, fleet.draft, part)
+
+    def catch_up(self, files_per_batch: int | None = None) -> Self:
+        clock = super().catch_up(files_per_batch).store.latest().notes.get(self._clock_note)
 
         def is_complete(tick: datetime) -> bool:
             return clock is not None and epoch_micros(tick) < clock and not self.ticks.is_last(tick)
 
-        self._run_ticks(fleet, is_complete)
+        return self._run_ticks(is_complete)
 
     def follow(self, every: str, files_per_batch: int | None = None) -> None:
         """Take turns at catching up and keeping time, so that no tick overtakes input that has landed."""
@@ -97,71 +113,118 @@ class MapStream(FleetStream):
             time.sleep(max(began + elapsed + pause.total_seconds() - time.monotonic(), 0))
 
     def keep_time(self, now: datetime) -> Self:
-        return self._tick_until(in_utc(now) - self.ticks.grace)
+        return self._run_ticks(lambda tick: tick <= in_utc(now) - self.ticks.grace)
 
     def finish(self) -> Self:
-        return self._tick_until(self.run.time)
+        return self._run_ticks(lambda tick: tick <= self.run.time)
 
-    def result(self, since: datetime | None = None) -> DataFrame:
-        """The edits of every ``tick``, or of those from a time on; then no others are even listed.
+    def copy_in(self, draft: Draft) -> LayerCopy:
+        """The stream's copy of the layer."""
+        return self.copy_kind(self.run, draft, self.name)
+
+    def reload_layer(self, forget_unanswered: bool = False) -> Self:
+        """Put the export that is now in the input in place of the stream's copy of the layer.
 
-        Features that the stream added show no ``object_id``, because the map service will have given
-        them other ids than the layer copy has.
+        Say to ``forget_unanswered`` edits only if none of them can still reach the service.
         """
-        version = self.store.latest()
-        coming, recent = self._next_tick(version), None
-        if since:
-            count = (coming - in_utc(since)) // self.ticks.every
-            recent = [self.tick_part(coming - back * self.ticks.every) for back in range(1, count + 1)]
-        parts = self.run.outputs.read("edits", f"op STRING, {schemas.LAYER_FEATURES}", recent)
-        edits = parts.where(f"run > '{self.name}-tick-' AND run < '{self.tick_part(coming)}'")
-        published = version.notes.get(self._published_ids_note, 0)
-        return edits.withColumns(
-            {
-                "tick": F.expr("timestamp_micros(BIGINT(substring_index(run, '-', -1)))"),
-                "object_id": F.expr(f"IF(object_id <= {published}, object_id, NULL)"),
-            }
-        ).drop("run")
+        export = published_layer(self.run)
+        self.between_batches(lambda draft: self.copy_in(draft).replace(export, forget_unanswered))
+        return self
+
+    def result(self, since: datetime | None = None) -> DataFrame:
+        """The edits of every ``tick``, or of those from a time on; then no others are even listed."""
+        return self._of_ticks("edits", EDITS, since)
+
+    def held_assets(self, since: datetime | None = None) -> DataFrame:
+        """Per ``tick``, the assets that were waiting for the answer to their add, and that add's call."""
+        return self._of_ticks("held_assets", "asset_id STRING, sent_at TIMESTAMP, call_id BIGINT", since)
 
     def tick_part(self, tick: datetime) -> str:
         """The name under which a tick files its output."""
         return f"{self.name}-tick-{epoch_micros(tick):018d}"
 
-    def _tick_until(self, moment: datetime) -> Self:
-        def run_due_ticks(draft: Draft) -> None:
-            fleet = Fleet(draft, self.run.inputs)
-            fleet.begin_stream()
-            self._run_ticks(fleet, lambda tick: tick <= moment)
-            fleet.complete()
-
-        latest = self.store.latest()
-        if self._next_tick_note not in latest.notes or self._next_tick(latest) <= moment:
-            self.between_batches(run_due_ticks)
+    def _of_ticks(self, table: str, schema: str, since: datetime | None) -> DataFrame:
+        coming, recent = self._next_tick(self.store.latest()), None
+        if since:
+            count = (coming - in_utc(since)) // self.ticks.every
+            recent = [self.tick_part(coming - back * self.ticks.every) for back in range(1, count + 1)]
+        parts = self.run.outputs.read(table, schema, recent)
+        published = parts.where(f"run > '{self.name}-tick-' AND run < '{self.tick_part(coming)}'")
+        return published.selectExpr("* EXCEPT (run)", "timestamp_micros(BIGINT(right(run, 18))) AS tick")
+
+    def _run_ticks(self, is_due: Callable[[datetime], bool]) -> Self:
+        if self._next_tick_note not in self.store.latest().notes:
+            self.between_batches(self._begin)
+        self._publish_requests()
+        for tick in takewhile(is_due, self.ticks.starting_at(self._next_tick(self.store.latest()))):
+            self.exchange(tick)
+            self.answers.catch_up()
+            self.between_batches(partial(self._tick, tick))
+            self._publish_requests()
+            self.exchange(tick)
+        self.answers.catch_up()
         return self
 
-    def _run_ticks(self, fleet: Fleet, is_due: Callable[[datetime], bool]) -> None:
-        """Run the due ticks, writing each one's edits while the next one's input is merged."""
-        draft, coming, unwritten = fleet.draft, self._next_tick(fleet.draft), []
-        for tick in takewhile(is_due, self.ticks.starting_at(coming)):
-            due = Backlog(draft).take(until=None if self.ticks.is_last(tick) else epoch_micros(tick))
-            concurrently(self.run.spark, partial(self.advance, fleet, due, tick), *unwritten)
-            unwritten = [partial(self._edit_layer, draft, fleet.drivers, fleet.vehicles, tick)]
-            coming = tick + self.ticks.every
-        for write_edits in unwritten:
-            write_edits()
-        draft.notes[self._next_tick_note] = coming.isoformat()
-
-    def _edit_layer(self, draft: Draft, drivers: DataFrame, vehicles: DataFrame, tick: datetime) -> None:
-        sync, part = LayerSync(self.run, layer_copy(self.run, draft)), self.tick_part(tick)
-        edits, ids_above = sync.update_copy(draft, part, drivers, vehicles, tick)
-        write_requests(edits, self.run.outputs.path(f"{TICK_REQUESTS}/run={part}"), self.run.rules)
-        draft.notes.setdefault(self._published_ids_note, ids_above)
+    def _begin(self, draft: Draft) -> None:
+        fleet = Fleet(draft, self.run.inputs)
+        fleet.begin_stream()
+        fleet.complete()
+        draft.notes[self._next_tick_note] = in_utc(self.ticks.first).isoformat()
+
+    def _tick(self, tick: datetime, draft: Draft) -> None:
+        fleet, part = Fleet(draft, self.run.inputs), self.tick_part(tick)
+        due = Backlog(draft).take(until=None if self.ticks.is_last(tick) else epoch_micros(tick))
+        self.advance(fleet, due, tick)
+        issue = self.requests.issue_of(part, tick)
+        self.copy_in(draft).edit(fleet, tick, part, issue)
+        draft.notes[self._outgoing_note] = part, issue
+        draft.notes[self._next_tick_note] = (tick + self.ticks.every).isoformat()
+
+    def _publish_requests(self) -> None:
+        """Publish the requests of the last tick, unless they are there."""
+        part, issue = self.store.latest().notes.get(self._outgoing_note, (None, None))
+        if part and not self.requests.has(issue):
+            calls = self.run.outputs.read(self.copy_kind.outgoing, f"{SENT_EDITS}, lot BIGINT", [part])
+            self.requests.publish(issue, calls)
 
     def _next_tick(self, version: Version) -> datetime:
         noted = version.notes.get(self._next_tick_note)
         return datetime.fromisoformat(noted) if noted else in_utc(self.ticks.first)
 
 
+class Answers(BatchFold):
+    """The map service's answers as a stream of their own, so that each file is read once."""
+
+    quarantines = ("answers",)
+
+    def __init__(self, stream: MapStream, location: str | None) -> None:
+        self.name, self.stream = f"{stream.name}_answers", stream
+        super().__init__(stream.run)
+        if location:
+            self.inputs = Inputs(self.run.spark, location, self.run.rules)
+
+    def open_store(self) -> VersionStore:
+        return self.stream.store
+
+    def catch_up(self, files_per_batch: int | None = None) -> Self:
+        return super().catch_up(files_per_batch) if ANSWERS in self.inputs else self
+
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return self.inputs.stream(ANSWERS, files_per_batch)
+
+    def apply(self, batch: DataFrame, draft: Draft, part: str) -> None:
+        answers = materialize(parse_answers(batch))
+        concurrently(
+            self.run.spark,
+            lambda: self.stream.copy_in(draft).take_answers(answers),
+            lambda: self.run.quarantine(part, unreadable_answers(answers)),
+        )
+
+    def result(self) -> DataFrame:
+        """Every sent edit that has been decided."""
+        return self.stream.copy_in(Draft(self.store, self.name)).decisions()
+
+
 class LayerEdits(MapStream):
     """Keep the map in step with the telematics feed alone."""
 
@@ -181,6 +244,20 @@ class LayerEdits(MapStream):
             StreamedTelematics(self.run, due, now=instant(tick)).merge(fleet)
 
 
+class ConfirmedMap(LayerEdits):
+    """Keep the map in step with the telematics feed, going by the service's answers."""
+
+    name = "confirmed_map"
+    copy_kind = ConfirmedCopy
+
+    def result(self, since: datetime | None = None) -> DataFrame:
+        """The edits with their ``outcome``, 'accepted', 'refused' or 'pending', and accepted adds' ids."""
+        decided = self._of_ticks("edits", SENT_EDITS, since).join(self.answers.result(), PLACE, "left")
+        outcome = "CASE WHEN accepted THEN 'accepted' WHEN NOT accepted THEN 'refused' ELSE 'pending' END"
+        known = {"object_id": F.coalesce("object_id", "given_id"), "outcome": F.expr(outcome)}
+        return decided.withColumns(known).drop("accepted", "given_id")
+
+
 class LiveMap(MapStream):
     """Run the whole schedule: the three minute feeds, the midnight enrichment and the map's edits."""
 

@@ -65,6 +65,39 @@ def stream_layer_edits(tables, ticks=TICKS):
     return rows
 
 
+def confirmed_edits(tables, service, ticks=TICKS):
+    """Given a tick's number and an edit, ``service`` says if it is accepted, its new id and its delay."""
+    rows, answers = [], []
+    features = {feature["object_id"]: feature for feature in layer.flat_features(tables)}
+
+    def take_answers(due):
+        for _, row, accepted, given_id in (answer for answer in answers if answer[0] == due):
+            row["outcome"] = "accepted" if accepted else "refused"
+            if accepted and row["op"] == "add":
+                row["object_id"] = given_id
+            if accepted and row["op"] == "delete":
+                del features[row["object_id"]]
+            elif accepted:
+                features[row["object_id"]] = row
+
+    for number, tick in enumerate(ticks, 1):
+        state = State(tables)
+        for report in feeds.reports_in_order(tables):
+            if report["polled_at"] <= tick or tick == ticks[-1]:
+                state.take_report(report, tick)
+        take_answers(("before", number))
+        held = {row["asset_id"] for row in rows if row["outcome"] == "pending"}
+        points = layer.driver_map_points(state.onto(tables), tick)
+        for edit in layer.edit_layer(list(features.values()), points)[0]:
+            if edit["asset_id"] not in held:
+                rows.append({**edit, "tick": tick, "outcome": "pending"})
+                accepted, given_id, delay = service(number, edit)
+                due = "before" if delay else "after", number + delay
+                answers.append((due, rows[-1], accepted, given_id))
+        take_answers(("after", number))
+    return rows
+
+
 def stream_live_map(tables, ticks=TICKS):
     state, features, rows = State(tables), layer.flat_features(tables), []
     waiting = _in_poll_order(tables, state)[::-1]

@@ -2,7 +2,6 @@
 
 import json
 from datetime import timedelta
-from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -13,8 +12,8 @@ from crewmap.fleet.outcomes import driver_outcomes, vehicle_outcomes
 from crewmap.fleet.quarantine import QUARANTINE
 from crewmap.fleet.state import Fleet
 from crewmap.layer.edits import ATTRIBUTES_OF_ADDS, edit_overview
-from crewmap.layer.requests import request_bodies
-from crewmap.plans import Run, history, ingest, map_sync
+from crewmap.layer.requests import in_calls, request_bodies
+from crewmap.plans import Run, history, ingest, map_sync, settlement
 from crewmap.plans.cycle import MinuteFeeds
 from crewmap.queries.fleet import assign_surrogate_ids
 from crewmap.sources.inputs import FEEDS, Inputs, MissingInput
@@ -133,8 +132,7 @@ def test_a_cycle_writes_each_table_once_and_its_requests_can_be_settled(spark, n
     assert [len(list(tmp_path.glob(f"state/fleet/tables/{n}/*"))) for n in ("drivers", "vehicles")] == [1, 1]
     assert map_sync.waiting_edits(run).count() == edits.count()
 
-    (body,) = lines_in(run.outputs.path("edit_requests/send_order=3"))
-    call = int(md5(body.encode()).hexdigest()[:15], 16)
+    (call,) = set(values(map_sync.waiting_edits(run).where("op = 'update'"), "call_id"))
     first, *others = values(edits.where("op = 'update'"), "object_id")
     answer = tmp_path / "answers" / "edit_answers" / f"{call}.json"
     answer.parent.mkdir(parents=True)
@@ -145,12 +143,12 @@ def test_a_cycle_writes_each_table_once_and_its_requests_can_be_settled(spark, n
     ):
         answer.write_text(content)
         settling = Run(spark, run.outputs.root, tmp_path / "state", tmp_path / "settled", time)
-        map_sync.settle_requests(settling, tmp_path / "answers")
-        table = settling.outputs.read("edit_outcomes", "object_id BIGINT, outcome STRING")
+        settlement.settle_requests(settling, tmp_path / "answers")
+        table = settlement.outbox_of(settling).outcomes()
         expected = [(first, outcomes[0]), *((other, outcomes[1]) for other in others)]
         assert sorted(values(table, "object_id", "outcome")) == sorted(expected)
         filed = values(settling.outputs.read("quarantine", QUARANTINE), "source_id")
-        assert filed == ([] if content else [call])
+        assert filed == [call]
 
 
 def test_a_repair_leaves_nothing_to_repair_and_frees_no_id(new_run, odd_world):
@@ -223,10 +221,11 @@ def test_a_point_without_a_time_is_quarantined_and_keeps_its_feature(new_run, tm
     assert values(run.outputs.read("quarantine", QUARANTINE), "source_id", "reason") == [(7, "no_time")]
 
 
-def test_requests_spell_out_nulls_and_replace_earlier_ones(new_run, odd_world, tmp_path):
+def test_requests_spell_out_nulls_and_each_run_has_its_own(new_run, odd_world, tmp_path):
     run = new_run(odd_world.folder, rules=Rules(object_id_field="FID"))
-    map_sync.publish_layer_edits(run)
-    folder = Path(run.outputs.path("edit_requests"))
+    for _ in range(2):
+        map_sync.publish_layer_edits(run)
+    (folder,) = tmp_path.glob("output/edit_requests/run=*")
     (adds,), (deletes,), (updates,) = (lines_in(folder / f"send_order={n}") for n in (1, 2, 3))
     assert {tuple(feature["attributes"]) for feature in json.loads(adds)} == {ATTRIBUTES_OF_ADDS}
     assert {tuple(f["attributes"]) for f in json.loads(updates)} == {("FID", *schemas.FEATURE_ATTRIBUTES)}
@@ -235,13 +234,15 @@ def test_requests_spell_out_nulls_and_replace_earlier_ones(new_run, odd_world, t
 
     stale_only = World.write(tmp_path / "input", layer_features=[{"object_id": 5}])
     map_sync.publish_layer_edits(new_run(stale_only.folder, LATER))
-    assert lines_in(folder) == ["5"]
-    assert [path.name for path in folder.glob("send_order=*")] == ["send_order=2"]
+    (later,) = set(tmp_path.glob("output/edit_requests/run=*")) - {folder}
+    assert lines_in(later) == ["5"]
+    assert [path.name for path in later.glob("send_order=*")] == ["send_order=2"]
+    assert sorted(lines_in(folder)) == sorted([adds, deletes, updates])
 
 
 def test_no_request_exceeds_the_limit(new_run, odd_world):
     edits = map_sync.reconcile_layer(new_run(odd_world.folder))
-    bodies = values(request_bodies(edits, most_edits=3), "op", "body")
+    bodies = values(request_bodies(in_calls(edits, 1, most_edits=3)), "op", "body")
     sizes = [len(body.split(",") if op == "delete" else json.loads(body)) for op, body in bodies]
     assert max(sizes) == 3
     assert sum(sizes) == edits.count()

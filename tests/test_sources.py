@@ -10,7 +10,7 @@ import pytest
 from crewmap import Rules, schemas
 from crewmap.fleet.quarantine import QUARANTINE
 from crewmap.layer.edits import feature_overview, flat
-from crewmap.layer.requests import request_bodies
+from crewmap.layer.requests import in_calls, request_bodies
 from crewmap.layer.results import results_per_request
 from crewmap.plans import ingest
 from crewmap.session import task_count
@@ -236,7 +236,7 @@ def test_the_service_may_name_fields_its_own_way(spark, tmp_path):
 
     read = Inputs(spark, tmp_path, rules)["layer_features"]
     assert values(flat(read), "object_id", "id", "asset_id", "wkid") == [(5, 5, "van", 4326)]
-    (body,) = values(request_bodies(read.selectExpr("*", "'update' AS op"), rules), "body")
+    (body,) = values(request_bodies(in_calls(read.selectExpr("*", "'update' AS op"), 1), rules), "body")
     (sent,) = json.loads(body)
     assert sent["geometry"] == geometry
     assert {name: value for name, value in sent["attributes"].items() if value} == feature["attributes"]

@@ -10,11 +10,10 @@ from crewmap import schemas
 from crewmap.fleet.outcomes import driver_outcomes
 from crewmap.fleet.quarantine import QUARANTINE
 from crewmap.layer.edits import edit_overview, flat
-from crewmap.layer.requests import read_requests
 from crewmap.plans import ingest
 from crewmap.storage.versions import Draft
 from crewmap.streaming.alerts import MovingWhileInactive, SilenceAlerts
-from crewmap.streaming.layer import TICK_REQUESTS, LayerEdits, LiveMap, Ticks
+from crewmap.streaming.layer import LayerEdits, LiveMap, Ticks
 from crewmap.streaming.positions import GeofenceCrossings, LatestPositions, PositionWindows
 from crewmap.streaming.upserts import AllFeeds, ContractorUpserts, StatusChanges, TelematicsUpserts
 from tests.brute_force import feeds, fleet, movement, streams
@@ -181,9 +180,12 @@ def test_the_live_map_is_the_same_when_one_feed_lags_and_each_tick_writes_reques
         stream = LiveMap(run, ticks).catch_up()
     expected = streams.stream_live_map(landing.tables, [ticks.first, NOW])
     assert_same_rows(flat(stream.finish().result()).drop("id"), expected)
+    unknown = [row for row in expected if row["op"] != "add" and row["object_id"] is None]
     for tick in (ticks.first, NOW):
-        requested = read_requests(spark, run.outputs.path(f"{TICK_REQUESTS}/run={stream.tick_part(tick)}"))
-        assert_same_rows(flat(requested).select("op", "x"), [row for row in expected if row["tick"] == tick])
+        requested = stream.requests.edits(stream.requests.issue_of(stream.tick_part(tick), tick))
+        sendable = [row for row in expected if row["tick"] == tick and row not in unknown]
+        assert_same_rows(flat(requested).select("op", "object_id", "x"), sendable)
+    assert_same_rows(stream.held_assets().select("tick", "asset_id"), unknown)
 
 
 def test_another_writer_does_not_erase_what_a_stream_remembers(new_run, landing):
