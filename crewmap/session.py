@@ -103,6 +103,12 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """How much Spark expects to read for some rows. An input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
+
+
 def spread(rows: DataFrame, key: str = "payload_id") -> DataFrame:
     """Give every core a share of rows that are costly to work on but fill only a few splits."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

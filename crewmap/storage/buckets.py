@@ -9,11 +9,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from crewmap.session import input_bytes
 from crewmap.storage.versions import Draft, StoredTable
 
 FEWEST_BUCKETS = 16
 ROWS_PER_BUCKET = 1_000_000
 
+_SMALL_INPUT_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -54,8 +57,7 @@ class BucketedTable:
     ) -> dict[str, Any]:
         draft, seen = self.draft, Observation()
         folder, replaced = draft.new_folder(self.name), set(range(count) if buckets is None else buckets)
-        # Rebalancing gives a bucket one file, but shares a hot one among many tasks.
-        dealt = rows.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
+        dealt = _by_bucket(rows.withColumn("bucket", self._bucket(count)))
         sizes = F.count("*").alias("rows"), F.collect_set("bucket").alias("filled")
         dealt = dealt.observe(seen, *sizes, *aggregates)
         dealt.write.partitionBy("bucket").parquet(draft.store.folder.path(folder))
@@ -70,3 +72,10 @@ class BucketedTable:
         draft.tables[self.name] = table = StoredTable(folder, rows.schema.jsonValue(), draft.run, folders)
         draft.store.made.update(table.folders(filled))
         return dict(seen.get)
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Rebalancing shares a hot bucket among tasks, but would leave all files of a small table to one."""
+    if input_bytes(rows) > _SMALL_INPUT_BYTES:
+        return rows.hint("rebalance", "bucket")
+    return rows.repartitionById(rows.sparkSession.sparkContext.defaultParallelism, F.expr("INT(bucket)"))

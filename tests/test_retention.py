@@ -116,6 +116,7 @@ def test_a_slow_writer_cannot_take_the_number_of_a_removed_version(spark, tmp_pa
 def test_a_table_gets_more_buckets_as_it_grows_and_refuses_stray_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("crewmap.storage.buckets.FEWEST_BUCKETS", 2)
     monkeypatch.setattr("crewmap.storage.buckets.ROWS_PER_BUCKET", 10)
+    monkeypatch.setattr("crewmap.storage.buckets._SMALL_INPUT_BYTES", -1)
     draft = Draft(VersionStore(spark, tmp_path), "run")
     table = BucketedTable(draft, "numbers", "id")
     for size, buckets in ((0, 2), (20, 2), (21, 8)):
