@@ -21,6 +21,9 @@ _CUBE = ["cube_x", "cube_y", "cube_z"]
 # Keeps rounding errors on the safe side of a cube's size.
 _SLACK = 1.001
 
+# Along each edge of a cube that is twice the reach wide. A power of two, so that cells divide it exactly.
+_CELLS_PER_CUBE = 16
+
 
 def time_alone(stops: DataFrame, drivers: DataFrame, reach_km: float = 0.5) -> DataFrame:
     """For each stop of such a technician: the time without company, in all and at the longest.
@@ -28,15 +31,14 @@ def time_alone(stops: DataFrame, drivers: DataFrame, reach_km: float = 0.5) -> D
     A stop has company while a qualified person's vehicle stands within ``reach_km`` of it.
 
     Depots would pair everyone with everyone. But all stops in one small cube are within reach of each
-    other, so the cube's companions are merged into periods, which settle most such stops at once. Only
-    what is left of a stop is paired with the companions that overlap it in nearby cubes.
+    other, so the cube's companions are merged into periods, which settle most such stops at once. What is
+    left of a stop goes to ``company_candidates``.
     """
     people = first_per_key(drivers, "external_id", "driver_id").select(
         "external_id", "driver_id", "is_montor", can_work_alone("access_group_short").alias("qualified")
     )
     staffed = look_up(stops.where("end_time > start_time"), people, "external_id", "inner")
-    chord = 2 * EARTH_RADIUS_KM * math.sin(reach_km / EARTH_RADIUS_KM / 2)
-    staffed = materialize(_in_cubes(staffed, chord / math.sqrt(3) / _SLACK))
+    staffed = materialize(_in_cubes(staffed, _chord(reach_km) / math.sqrt(3) / _SLACK))
     companions, watched = staffed.where("qualified"), staffed.where("is_montor = 1 AND NOT qualified")
 
     periods = merged_periods(companions, _CUBE).withColumnRenamed("end_time", "company_until")
@@ -44,7 +46,7 @@ def time_alone(stops: DataFrame, drivers: DataFrame, reach_km: float = 0.5) -> D
     watched = materialize(watched.withColumn("open_from", F.greatest("start_time", "company_until")))
     unsettled = watched.where("open_from < end_time")
 
-    gaps = _gaps(unsettled, _company(unsettled, companions, reach_km))
+    gaps = _gaps(unsettled, company_candidates(unsettled, companions, reach_km).where("near").drop("near"))
     return watched.join(gaps, _STOP, "left").selectExpr(
         *_STOP,
         "end_time",
@@ -54,6 +56,46 @@ def time_alone(stops: DataFrame, drivers: DataFrame, reach_km: float = 0.5) -> D
     )
 
 
+def company_candidates(unsettled: DataFrame, companions: DataFrame, reach_km: float) -> DataFrame:
+    """The periods, ``since`` and ``until``, in which stops may have company, and whether it is ``near``.
+
+    Companions are grouped into fine cells. Of a cell whose companions are all within its reach, a stop
+    meets only the merged periods, and of one whose companions are all beyond it nothing. So it is paired
+    with single companions only where the edge of its reach runs between them.
+    """
+    reach, chord, stop = reach_km * _SLACK, _chord(reach_km), f"struct({', '.join(_STOP)}) AS stop"
+    celled = _in_cubes(companions, 2 * reach / _CELLS_PER_CUBE).withColumns(in_space())
+    corners = (f"{end}({axis}) AS {end}_{axis}" for axis in "xyz" for end in ("min", "max"))
+    boxes = summarize(celled, _CUBE, *corners).withColumn("cell", F.struct(*_CUBE))
+    boxes = boxes.withColumns({name: F.floor(F.col(name) / _CELLS_PER_CUBE) for name in _CUBE})
+
+    least = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0), 2)" for axis in "xyz")
+    most = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in "xyz")
+    around = look_up(_in_cubes(unsettled, 2 * reach, reach).withColumns(in_space()), boxes, _CUBE, "inner")
+    place = "end_time", "latitude", "longitude", stop
+    seekers = around.where(f"sqrt({least}) <= {chord * _SLACK}").selectExpr(
+        "cell.*", f"sqrt({most}) <= {chord / _SLACK} whole", "true AS seeks", "open_from start_time", *place
+    )
+    singly = celled.selectExpr(*_CUBE, "false AS whole", "false AS seeks", "start_time", *place)
+    merged = merged_periods(celled, _CUBE).selectExpr("*", "true AS whole", "false AS seeks")
+    spans = seekers.unionByName(singly).unionByName(merged, allowMissingColumns=True)
+    span, cell = "struct(start_time, end_time, latitude, longitude, stop)", [*_CUBE, "whole"]
+    covers = materialize(spans.selectExpr(*cell, "seeks", f"{span} AS a"))
+
+    # Two intervals overlap if either starts within the other, so each side meets the other's starts.
+    starts = covers.selectExpr(*cell, "NOT seeks AS seeks", "a AS b")
+    apart = distance_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+    overlapping = starts_within(covers, starts, [*cell, "seeks"]).withColumns(
+        {"near": F.col("whole") | (apart <= reach_km), "stop": F.expr("IF(seeks, a.stop, b.stop)")}
+    )
+    shared = "b.start_time AS since", "least(a.end_time, b.end_time) AS until"
+    return overlapping.selectExpr("stop.*", *shared, "near")
+
+
+def _chord(distance: float) -> float:
+    return 2 * EARTH_RADIUS_KM * math.sin(distance / EARTH_RADIUS_KM / 2)
+
+
 def _in_cubes(rows: DataFrame, side: float, reach: float = 0.0) -> DataFrame:
     """Each row in every cube that comes within ``reach`` of it along all axes."""
     for name, axis in zip(_CUBE, in_space().values()):
@@ -62,23 +104,6 @@ def _in_cubes(rows: DataFrame, side: float, reach: float = 0.0) -> DataFrame:
     return rows
 
 
-def _company(unsettled: DataFrame, companions: DataFrame, reach_km: float) -> DataFrame:
-    """The periods, ``since`` and ``until``, in which each stop has a companion. They may overlap."""
-    reach, place = reach_km * _SLACK, f"end_time, latitude, longitude, struct({', '.join(_STOP)}) AS stop"
-    seekers = _in_cubes(unsettled, 2 * reach, reach)
-    seekers = seekers.selectExpr(*_CUBE, f"struct(open_from AS start_time, {place}) AS span", "true AS seeks")
-    offers = _in_cubes(companions, 2 * reach).selectExpr(*_CUBE, f"struct(start_time, {place})", "false")
-    spans = seekers.union(offers)
-    # Two intervals overlap if either starts within the other, so each side meets the other's starts.
-    covers = spans.withColumnRenamed("span", "a")
-    starts = spans.selectExpr(*_CUBE, "span AS b", "NOT seeks AS seeks")
-    overlapping = starts_within(covers, starts, [*_CUBE, "seeks"])
-    apart = distance_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
-    near = overlapping.where(apart <= reach_km)
-    shared = "b.start_time AS since", "least(a.end_time, b.end_time) AS until"
-    return near.selectExpr("IF(seeks, a.stop, b.stop) AS stop", *shared).select("stop.*", "since", "until")
-
-
 def _gaps(unsettled: DataFrame, company: DataFrame) -> DataFrame:
     """The sum and the longest of the gaps in each stop's company, in microseconds."""
     borders = unsettled.selectExpr(*_STOP, "stack(2, open_from, open_from, end_time, end_time)")

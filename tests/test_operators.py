@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from crewmap import schemas
-from crewmap.analytics.lone_work import time_alone
+from crewmap.analytics.lone_work import company_candidates, time_alone
 from crewmap.operators import timeline
 from crewmap.operators.components import connected_components
 from crewmap.operators.intervals import STARTS_PER_BLOCK, overlapping_pairs, start_candidates
@@ -191,6 +191,24 @@ def test_time_alone_at_a_depot_and_around_the_edge_of_reach(spark, dice):
     assert_same_rows(time_alone(placed, frame(spark, schemas.DRIVERS, *drivers)), expected)
 
 
+def test_a_stop_beside_a_depot_meets_its_periods_and_not_its_vehicles(spark):
+    def standing(count, latitude):
+        return spark.range(count).selectExpr(
+            f"'{latitude} ' || id AS asset_id",
+            "timestamp_seconds(id) AS start_time",
+            "start_time AS open_from",
+            "timestamp_seconds(id + 10000) AS end_time",
+            f"{latitude}D + id % 7 * 1e-5 AS latitude",
+            "6 + id % 11 * 1e-5 AS longitude",
+        )
+
+    within_reach, beyond_reach = standing(1000, 62.004), standing(1000, 62.005)
+    candidates = company_candidates(within_reach.union(beyond_reach), standing(1000, 62), 0.5)
+    found = values(candidates, "asset_id", "near")
+    assert set(found) == {(asset, True) for asset in values(within_reach, "asset_id")}
+    assert len(found) <= 8 * 1000
+
+
 def test_ids_stay_unique_when_keys_share_a_lane(spark):
     keys = spark.range(3 * ID_LANES).selectExpr("STRING(id) AS key")
     ids = dict(values(with_new_ids(keys, "key", "new_id", above=2**40)))
