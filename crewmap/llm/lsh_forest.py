@@ -11,14 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewmap.llm.shingles import Similarity
 from crewmap.llm.tasks import arrow_schema, per_partition
 from crewmap.llm.words import differs_from_previous
 from crewmap.operators.keyed import look_up, summarize
 
 LABELS = "regions ARRAY<BIGINT>, paths ARRAY<INT>"
 
-_NEIGHBOURS = "a BIGINT, b BIGINT, prefix INT, pull_a BIGINT, pull_b BIGINT, crowded BOOLEAN"
+_NEIGHBOURS = "a BIGINT, b BIGINT, prefix INT, pull_a BIGINT, pull_b BIGINT"
+_TILED_PAIRS = "tile BIGINT, a BIGINT, b BIGINT"
 _PATH_DEPTH = 4
+_PATHS_PER_DESCENT = 6
+_TILES_PER_UNSPLIT_REGION = 8
 _SHINGLES_AT_ONCE = 512
 
 
@@ -29,12 +33,16 @@ class Forest:
     The first ``root_depth`` values name its *region*, and four more, of a byte each, its *path* below.
     Sets of similarity s share a region in some tree with probability ``1 - (1 - s**root_depth)**trees``:
     by default all but five in a million at 0.75. A branch with over ``capacity`` sets is *crowded*.
+
+    A region of up to ``tile_size`` sets is one *tile*. In a larger one the label goes on with the paths of
+    the following trees, and the sorted leaves are cut into tiles between branches, as deep down as it takes.
     """
 
     trees: int = 32
     root_depth: int = 4
     capacity: int = 8
     seed: int = 0
+    tile_size: int = 512
 
     def labels(self, sets: list[np.ndarray]) -> dict[str, pa.Array]:
         """The columns of ``LABELS`` for sets of well-mixed 64-bit hashes."""
@@ -61,11 +69,12 @@ class Forest:
         A node's ``pull`` counts its company in all trees. Among variants of a text, it is highest for
         those nearest to the original. One leaf of each node is its ``busiest``, in its fullest region.
         """
-        label = "inline(arrays_zip(regions, paths)) AS (region, path)"
+        label = f"inline(arrays_zip(regions, paths, sequence(1, {self.trees}))) AS (region, path, tree)"
         leaves = nodes.selectExpr("node", "n_shingles AS size", label)
         regions = summarize(nodes.selectExpr("explode(regions) AS region"), "region", "count(*) AS company")
         return look_up(leaves, regions.where("company > 1"), "region", "inner").selectExpr(
             *leaves.columns,
+            "company",
             f"company > {self.capacity} AS crowded",
             "row_number() OVER (PARTITION BY node ORDER BY company DESC, region) = 1 AS busiest",
             "sum(company) OVER (PARTITION BY node) AS pull",
@@ -82,10 +91,58 @@ class Forest:
         """
         shuffled = F.xxhash64("region", "node")
         splits = (F.when(F.col("crowded"), key) for key in (F.col("path"), shuffled))
-        by_range = leaves.drop("busiest").repartitionByRange("region", *splits)
+        by_range = leaves.drop("busiest", "tree", "company").repartitionByRange("region", *splits)
         in_order = by_range.sortWithinPartitions("region", "path", shuffled)
         return per_partition(in_order, partial(self._scan, percent, arrow_schema(_NEIGHBOURS)), _NEIGHBOURS)
 
+    def tile_pairs(self, leaves: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+        """The pairs ``a, b, tile`` that might join two components, each once.
+
+        Nodes have their ``paths``, ``component`` and ``bitmap``. A leaf is screened against the other
+        components' leaves in its tile, so the work is in proportion to the number of leaves.
+        """
+        descent = f"slice(concat(paths, paths), tree, {min(_PATHS_PER_DESCENT, self.trees)}) AS path"
+        columns = "region", "company", "node", "size", "component", "bitmap", "xxhash64(region, node) AS tile"
+        described = look_up(leaves, nodes, "node", "inner").selectExpr(*columns, descent)
+        is_large = F.col("company") > _TILES_PER_UNSPLIT_REGION * self.tile_size
+        splits = (F.when(is_large, F.col(key)) for key in ("path", "tile"))
+        by_range = described.repartitionByRange("region", *splits)
+        screen = partial(self._screen, similarity, arrow_schema(_TILED_PAIRS))
+        pairs = per_partition(by_range.sortWithinPartitions("region", "path", "tile"), screen, _TILED_PAIRS)
+        return summarize(pairs, ["a", "b"], "min(tile) AS tile")
+
+    def _screen(self, similarity: Similarity, schema: pa.Schema, batches: Iterator) -> Iterator:
+        for tile in self._tiles(batches):
+            node, size, component = (tile[name].to_numpy() for name in ("node", "size", "component"))
+            pairs = np.array(np.nonzero(component[:, None] < component))
+            if pairs.size and (pairs := similarity.screen(tile["bitmap"].tolist(), size, pairs)).size:
+                a, b = np.sort(node[pairs], 0)
+                yield pa.record_batch([pa.repeat(tile["tile"][0], len(a)), a, b], schema=schema)
+
+    def _tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each region whole if it fits, and else cut where neighbours share the shortest prefix."""
+        waiting = []
+        for batch in batches:
+            leaves = _in_mixed_regions(pa.concat_batches([*waiting, batch]))
+            while len(leaves) > self.tile_size:
+                yield leaves[: (cut := self._first_cut(leaves))]
+                leaves = leaves[cut:]
+            waiting = [leaves]
+        for leaves in waiting:
+            while len(leaves):
+                yield leaves[: (cut := self._first_cut(leaves))]
+                leaves = leaves[cut:]
+
+    def _first_cut(self, leaves: pa.RecordBatch) -> int:
+        head = leaves[: self.tile_size + 1]
+        regions = head["region"].to_numpy()
+        if (in_region := np.count_nonzero(regions == regions[0])) <= self.tile_size:
+            return in_region
+        half = self.tile_size // 2
+        labels = head["path"].flatten().to_numpy().astype(">i4").view(np.uint8).reshape(len(head), -1)[half:]
+        prefixes = np.logical_and.accumulate(labels[1:] == labels[:-1], 1).sum(1)
+        return self.tile_size - int(prefixes[::-1].argmin())
+
     def _scan(self, percent: int, schema: pa.Schema, batches: Iterator) -> Iterator[pa.RecordBatch]:
         carried = []
         for batch in batches:
@@ -95,7 +152,7 @@ class Forest:
                 fits = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
                 fits &= b >= len(leaves) - len(batch)
                 a, b = a[fits], b[fits]
-                columns = [node[a], node[b], prefix[fits], pull[a], pull[b], leaves["crowded"].take(a)]
+                columns = [node[a], node[b], prefix[fits], pull[a], pull[b]]
                 yield pa.record_batch(columns, schema=schema)
             carried = [leaves[-self.capacity :]]
 
@@ -111,3 +168,12 @@ class Forest:
             shared_levels = sum(branch[distance:] == branch[:-distance] for branch in branches)
             paired = np.flatnonzero(shared_levels > (crowded_levels[distance:] if distance > 1 else 0))
             yield paired, paired + distance, shared_levels[paired] + self.root_depth - 1
+
+
+def _in_mixed_regions(leaves: pa.RecordBatch) -> pa.RecordBatch:
+    """The leaves whose region has several components, or is the last and so may yet turn out to."""
+    starts = np.flatnonzero(differs_from_previous(leaves["region"].to_numpy()))
+    component = leaves["component"].to_numpy()
+    is_mixed = np.minimum.reduceat(component, starts) < np.maximum.reduceat(component, starts)
+    is_mixed[-1:] = True
+    return leaves.filter(np.repeat(is_mixed, np.diff(starts, append=len(leaves))))

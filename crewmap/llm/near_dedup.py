@@ -3,10 +3,12 @@
 1. Documents with equal shingle sets become one node, however many they are.
 2. Every node is compared with its best few neighbours in the forest. That already connects nearly all
    of a group, at a cost in proportion to its size.
-3. What could still join two components is compared too: the other pairs of sparse regions, and in
-   crowded regions every pair that an exact filter cannot rule out.
+3. What could still join two components is compared too: the pairs that share a tile of the forest, unless
+   their bitmaps rule them out.
 
-So the components are those of all alike pairs that share a region, and every link is confirmed.
+Every link is confirmed on the full sets. An alike pair is found if it shares a region that fits into a
+tile, or a tile of a larger one, in any tree. So even in a crowd of templated pages that all just miss each
+other, the work is in proportion to their number.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crewmap.llm.columns import identified, spare_name, text_key
 from crewmap.llm.lsh_forest import LABELS, Forest
-from crewmap.llm.shingles import Similarity, confirm, possible_links
+from crewmap.llm.shingles import Similarity, bridges, confirm
 from crewmap.llm.tasks import per_batch, per_partition
 from crewmap.llm.workspace import Store, workspace
 from crewmap.operators.components import connected_components
@@ -30,6 +32,7 @@ from crewmap.operators.keyed import first_per_key, look_up, summarize
 from crewmap.session import as_table
 
 _SKETCHES = f"doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, digest BINARY, {LABELS}"
+_WITH_BITMAP = "node BIGINT, component BIGINT, paths ARRAY<INT>, bitmap BINARY"
 _FIRST_TRIES = 2
 _SMALL_GRAPH_EDGES = 1_000_000
 
@@ -100,11 +103,11 @@ def _sketch(similarity: Similarity, forest: Forest, batch: pa.RecordBatch) -> di
 
 
 def _texts_in_company(documents: DataFrame, nodes: DataFrame, leaves: DataFrame) -> DataFrame:
-    """The nodes that share a region with another: their text, and whether any such region is ``crowded``."""
+    """The nodes that share a region with another, with their text."""
     key = _row_key(F.col("text_key")).alias("key")
-    wanted = nodes.join(leaves.where("busiest").select("node", "crowded"), "node")
+    wanted = nodes.join(leaves.where("busiest").select("node"), "node")
     # A merge join leaves repeated rows in one task, so the texts are not shuffled again to drop them.
-    wanted = wanted.select(key, "node", "digest", "doc_id", "crowded").hint("merge")
+    wanted = wanted.select(key, "node", "digest", "doc_id", "paths").hint("merge")
     return documents.select(key, "text").join(wanted, "key").distinct().drop("key")
 
 
@@ -112,36 +115,35 @@ def _connect(
     leaves: DataFrame, texts: DataFrame, similarity: Similarity, forest: Forest, store: Store
 ) -> DataFrame:
     """The ``digest``, ``doc_id`` and ``component`` of every node that has company in the forest."""
-    candidates = store(_candidates(forest.neighbours(leaves, similarity.percent)))
-    first_links = confirm(candidates.where("promising").select("a", "b"), texts, similarity)
+    first_links = confirm(_promising(forest.neighbours(leaves, similarity.percent)), texts, similarity)
     components = connected_components(first_links, _finish_small_graph, repeats=False)
     labelled = store(_merged(texts.withColumn("component", F.col("node")), components))
 
-    sparse = candidates.where("NOT promising AND NOT crowded").select("a", "b")
-    for end in "ab":
-        sparse = look_up(sparse, labelled.select("node", "component").toDF(end, f"component_{end}"), end)
-    crowded = possible_links(labelled.where("crowded"), similarity, store)
-    remaining = crowded.unionByName(sparse.where("component_a != component_b")).distinct()
+    nodes = store(per_batch(labelled, partial(_with_bitmap, similarity), _WITH_BITMAP))
     # These links join whole components, so their graph is a contracted one from the start.
-    bridges = store(confirm(remaining, texts, similarity).selectExpr("component_a AS a", "component_b AS b"))
-    if (components := _finish_small_graph(bridges)) is None:
-        components = connected_components(bridges, _finish_small_graph)
+    links = store(bridges(forest.tile_pairs(leaves, nodes, similarity), labelled, similarity))
+    if (components := _finish_small_graph(links)) is None:
+        components = connected_components(links, _finish_small_graph)
     return _merged(labelled.select("digest", "doc_id", "component"), components)
 
 
-def _candidates(neighbours: DataFrame) -> DataFrame:
-    """Each pair once. It is ``promising`` if one end has few with longer prefixes, or with more pull."""
+def _with_bitmap(similarity: Similarity, batch: pa.RecordBatch) -> dict:
+    kept = {name: batch[name] for name in ("node", "component", "paths")}
+    return {**kept, "bitmap": similarity.bitmaps(batch["text"])}
+
+
+def _promising(neighbours: DataFrame) -> DataFrame:
+    """The pairs, each once, of which one end has few others with longer prefixes, or with more pull."""
     both_ways = "stack(2, a, b, pull_b, b, a, pull_a) AS (node, partner, pull)"
-    directed = neighbours.selectExpr(both_ways, "prefix", "crowded").repartition("node")
-    over_trees = "sum(prefix) AS prefix", "bool_and(crowded) AS crowded"
+    directed = neighbours.selectExpr(both_ways, "prefix").repartition("node")
     ranks = ", ".join(
         f"row_number() OVER (PARTITION BY node ORDER BY {merit} DESC, xxhash64(node, partner))"
         for merit in ("prefix", "pull")
     )
-    ranked = summarize(directed, ["node", "partner", "pull"], *over_trees).selectExpr(
-        "least(node, partner) AS a", "greatest(node, partner) AS b", "crowded", f"least({ranks}) AS rank"
+    ranked = summarize(directed, ["node", "partner", "pull"], "sum(prefix) AS prefix").selectExpr(
+        "least(node, partner) AS a", "greatest(node, partner) AS b", f"least({ranks}) AS rank"
     )
-    return summarize(ranked, ["a", "b", "crowded"], f"min(rank) <= {_FIRST_TRIES} AS promising")
+    return ranked.where(f"rank <= {_FIRST_TRIES}").select("a", "b").distinct()
 
 
 def _merged(labels: DataFrame, components: DataFrame) -> DataFrame:

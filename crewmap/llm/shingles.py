@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -10,14 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crewmap.llm.tasks import per_batch
+from crewmap.llm.tasks import BATCH_BYTES, per_batch, per_partition, slices
 from crewmap.llm.words import Words, differs_from_previous, window_hashes
-from crewmap.llm.workspace import Store
 from crewmap.operators.keyed import look_up, summarize
 
-_POSTINGS = "node BIGINT, shingle BIGINT, component BIGINT, size INT"
-_BITMAP = [f"bits{number}" for number in range(8)]
-_ROWS_PER_LANE = 500
+_FEWEST_BITS = 2048
+_BITMAP_WORDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -45,6 +44,31 @@ class Similarity:
         shared = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
         return 100 * shared >= self.percent * (len(one) + len(other) - shared)
 
+    def bitmaps(self, texts: pa.Array) -> list[bytes]:
+        """Per text at least two bits per shingle, of which each shingle flips one (Sandes et al., 2020)."""
+        bitmaps = []
+        for shingles in self.sets(texts):
+            bits = max(2 << len(shingles).bit_length(), _FEWEST_BITS)
+            flips = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % bits, minlength=bits)
+            bitmaps.append(np.packbits(flips & 1).tobytes())
+        return bitmaps
+
+    def screen(self, bitmaps: list[bytes], sizes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Those columns of ``pairs``, positions in the lists of sets, that can be alike. None is lost.
+
+        Two sets differ in at least as many shingles as their bitmaps do in bits, once the wider is folded.
+        """
+        pairs = pairs[:, 100 * sizes[pairs].min(0) >= self.percent * sizes[pairs].max(0)]
+        words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
+        narrower, flipped = np.array(list(map(len, words)))[pairs].min(0), np.zeros(pairs.shape[1], np.int64)
+        for width in np.unique(narrower):
+            own, folded = np.flatnonzero(narrower == width), np.zeros((len(words), width), np.uint64)
+            for at in np.flatnonzero(np.bincount(pairs[:, own].ravel())):
+                folded[at] = np.bitwise_xor.reduce(words[at].reshape(-1, width))
+            for some in np.array_split(own, 1 + len(own) * width // _BITMAP_WORDS_AT_ONCE):
+                flipped[some] = np.bitwise_count(folded[pairs[0, some]] ^ folded[pairs[1, some]]).sum(1)
+        return pairs[:, flipped * (100 + self.percent) <= sizes[pairs].sum(0) * (100 - self.percent)]
+
 
 def confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows whose nodes ``a`` and ``b`` have full sets that are alike, given rows of ``node, text``."""
@@ -54,93 +78,38 @@ def confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return per_batch(pairs, partial(_alike_pairs, similarity), schema)
 
 
-def possible_links(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """All pairs ``a, b`` from different components that can be alike, given ``node, component, text``.
-
-    A pair may be listed several times, each with ``component_a`` and ``component_b``.
-
-    This is prefix and position filtering (Xiao et al., 2008), which loses no pair. With each set ordered
-    rarest shingle first, two sets share no more than what is left of either from their first common
-    shingle on. That gives each shingle of a set a largest ``partner`` that it could still introduce.
-    Shingles that many texts share come last, where that size is too small for any.
+def bridges(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a, b`` that connect the same components as all alike pairs among ``tile, a, b`` do.
 
-    Variants of one text that just miss each other pass that filter. So each set also has a bitmap in which
-    every shingle flips one bit (Sandes et al., 2020): two sets differ in at least as many shingles as
-    their bitmaps do in bits. That test is part of the join, so a pair that fails it is never made.
-
-    Texts that agree in component, size and shingle are first tested as one, on the bits that they agree
-    in, so the members of a large component are never paired with each other.
-    """
-    prefixes = store(_prefixes(texts.select("node", "component", "text"), similarity, store))
-    smaller = prefixes.where("partner >= size").selectExpr(
-        "shingle",
-        *(f"{name} AS small_{name}" for name in ("node", "component", "size", "partner", "private")),
-        *(f"{word} AS {bound}_{word}" for word in _BITMAP for bound in ("all", "any")),
-    )
-    kind = ["shingle", "small_component", "small_size", "small_partner"]
-    kinds = summarize(
-        smaller,
-        kind,
-        "count(*) AS members",
-        "min(small_private) AS small_private",
-        *(f"bit_and(all_{word}) AS all_{word}" for word in _BITMAP),
-        *(f"bit_or(any_{word}) AS any_{word}" for word in _BITMAP),
-    )
-    kinds = store(kinds)
-    flipped = " + ".join(f"bit_count(({word} & ~any_{word}) | (~{word} & all_{word}))" for word in _BITMAP)
-    can_be_alike = f"""
-        component != small_component AND small_size <= least(size, partner) AND size <= small_partner
-        AND (private + small_private + {flipped}) * {100 + similarity.percent}
-            <= (bigint(size) + small_size) * {100 - similarity.percent}"""
-    kinds_per_shingle = summarize(kinds, "shingle", "count(*) AS members")
-    fitting = _join_in_lanes(prefixes, kinds, ["shingle"], kinds_per_shingle, store).where(can_be_alike)
-    fitting = fitting.select(*prefixes.columns, *kind[1:])
-    pairs = _join_in_lanes(fitting, smaller, kind, kinds, store).where(can_be_alike)
-    return pairs.selectExpr(
-        "least(node, small_node) AS a",
-        "greatest(node, small_node) AS b",
-        "IF(node < small_node, component, small_component) AS component_a",
-        "IF(node < small_node, small_component, component) AS component_b",
-    )
-
-
-def _join_in_lanes(
-    rows: DataFrame, table: DataFrame, keys: list[str], counts: DataFrame, store: Store
-) -> DataFrame:
-    """An inner join whose keys may be hot on both sides, given each key's ``members`` in the table.
-
-    These are dealt into lanes of a few hundred, and a row is copied to every lane of its key. No copy meets
-    more than one lane, so a partition's work follows its bytes, and Spark splits those that are too large.
+    Texts have a ``node`` and a ``component``. Each is sent once to a tile, however many of the tile's pairs
+    it is in, and a pair whose ends the tile has already connected is not compared.
     """
-    hot = counts.where(f"members > {_ROWS_PER_LANE}")
-    hot = store(hot.selectExpr(*keys, f"ceil(members / {_ROWS_PER_LANE}) AS lanes"))
-    own_lane = f"pmod(xxhash64({', '.join(table.columns)}), coalesce(lanes, 1)) AS lane"
-    every_lane = "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"
-    dealt = look_up(table, hot, keys).selectExpr(*table.columns, own_lane)
-    copied = look_up(rows, hot, keys).selectExpr(*rows.columns, every_lane)
-    # A broadcast would leave all lanes of a row in one task.
-    return look_up(copied, dealt.hint("merge"), [*keys, "lane"], "inner").drop("lane")
-
-
-def _prefixes(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The shingles that can introduce a ``partner``, each with its set's bitmap.
-
-    Shingles that no other component has are left out of both, and counted as ``private``.
-    """
-    percent = similarity.percent
-    shingles = store(per_batch(texts, partial(_postings, similarity), _POSTINGS))
-    usage = "count(*) AS holders", "min(component) < max(component) AS crosses"
-    crossing = summarize(shingles, "shingle", *usage).where("crosses")
-    left = "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle DESC))"
-    bit, place = "shiftleft(1L, int(shingle & 63))", f"pmod(shiftright(shingle, 32), {len(_BITMAP)})"
-    whole_set = "OVER (PARTITION BY node)"
-    limited = look_up(shingles, crossing, "shingle", "inner").selectExpr(
-        *shingles.columns,
-        f"{left} * {100 + percent} DIV {percent} - size AS partner",
-        f"size - count(*) {whole_set} AS private",
-        *(f"bit_xor(IF({place} = {at}, {bit}, 0)) {whole_set} AS {word}" for at, word in enumerate(_BITMAP)),
-    )
-    return limited.where(f"100 * partner >= {percent} * bigint(size)")
+    ends = "stack(2, least(a, b), NULL, greatest(a, b), least(a, b)) AS (node, earlier)"
+    members = summarize(pairs.selectExpr("tile", ends), ["tile", "node"], "collect_list(earlier) AS partners")
+    members = look_up(members, texts.select("node", "component", "text"), "node", "inner")
+    in_order = members.repartition("tile").sortWithinPartitions("tile", "node")
+    return per_partition(in_order, partial(_bridges_in_tiles, similarity), "a BIGINT, b BIGINT")
+
+
+def _bridges_in_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, seen, merged = None, {}, {}
+
+    def root(component: int) -> int:
+        while component in merged:
+            component = merged[component]
+        return component
+
+    for members in (part for batch in batches for part in slices(batch, BATCH_BYTES)):
+        columns, links = (members[name].tolist() for name in ("tile", "node", "component", "partners")), []
+        for tile, node, component, partners, shingles in zip(*columns, similarity.sets(members["text"])):
+            if tile != current:
+                current, seen, merged = tile, {}, {}
+            seen[node] = component, shingles
+            for other, theirs in map(seen.get, partners):
+                if root(component) != root(other) and similarity.are_alike(shingles, theirs):
+                    merged[root(component)] = root(other)
+                    links.append((component, other))
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
 def _alike_pairs(similarity: Similarity, pairs: pa.RecordBatch) -> dict:
@@ -149,14 +118,3 @@ def _alike_pairs(similarity: Similarity, pairs: pa.RecordBatch) -> dict:
     ends = texts.indices.to_numpy().reshape(2, -1).T.tolist()
     alike = pa.array([similarity.are_alike(sets[a], sets[b]) for a, b in ends], pa.bool_())
     return {name: pairs[name].filter(alike) for name in pairs.schema.names if not name.startswith("text_")}
-
-
-def _postings(similarity: Similarity, batch: pa.RecordBatch) -> dict:
-    sets = similarity.sets(batch["text"])
-    sizes = [len(shingles) for shingles in sets]
-    return {
-        "node": np.repeat(batch["node"].to_numpy(), sizes),
-        "component": np.repeat(batch["component"].to_numpy(), sizes),
-        "size": np.repeat(sizes, sizes),
-        "shingle": np.concatenate(sets).view(np.int64),
-    }
