@@ -17,6 +17,8 @@ from crewmap.llm.columns import or_empty
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 
+_DEALING_STEPS = 3
+
 # The first character of <|, <s>, </s>, <<SYS>>, <</SYS>>, [INST] or [/INST], before any backslashes.
 _OPENER = r"(<(?=\\*+(?:\||/?s>|/?SYS>>))|\[(?=\\*+/?INST\]))"
 
@@ -43,7 +45,8 @@ def expand_replies(
 
     The last example holds its whole conversation, so a conversation must fit into a row. The others
     together grow with the square of its length; beyond the first ``batch_size`` they are dealt out to
-    other tasks, so many at a time.
+    other tasks. That takes three steps, so that no task makes more copies of a conversation than about the
+    cube root of its number of batches.
 
     A null role or text is empty, and long texts stay whole. Turns are ordered by ``turn``, null last,
     then by role and text. Repeated rows are repeated turns. Rows without a ``conv_id`` form one
@@ -68,15 +71,23 @@ def expand_replies(
         F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example).alias("lengths"),
         F.transform("turns", render).alias("turns"),
     )
-    batches = (
-        rendered.where(F.size("lengths") > batch_size)
-        .selectExpr("*", f"explode(sequence({batch_size + 1}, size(lengths), {batch_size})) AS batch")
-        .withColumn("lengths", F.slice("lengths", F.col("batch"), batch_size))
+    batches = rendered.where(F.size("lengths") > batch_size)
+    batches = batches.withColumn("lengths", F.slice("lengths", batch_size + 1, F.size("lengths")))
+    for steps_left in range(_DEALING_STEPS, 0, -1):
+        batches = _dealt_out(batches, batch_size, steps_left)
+    return _examples(rendered.withColumn("lengths", F.slice("lengths", 1, batch_size)).unionByName(batches))
+
+
+def _dealt_out(batches: DataFrame, batch_size: int, steps_left: int) -> DataFrame:
+    """Share each row's examples among other tasks, so finely that as many more steps reach ``batch_size``."""
+    shares = f"ceil(pow(size(lengths) / {batch_size}, 1 / {steps_left}))"
+    return (
+        batches.selectExpr("*", f"INT(ceil(size(lengths) / {shares})) AS share")
+        .selectExpr("*", "explode(sequence(1, size(lengths), share)) AS first")
+        .selectExpr("conv_id", "slice(lengths, first, share) AS lengths", "turns")
         .withColumn("turns", F.slice("turns", 1, F.array_max("lengths")))
-        .repartition("conv_id", "batch")
-        .drop("batch")
+        .repartition("conv_id", F.array_max("lengths"))
     )
-    return _examples(rendered.withColumn("lengths", F.slice("lengths", 1, batch_size)).unionByName(batches))
 
 
 def _examples(batches: DataFrame) -> DataFrame:

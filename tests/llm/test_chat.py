@@ -76,3 +76,21 @@ def test_the_template(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert not chat_report(frame(spark, TURNS)).collect()
+
+
+def test_a_long_conversation_is_dealt_out_by_many_tasks(spark, settings, monkeypatch):
+    def recording(*arguments):
+        steps.append(dealt_out(*arguments))
+        return steps[-1]
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    steps, dealt_out = [], chat._dealt_out
+    monkeypatch.setattr(chat, "_dealt_out", recording)
+    rows = [(1, turn, ["user", "assistant"][turn % 2], "ok") for turn in range(5000)]
+    report = chat_report(frame(spark, TURNS, *rows))
+    exchange = len(2 * f"{chat.TURN}{chat.SAYS}ok{chat.END}" + "user" + "assistant")
+    assert values(report, "n_examples", "formatted_chars") == [(2500, exchange * sum(range(2501)))]
+    copies = [1, *(step.count() for step in steps)]
+    assert all(later <= 6 * earlier for earlier, later in zip(copies, copies[1:]))
+    shares = values(steps[-1].selectExpr("size(lengths)", "spark_partition_id()"))
+    assert max(size for size, _ in shares) <= 16 and len({task for _, task in shares}) == 8
