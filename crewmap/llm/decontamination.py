@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from urllib.parse import unquote
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewmap.llm.benchmark_blocks import PAIR_CODES, ItemBlock, load_blocks, pair_codes, write_blocks
 from crewmap.llm.columns import or_empty, with_fields
 from crewmap.llm.fm_index import FMIndex
-from crewmap.llm.tasks import BATCH_BYTES, locate, per_row, slices
+from crewmap.llm.tasks import BATCH_BYTES, per_row
 from crewmap.llm.words import NOT_ALPHANUMERIC, SPANS, Words, ranges
-from crewmap.session import as_table
 
 _RESULT = (
     "n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, contaminated BOOLEAN,"
@@ -39,12 +37,14 @@ def find_contamination(
     Adds ``n_words``, ``n_hit``, the sorted ``item_ids`` found, ``contaminated`` (at least ``percent`` of
     the words are hit), the merged ``hit_spans`` in code points, and ``clean_text`` without them.
 
-    Documents are not shuffled. Each task indexes about ``shard_bytes`` of whole documents at a time and
-    streams the benchmark past the index in blocks, from the shared folder, so it may have any size.
+    Documents are not shuffled. Each task indexes about ``shard_bytes`` of whole documents at a time. The
+    benchmark is split and encoded once, into blocks in the shared folder. A shard spends one table lookup
+    on each of its words, and searches only the windows all of whose adjacent pairs of words it may have.
 
     A null or empty text has no words, in documents and items alike, and stays as it is. A long one makes
     its shard larger. Every document row is judged alone, whatever its id. Rows that share an ``item_id``
-    are one item, and an item without one hits words but is not listed. Either table may be empty.
+    are one item, and an item without one hits words but is not listed. Either table may be empty. The
+    results replace any columns of their names.
     """
     found = with_fields(docs, _findings(docs, benchmark, width, percent, shard_bytes))
     return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
@@ -56,21 +56,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, pe
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, width: int, percent: int, shard_bytes: int) -> Column:
-    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
-    search = partial(_search_shard, list(map(unquote, as_table(items).inputFiles())), width, percent)
+    search = partial(_search_shard, write_blocks(benchmark), width, percent)
     return per_row(docs.sparkSession, search, _RESULT, or_empty("text").alias("text"), size=shard_bytes)
 
 
-def _item_blocks(item_files: list[str]) -> Iterator[pa.RecordBatch]:
-    for files, path in map(locate, item_files):
-        with files.open_input_file(path) as source:
-            for batch in pq.ParquetFile(source).iter_batches(use_threads=False):
-                yield from slices(batch, BATCH_BYTES)
-
-
-def _search_shard(item_files: list[str], width: int, percent: int, batch: pa.RecordBatch) -> dict:
+def _search_shard(block_files: list[str], width: int, percent: int, batch: pa.RecordBatch) -> dict:
     shard = _Shard(batch["text"])
-    for items in _item_blocks(item_files):
+    for items in chain.from_iterable(map(load_blocks, block_files)):
         shard.mark(items, width)
     removal = shard.words.remove(shard.is_hit)
     return {
@@ -91,10 +83,12 @@ class _Shard:
         separated = np.insert(words.symbols + _FIRST_WORD, words.bounds[1:], _BETWEEN_DOCUMENTS)
         self._index = FMIndex(separated, len(words.vocabulary) + _FIRST_WORD)
         self._separators = words.bounds[1:] + np.arange(len(texts))
+        self._has_pair = np.zeros(PAIR_CODES, bool)
+        self._has_pair[pair_codes(words)] = True
         self.is_hit = np.zeros(len(words.symbols), bool)
         self.item_ids = [set() for _ in range(len(texts))]
 
-    def mark(self, items: pa.RecordBatch, width: int) -> None:
+    def mark(self, items: ItemBlock, width: int) -> None:
         """Record where the windows of these items occur."""
         matches = self._matches(items, width)
         # Windows of one length match disjoint rows, so no pass locates more than the shard has words.
@@ -109,18 +103,16 @@ class _Shard:
             for text, match in set(zip(texts.tolist(), which.tolist())):
                 self.item_ids[text] |= matches[same_length[match]]
 
-    def _matches(self, items: pa.RecordBatch, width: int) -> dict[tuple[int, int, int], set]:
+    def _matches(self, items: ItemBlock, width: int) -> dict[tuple[int, int, int], set]:
         """The items of each distinct window that occurs, by its first row, end row and length."""
-        phrases = Words.split(items["text"], NOT_ALPHANUMERIC, fold_case=True)
-        places = pc.index_in(phrases.vocabulary, self.words.vocabulary)
-        symbols = pc.fill_null(pc.add(places, _FIRST_WORD), _UNKNOWN_WORD).to_numpy()[phrases.symbols]
-        is_short = (phrases.counts > 0) & (phrases.counts < width)
-        starts = np.concatenate([phrases.window_starts(width), phrases.bounds[:-1][is_short]])
-        owners = phrases.text_of(starts)
-        lengths = np.minimum(phrases.counts[owners], width)
+        starts, lengths, owners = items.windows_with_pairs(self._has_pair, width)
+        if not len(starts):
+            return {}
+        places = pc.index_in(items.vocabulary, self.words.vocabulary)
+        symbols = pc.fill_null(pc.add(places, _FIRST_WORD), _UNKNOWN_WORD).to_numpy()[items.symbols]
         firsts, ends = self._index.search(symbols, starts, lengths)
 
-        matches, item_ids = {}, items["item_id"].tolist()
+        matches = {}
         for *match, owner in np.stack([firsts, ends, lengths, owners], 1)[firsts < ends].tolist():
-            matches.setdefault(tuple(match), set()).add(item_ids[owner])
+            matches.setdefault(tuple(match), set()).add(items.item_ids[owner])
         return matches
