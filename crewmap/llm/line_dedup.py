@@ -29,6 +29,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     A null text stays null, and like an empty one has no lines. Long texts are read whole. Rows equal
     in id and text are one document and get the same result; rows that only share the id are ordered by
     a hash of their text. Rows without an id take no part and stay whole. No rows give no rows.
+    The results replace any columns of their names.
     """
     numbered = identified(docs).where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession) as store:

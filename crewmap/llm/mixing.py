@@ -48,6 +48,7 @@ def plan_mix(
     A null source is a source, and the last in order. A null or empty text has size 0 and is not taken;
     long ones count in full. Repeated rows all count and tie in rank, and ties are taken together or not
     at all. A null id hashes like any other, and a null preference is 0. No rows give no rows.
+    The results replace any columns of their names.
     """
     planned, decision = _decide(docs, weights, share, max_copies, preference, seed)
     return with_fields(planned, decision).drop(spare_name(docs))

@@ -136,6 +136,7 @@ def judge_quality(
 
     Every row is judged alone and whole, so ids, ties and repeats do not matter. A null text is empty:
     its measures are 0 and it is too short. No rows give no rows.
+    The results replace any columns of their names.
     """
     cascade = cascade_order(estimate_rules(docs, rules, sample_size))
     judged = with_fields(docs, _judgement(cascade, report))

@@ -48,6 +48,7 @@ def remove_repeated_passages(
     A null text stays null, and like an empty one has no words. Long texts are read whole; their blocks
     are in proportion to their own length. Rows that share an id, repeated rows included, remove nothing
     from each other. Rows without an id take no part and stay whole. No rows give no rows.
+    The results replace any columns of their names.
     """
     if width < 2:
         raise ValueError("A passage has at least two words.")

@@ -3,7 +3,9 @@ from collections import defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
+from crewmap.llm.columns import text_key
 from crewmap.llm.mixing import mix_sources, plan_mix, prefer_long
 from tests.llm.corpus import assert_rows, odd_documents, with_extras, words_of
 from tests.support import frame, rows_of
@@ -75,3 +77,23 @@ def test_documents_are_included_with_their_unequal_probabilities(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert not plan_mix(frame(spark, DOCUMENTS), [1]).collect()
+
+
+def test_the_sample_is_that_of_ranking_sorting_and_cutting_each_source(docs):
+    drawn = plan_mix(docs, (5, 2, 1), share=1.2).withColumn("lot", F.xxhash64(F.lit(0), text_key()))
+    by_source = defaultdict(list)
+    for row in rows_of(drawn.where("size > 0")):
+        by_source[row["source"]].append(row)
+    for rows in by_source.values():
+        total = sum(row["size"] for row in rows)
+        certain, fraction = divmod(rows[0]["target"] / total, 1)
+        mean = sum(row["size"] ** 2 / (row["size"] + 256) for row in rows) / total
+        tied, missing = defaultdict(list), fraction * total
+        for row in rows:
+            uniform = ((row["lot"] % 2**64 >> 12) + 0.5) / 2**52
+            inclusion = fraction + min(fraction, 1 - fraction) * (row["size"] / (row["size"] + 256) - mean)
+            tied[inclusion and uniform / (1 - uniform) / (inclusion / (1 - inclusion))].append(row)
+        for rank in sorted(tied):
+            size = sum(row["size"] for row in tied[rank])
+            assert {row["copies"] for row in tied[rank]} == {certain + (size / 2 <= missing)}
+            missing -= size

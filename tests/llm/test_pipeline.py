@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -39,6 +40,21 @@ def test_each_stage_removes_its_own_kind_of_document_and_keeps_the_columns(spark
     assert survivors[4] == survivors[3]
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.deduplicate, [9005, 9009]),
+        (corpus_pipeline.decontaminate, []),
+        (corpus_pipeline.mix, [9001, 9002, 9003]),
+        (corpus_pipeline.encode, []),
+    ],
+)
+def test_the_later_stages_take_rows_that_the_first_would_reject(spark, tmp_path, stage, dropped):
+    docs = write_input(spark, tmp_path, odd_documents())
+    given, kept = (Counter(values(rows, "doc_id")) for rows in (docs, stage(spark, docs, str(tmp_path))))
+    assert sorted(filter(None, (given - kept).elements())) == dropped and kept[None]
+
+
 def test_an_empty_corpus_gives_an_empty_dataset_at_the_named_output(spark, tmp_path):
     write_input(spark, tmp_path, [])
     spark.conf.set(corpus_pipeline.OUTPUT_SETTING, str(tmp_path / "tokens"))
