@@ -36,7 +36,7 @@ def judge_urls(
     A null url, or one without ``://``, has an empty host and path and fits no rule. Urls of any length
     are read whole, and every row is judged alone. A rule that is listed both ways blocks. A null rule
     path is empty; a rule without a host or a known verdict, or whose path lacks its leading ``/``, is
-    ignored. Either table may be empty.
+    ignored. Either table may be empty. The results replace any columns of their names.
     """
     host = _lowered(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 1))
     path = F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 2)
