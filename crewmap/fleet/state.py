@@ -25,6 +25,8 @@ from crewmap.storage.buckets import BucketedTable
 from crewmap.storage.outputs import empty_table
 from crewmap.storage.versions import Draft, Version, VersionStore
 
+Frames = Sequence[DataFrame]
+
 RUN_COLUMNS = ("report_seq", "stream_actions", "action")
 
 # The tables and their merge keys.
@@ -117,19 +119,24 @@ class Fleet:
         """The vehicles as the run has left them so far."""
         return self["vehicles"]
 
-    def holding(self, people: Sequence[DataFrame] = (), assets: Sequence[DataFrame] = ()) -> Fleet:
-        """A part of the fleet with every row that has an ``external_id`` or ``asset_id`` of the given ones.
+    def holding(self, people: Frames = (), assets: Frames = (), stored: Frames = ()) -> Fleet:
+        """A part of the fleet with all that some changes touch. Nothing else is read or rewritten through it.
 
-        Nothing else is read through it, and what is written through it replaces that part alone.
+        Those are the drivers with an ``external_id`` of the people, the vehicles with an ``asset_id`` of the
+        assets, and some ``stored`` vehicles, with or without one. A table without changes stays whole.
         """
+        keys = {
+            name: [rows.select(key).where(f"{key} IS NOT NULL") for rows in changes]
+            for (name, key), changes in zip(_TABLES.items(), (people, assets))
+        }
+        keys["vehicles"] += [rows.select("asset_id") for rows in stored]
 
-        def reached(name: str, changes: Sequence[DataFrame]) -> list[int] | None:
-            keys = [rows.select(_TABLES[name]) for rows in changes]
-            return self._table(name).reached_by(reduce(DataFrame.union, keys)) if keys else None
+        def reached(name: str) -> list[int] | None:
+            return self._table(name).reached_by(reduce(DataFrame.union, keys[name])) if keys[name] else None
 
         if not self._has_noted_ids():
             return self
-        part, finders = copy(self), (partial(reached, *pair) for pair in zip(_TABLES, (people, assets)))
+        part, finders = copy(self), (partial(reached, name) for name in _TABLES)
         part._buckets = dict(zip(_TABLES, concurrently(self.draft.store.spark, *finders)))
         return part
 

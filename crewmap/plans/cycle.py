@@ -68,7 +68,7 @@ class MinuteFeeds:
         """Write the drivers and then the vehicles from the stored changes."""
         availability, contractor, people, assets = (fleet.draft[name] for name in _CHANGES)
         carriers = vehicles.carriers(fleet.vehicles, availability)
-        fleet = fleet.holding([people, contractor], [assets, contractor, carriers])
+        fleet = fleet.holding([people, contractor], [assets, contractor], [carriers])
         now, rules, before = self.run.now, self.run.rules, fleet.drivers
         in_one_poll = (rows.withColumn("polled_at", now) for rows in (people, contractor))
         sightings = interleaved.driver_sightings(*in_one_poll, rules)

@@ -185,7 +185,7 @@ class Availability(Step):
         return self.run.inputs.availability_entries()
 
     def apply(self, fleet: Fleet, part: str) -> None:
-        fleet = fleet.holding(assets=[vehicles.carriers(fleet.vehicles, self.rows)])
+        fleet = fleet.holding(stored=[vehicles.carriers(fleet.vehicles, self.rows)])
         before = fleet.vehicles
         changed = vehicles.status_differences(before, self.rows)
         concurrently(
@@ -219,7 +219,7 @@ class Enrichment(Step):
         run, before = self.run, fleet.drivers
         matches = materialize(match_employees(self.rows, before, run.rules))
         locked = matches.where("outcome = 'locked'").select("seq", "employee_id", "driver_id")
-        enriched = enrich_drivers(before, matches, self.cards, self.completions, run.now, run.rules)
+        enriched = enrich_drivers(before, matches, self.cards, self.completions, self.now, run.rules)
         concurrently(
             run.spark,
             lambda: fleet.write_drivers(enriched),

@@ -85,7 +85,7 @@ def update_positions(run: Run) -> Version:
     entries = run.inputs.availability_entries()
 
     def change(fleet: Fleet) -> None:
-        fleet = fleet.holding(assets=[carriers(fleet.vehicles, entries)])
+        fleet = fleet.holding(stored=[carriers(fleet.vehicles, entries)])
         fleet.write_vehicles(merge_unit_positions(fleet.vehicles, entries, run.now))
 
     return run.update_fleet("unit-positions", change, "availability_payloads")

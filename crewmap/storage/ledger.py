@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from os.path import commonprefix
 
@@ -37,8 +38,9 @@ class Ledger(Folder):
             rows = rows.join(filed, [rows[name].eqNullSafe(filed[name]) for name in self.key], "anti")
             if rows.isEmpty():
                 return
-        folder = f"{_folder_of(_shared_digits(lowest, highest))}/run={run}"
-        rows.write.mode("append").parquet(self.path(folder))
+        # Appending to the folder of a killed attempt would also commit the files that it had left pending.
+        attempt = f"run={run}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(self.path(f"{_folder_of(_shared_digits(lowest, highest))}/{attempt}"))
 
     def folders_near(self, lowest: int, highest: int) -> list[str]:
         """The paths of the folders that may hold ids of a closed range."""

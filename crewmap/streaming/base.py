@@ -21,6 +21,9 @@ from crewmap.storage.retention import Retention, expire
 from crewmap.storage.versions import Draft, VersionStore
 from crewmap.streaming.arrivals import files_of_batch
 
+# A stream that removes no versions would otherwise remember every folder that it has ever written.
+_MOST_NAMES_REMEMBERED = 100_000
+
 
 class BatchFold(ABC):
     """A stream whose batches are folded into versioned tables with ordinary DataFrame code.
@@ -123,6 +126,8 @@ class BatchFold(ABC):
     def _expire(self) -> None:
         if self.retention:
             expire(self.store, self.retention)
+        elif len(self.store.made) > _MOST_NAMES_REMEMBERED:
+            self.store.made.clear()
 
     @property
     def _checkpoint(self) -> str:

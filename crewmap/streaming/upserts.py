@@ -97,7 +97,7 @@ class StatusChanges(FleetStream):
 
     def merge(self, batch: DataFrame, fleet: Fleet, part: str) -> None:
         entries = materialize(parse_availability(spread(batch)))
-        fleet = fleet.holding(assets=[carriers(fleet.vehicles, entries)])
+        fleet = fleet.holding(stored=[carriers(fleet.vehicles, entries)])
         before = fleet.vehicles
         concurrently(
             self.run.spark,
@@ -167,7 +167,7 @@ def merge_in_poll_order(run: Run, rows: DataFrame, fleet: Fleet, part: str) -> N
         fleet.used_ids,
     )
     sightings = materialize(interleaved.driver_sightings(reported_drivers(reports), contractor, rules))
-    fleet = fleet.holding([sightings], [reports, contractor, carriers(fleet.vehicles, availability)])
+    fleet = fleet.holding([sightings], [reports, contractor], [carriers(fleet.vehicles, availability)])
     before = fleet.drivers
     fleet.write_drivers(interleaved.merge_sightings(before, sightings, driver_id))
     linked = interleaved.link_contractor_records(contractor, sightings, before, fleet.drivers, rules)

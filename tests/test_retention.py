@@ -171,6 +171,7 @@ def test_a_stream_that_keeps_one_version_stores_no_more_than_that(new_run, odd_w
         landing.land(REPORTS, [row])
     stream = TelematicsUpserts(new_run(landing.folder)).keeping(Retention(keep=1)).catch_up(files_per_batch=1)
     assert data_files(tmp_path / "state/fleet") == files_of(stream.fleet().drivers, stream.fleet().vehicles)
-    assert len(list(tmp_path.glob("state/fleet/*/*.json"))) == 2
+    records = sorted(path.parent.name for path in tmp_path.glob("state/fleet/*/*.json"))
+    assert records == ["removals", "removals", "versions"]
     landed = World.write(tmp_path / "all", **{**odd_world.tables, REPORTS: reports})
     assert_same_rows(stream.result(), fleet.ingest_telematics(landed.tables))
