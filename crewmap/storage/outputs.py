@@ -42,7 +42,8 @@ class Outputs(Folder):
         folders = [self.path(name) for name in names if self.exists(name)]
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
+        return rows.select(StructType.fromDDL(schema).names)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
