@@ -7,15 +7,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap import schemas
-from crewmap.layer.results import best_attempts, send_states, settle, with_call_totals
-from crewmap.operators.keyed import first_per_key
+from crewmap.layer import results
+from crewmap.operators.keyed import first_per_key, summarize
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import concurrently, materialize
 from crewmap.sources.layer import ERROR, parse_answers, parse_updates, with_attempt
+from crewmap.storage.buckets import BucketedTable
 from crewmap.storage.logs import Log
+from crewmap.storage.outputs import empty_table
 from crewmap.storage.versions import Draft, Version, VersionStore
 
 _ANSWER = "answer"
+_OPEN, _STANDING = "open_sends", "standing"
 
 _TRAFFIC = f"{schemas.SENDS}, kind STRING, digest STRING"
 _SEND = ["payload_id", "attempt"]
@@ -23,6 +26,7 @@ _OUTCOMES = f"""
     call_id BIGINT, attempt INT, object_id BIGINT, sent_at TIMESTAMP, success BOOLEAN, error {ERROR},
     outcome STRING
 """
+_TOTALS = "call_id BIGINT, attempt INT, state STRING, sent BIGINT, succeeded BIGINT"
 
 
 class Outbox:
@@ -32,6 +36,10 @@ class Outbox:
     are only ever added, in any order and any number of times. A run works on the sends that it has news of:
     it reads the stored parts that their numbers fall into, and replaces their outcomes. All of that is
     published as one version, so a run that stops leaves the outbox as it was.
+
+    What is asked after every run is kept up to date in the same way, so that asking never reads all past
+    updates: each send's totals, the open sends, and each object's *standing*, which is its last success and
+    the failures since.
     """
 
     def __init__(self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -66,33 +74,78 @@ class Outbox:
         """One row per ``call_id, attempt, object_id``, with its ``outcome``, ``success`` and ``error``."""
         return _outcomes(self.store.latest()).read()
 
+    def edit_results(self) -> DataFrame:
+        """The outcomes in the shape of the table ``edit_results``, which the reports on failures take."""
+        return results.best_attempts(self.outcomes()).drop("attempt", "outcome")
+
     def outcomes_by_call(self) -> DataFrame:
         """One row per ``call_id, object_id``, from the attempt that got furthest, with its call's totals."""
-        return with_call_totals(best_attempts(self.outcomes()))
+        return results.with_call_totals(results.best_attempts(self.outcomes()))
 
     def sends(self) -> DataFrame:
         """One row per send of updates: whether it is open, and how many of them are still outstanding."""
-        return send_states(self.outcomes())
+        version = self.store.latest()
+        return results.with_outstanding(_totals(version).read(), _standing(version))
+
+    def outstanding(self) -> DataFrame:
+        """The ``outcomes`` that are no success, and whose object no later call has updated."""
+        return _standing(self.store.latest()).where("success IS NOT TRUE")
 
     def open_requests(self) -> DataFrame:
         """The ``call_id, attempt, op, sent_at, body`` of the sends, of any op, that have no answer yet."""
-        traffic = _traffic(self.store.latest()).read()
-        unanswered = traffic.join(traffic.where(f"kind = '{_ANSWER}'").select(_SEND), _SEND, "anti")
+        version = self.store.latest()
+        unanswered = _traffic_of(version, _open_sends(version))
         return unanswered.selectExpr("payload_id call_id", "attempt", "kind op", "polled_at sent_at", "body")
 
     def _settle(self, draft: Draft, sends: DataFrame) -> None:
         """Work out the outcomes of some sends afresh, from all that the draft knows of them."""
-        own, outcomes = _traffic_near(draft, sends).join(sends, _SEND, "semi"), _outcomes(draft)
-        answers, _ = concurrently(
+        own, calls = _traffic_of(draft, sends), sends.toDF(*results.SEND)
+        outcomes, totals = _outcomes(draft), _totals(draft)
+        answers, *_ = concurrently(
             self.store.spark,
             lambda: materialize(parse_answers(own.where(f"kind = '{_ANSWER}'"))),
-            lambda: outcomes.discard(sends.toDF("call_id", "attempt"), "call_id"),
+            lambda: outcomes.discard(calls, "call_id"),
+            lambda: totals.discard(calls, "call_id"),
+            lambda: _update_open_sends(draft, own),
+        )
+        updates = parse_updates(own.where("kind = 'update'"), self.rules)
+        settled = outcomes.append(results.settle(updates, answers), "call_id")
+        concurrently(
+            self.store.spark,
+            lambda: totals.append(results.send_totals(settled), "call_id"),
+            lambda: _update_standing(draft, calls, settled),
         )
-        outcomes.append(settle(parse_updates(own.where("kind = 'update'"), self.rules), answers), "call_id")
         outcomes.gather("call_id")
+        totals.gather("call_id")
         _traffic(draft).gather("payload_id")
 
 
+def _update_open_sends(draft: Draft, traffic: DataFrame) -> None:
+    """Open or close some sends, given all their requests and answers."""
+    marks = traffic.selectExpr(*_SEND, f"kind != '{_ANSWER}' AS open")
+    marks = marks.union(_open_sends(draft).selectExpr(*_SEND, "true"))
+    draft.write(_OPEN, summarize(marks, _SEND, "bool_and(open) AS open").where("open").select(_SEND))
+
+
+def _update_standing(draft: Draft, sends: DataFrame, settled: DataFrame) -> None:
+    """Merge the new outcomes of some sends into the buckets of their objects.
+
+    A second answer can withdraw a success, and with it revive the failures that it had superseded. Only then
+    are past outcomes searched, and only for those objects.
+    """
+    table = BucketedTable(draft, _STANDING, "object_id")
+    if (buckets := table.reached_by(settled)) == []:
+        return
+    before = _standing(draft, buckets)
+    known = before.join(sends, results.SEND, "anti").unionByName(settled)
+    failed = settled.where("success IS NOT TRUE")
+    withdrawn = before.where("success").join(failed, [*results.SEND, "object_id"], "semi").select("object_id")
+    if not withdrawn.isEmpty():
+        past = _outcomes(draft).read().join(withdrawn, "object_id", "semi")
+        known = materialize(known.join(withdrawn, "object_id", "anti").unionByName(past))
+    table.write(results.not_superseded(known).select(before.columns), buckets)
+
+
 def _traffic(version: Version) -> Log:
     return Log(version, "traffic", _TRAFFIC)
 
@@ -102,5 +155,23 @@ def _traffic_near(version: Version, sends: DataFrame) -> DataFrame:
     return traffic.read(traffic.reached_by(sends, "payload_id"))
 
 
+def _traffic_of(version: Version, sends: DataFrame) -> DataFrame:
+    return _traffic_near(version, sends).join(sends, _SEND, "semi")
+
+
 def _outcomes(version: Version) -> Log:
     return Log(version, "outcomes", _OUTCOMES)
+
+
+def _totals(version: Version) -> Log:
+    return Log(version, "totals", _TOTALS)
+
+
+def _open_sends(version: Version) -> DataFrame:
+    return version[_OPEN] if _OPEN in version else empty_table(version.store.spark, _TRAFFIC).select(_SEND)
+
+
+def _standing(version: Version, buckets: list[int] | None = None) -> DataFrame:
+    if _STANDING not in version:
+        return empty_table(version.store.spark, _OUTCOMES)
+    return version.read(_STANDING, buckets)

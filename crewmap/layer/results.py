@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from crewmap.functions.times import SECOND
 from crewmap.operators.keyed import last_per_key, look_up, summarize
+from crewmap.operators.timeline import Timeline, min_from
 
 SEND = ["call_id", "attempt"]
 
@@ -45,21 +47,26 @@ def best_attempts(settled: DataFrame) -> DataFrame:
     return last_per_key(settled, ["call_id", "object_id"], merit)
 
 
-def send_states(settled: DataFrame) -> DataFrame:
-    """Per send its ``state``, and how many updates it ``sent``, ``succeeded`` in and has ``outstanding``.
+def send_totals(settled: DataFrame) -> DataFrame:
+    """Per send how many updates it ``sent`` and ``succeeded`` in, and its ``state``.
 
-    It is 'open' until its own answer is in, then 'settled'. An update that has not succeeded stops being
-    outstanding once a later call has updated its object.
+    It is 'open' until its own answer is in, then 'settled'.
     """
-    successes = summarize(settled.where("success"), "object_id", "max(call_id) AS last_success")
-    return summarize(
-        look_up(settled, successes, "object_id"),
-        SEND,
-        "IF(bool_or(outcome = 'no_response'), 'open', 'settled') AS state",
-        "count(*) AS sent",
-        "count_if(success) AS succeeded",
-        f"count_if({_FAILED} AND (call_id < last_success) IS NOT TRUE) AS outstanding",
-    )
+    state = "IF(bool_or(outcome = 'no_response'), 'open', 'settled') AS state"
+    return summarize(settled, SEND, state, "count(*) AS sent", "count_if(success) AS succeeded")
+
+
+def not_superseded(results: DataFrame) -> DataFrame:
+    """The results whose object no later call has updated: its last success, and all failures since."""
+    successes = summarize(results.where("success"), "object_id", "max(call_id) AS last_success")
+    compared = look_up(results, successes, "object_id")
+    return compared.where("(call_id < last_success) IS NOT TRUE").drop("last_success")
+
+
+def with_outstanding(totals: DataFrame, standing: DataFrame) -> DataFrame:
+    """Tell each send how many of its updates are ``outstanding``: failed, and ``not_superseded``."""
+    counts = summarize(standing.where(_FAILED), SEND, "count(*) AS outstanding")
+    return totals.join(counts, SEND, "left").fillna(0, ["outstanding"])
 
 
 def decide(sent: DataFrame, answers: DataFrame) -> DataFrame:
@@ -135,18 +142,39 @@ def failure_details(results: DataFrame) -> DataFrame:
 
 def failure_backlog(results: DataFrame, features: DataFrame) -> DataFrame:
     """The features that have only failed since their last success, and since when."""
-    successes = summarize(results.where("success"), "object_id", "max(call_id) AS last_success")
-    failures = results.where(f"{_FAILED} AND object_id IS NOT NULL")
-    failures = failures.select("object_id", "call_id", "sent_at", "error.code")
     streaks = summarize(
-        look_up(failures, successes, "object_id").where("(call_id < last_success) IS NOT TRUE"),
+        not_superseded(results).where(f"{_FAILED} AND object_id IS NOT NULL"),
         "object_id",
         "count(*) AS failures",
         "min_by(sent_at, call_id) AS failing_since",
         "max(call_id) AS last_call_id",
-        "max_by(code, call_id) AS last_code",
+        "max_by(error.code, call_id) AS last_code",
     )
     shown = features.selectExpr("object_id", "true AS shown", "attributes.asset_id")
     return streaks.join(shown, "object_id", "left").selectExpr(
         *streaks.columns, "shown IS NOT NULL AS in_layer", "asset_id"
     )
+
+
+def failure_spells(results: DataFrame) -> DataFrame:
+    """Each unbroken run of a feature's failed updates, and the success that ended it, if any has.
+
+    Updates go by their call, and an unanswered one has failed. ``stale_seconds`` is how long the map showed
+    outdated values: from sending the first failure to sending that success, and never less than 0.
+    """
+    updates = results.where("object_id IS NOT NULL")
+    updates = updates.select("object_id", "call_id", "sent_at", "success", "error.code")
+    next_success = min_from("IF(success, struct(call_id, sent_at), NULL)")
+    spells = summarize(
+        Timeline.of(updates, "object_id", "call_id").look(recovery=next_success).rows.where(_FAILED),
+        ["object_id", "recovery"],
+        "min(call_id) AS first_call_id",
+        "min_by(sent_at, call_id) AS failing_since",
+        "count(*) AS failures",
+        "count_if(success IS NULL) AS unanswered",
+        "max_by(code, call_id) AS last_code",
+    )
+    lasted = "unix_micros(recovery.sent_at) - unix_micros(least(failing_since, recovery.sent_at))"
+    return spells.selectExpr(
+        "* EXCEPT (recovery)", "recovery.sent_at AS recovered_at", f"({lasted}) DIV {SECOND} AS stale_seconds"
+    )

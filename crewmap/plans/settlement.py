@@ -12,14 +12,14 @@ from crewmap.layer.outbox import Outbox
 from crewmap.layer.requests import PublishedRequests
 from crewmap.plans.run import Run
 from crewmap.session import concurrently
-from crewmap.sources.inputs import ANSWERS, REQUESTS, Inputs, MissingInput
+from crewmap.sources.inputs import ANSWERS, OUTBOX, REQUESTS, Inputs, MissingInput
 from crewmap.sources.layer import parse_answers
 from crewmap.storage.outputs import empty_table
 
 
 def outbox_of(run: Run) -> Outbox:
     """The outbox in a run's output location."""
-    return Outbox(run.spark, run.outputs.path("outbox"), run.rules)
+    return Outbox(run.spark, run.outputs.path(OUTBOX), run.rules)
 
 
 def settle_requests(run: Run, answer_location: str | None = None) -> DataFrame:
@@ -32,10 +32,14 @@ def settle_requests(run: Run, answer_location: str | None = None) -> DataFrame:
 
 
 def track_outbox(run: Run, answer_location: str | None = None) -> DataFrame:
-    """Settle requests, and write which sends are open and how many of their updates are outstanding."""
+    """Settle requests, and return for every send whether it is open and how many updates are outstanding.
+
+    Only the sends that still need attention are written out, so that the report does not grow with the past.
+    """
     outbox = _updated_outbox(run, answer_location)
-    part = f"version-{outbox.store.latest_number():012d}"
-    return run.outputs.write_once("outbox_sends", part, outbox.sends())
+    part, sends = f"version-{outbox.store.latest_number():012d}", outbox.sends()
+    run.outputs.write_once("outbox_sends", part, sends.where("state = 'open' OR outstanding > 0"))
+    return sends
 
 
 def _updated_outbox(run: Run, answer_location: str | None) -> Outbox:

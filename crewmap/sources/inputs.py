@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from crewmap import schemas
+from crewmap.layer.outbox import Outbox
 from crewmap.layer.results import best_attempts, listed_results, settle
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import spread
@@ -19,6 +20,7 @@ from crewmap.storage.files import File, Folder
 
 REPORTS = "telematics_reports"
 REQUESTS, ANSWERS = "edit_requests", "edit_answers"
+OUTBOX = "outbox"
 REPORT_ARCHIVE = "telematics_archive"
 RESPONSE_ARCHIVE = "response_archive"
 
@@ -123,7 +125,7 @@ class Inputs:
             REPORTS: [*responses, REPORT_ARCHIVE],
             "telematics_payloads": responses,
             "edit_answers": ["edit_answers", "edit_results"],
-            "edit_results": ["edit_answers.parquet", "edit_answers", "edit_results"],
+            "edit_results": ["edit_answers.parquet", "edit_answers", "edit_results", OUTBOX],
         }
         return next(filter(self.folder.exists, [f"{name}.parquet", *others.get(name, [name])]), None)
 
@@ -159,6 +161,8 @@ class Inputs:
             case "layer_features":
                 self._require_pages(name)
                 return layer.read_layer_pages(reader, self.folder.path(place), self.rules)
+            case "edit_results" if place == OUTBOX:
+                return Outbox(self.spark, self.folder.path(place), self.rules).edit_results()
             case "edit_results":
                 return self._settled_updates()
         raise MissingInput(f"There is no {name} in {self.folder.root}.")

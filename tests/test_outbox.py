@@ -10,6 +10,7 @@ from crewmap.fleet.quarantine import QUARANTINE
 from crewmap.layer.outbox import Outbox
 from crewmap.layer.requests import PublishedRequests, in_calls
 from crewmap.plans import Run, map_sync, settlement
+from crewmap.queries import layer
 from crewmap.sources.inputs import MissingInput
 from crewmap.storage.logs import Log
 from crewmap.storage.versions import Draft
@@ -26,8 +27,8 @@ def answer(*succeeded):
     return json.dumps({"updateResults": [{"objectId": key, "success": True} for key in succeeded]})
 
 
-def payloads(spark, bodies):
-    return frame(spark, schemas.PAYLOADS, *((call, NOW, body) for call, body in bodies.items()))
+def payloads(spark, bodies, time=NOW):
+    return frame(spark, schemas.PAYLOADS, *((call, time, body) for call, body in bodies.items()))
 
 
 def test_any_series_of_settlements_leaves_one_outcome_per_update(new_run, tmp_path):
@@ -121,3 +122,49 @@ def test_a_late_answer_rewrites_only_its_part_and_a_stop_changes_nothing(spark,
     states = values(outbox.sends().orderBy("call_id"), "state", "outstanding")
     assert states == [("settled", 0), ("open", 0), ("settled", 1), ("open", 0), ("open", 1), ("settled", 0)]
     assert len(parts()) == 1
+
+
+def test_a_withdrawn_success_revives_the_failures_that_it_had_superseded(spark, tmp_path):
+    def outstanding():
+        return sorted(values(outbox.outstanding(), "call_id", "object_id"))
+
+    outbox = Outbox(spark, tmp_path)
+    assert outstanding() == values(outbox.sends()) == values(outbox.open_requests()) == []
+    requests = payloads(spark, {call: request(7, 8) for call in range(1, 5)})
+    outbox.take_in(requests, payloads(spark, {1: answer(), 2: answer(7), 4: answer(7, 8)}))
+    assert outstanding() == []
+    outbox.take_in(requests, payloads(spark, {4: answer(8)}, NOW + timedelta(minutes=1)))
+    assert outstanding() == [(3, 7), (4, 7)]
+    assert values(outbox.sends().orderBy("call_id"), "outstanding") == [0, 0, 1, 1]
+
+
+def test_a_run_and_its_report_leave_the_settled_past_unread(spark, new_run, tmp_path):
+    def track(requests, answers):
+        run = new_run(tmp_path / "in")
+        run.inputs["edit_requests"] = payloads(spark, requests)
+        run.inputs["edit_answers"] = payloads(spark, answers)
+        return settlement.track_outbox(run)
+
+    outbox, features, past = settlement.outbox_of(new_run(tmp_path)), range(200), range(30)
+    track({call: request(*features) for call in past}, {call: answer(*features) for call in past})
+    before = outbox.store.latest()
+    assert before["standing"].count() == len(features)
+
+    # The files of the past are spoilt on purpose for a while, so that reading any of them would fail.
+    tables = tmp_path / "output/outbox/tables"
+    files = [*tables.glob("outcomes/*/part-*"), *tables.glob("traffic/*/part-*")]
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    sends = track({30: request(5), 31: request(5)}, {30: answer()})
+    unfinished = [(30, 1, "settled", 1, 0, 1), (31, 1, "open", 1, 0, 1)]
+    assert sorted(values(sends)) == [(call, 1, "settled", 200, 200, 0) for call in past] + unfinished
+    assert sorted(values(spark.read.parquet(f"{tmp_path}/output/outbox_sends").drop("run"))) == unfinished
+    assert files and values(outbox.open_requests(), "call_id") == [31]
+    buckets = (version.tables["standing"].buckets for version in (before, outbox.store.latest()))
+    assert sum(old != new for old, new in zip(*buckets)) == 1
+
+    for file, content in contents.items():
+        file.write_bytes(content)
+    failures = layer.report_edit_failures(spark, f"{tmp_path}/output")
+    assert sorted(values(failures, "call_id", "object_id")) == [(30, 5), (31, 5)]
