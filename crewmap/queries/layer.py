@@ -125,6 +125,11 @@ def failed_edit_backlog(spark: SparkSession, folder: str, setup: Setup = DEFAULT
     return results.failure_backlog(run.inputs["edit_results"], run.inputs["layer_features"])
 
 
+def edit_failure_spells(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+    """Every stretch in which a feature's updates kept failing, and how long it left the map outdated."""
+    return results.failure_spells(trial_run(spark, folder, setup).inputs["edit_results"])
+
+
 def nearest_safety_leader(spark: SparkSession, folder: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
     """The nearest active safety leader for each technician who may not work alone."""
     run = trial_run(spark, folder, setup)

@@ -249,6 +249,24 @@ def failed_edit_backlog(tables):
     return rows
 
 
+def edit_failure_spells(tables):
+    running, rows = {}, []
+    for row in sorted(tables["edit_results"], key=lambda row: row["call_id"]):
+        key, time = row["object_id"], row["sent_at"]
+        if not row["success"]:
+            if key not in running:
+                start = {"object_id": key, "first_call_id": row["call_id"], "failing_since": time}
+                running[key] = dict(start, failures=0, unanswered=0, recovered_at=None, stale_seconds=None)
+                rows.append(running[key])
+            running[key]["failures"] += 1
+            running[key]["unanswered"] += row["success"] is None
+            running[key]["last_code"] = get(row, "error.code")
+        elif spell := running.pop(key, None):
+            lasted = (time - spell["failing_since"]) // timedelta(seconds=1)
+            spell.update(recovered_at=time, stale_seconds=max(lasted, 0))
+    return rows
+
+
 def nearest_safety_leader(tables):
     points, rows = driver_map_points(tables), []
     leaders = [point for point in points if point["is_active"] and leads(point["access_group_short"])]
