@@ -46,6 +46,12 @@ class Rules:
     # A position must be newer by more than this before its map feature is rewritten.
     tolerance_seconds: int = 60
 
+    # Live counts set a fix aside if its time is further than this from its poll.
+    clock_slack_seconds: int = 3600
+
+    # They also set aside a poll that is further than this behind the feed. Windows stay open that long.
+    late_poll_seconds: int = 7200
+
     # What the map service calls the attribute that holds a feature's object id.
     object_id_field: str = "OBJECTID"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewmap.analytics.movement import position_fixes
 from crewmap.functions.geo import OVERVIEW_GRID, visible
-from crewmap.functions.times import HOUR, MINUTE, period_start
+from crewmap.functions.times import MINUTE, SECOND, period_start
 from crewmap.operators.keyed import last_per_key, look_up, summarize
 from crewmap.operators.timeline import Timeline, max_before
 from crewmap.session import concurrently, materialize
@@ -77,8 +77,9 @@ class PositionWindows(BatchFold):
 
     The output table always holds every window: closed ones are filed once, and the open ones are
     replaced after each batch. A fix that is not counted goes to a side table, with the ``reason``
-    'clock' if its time is over an hour from its poll, or 'late' if its poll is more than two hours
-    behind the feed, so that its window may have been closed.
+    'clock' if its time is over the rules' ``clock_slack_seconds`` from its poll, or 'late' if its poll is
+    over ``late_poll_seconds`` behind those of earlier batches, so that its window may have been closed.
+    Raising either needs a new state, since it would reopen closed windows.
 
     The state has one row per open window, cell and vehicle. A copy of a report shares its poll, so it
     is recognised by one bit per report, kept for the polls that are not yet late.
@@ -93,8 +94,6 @@ class PositionWindows(BatchFold):
     """
 
     _WINDOW = 15 * MINUTE
-    _CLOCK_SLACK = HOUR
-    _PATIENCE = 2 * HOUR
     _CELL = ("window_start", "cell_y", "cell_x")
     _CLOCK_NOTE = "latest poll"
 
@@ -106,13 +105,15 @@ class PositionWindows(BatchFold):
         earliest, latest = polled.selectExpr("min(poll)", "max(poll)").first()
         if latest is None:
             return
-        late_before = draft.notes.get(self._CLOCK_NOTE, earliest) - self._PATIENCE
-        reason = f"""CASE WHEN abs(poll - unix_micros(fix_time)) > {self._CLOCK_SLACK} THEN 'clock'
+        rules = self.run.rules
+        slack, patience = rules.clock_slack_seconds * SECOND, rules.late_poll_seconds * SECOND
+        late_before = draft.notes.get(self._CLOCK_NOTE, earliest) - patience
+        reason = f"""CASE WHEN abs(poll - unix_micros(fix_time)) > {slack} THEN 'clock'
                           WHEN poll < {late_before} THEN 'late' END AS reason"""
         seen = Log(draft, "seen_reports")
         fixes = self._unseen(polled, seen, earliest).selectExpr(*batch.columns, reason)
 
-        horizon = draft.raise_note(self._CLOCK_NOTE, latest) - self._PATIENCE
+        horizon = draft.raise_note(self._CLOCK_NOTE, latest) - patience
         seen.drop(bits for bits in seen.parts() if bits.high < horizon)
         counted = fixes.where("reason IS NULL").withColumns(
             {**OVERVIEW_GRID.cell(), "window_start": period_start("fix_time", self._WINDOW)}
@@ -121,7 +122,7 @@ class PositionWindows(BatchFold):
         tallies = draft.plus("open_windows", tallies)
         sums = "sum(reports) AS reports", "max(is_moving) AS is_moving"
         per_vehicle = materialize(summarize(tallies, [*self._CELL, "asset_id"], *sums))
-        is_open = F.expr(f"unix_micros(window_start) > {horizon - self._CLOCK_SLACK - self._WINDOW}")
+        is_open = F.expr(f"unix_micros(window_start) > {horizon - slack - self._WINDOW}")
         concurrently(
             self.run.spark,
             lambda: self.run.outputs.write(self.SET_ASIDE, part, fixes.where("reason IS NOT NULL")),

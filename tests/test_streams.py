@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from crewmap import schemas
+from crewmap import Rules, schemas
 from crewmap.fleet.outcomes import driver_outcomes
 from crewmap.fleet.quarantine import QUARANTINE
 from crewmap.layer.edits import edit_overview, flat
@@ -121,6 +121,14 @@ def test_windows_close_once_and_untimely_fixes_are_set_aside(spark, new_run, lan
     assert values(late, "seq") == [-1]
 
 
+def test_how_late_a_poll_may_be_is_a_setting(new_run, landing):
+    landing.land(REPORTS, [report(0, NOW)])
+    landing.land(REPORTS, [report(hours, NOW - timedelta(hours=hours)) for hours in (3, 4)])
+    run = new_run(landing.folder, rules=Rules(late_poll_seconds=3 * 3600))
+    counted = values(PositionWindows(run).catch_up(files_per_batch=1).result(), "window_start")
+    assert sorted(counted) == [NOW - timedelta(hours=3), NOW]
+
+
 def test_open_windows_hold_one_row_per_vehicle_however_much_it_reports(new_run, landing):
     landing.land(REPORTS, [report(seq, NOW) for seq in range(-100, 100)])
     landing.land(REPORTS, [report(seq, NOW) for seq in range(-150, 150)])
