@@ -72,9 +72,13 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """Like ``read_text``, for any content."""
         stream = self._files.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -92,8 +96,12 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all its content at once; it must not exist yet."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """Like ``create_text``, for any content."""
         hidden = self.hidden_name()
-        self.write_text(hidden, text)
+        self.write_bytes(hidden, content)
         self.reveal(hidden, name)
 
     def hidden_name(self) -> str:
