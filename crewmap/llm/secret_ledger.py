@@ -17,12 +17,13 @@ from crewmap.llm.columns import or_empty, spare_name
 from crewmap.llm.secret_rules import RULES, SecretRule, redact
 from crewmap.llm.workspace import Store, workspace
 from crewmap.operators.keyed import summarize, without_copies
+from crewmap.session import as_table
 from crewmap.storage.files import Folder
 
 ENTRIES = "blob BINARY, versions ARRAY<BIGINT>, findings ARRAY<STRUCT<version: BIGINT, start: INT, end: INT>>"
 
-# Up to this many unseen addresses, 32 MB of them, are sent to the tasks that read the texts.
-_FEW_UNSEEN = 1_000_000
+# Up to this many addresses, 32 MB of them, are sent to the tasks that read the ledger or the texts.
+_FEW_ADDRESSES = 1_000_000
 
 
 class BlobLedger:
@@ -32,13 +33,22 @@ class BlobLedger:
     rest; if two run at once, some work is done twice but nothing is reported twice.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, addresses: DataFrame | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._addresses = addresses
+
+    def for_only(self, history: DataFrame) -> BlobLedger:
+        """The ledger for work on just these rows. If they have few blobs, no other entry is ever shuffled."""
+        if not self.folder.exists("."):
+            return self
+        addresses = as_table(history.select(_address().alias("blob")).distinct())
+        return BlobLedger(self.spark, self.folder.root, addresses)
 
     def entries(self) -> DataFrame:
         """One row per blob and scan: the rule ``versions`` that ran on it, and their ``findings``."""
-        return self.spark.read.schema(ENTRIES).parquet(self.folder.root, recursiveFileLookup=True)
+        stored = self.spark.read.schema(ENTRIES).parquet(self.folder.root, recursiveFileLookup=True)
+        return stored if self._addresses is None else _thinned(stored, self._addresses)
 
     def scan(self, history: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
         """Run each rule on those ``text`` values that it has not seen, and return the entries added."""
@@ -69,11 +79,9 @@ class BlobLedger:
             return without_copies(blobs, "blob").withColumn("versions", versions)
         seen = summarize(self.entries(), "blob", "flatten(collect_set(versions)) AS seen")
         left = F.array_except(versions, F.coalesce("seen", F.array())).alias("versions")
-        unseen = blobs.select("blob").distinct().join(seen, "blob", "left").select("blob", left)
-        unseen = store(unseen.where("size(versions) > 0"))
-        if unseen.count() <= _FEW_UNSEEN:
-            blobs = blobs.join(F.broadcast(unseen.select("blob")), "blob", "semi")
-        return without_copies(blobs, "blob").join(unseen, "blob")
+        addresses = blobs.select("blob").distinct() if self._addresses is None else self._addresses
+        unseen = store(addresses.join(seen, "blob", "left").select("blob", left).where("size(versions) > 0"))
+        return without_copies(_thinned(blobs, unseen), "blob").join(unseen, "blob")
 
 
 def find_secrets(history: DataFrame, ledger: str, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -89,7 +97,7 @@ def find_secrets(history: DataFrame, ledger: str, rules: Sequence[SecretRule] =
     A null text is the empty blob, has no spans and stays null. Long texts are scanned whole. Repeated rows
     each get their result, and nulls or ties in other columns do not matter. No rows give no rows.
     """
-    blobs = BlobLedger(history.sparkSession, ledger)
+    blobs = BlobLedger(history.sparkSession, ledger).for_only(history)
     blobs.scan(history, rules)
     address = spare_name(history)
     addressed = history.select("*", _address().alias(address))
@@ -107,5 +115,12 @@ def find_secrets(history: DataFrame, ledger: str, rules: Sequence[SecretRule] =
     return joined.withColumns(results).drop(address, found)
 
 
+def _thinned(rows: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The rows without other blobs if the addresses are few. Otherwise a later join drops those."""
+    if addresses.count() > _FEW_ADDRESSES:
+        return rows
+    return rows.join(F.broadcast(addresses.select("blob")), "blob", "semi")
+
+
 def _address() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
