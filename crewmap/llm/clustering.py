@@ -13,11 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewmap.llm.columns import with_fields
+from crewmap.llm.model_files import load_arrays, save_arrays
 from crewmap.llm.subvectors import BLOCKS, MAX_ROWS, Shard
-from crewmap.llm.tasks import arrow_schema, per_partition
+from crewmap.llm.tasks import arrow_schema, per_partition, per_row
 from crewmap.llm.vectors import as_matrix, matrix_sum
 from crewmap.llm.workspace import session_settings, workspace
 from crewmap.operators.keyed import summarize
@@ -49,6 +52,15 @@ class Clustering:
         sums = dict(summarize(self.assignments, "cluster", "sum(CAST(distance AS DECIMAL(28)))").collect())
         return [int(sums.get(cluster, 0)) for cluster in range(len(self.centroids))]
 
+    def save_centroids(self, location: str) -> None:
+        """Keep the centroids in a folder that has none yet, to assign later vectors to the same clusters."""
+        save_arrays(self.assignments.sparkSession, location, "centroids", centroids=self.centroids)
+
+
+def load_centroids(spark: SparkSession, location: str) -> np.ndarray:
+    """Undo ``Clustering.save_centroids``."""
+    return load_arrays(spark, location, "centroids")["centroids"]
+
 
 def cluster_vectors(
     rows: DataFrame,
@@ -71,12 +83,10 @@ def cluster_vectors(
     rows of one id rank by their vectors. With fewer vectors than ``clusters`` each starts one, and none give
     no centroids and no rows. Other columns are ignored.
     """
-    if clusters * width > MAX_CENTROID_ENTRIES:
-        raise ValueError(f"The centroids may have {MAX_CENTROID_ENTRIES} entries in all.")
+    _require_bounded(clusters * width)
     spark = rows.sparkSession
     vectors = rows.select(F.col("vec_id").cast("long"), F.col(column).cast("array<long>").alias("vector"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, entry: total + F.pow(entry, 2))
-    vectors = vectors.where((F.size("vector") == width) & (squared_norm < 2.0**60))
+    vectors = vectors.where(_is_usable(F.col("vector"), width))
     lot = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = vectors.orderBy(lot, "vector").select("vector").limit(clusters).collect()
     centroids = np.array([vector for (vector,) in first], np.int64).reshape(len(first), width)
@@ -95,6 +105,43 @@ def cluster_vectors(
             return Clustering(centroids, as_table(per_partition(shards, assign, _ASSIGNED)))
 
 
+def assign_clusters(
+    rows: DataFrame, centroids: np.ndarray, block_width: int = 2, column: str = "embedding"
+) -> DataFrame:
+    """Add the nearest of given centroids as ``cluster``, and its squared ``distance``. Nothing is shuffled.
+
+    Ties go to the lowest centroid. Both are null for a vector that ``cluster_vectors`` leaves out, and if
+    there are no centroids; they replace any columns of their names. Every row is treated alone, so repeats
+    and other columns do not matter. No rows give no rows.
+    """
+    _require_bounded(centroids.size)
+    spark, vector = rows.sparkSession, F.col(column).cast("array<long>")
+    given = F.when(_is_usable(vector, centroids.shape[1]) & F.lit(len(centroids) > 0), vector)
+    work = partial(_placed, spark.sparkContext.broadcast(centroids), block_width)
+    return with_fields(rows, per_row(spark, work, "cluster INT, distance BIGINT", given.alias("vector")))
+
+
+def _require_bounded(entries: int) -> None:
+    if entries > MAX_CENTROID_ENTRIES:
+        raise ValueError(f"The centroids may have {MAX_CENTROID_ENTRIES} entries in all.")
+
+
+def _is_usable(vector: Column, width: int) -> Column:
+    squared_norm = F.aggregate(vector, F.lit(0.0), lambda total, entry: total + F.pow(entry, 2))
+    return (F.size(vector) == width) & (squared_norm < 2.0**60)
+
+
+def _placed(centroids: Broadcast[np.ndarray], block_width: int, batch: pa.RecordBatch) -> dict:
+    missing = batch["vector"].is_null().to_numpy(zero_copy_only=False)
+    matrix, places = as_matrix(batch["vector"], centroids.value.shape[1]), np.flatnonzero(~missing)
+    nearest, least = np.zeros(len(batch), np.int32), np.zeros(len(batch), np.int64)
+    for start in range(0, len(matrix), MAX_ROWS):
+        part = slice(start, start + MAX_ROWS)
+        shard = Shard.encode(matrix[part], block_width)
+        nearest[places[part]], least[places[part]] = _nearest(shard, centroids.value)
+    return {"cluster": pa.array(nearest, mask=missing), "distance": pa.array(least, mask=missing)}
+
+
 def _encoded(
     shard_rows: int, width: int, block_width: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

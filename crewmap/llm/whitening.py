@@ -6,6 +6,7 @@ on the width alone, is decomposed by QDWH, and the resulting matrix is broadcast
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,11 +14,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from crewmap.llm.columns import with_fields
+from crewmap.llm.model_files import load_arrays, save_arrays
 from crewmap.llm.qdwh import eigenpairs
 from crewmap.llm.tasks import per_row
 from crewmap.llm.vectors import as_matrix, as_vectors, is_finite, matrix_sum
@@ -64,6 +66,18 @@ class Whitening:
         """The whitened components of the vectors that are not null."""
         return self.centre(vectors) @ (self.axes / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Keep the model, without losing a digit, in a folder that has no whitening yet."""
+        # The sums may be integers beyond 64 bits.
+        save_arrays(spark, location, "whitening", **{**vars(self), "sums": json.dumps(self.sums)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Whitening:
+        """Undo ``save``."""
+        saved = load_arrays(spark, location, "whitening")
+        fields = {name: array if array.ndim else array.item() for name, array in saved.items()}
+        return cls(**{**fields, "sums": tuple(json.loads(fields["sums"]))})
+
 
 def fit_whitening(rows: DataFrame, components: int | None = None, column: str = "embedding") -> Whitening:
     """Learn up to so many ``components``, or all, from every distinct vector of a column.

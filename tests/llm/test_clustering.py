@@ -3,7 +3,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from crewmap.llm.clustering import cluster_vectors
+from crewmap.llm.clustering import assign_clusters, cluster_vectors, load_centroids
 from crewmap.llm.subvectors import MAX_ROWS, Shard
 from tests.llm.corpus import assert_rows
 from tests.llm.embeddings import embeddings
@@ -64,3 +64,20 @@ def test_fewer_vectors_than_clusters(spark, rows):
     centroids, assigned = by_plain_iterations(rows, 5, 2, 0)
     assert found.centroids.tolist() == centroids
     assert_rows(found.assignments, "*", assigned)
+
+
+def test_later_vectors_go_to_the_nearest_saved_centroid(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(4).integers(-2, 2, (200, 3)).tolist()))
+    cluster_vectors(embeddings(spark, rows[:50], "BIGINT"), 3, 6, iterations=1).save_centroids(tmp_path)
+    centroids = load_centroids(spark, tmp_path)
+    assert centroids.tolist() == by_plain_iterations(rows[:50], 6, 1, 0)[0]
+
+    rows += [rows[0], (None, [9, 9, 9])]
+    unusable = list(enumerate([None, [], [1, 1], [None, 1, 1], [2**30, 0, 0]], -10))
+    later, columns = embeddings(spark, [*rows, *unusable], "BIGINT"), ["vec_id", "cluster", "distance"]
+    distances = [(key, ((vector - centroids) ** 2).sum(1).tolist()) for key, vector in rows]
+    expected = [(key, own.index(min(own)), min(own)) for key, own in distances]
+    unplaced = [(key, None, None) for key, _ in (*rows, *unusable)]
+    assert_rows(assign_clusters(later, centroids), columns, expected + unplaced[len(rows) :])
+    assert_rows(assign_clusters(later, centroids[:0]), columns, unplaced)
+    assert not assign_clusters(later.limit(0), centroids).collect()

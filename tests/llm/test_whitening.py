@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from crewmap.llm.qdwh import eigenpairs, polar_factor
-from crewmap.llm.whitening import fit_whitening, whiten
+from crewmap.llm.whitening import Whitening, fit_whitening, whiten
 from tests.llm.embeddings import embeddings, unusable_vectors
 from tests.support import values
 
@@ -103,3 +103,13 @@ def test_integers_beyond_double_precision_lose_no_digit(spark):
 def test_directions_without_variance_are_no_components(spark, vectors, expected):
     rows = embeddings(spark, enumerate(vectors))
     assert values(whiten(rows, fit_whitening(rows, 16)).orderBy("vec_id"), "whitened") == expected
+
+
+def test_a_saved_model_whitens_later_rows_alike_and_is_never_replaced(spark, tmp_path):
+    model = Whitening(50, (50 * 2**61 + 1, -7), rotation(2), np.array([3.0, 0.1]), 3.1, 1e-15)
+    model.save(spark, tmp_path)
+    with pytest.raises(FileExistsError):
+        Whitening(0, (), np.zeros((0, 0)), np.zeros(0), 0.0).save(spark, tmp_path)
+    loaded, later = Whitening.load(spark, tmp_path), embeddings(spark, [(1, [2**61 + 2, 5])], "BIGINT")
+    np.testing.assert_equal(vars(loaded), vars(model))
+    assert values(whiten(later, loaded), "whitened") == values(whiten(later, model), "whitened")
