@@ -17,6 +17,7 @@ from crewmap.sources.availability import parse_availability
 from crewmap.sources.contractor import parse_contractor
 from crewmap.sources.roster import parse_roster
 from crewmap.storage.files import File, Folder
+from crewmap.storage.listing import Listing
 
 REPORTS = "telematics_reports"
 REQUESTS, ANSWERS = "edit_requests", "edit_answers"
@@ -91,7 +92,7 @@ class Inputs:
         contents = [
             tuple(self._given[name].selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(28)))").first())
             if name in self._given
-            else self.files(name)
+            else self._summary_of_files(name)
             for name in names
         ]
         return sha256(repr(contents).encode()).hexdigest()[:16]
@@ -129,6 +130,10 @@ class Inputs:
         }
         return next(filter(self.folder.exists, [f"{name}.parquet", *others.get(name, [name])]), None)
 
+    def _summary_of_files(self, name: str) -> list:
+        place = self._place_of(name)
+        return Listing(self.spark, self.folder, place).summary() if place else []
+
     def _read(self, reader: payloads.Reader, name: str) -> DataFrame:
         place = self._place_of(name)
         if place == f"{name}.parquet":

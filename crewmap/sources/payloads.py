@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from crewmap.storage.files import File, Folder
+from crewmap.storage.listing import Listing
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -49,7 +50,7 @@ def read_files(reader: Reader, folder: Folder) -> DataFrame:
     """
     source = reader.format("binaryFile").schema(_FILES).option("recursiveFileLookup", "true")
     files = source.load(folder.root).selectExpr("path", _FILE_NAME, "modificationTime", "content")
-    empty = [] if files.isStreaming else [file for file in folder.walk() if not file.size]
+    empty = [] if files.isStreaming else Listing(files.sparkSession, folder).empty()
     return files.union(empty_files(files.sparkSession, empty)) if empty else files
 
 

@@ -153,6 +153,30 @@ def test_a_batch_looks_only_at_its_own_files(new_run, tmp_path, settings, monkey
     assert sorted(filed) == [(number, MINUTE_FEEDS[number % 3]) for number in (*range(300), 301, 304)]
 
 
+def test_of_many_files_only_the_empty_ones_are_looked_at_singly(spark, tmp_path, monkeypatch):
+    def recording(folder, uris):
+        looked_at.extend(uris := list(uris))
+        return empty_among(folder, uris)
+
+    name, looked_at, empty_among = "contractor_payloads", [], Folder.empty_among
+    folder, bodies = tmp_path / "in put" / name, {number: "[]" if number % 20 else "" for number in range(60)}
+    for number, body in bodies.items():
+        land(folder, f"blå 100%/{number % 3}/{number}.json", body)
+    for hidden in ("_SUCCESS", ".61.json", "62.json._COPYING_"):
+        land(folder, hidden, "")
+    monkeypatch.setattr("crewmap.storage.listing._FEW_FILES", 10)
+    monkeypatch.setattr(Folder, "empty_among", recording)
+    inputs = Inputs(spark, folder.parent)
+    assert sorted(values(inputs[name], "payload_id", "body")) == list(bodies.items())
+    assert len(looked_at) == 3
+
+    fingerprints = [inputs.fingerprint(name), inputs.fingerprint(name)]
+    for file, body in (("70.json", ""), ("70.json", "[]"), ("70.json", "[ ]")):
+        land(folder, file, body)
+        fingerprints.append(inputs.fingerprint(name))
+    assert fingerprints[0] == fingerprints[1] and len(set(fingerprints)) == 4
+
+
 def test_the_items_of_one_large_response_are_parsed_by_all_tasks(spark):
     body = json.dumps({"items": [{"asset_id": str(number), "location": {}} for number in range(20_000)]})
     reports = parse_telematics(payloads(spark, body))
