@@ -165,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     job = add("job", run_job, JOBS, writes=True)
-    job.add_argument("--store", default="fleet", help="the folder of the state that expire_state works on")
+    job.add_argument("--store", default="fleet", help="for expire_state: a folder of the state, or 'outbox'")
     add("query", run_query, QUERIES, writes=False)
     stream = add("stream", run_stream, STREAMS, writes=True)
     ending = stream.add_mutually_exclusive_group()

@@ -12,8 +12,9 @@ from crewmap.fleet.state import RUN_COLUMNS, Fleet
 from crewmap.fleet.vehicles import carriers, merge_unit_positions
 from crewmap.plans.feeds import Availability, Contractor, Enrichment, Roster, Step, Telematics, Upsert
 from crewmap.plans.run import Run
+from crewmap.plans.settlement import outbox_of
 from crewmap.session import concurrently, materialize, spread
-from crewmap.sources.inputs import FEEDS
+from crewmap.sources.inputs import FEEDS, OUTBOX
 from crewmap.sources.telematics import flatten_reports, parse_telematics
 from crewmap.storage.database import Database
 from crewmap.storage.retention import Retention, expire, unneeded
@@ -96,9 +97,11 @@ def expire_state(run: Run, retention: Retention, store: str = "fleet") -> list[i
 
     What the run has written itself is deleted at once. The paths that earlier runs have written and no
     version needs any more are listed, one per line, in a file under ``unneeded_state`` in the output.
+    The store 'outbox' is the one in the output location; its newest version still has every send.
     """
-    remaining = expire(run.store(store), retention)
-    listing = "".join(f"{path}\n" for path in unneeded(run.store(store)))
+    versions = outbox_of(run).store if store == OUTBOX else run.store(store)
+    remaining = expire(versions, retention)
+    listing = "".join(f"{path}\n" for path in unneeded(versions))
     run.outputs.write_text(f"unneeded_state/{store}/{run.label('expiry')}.txt", listing)
     return remaining
 

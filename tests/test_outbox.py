@@ -9,10 +9,11 @@ from crewmap import schemas
 from crewmap.fleet.quarantine import QUARANTINE
 from crewmap.layer.outbox import Outbox
 from crewmap.layer.requests import PublishedRequests, in_calls
-from crewmap.plans import Run, map_sync, settlement
+from crewmap.plans import Run, ingest, map_sync, settlement
 from crewmap.queries import layer
 from crewmap.sources.inputs import MissingInput
 from crewmap.storage.logs import Log
+from crewmap.storage.retention import Retention
 from crewmap.storage.versions import Draft
 from tests.odd_world import NOW
 from tests.support import frame, values
@@ -168,3 +169,17 @@ def test_a_run_and_its_report_leave_the_settled_past_unread(spark, new_run, tmp_
         file.write_bytes(content)
     failures = layer.report_edit_failures(spark, f"{tmp_path}/output")
     assert sorted(values(failures, "call_id", "object_id")) == [(30, 5), (31, 5)]
+
+
+def test_expiring_the_outbox_gives_up_replaced_parts_but_no_send(spark, new_run, tmp_path):
+    run, requests = new_run(tmp_path / "in"), payloads(spark, {1: request(7), 2: request(8)})
+    outbox = settlement.outbox_of(run)
+    for answers in ({}, {1: answer(7)}):
+        outbox.take_in(requests, payloads(spark, answers))
+    assert ingest.expire_state(run, Retention(1), "outbox") == [2]
+    (listing,) = tmp_path.glob("output/unneeded_state/outbox/*.txt")
+    unneeded = listing.read_text().splitlines()
+    assert any("/tables/outcomes/" in path for path in unneeded)
+    for table in (outbox.outcomes(), outbox.sends(), outbox.open_requests()):
+        assert not any(f"{path}/" in file for path in unneeded for file in table.inputFiles())
+    assert sorted(values(outbox.sends())) == [(1, 1, "settled", 1, 1, 0), (2, 1, "open", 1, 0, 1)]
