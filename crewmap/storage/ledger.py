@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from os.path import commonprefix
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.storage.files import Folder
+from crewmap.storage.versions import ConcurrentUpdate, Draft, Version, VersionStore
 
 # Of an id's 16 hexadecimal digits, so many name its block, and at most so many its folder in the block.
 _BLOCK_DIGITS, _FOLDER_DIGITS = 8, 14
 
+_LOAD = "hidden and final name of the load"
+
 
 class Ledger(Folder):
     """A plain Parquet table, ``block=*/ids=*/run=*``, whose ``key`` starts with a 64-bit id.
@@ -21,26 +24,33 @@ class Ledger(Folder):
     common if the digits of one begin with those of the other. So a load is compared with its neighbours
     alone, whenever they came, and makes one folder however its ids are spread.
 
-    Files are only ever added: after a stop, the next load adds the rest. Two runs that add the same key
-    at the same moment do not see each other.
+    Loads take turns, so runs that overlap add no key twice. A load is written out of sight, admitted only
+    if no other has been since it was compared, and then revealed whole. If its run stops between the last
+    two steps, the next one reveals it. Nothing that readers can see is ever changed or removed.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str]) -> None:
         super().__init__(spark, root)
         self.spark, self.key = spark, list(key)
+        self._turns = VersionStore(spark, self.path("_turns"))
 
     def add(self, rows: DataFrame, lowest: int, highest: int, run: str) -> None:
-        """Add those of some rows with distinct keys that the table lacks, given the range of their ids."""
-        if folders := self.folders_near(lowest, highest):
-            reader = self.spark.read.schema(rows.select(self.key).schema)
-            filed = reader.parquet(*folders, recursiveFileLookup=True)
-            filed = filed.where(filed[self.key[0]].between(lowest, highest))
-            rows = rows.join(filed, [rows[name].eqNullSafe(filed[name]) for name in self.key], "anti")
-            if rows.isEmpty():
+        """Add those of some rows with distinct keys that the table lacks, given the range of their ids.
+
+        A load only loses its turn to another that was admitted, so all of them get through in the end.
+        """
+        folder = _folder_of(_shared_digits(lowest, highest))
+        while True:
+            turn, hidden = Draft(self._turns, run), self.hidden_name()
+            self._reveal_load(turn)
+            if (lacking := self._lacking(rows, lowest, highest)) is None:
                 return
-        # Appending to the folder of a killed attempt would also commit the files that it had left pending.
-        attempt = f"run={run}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(self.path(f"{_folder_of(_shared_digits(lowest, highest))}/{attempt}"))
+            lacking.write.parquet(self.path(hidden))
+            turn.notes[_LOAD] = hidden, f"{folder}/run={run}-{turn.number + 1}"
+            try:
+                return self._reveal_load(turn.publish())
+            except ConcurrentUpdate:
+                self.delete(hidden)
 
     def folders_near(self, lowest: int, highest: int) -> list[str]:
         """The paths of the folders that may hold ids of a closed range."""
@@ -48,6 +58,26 @@ class Ledger(Folder):
         wider = (_folder_of(digits[:length]) for length in range(len(digits)))
         return self.matches("{" + ",".join([*wider, _folder_of(f"{digits}*")]) + "}")
 
+    def _lacking(self, rows: DataFrame, lowest: int, highest: int) -> DataFrame | None:
+        """The rows that no neighbouring load has; None if the neighbours have them all."""
+        if not (folders := self.folders_near(lowest, highest)):
+            return rows
+        reader = self.spark.read.schema(rows.select(self.key).schema)
+        filed = reader.parquet(*folders, recursiveFileLookup=True)
+        filed = filed.where(filed[self.key[0]].between(lowest, highest))
+        lacking = rows.join(filed, [rows[name].eqNullSafe(filed[name]) for name in self.key], "anti")
+        return None if lacking.isEmpty() else lacking
+
+    def _reveal_load(self, turn: Version) -> None:
+        """Reveal the load that was admitted last, unless another run has done so or does so meanwhile."""
+        hidden, name = turn.notes.get(_LOAD, (None, None))
+        if hidden and self.exists(hidden):
+            try:
+                self.reveal(hidden, name)
+            except (FileExistsError, Py4JJavaError):
+                if not self.exists(name):
+                    raise
+
 
 def _shared_digits(lowest: int, highest: int) -> str:
     return commonprefix([f"{end + 2**63:016x}" for end in (lowest, highest)])[:_FOLDER_DIGITS]

@@ -69,6 +69,44 @@ def test_a_ledger_holds_each_key_once_and_compares_a_load_with_its_neighbours_on
     assert len(ledger.folders_near(2 * far, 2 * far + 1)) == 2
 
 
+def test_an_overtaken_load_adds_only_what_its_rivals_lack(spark, tmp_path, monkeypatch):
+    def load(run, *ids):
+        rows = frame(spark, "id BIGINT", *((number,) for number in ids))
+        Ledger(spark, tmp_path, ["id"]).add(rows, min(ids), max(ids), run)
+
+    def overtaken(draft):
+        if draft.run == "slow" and rivals:
+            load("fast", *rivals.pop())
+        return publish(draft)
+
+    rivals, publish = [(1,), (2, 3), (4, 10**12), (7,)], Draft.publish
+    monkeypatch.setattr(Draft, "publish", overtaken)
+    load("slow", 1, 2, 4, 5)
+    assert sorted(values(spark.read.parquet(str(tmp_path)), "id")) == [1, 2, 3, 4, 5, 7, 10**12]
+    assert not list(tmp_path.glob("_pending/*/*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "visible"), [(Draft, "publish", [2, 3]), (Ledger, "reveal", [0, 1, 2, 3])]
+)
+def test_a_stopped_load_appears_whole_or_not_at_all(spark, tmp_path, monkeypatch, owner, step, visible):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def filed():
+        return sorted(values(spark.read.schema("id BIGINT").parquet(str(tmp_path)), "id"))
+
+    ledger = Ledger(spark, tmp_path, ["id"])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(owner, step, stop)
+        ledger.add(spark.range(3), 0, 2, "stopped")
+    assert not filed()
+    ledger.add(spark.range(2, 4), 2, 3, "next")
+    assert filed() == visible
+    ledger.add(spark.range(3), 0, 2, "stopped")
+    assert filed() == [0, 1, 2, 3]
+
+
 def test_a_waiting_row_is_written_once(spark, store):
     for batch in range(4):
         rows = spark.range(100).selectExpr(f"timestamp_micros(id + {100 * batch}) AS polled_at")
