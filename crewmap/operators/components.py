@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crewmap.operators.keyed import look_up, summarize
-from crewmap.session import as_table
+from crewmap.session import as_table, scratch_folder
+from crewmap.storage.files import Folder
 
 
 def connected_components(
@@ -23,9 +24,12 @@ def connected_components(
 
     After each pass ``finish`` may label the contracted graph in some quicker way, if it is small enough.
     Say that the edges have no ``repeats`` to save the shuffle that drops them. The result is the same.
+
+    The edges of a pass are removed as soon as those of the next are written. What stays in the shared
+    folder is what the result is read from: the groups of each pass, and the edges of the last.
     """
-    passes = []
-    edges = _between_different_nodes(edges, repeats)
+    passes, graph = [], _ShrinkingGraph(edges.sparkSession)
+    edges = graph.replace(edges, repeats)
     while not edges.isEmpty():
         if passes and (rest := finish(edges)) is not None:
             passes.append(rest)
@@ -35,7 +39,7 @@ def connected_components(
         for end, other in ("ab", "ba"):
             relabelled = look_up(edges, groups.toDF(end, "component"), end, "inner")
             edges = relabelled.selectExpr(f"component AS {end}", other)
-        edges = _between_different_nodes(edges)
+        edges = graph.replace(edges)
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for groups in reversed(passes):
@@ -43,9 +47,21 @@ def connected_components(
     return labels
 
 
-def _between_different_nodes(edges: DataFrame, repeats: bool = True) -> DataFrame:
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return as_table(ordered.distinct() if repeats else ordered)
+class _ShrinkingGraph:
+    """The current edges, as a table in a new folder inside the shared one."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder, self._written = spark, Folder(spark, scratch_folder(spark)), 0
+
+    def replace(self, edges: DataFrame, repeats: bool = True) -> DataFrame:
+        """Store the edges between different nodes, which may be computed from those that they replace."""
+        ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        table = self._folder.path(f"edges-{self._written}")
+        (ordered.distinct() if repeats else ordered).write.parquet(table)
+        if self._written:
+            self._folder.delete(f"edges-{self._written - 1}")
+        self._written += 1
+        return self._spark.read.schema(ordered.schema).parquet(table)
 
 
 def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:

@@ -83,6 +83,16 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, dice):
     assert sorted(members) == sorted(map(sorted, expected))
 
 
+def test_components_keep_no_edges_of_finished_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crewmap.operators.components.scratch_folder", lambda _: tmp_path)
+    chain, stored = spark.range(60).selectExpr("id AS a", "id + 1 AS b"), []
+    found = connected_components(chain, finish=lambda _: stored.append(len(list(tmp_path.iterdir()))))
+    assert len(stored) > 2 and set(stored) == {1}
+    assert spark.read.parquet(f"{tmp_path}/*").isEmpty()
+    labels = values(found, "component")
+    assert len(labels) == 61 and len(set(labels)) == 1
+
+
 def test_nearest_in_crowds_at_the_pole_and_across_the_date_line(spark, dice):
     def scatter(id_column, count):
         areas = [(62, 6, 0.6), (62.1, 6.1, 1e-4), (89.9, 0, 0.1), (0, 180, 0.5), (-30, 20, 5)]
