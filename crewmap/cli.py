@@ -29,6 +29,7 @@ JOBS = {
         map_sync.update_layer_copy,
         settlement.settle_requests,
         settlement.track_outbox,
+        settlement.find_doubled_features,
         ingest.ingest_telematics,
         ingest.ingest_contractor,
         ingest.ingest_roster,
@@ -87,7 +88,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a batch job against the live state."""
     job, run = JOBS[options.name], _run(spark, options)
-    if job in (settlement.settle_requests, settlement.track_outbox):
+    if job in (settlement.settle_requests, settlement.track_outbox, settlement.find_doubled_features):
         job(run, options.answers)
     elif job is ingest.expire_state:
         if options.keep is None:

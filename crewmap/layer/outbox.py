@@ -1,4 +1,4 @@
-"""Every request to the map service, kept until its own answer lands, and what became of each update."""
+"""Every request to the map service, kept until its own answer lands, and what became of each edit."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from crewmap.layer import results
 from crewmap.operators.keyed import first_per_key, summarize
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import concurrently, materialize
-from crewmap.sources.layer import ERROR, parse_answers, parse_updates, with_attempt
+from crewmap.sources.layer import ERROR, parse_adds_and_deletes, parse_answers, parse_updates, with_attempt
 from crewmap.storage.buckets import BucketedTable
 from crewmap.storage.logs import Log
 from crewmap.storage.outputs import empty_table
@@ -26,11 +26,15 @@ _OUTCOMES = f"""
     call_id BIGINT, attempt INT, object_id BIGINT, sent_at TIMESTAMP, success BOOLEAN, error {ERROR},
     outcome STRING
 """
+_ADDS_AND_DELETES = f"""
+    call_id BIGINT, attempt INT, op STRING, pos INT, asset_id STRING, object_id BIGINT, sent_at TIMESTAMP,
+    error {ERROR}, outcome STRING
+"""
 _TOTALS = "call_id BIGINT, attempt INT, state STRING, sent BIGINT, succeeded BIGINT"
 
 
 class Outbox:
-    """The requests and answers that runs have handed in, and one outcome per send and updated object.
+    """The requests and answers that runs have handed in, and one outcome per send and edit.
 
     A *send* is a call's number and its attempt, so equal bodies never share an answer. Requests and answers
     are only ever added, in any order and any number of times. A run works on the sends that it has news of:
@@ -74,6 +78,10 @@ class Outbox:
         """One row per ``call_id, attempt, object_id``, with its ``outcome``, ``success`` and ``error``."""
         return _outcomes(self.store.latest()).read()
 
+    def adds_and_deletes(self) -> DataFrame:
+        """One row per ``call_id, attempt, pos`` of these ops. An accepted add has the service's id."""
+        return _adds_and_deletes(self.store.latest()).read()
+
     def edit_results(self) -> DataFrame:
         """The outcomes in the shape of the table ``edit_results``, which the reports on failures take."""
         return results.best_attempts(self.outcomes()).drop("attempt", "outcome")
@@ -101,9 +109,11 @@ class Outbox:
         """Work out the outcomes of some sends afresh, from all that the draft knows of them."""
         own, calls = _traffic_of(draft, sends), sends.toDF(*results.SEND)
         outcomes, totals = _outcomes(draft), _totals(draft)
-        answers, *_ = concurrently(
+        others = own.where("kind IN ('add', 'delete')").withColumnRenamed("kind", "op")
+        answers, only_updates, *_ = concurrently(
             self.store.spark,
             lambda: materialize(parse_answers(own.where(f"kind = '{_ANSWER}'"))),
+            others.isEmpty,
             lambda: outcomes.discard(calls, "call_id"),
             lambda: totals.discard(calls, "call_id"),
             lambda: _update_open_sends(draft, own),
@@ -114,11 +124,18 @@ class Outbox:
             self.store.spark,
             lambda: totals.append(results.send_totals(settled), "call_id"),
             lambda: _update_standing(draft, calls, settled),
+            lambda: only_updates or self._settle_adds_and_deletes(draft, others, answers),
         )
         outcomes.gather("call_id")
         totals.gather("call_id")
         _traffic(draft).gather("payload_id")
 
+    def _settle_adds_and_deletes(self, draft: Draft, requests: DataFrame, answers: DataFrame) -> None:
+        log, edits = _adds_and_deletes(draft), parse_adds_and_deletes(requests, self.rules)
+        log.discard(requests.select(_SEND).toDF(*results.SEND), "call_id")
+        log.append(results.settle_adds_and_deletes(edits, answers), "call_id")
+        log.gather("call_id")
+
 
 def _update_open_sends(draft: Draft, traffic: DataFrame) -> None:
     """Open or close some sends, given all their requests and answers."""
@@ -163,6 +180,10 @@ def _outcomes(version: Version) -> Log:
     return Log(version, "outcomes", _OUTCOMES)
 
 
+def _adds_and_deletes(version: Version) -> Log:
+    return Log(version, "adds_and_deletes", _ADDS_AND_DELETES)
+
+
 def _totals(version: Version) -> Log:
     return Log(version, "totals", _TOTALS)
 

@@ -12,6 +12,9 @@ SEND = ["call_id", "attempt"]
 
 _FAILED = "success IS NOT TRUE"
 
+# A success that does not say which object it is about decides nothing.
+_IS_VERDICT = "IF(result.success, result.objectId IS NOT NULL, result IS NOT NULL)"
+
 _OUTCOME = """
     CASE WHEN unreadable IS NULL THEN 'no_response'
          WHEN unreadable THEN 'unreadable'
@@ -28,7 +31,7 @@ def settle(updates: DataFrame, answers: DataFrame) -> DataFrame:
     It starts from the updates, so one that the service never answered is a failure too. Of several
     answers to one send the latest readable one counts, and of several results for one object a success.
     """
-    answers = last_per_key(answers.drop("raw"), SEND, ["NOT unreadable", "answered_at", "results"])
+    answers = _last_answers(answers)
     listed = answers.selectExpr(*SEND, "explode(results) AS result")
     by_object = listed.selectExpr("*", "result.objectId AS object_id")
     results = last_per_key(by_object, [*SEND, "object_id"], "result")
@@ -41,6 +44,49 @@ def settle(updates: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def settle_adds_and_deletes(edits: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give every add and delete that was sent its ``outcome`` and ``error``, and an add its ``object_id``.
+
+    The results of adds stand in the order of their request, and those of deletes name their object. Several
+    answers to one send add up. Neither edit can be taken back, so a success in any of them counts; otherwise
+    the latest readable answer says whether the send was refused.
+    """
+    key = [*SEND, "op", "subject"]
+    by_op = "stack(2, 'add', add_results, 'delete', delete_results) AS (op, results)"
+    listed = answers.where("refusal IS NULL").selectExpr(*SEND, "answered_at", by_op)
+    results = listed.selectExpr(*SEND, "op", "answered_at", "posexplode(results) AS (pos, result)")
+    verdicts = results.where(_IS_VERDICT).selectExpr("*", "IF(op = 'add', pos, result.objectId) AS subject")
+    best = last_per_key(verdicts, key, ["result.success IS TRUE", "answered_at", "result"])
+    sent = edits.selectExpr("*", "IF(op = 'add', pos, object_id) AS subject")
+    called = look_up(sent, _last_answers(answers).select(*SEND, "unreadable", "refusal"), SEND)
+    return look_up(called, best.select(*key, "result"), key).selectExpr(
+        *edits.drop("object_id").columns,
+        "IF(result.success, result.objectId, object_id) AS object_id",
+        "IF(result.success, NULL, coalesce(refusal, result.error)) AS error",
+        f"IF(result.success, 'succeeded', {_OUTCOME}) AS outcome",
+    )
+
+
+def doubled_features(settled: DataFrame) -> DataFrame:
+    """The features that show an asset a further time, according to settled adds and deletes.
+
+    A run that compares with a stale export adds an asset again. From then on both features match it, so no
+    comparison ever deletes either. Of the features that were added for an asset and not deleted, the one
+    that was asked for first is the ``kept_id``, and each other gets a row.
+    """
+    done = settled.where("outcome = 'succeeded'")
+    deleted = done.where("op = 'delete'").select("object_id")
+    shown = done.where("op = 'add'").join(deleted, "object_id", "anti")
+    added = summarize(shown, ["asset_id", "object_id"], "min(struct(call_id, attempt, pos, sent_at)) AS send")
+    kept = summarize(added, "asset_id", "min_by(object_id, send) AS kept_id")
+    further = look_up(added, kept, "asset_id", "inner").where("object_id != kept_id")
+    return further.selectExpr("asset_id", "object_id", "kept_id", "send.call_id", "send.sent_at AS added_at")
+
+
+def _last_answers(answers: DataFrame) -> DataFrame:
+    return last_per_key(answers.drop("raw"), SEND, ["NOT unreadable", "answered_at", "results", "refusal"])
+
+
 def best_attempts(settled: DataFrame) -> DataFrame:
     """One row per call and object: the last attempt that succeeded, or else was answered, or else any."""
     merit = ["success IS TRUE", "outcome != 'no_response'", "attempt"]
@@ -79,8 +125,7 @@ def decide(sent: DataFrame, answers: DataFrame) -> DataFrame:
     by_op = "stack(3, 'add', add_results, 'update', results, 'delete', delete_results) AS (op, results)"
     listed = answers.where("refusal IS NULL").selectExpr("call_id", by_op)
     results = listed.selectExpr("call_id", "op", "posexplode(results) AS (pos, result)")
-    is_verdict = "IF(result.success, result.objectId IS NOT NULL, result IS NOT NULL)"
-    verdicts = results.where(is_verdict).selectExpr(
+    verdicts = results.where(_IS_VERDICT).selectExpr(
         "call_id",
         "op",
         "IF(op = 'add', pos, result.objectId) AS subject",

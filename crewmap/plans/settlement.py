@@ -10,6 +10,7 @@ from crewmap import schemas
 from crewmap.fleet.quarantine import unreadable_answers
 from crewmap.layer.outbox import Outbox
 from crewmap.layer.requests import PublishedRequests
+from crewmap.layer.results import doubled_features
 from crewmap.plans.run import Run
 from crewmap.session import concurrently
 from crewmap.sources.inputs import ANSWERS, OUTBOX, REQUESTS, Inputs, MissingInput
@@ -37,11 +38,27 @@ def track_outbox(run: Run, answer_location: str | None = None) -> DataFrame:
     Only the sends that still need attention are written out, so that the report does not grow with the past.
     """
     outbox = _updated_outbox(run, answer_location)
-    part, sends = f"version-{outbox.store.latest_number():012d}", outbox.sends()
+    part, sends = _part_of(outbox), outbox.sends()
     run.outputs.write_once("outbox_sends", part, sends.where("state = 'open' OR outstanding > 0"))
     return sends
 
 
+def settle_adds_and_deletes(run: Run, answer_location: str | None = None) -> DataFrame:
+    """Like ``settle_requests``, but return the outcome of every add and delete."""
+    return _updated_outbox(run, answer_location).adds_and_deletes()
+
+
+def find_doubled_features(run: Run, answer_location: str | None = None) -> DataFrame:
+    """Settle requests, and write out the features that repeated adds have left on the map."""
+    outbox = _updated_outbox(run, answer_location)
+    doubled = doubled_features(outbox.adds_and_deletes())
+    return run.outputs.write_once("doubled_features", _part_of(outbox), doubled)
+
+
+def _part_of(outbox: Outbox) -> str:
+    return f"version-{outbox.store.latest_number():012d}"
+
+
 def _updated_outbox(run: Run, answer_location: str | None) -> Outbox:
     answered = Inputs(run.spark, answer_location, run.rules) if answer_location else run.inputs
     if REQUESTS not in run.inputs and ANSWERS not in answered:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmap import schemas
@@ -15,6 +15,7 @@ ISSUES = "_issues"
 ERROR = "STRUCT<code INT, description STRING, details ARRAY<STRING>>"
 
 _RESULT = f"STRUCT<objectId BIGINT, success BOOLEAN, error {ERROR}>"
+_UNREADABLE = "raise_error('Unreadable request: ' || payload_id)"
 _ANSWER = f"""STRUCT<
     addResults ARRAY<{_RESULT}>, updateResults ARRAY<{_RESULT}>, deleteResults ARRAY<{_RESULT}>,
     error {ERROR}>"""
@@ -114,13 +115,29 @@ def parse_updates(payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     An unreadable request fails the job, since nobody could tell which updates it was to make.
     """
     id_field = service_name("object_id", rules)
-    features = F.coalesce(
-        parse_json("body", f"ARRAY<STRUCT<attributes STRUCT<{id_field} BIGINT>>>"),
-        F.expr("raise_error('Unreadable request: ' || payload_id)"),
-    )
+    features = _requested_features(f"{id_field} BIGINT")
     return with_attempt(payloads).withColumn("features", features).selectExpr(
         "payload_id AS call_id",
         "attempt",
         f"explode(array_distinct(features.attributes.{id_field})) AS object_id",
         "polled_at AS sent_at",
     )
+
+
+def parse_adds_and_deletes(payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``call_id, attempt, op, sent_at, pos`` of the edits in requests with the ``op`` 'add' or 'delete'.
+
+    An add has its ``asset_id``, and a delete its ``object_id``. An unreadable request fails the job.
+    """
+    requests, asset_field = with_attempt(payloads), service_name("asset_id", rules)
+    send = "payload_id AS call_id", "attempt", "op", "polled_at AS sent_at"
+    adds = requests.where("op = 'add'").withColumn("features", _requested_features(f"{asset_field} STRING"))
+    adds = adds.selectExpr(*send, f"posexplode(features.attributes.{asset_field}) AS (pos, asset_id)")
+    ids = f"transform(split(coalesce(body, ''), ','), id -> coalesce(try_cast(id AS BIGINT), {_UNREADABLE}))"
+    deletes = requests.where("op = 'delete'").selectExpr(*send, f"posexplode({ids}) AS (pos, object_id)")
+    return adds.unionByName(deletes, allowMissingColumns=True)
+
+
+def _requested_features(attributes: str) -> Column:
+    features = parse_json("body", f"ARRAY<STRUCT<attributes STRUCT<{attributes}>>>")
+    return F.coalesce(features, F.expr(_UNREADABLE))

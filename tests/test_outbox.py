@@ -56,6 +56,77 @@ def test_any_series_of_settlements_leaves_one_outcome_per_update(new_run, tmp_pa
         settled("mistyped", {})
 
 
+def take_in(outbox, requests=(), answers=(), time=NOW):
+    """Hand in requests as ``call, attempt, op, body`` and answers as ``call, attempt, content``."""
+    spark, head = outbox.store.spark, "polled_at TIMESTAMP, payload_id BIGINT, attempt INT"
+    answered = ((time, call, attempt, json.dumps(content)) for call, attempt, content in answers)
+    sent = frame(spark, f"{head}, op STRING, body STRING", *((time, *send) for send in requests))
+    outbox.take_in(sent, frame(spark, f"{head}, body STRING", *answered))
+
+
+def adding(*assets):
+    return json.dumps([{"attributes": {"asset_id": asset}} for asset in assets])
+
+
+def accepting(*objects):
+    return [None if key is None else {"objectId": key, "success": True} for key in objects]
+
+
+def test_adds_are_settled_by_place_and_deletes_by_object(spark, tmp_path):
+    def outcomes():
+        settled = outbox.adds_and_deletes().orderBy("call_id", "pos")
+        return values(settled, "asset_id", "object_id", "outcome", "error.code")
+
+    outbox, failure = Outbox(spark, tmp_path), {"objectId": 8, "success": False, "error": {"code": 1019}}
+    assert not outcomes()
+    requests = [(1, 1, "add", adding("a", "b", None, "c")), (2, 1, "delete", "7,8,9")]
+    requests += [(3, 1, "add", adding("d")), (4, 1, "delete", "6"), (5, 1, "update", request(5))]
+    answers = [(1, 1, {"addResults": [*accepting(21, None), failure, {"success": True}]}), (4, 1, "page")]
+    take_in(outbox, requests, [*answers, (2, 1, {"deleteResults": [failure, *accepting(7, 99)]})])
+    adds = [("a", 21, "succeeded", None), ("b", None, "unanswered", None)]
+    adds += [(None, None, "failed", 1019), ("c", None, "unanswered", None)]
+    deletes = [(None, 7, "succeeded", None), (None, 8, "failed", 1019), (None, 9, "unanswered", None)]
+    waiting = [("d", None, "no_response", None), (None, 6, "unreadable", None)]
+    assert outcomes() == [*adds, *deletes, *waiting]
+
+    later = [(1, 1, {"addResults": accepting(None, 22)}), (3, 2, {"addResults": accepting(23)})]
+    take_in(outbox, answers=[*later, (2, 1, {"error": {"code": 503}})], time=NOW + timedelta(hours=1))
+    deletes[1:] = [(None, key, "refused", 503) for key in (8, 9)]
+    adds[1] = ("b", 22, "succeeded", None)
+    assert outcomes() == [*adds, *deletes, *waiting]
+    assert values(outbox.outcomes(), "object_id", "outcome") == [(5, "no_response")]
+
+
+@pytest.mark.parametrize(("op", "body"), [("add", '[{"attri'), ("delete", "7,"), ("delete", None)])
+def test_an_unreadable_add_or_delete_leaves_the_outbox_as_it_was(spark, tmp_path, op, body):
+    outbox = Outbox(spark, tmp_path)
+    with pytest.raises(Exception, match="Unreadable request: 1"):
+        take_in(outbox, [(1, 1, op, body)])
+    assert outbox.store.latest_number() == 0
+
+
+def test_a_stale_export_doubles_features_until_one_is_deleted(spark, new_run, odd_world, tmp_path):
+    service, given = tmp_path / "service", {}
+    for minute in (0, 1):
+        edits = map_sync.publish_layer_edits(new_run(odd_world.folder, NOW + timedelta(minutes=minute)))
+        adds = edits.where("op = 'add'").orderBy("pos")
+        calls, assets = zip(*values(adds, "call_id", "attributes.asset_id"))
+        given[minute] = {asset: 10**6 * (2 - minute) + pos for pos, asset in enumerate(assets)}
+        land(service, f"edit_answers/{calls[0]}.json", {"addResults": accepting(*given[minute].values())})
+    run = Run(spark, tmp_path / "output", tmp_path / "state", tmp_path / "settled", NOW)
+
+    def doubled():
+        found = settlement.find_doubled_features(run, service)
+        return sorted(values(found, "asset_id", "object_id", "kept_id"))
+
+    expected = sorted((asset, given[1][asset], kept) for asset, kept in given[0].items())
+    assert len(expected) > 2 and doubled() == expected
+    gone = expected[0][1], expected[1][2]
+    delete = (1, 1, "delete", ",".join(map(str, (*gone, expected[2][1]))))
+    take_in(settlement.outbox_of(run), [delete], [(1, 1, {"deleteResults": accepting(*gone)})])
+    assert doubled() == expected[2:]
+
+
 def test_a_second_attempt_is_a_send_of_its_own(new_run, tmp_path):
     for name in ("1", "1_attempt2", "2"):
         land(tmp_path, f"in/edit_requests/{name}.json", request(7, 8, 9))
