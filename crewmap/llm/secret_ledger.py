@@ -7,6 +7,7 @@ copy, a rename or a revert costs no scan, and an edited rule is the only one tha
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -25,6 +26,9 @@ ENTRIES = "blob BINARY, versions ARRAY<BIGINT>, findings ARRAY<STRUCT<version: B
 # Up to this many addresses, 32 MB of them, are sent to the tasks that read the ledger or the texts.
 _FEW_ADDRESSES = 1_000_000
 
+# This bounds the list of shelves that a scan collects, and the number of folders.
+_MOST_SHELVES = 1 << 16
+
 
 class BlobLedger:
     """What has been scanned so far, at a location that all executors share.
@@ -47,8 +51,35 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """One row per blob and scan: the rule ``versions`` that ran on it, and their ``findings``."""
-        stored = self.spark.read.schema(ENTRIES).parquet(self.folder.root, recursiveFileLookup=True)
-        return stored if self._addresses is None else _thinned(stored, self._addresses)
+        if self._addresses is None:
+            return self._all_entries()
+        return _thinned(self._entries_near(self._addresses), self._addresses)
+
+    def compact_into(
+        self, location: str, rules: Sequence[SecretRule] = RULES, blobs_per_shelf: int = 1_000_000
+    ) -> BlobLedger:
+        """Copy what these rules have seen to a location without a ledger, as one entry per blob.
+
+        The entries lie on *shelves* by their address, so a later scan reads only the shelves of its own blobs
+        and the scans since. Versions of other rules are left behind. The copy appears whole or not at all.
+        This ledger stays as it is, and whatever is added to it meanwhile is scanned again in the copy.
+        """
+        target, stored = Folder(self.spark, location), self._all_entries()
+        if target.last_match("{scan,shelves}-*"):
+            raise FileExistsError(f"There is a ledger in {target.root} already.")
+        shelves = min(math.ceil(stored.count() / blobs_per_shelf), _MOST_SHELVES) or 1
+        current = F.lit([rule.version for rule in rules]).cast("array<long>")
+        wanted = stored.where(F.arrays_overlap("versions", current)).select(
+            "blob",
+            F.array_intersect("versions", current).alias("versions"),
+            F.filter("findings", lambda found: F.array_contains(current, found["version"])).alias("findings"),
+        )
+        united = (f"array_distinct(flatten(collect_set({name}))) {name}" for name in ("versions", "findings"))
+        shelved = summarize(wanted, "blob", *united).withColumn("shelf", _shelf(shelves))
+        hidden = target.hidden_name()
+        shelved.hint("rebalance", "shelf").write.partitionBy("shelf").parquet(target.path(hidden))
+        target.reveal(hidden, f"shelves-{shelves}")
+        return BlobLedger(self.spark, location)
 
     def scan(self, history: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
         """Run each rule on those ``text`` values that it has not seen, and return the entries added."""
@@ -73,6 +104,20 @@ class BlobLedger:
         ordered = "sort_array(collect_set(struct(start, rank, kind, end)))"
         return summarize(named, "blob", f"transform({ordered}, s -> struct(s.kind, s.start, s.end)) AS spans")
 
+    def _all_entries(self) -> DataFrame:
+        return self.spark.read.schema(ENTRIES).parquet(self.folder.root, recursiveFileLookup=True)
+
+    def _entries_near(self, addresses: DataFrame) -> DataFrame:
+        """The entries on the shelves of some addresses, and all that have not been shelved."""
+        if not (name := self.folder.last_match("shelves-*")):
+            return self._all_entries()
+        (reached,) = addresses.select(F.collect_set(_shelf(int(name.removeprefix("shelves-"))))).first()
+        shelved = self.spark.read.schema(f"{ENTRIES}, shelf BIGINT").parquet(self.folder.path(name))
+        near = shelved.where(f"shelf IN ({', '.join(map(str, reached)) or 'NULL'})").drop("shelf")
+        if not self.folder.last_match("scan-*"):
+            return near
+        return near.union(self.spark.read.schema(ENTRIES).parquet(self.folder.path("scan-*")))
+
     def _unseen(self, blobs: DataFrame, versions: Column, store: Store) -> DataFrame:
         """Each blob once, with its ``text`` and the rule ``versions`` that have yet to see it, if any."""
         if not self.folder.exists("."):
@@ -122,5 +167,9 @@ def _thinned(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(addresses.select("blob")), "blob", "semi")
 
 
+def _shelf(shelves: int) -> Column:
+    return F.pmod(F.xxhash64("blob"), F.lit(shelves))
+
+
 def _address() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
