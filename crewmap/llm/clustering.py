@@ -70,6 +70,7 @@ def cluster_vectors(
     seed: int = 0,
     block_width: int = 2,
     column: str = "embedding",
+    start: np.ndarray | None = None,
 ) -> Clustering:
     """Cluster rows with an integer ``vec_id`` and a vector of ``width`` integers in ``column``.
 
@@ -78,18 +79,18 @@ def cluster_vectors(
     centroid that got any to their mean, rounded down. Then the vectors are assigned once more. All of it is
     integer arithmetic, so the result depends neither on the partitioning nor on ``block_width``.
 
+    To go on from earlier centroids, on the same vectors or on more, give them as ``start``. They take the
+    place of ``clusters`` and ``seed``, and every cluster keeps its number.
+
     Left out are vectors that are null, hold a null or have another length, and those of norm 2**30 or more,
     whose distances might not fit 64 bits. Repeated rows count once each. A null id is hashed as '', and
     rows of one id rank by their vectors. With fewer vectors than ``clusters`` each starts one, and none give
     no centroids and no rows. Other columns are ignored.
     """
-    _require_bounded(clusters * width)
     spark = rows.sparkSession
     vectors = rows.select(F.col("vec_id").cast("long"), F.col(column).cast("array<long>").alias("vector"))
     vectors = vectors.where(_is_usable(F.col("vector"), width))
-    lot = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    first = vectors.orderBy(lot, "vector").select("vector").limit(clusters).collect()
-    centroids = np.array([vector for (vector,) in first], np.int64).reshape(len(first), width)
+    centroids = _drawn(vectors, width, clusters, seed) if start is None else _checked(start, width)
 
     with workspace(spark) as store:
         shard_rows = min(max(_ENTRIES_PER_SHARD // width, 1), MAX_ROWS)
@@ -114,13 +115,30 @@ def assign_clusters(
     there are no centroids; they replace any columns of their names. Every row is treated alone, so repeats
     and other columns do not matter. No rows give no rows.
     """
-    _require_bounded(centroids.size)
+    centroids = _checked(centroids, centroids.shape[-1])
     spark, vector = rows.sparkSession, F.col(column).cast("array<long>")
     given = F.when(_is_usable(vector, centroids.shape[1]) & F.lit(len(centroids) > 0), vector)
     work = partial(_placed, spark.sparkContext.broadcast(centroids), block_width)
     return with_fields(rows, per_row(spark, work, "cluster INT, distance BIGINT", given.alias("vector")))
 
 
+def _drawn(vectors: DataFrame, width: int, clusters: int, seed: int) -> np.ndarray:
+    _require_bounded(clusters * width)
+    lot = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    first = vectors.orderBy(lot, "vector").select("vector").limit(clusters).collect()
+    return np.array([vector for (vector,) in first], np.int64).reshape(len(first), width)
+
+
+def _checked(centroids: np.ndarray, width: int) -> np.ndarray:
+    """Given centroids in 64 bits. Those to which a distance would not be exact are refused."""
+    _require_bounded(centroids.size)
+    if centroids.shape[1:] != (width,) or centroids.dtype.kind not in "iu":
+        raise ValueError(f"The centroids must be rows of {width} integers.")
+    if np.linalg.norm(centroids, axis=1).max(initial=0) >= 2**30:
+        raise ValueError("The centroids must have a norm below 2**30.")
+    return centroids.astype(np.int64)
+
+
 def _require_bounded(entries: int) -> None:
     if entries > MAX_CENTROID_ENTRIES:
         raise ValueError(f"The centroids may have {MAX_CENTROID_ENTRIES} entries in all.")

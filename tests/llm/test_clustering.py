@@ -81,3 +81,25 @@ def test_later_vectors_go_to_the_nearest_saved_centroid(spark, tmp_path):
     assert_rows(assign_clusters(later, centroids), columns, expected + unplaced[len(rows) :])
     assert_rows(assign_clusters(later, centroids[:0]), columns, unplaced)
     assert not assign_clusters(later.limit(0), centroids).collect()
+
+
+def test_iterations_go_on_from_saved_centroids(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(5).integers(-50, 50, (200, 3)).tolist()))
+    vectors = embeddings(spark, rows, "BIGINT")
+    cluster_vectors(vectors, 3, 6, iterations=1).save_centroids(tmp_path)
+    start = load_centroids(spark, tmp_path)
+    found = cluster_vectors(vectors, 3, 6, iterations=2, start=start)
+    centroids, assigned = by_plain_iterations(rows, 6, 3, 0)
+    assert found.centroids.tolist() == centroids != start.tolist()
+    assert_rows(found.assignments, "*", assigned)
+    assert np.array_equal(cluster_vectors(vectors.limit(0), 3, 6, 2, start=start).centroids, start)
+
+
+def test_given_centroids_are_measured_exactly_or_refused(spark):
+    origin, narrow = embeddings(spark, [(1, [0, 0])], "BIGINT"), np.array([[2**20, 0]], np.int32)
+    assert_rows(assign_clusters(origin, narrow), ["vec_id", "distance"], [(1, 2**40)])
+    for centroids in ([[0.5, 0.5]], [[2**32, 0]], [1, 2]):
+        with pytest.raises(ValueError, match="centroids"):
+            assign_clusters(origin, np.array(centroids))
+    with pytest.raises(ValueError, match="rows of 2"):
+        cluster_vectors(origin, 2, 1, 1, start=np.zeros((1, 3), int))
