@@ -79,6 +79,19 @@ class Whitening:
         return cls(**{**fields, "sums": tuple(json.loads(fields["sums"]))})
 
 
+@dataclass(frozen=True)
+class Drift:
+    """How far ``count`` distinct vectors, once whitened, are from those that the model was fitted on.
+
+    ``mean_shift`` is the largest mean of a component, in the fit's standard deviations, and
+    ``identity_error`` the worst entry of their covariance less the identity.
+    """
+
+    count: int
+    mean_shift: float
+    identity_error: float
+
+
 def fit_whitening(rows: DataFrame, components: int | None = None, column: str = "embedding") -> Whitening:
     """Learn up to so many ``components``, or all, from every distinct vector of a column.
 
@@ -118,11 +131,32 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
     model's. Every row is treated alone, so repeats and other columns do not matter. No rows give no rows.
     """
     spark, vector = rows.sparkSession, F.col(column)
-    usable = is_finite(vector) & (F.size(vector) == len(model.sums)) & F.lit(model.count > 0)
-    work, given = partial(_whitened, spark.sparkContext.broadcast(model)), F.when(usable, vector)
+    given = F.when(_suits(vector, model), vector)
+    work = partial(_whitened, spark.sparkContext.broadcast(model))
     return with_fields(rows, per_row(spark, work, "whitened ARRAY<DOUBLE>", given.alias("vector")))
 
 
+def measure_drift(rows: DataFrame, model: Whitening, column: str = "embedding") -> Drift:
+    """Tell whether a saved model still whitens later vectors, or should be fitted again.
+
+    As in the fit, every distinct vector counts once and is centred before it is multiplied. Those that
+    ``whiten`` makes null are left out, and other columns are ignored. Without any vectors both figures are 0.
+    """
+    vectors, size = rows.select(F.col(column).alias("vector")), len(model.variances)
+    with workspace(rows.sparkSession) as store:
+        distinct = store(vectors.where(_suits(F.col("vector"), model)).distinct())
+        if not (count := distinct.count()) or not size:
+            return Drift(count, 0.0, 0.0)
+        recentred = replace(model, count=count, sums=_sums(distinct))
+        mean = matrix_sum(distinct, partial(_total, model.apply), (1, size)) / count
+        covariance = matrix_sum(distinct, partial(_scatter, recentred.apply), (size, size)) / count
+    return Drift(count, float(np.abs(mean).max()), float(np.abs(covariance - np.eye(size)).max()))
+
+
+def _suits(vector: Column, model: Whitening) -> Column:
+    return is_finite(vector) & (F.size(vector) == len(model.sums)) & F.lit(model.count > 0)
+
+
 def _sums(vectors: DataFrame) -> tuple[int | float, ...]:
     is_exact = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
     total = f"sum(CAST(col AS {'DECIMAL(28)' if is_exact else 'DOUBLE'}))"
@@ -131,6 +165,10 @@ def _sums(vectors: DataFrame) -> tuple[int | float, ...]:
     return tuple(int(value) if is_exact else value for _, value in sums)
 
 
+def _total(transform: Callable[[pa.ListArray], np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
+    return transform(batch["vector"]).sum(0, keepdims=True)
+
+
 def _scatter(transform: Callable[[pa.ListArray], np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
     matrix = transform(batch["vector"])
     return matrix.T @ matrix

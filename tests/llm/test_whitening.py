@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from crewmap.llm.qdwh import eigenpairs, polar_factor
-from crewmap.llm.whitening import Whitening, fit_whitening, whiten
+from crewmap.llm.whitening import Drift, Whitening, fit_whitening, measure_drift, whiten
 from tests.llm.embeddings import embeddings, unusable_vectors
 from tests.support import values
 
@@ -113,3 +113,21 @@ def test_a_saved_model_whitens_later_rows_alike_and_is_never_replaced(spark, tmp
     loaded, later = Whitening.load(spark, tmp_path), embeddings(spark, [(1, [2**61 + 2, 5])], "BIGINT")
     np.testing.assert_equal(vars(loaded), vars(model))
     assert values(whiten(later, loaded), "whitened") == values(whiten(later, model), "whitened")
+
+
+def test_drift_equals_the_moments_of_the_whitened_vectors(spark):
+    def table(matrix):
+        rows = list(enumerate(matrix.tolist()))
+        return embeddings(spark, [*rows, *[rows[0]] * 100, *unusable_vectors(4)])
+
+    dice = np.random.default_rng(6)
+    first, later = dice.normal(0, [4, 3, 2, 1], (200, 4)), dice.normal(5, [1, 3, 2, 4], (150, 4))
+    model = fit_whitening(table(first), components=3)
+    same = measure_drift(table(first), model)
+    assert same.count == 200 and max(same.mean_shift, same.identity_error) < 1e-12
+
+    white = (later - first.mean(0)) @ model.axes / np.sqrt(model.variances)
+    error = np.abs(np.cov(white.T, bias=True) - np.eye(3)).max()
+    expected = Drift(150, pytest.approx(np.abs(white.mean(0)).max()), pytest.approx(error))
+    assert measure_drift(table(later), model) == expected
+    assert measure_drift(embeddings(spark, unusable_vectors(4)), model) == Drift(0, 0.0, 0.0)
