@@ -32,6 +32,9 @@ MAX_WIDTH = 4096
 # A variance below this share of the largest is lost in the rounding of the covariance.
 _NEGLIGIBLE = 1e-12
 
+# Integers are added up in thirds of their bits. That is exact for 2**42 vectors, and needs no slow decimals.
+_SUMS_OF_THIRDS = "sum(BIGINT(col) >> 42)", f"sum((col >> 21) & {2**21 - 1})", f"sum(col & {2**21 - 1})"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -159,10 +162,12 @@ def _suits(vector: Column, model: Whitening) -> Column:
 
 def _sums(vectors: DataFrame) -> tuple[int | float, ...]:
     is_exact = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
-    total = f"sum(CAST(col AS {'DECIMAL(28)' if is_exact else 'DOUBLE'}))"
+    totals = _SUMS_OF_THIRDS if is_exact else ["sum(CAST(col AS DOUBLE))"]
     # One row per dimension.
-    sums = sorted(summarize(vectors.selectExpr("posexplode(vector)"), "pos", total).collect())
-    return tuple(int(value) if is_exact else value for _, value in sums)
+    sums = sorted(summarize(vectors.selectExpr("posexplode(vector)"), "pos", *totals).collect())
+    if is_exact:
+        return tuple((high << 42) + (middle << 21) + low for _, high, middle, low in sums)
+    return tuple(value for _, value in sums)
 
 
 def _total(transform: Callable[[pa.ListArray], np.ndarray], batch: pa.RecordBatch) -> np.ndarray:

@@ -131,3 +131,10 @@ def test_drift_equals_the_moments_of_the_whitened_vectors(spark):
     expected = Drift(150, pytest.approx(np.abs(white.mean(0)).max()), pytest.approx(error))
     assert measure_drift(table(later), model) == expected
     assert measure_drift(embeddings(spark, unusable_vectors(4)), model) == Drift(0, 0.0, 0.0)
+
+
+@pytest.mark.parametrize(("kind", "largest"), [("INT", 2**31), ("BIGINT", 2**62)])
+def test_integers_of_either_sign_add_up_exactly(spark, kind, largest):
+    vectors = np.random.default_rng(7).integers([-largest, -largest, 0], [0, largest, largest], (40, 3))
+    model = fit_whitening(embeddings(spark, list(enumerate(vectors.tolist())), kind))
+    assert model.sums == tuple(map(sum, vectors.T.tolist()))
