@@ -24,15 +24,18 @@ from crewmap.storage.versions import Draft, Version, VersionStore
 _ARCHIVED = f"{schemas.RESPONSES}, sha256 STRING"
 _FIXES = "fixes"
 
+# JSON repeats every field name in every report, so even the fastest level saves most of the bytes.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def archive_reports(run: Run) -> DataFrame:
-    """Keep the telematics reports as JSON. The previous copy goes only once the new one is complete."""
+    """Keep the reports as gzipped JSON. The previous copy goes only once the new one is complete."""
     folder = run.outputs.path(REPORT_ARCHIVE)
     reports = run.inputs[REPORTS]
     # Writing no line at all would leave the previous copy in place.
     lines = run.spark.sql("""SELECT '{"items":[]}'""") if reports.isEmpty() else archive_lines(reports)
     writer = lines.toDF("value").withColumn("copy", F.lit("latest")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("copy").text(folder)
+    writer.options(partitionOverwriteMode="dynamic", **_COMPRESSED).partitionBy("copy").text(folder)
     return read_archive(run.spark.read, folder, run.inputs.seq_type)
 
 

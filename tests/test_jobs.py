@@ -1,5 +1,6 @@
 """What the jobs write, and how they behave when stopped, repeated or short of input."""
 
+import gzip
 import json
 from datetime import timedelta
 from pathlib import Path
@@ -38,8 +39,12 @@ def report(seq, asset, latitude=62.0, time="2024-10-28T11:00:00Z"):
     return {"seq": seq, "polled_at": NOW, "asset_id": asset, "location": location}
 
 
+def text_of(file):
+    return gzip.decompress(file.read_bytes()).decode() if file.suffix == ".gz" else file.read_text("utf-8")
+
+
 def lines_in(folder):
-    texts = (file.read_text("utf-8") for file in Path(folder).rglob("part-*"))
+    texts = map(text_of, Path(folder).rglob("part-*"))
     return [line for text in texts for line in text.split("\n") if line]
 
 
@@ -327,6 +332,14 @@ def test_the_archive_holds_every_field_and_can_be_replayed(spark, new_run, odd_w
     assert rows_of(replayed.orderBy("seq")) == brute_feeds.reports_in_order(odd_world.tables)
 
 
+def test_the_archive_takes_a_fraction_of_the_bytes_of_its_json(spark, new_run, tmp_path):
+    reports = [report(seq, f"van {seq % 50}", 62 + seq / 1e4) for seq in range(500)]
+    run = new_run(World.write(tmp_path / "input", telematics_reports=reports).folder)
+    assert sorted(values(history.archive_reports(run), "seq")) == list(range(500))
+    files = list(Path(run.outputs.path("telematics_archive")).rglob("part-*"))
+    assert 5 * sum(file.stat().st_size for file in files) < sum(len(text_of(file)) for file in files)
+
+
 def test_reruns_other_jobs_and_overlapping_input_file_no_reject_twice(spark, new_run, odd_world, tmp_path):
     some = World.write(tmp_path / "some", **{name: odd_world.tables[name][::2] for name in FEEDS.values()})
     ingest.check_feeds(new_run(some.folder))
