@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmap import schemas
+from crewmap.operators.sieve import Sieve
 from crewmap.session import concurrently
 from crewmap.sources.inputs import Inputs
 from crewmap.storage.buckets import BucketedTable
@@ -99,6 +100,7 @@ class Fleet:
     def __init__(self, draft: Draft, seed: Inputs | None) -> None:
         self.draft = draft
         self._buckets: dict[str, list[int] | None] = dict.fromkeys(_TABLES)
+        self._sieves: dict[str, Sieve] = {}
         if seed is None and "drivers" in draft:
             self.used_ids()
             for name in _TABLES:
@@ -120,10 +122,11 @@ class Fleet:
         return self["vehicles"]
 
     def holding(self, people: Frames = (), assets: Frames = (), stored: Frames = ()) -> Fleet:
-        """A part of the fleet with all that some changes touch. Nothing else is read or rewritten through it.
+        """A part of the fleet with all that some changes touch. No other bucket is read or rewritten.
 
         Those are the drivers with an ``external_id`` of the people, the vehicles with an ``asset_id`` of the
         assets, and some ``stored`` vehicles, with or without one. A table without changes stays whole.
+        The other rows of their buckets take no part in the merge, and are put back when it is written.
         """
         keys = {
             name: [rows.select(key).where(f"{key} IS NOT NULL") for rows in changes]
@@ -131,13 +134,17 @@ class Fleet:
         }
         keys["vehicles"] += [rows.select("asset_id") for rows in stored]
 
-        def reached(name: str) -> list[int] | None:
-            return self._table(name).reached_by(reduce(DataFrame.union, keys[name])) if keys[name] else None
+        def narrow(name: str) -> None:
+            touched = reduce(DataFrame.union, keys[name])
+            part._buckets[name], part._sieves[name] = concurrently(
+                spark, partial(self._table(name).reached_by, touched), Sieve.of(touched).stored
+            )
 
         if not self._has_noted_ids():
             return self
-        part, finders = copy(self), (partial(reached, name) for name in _TABLES)
-        part._buckets = dict(zip(_TABLES, concurrently(self.draft.store.spark, *finders)))
+        part, spark = copy(self), self.draft.store.spark
+        part._buckets, part._sieves = dict.fromkeys(_TABLES), {}
+        concurrently(spark, *(partial(narrow, name) for name in _TABLES if keys[name]))
         return part
 
     def write_drivers(self, drivers: DataFrame) -> None:
@@ -170,7 +177,8 @@ class Fleet:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.draft:
             return untouched(self._starting[name])
-        return self.draft.read(name, self._buckets[name])
+        rows = self.draft.read(name, self._buckets[name])
+        return self._sieves[name].caught(rows) if name in self._sieves else rows
 
     def _has_noted_ids(self) -> bool:
         draft = self.draft
@@ -182,6 +190,8 @@ class Fleet:
     def _write(self, name: str, rows: DataFrame) -> None:
         if self._buckets[name] == []:
             return
+        if name in self._sieves:
+            rows = rows.unionByName(self._sieves[name].rest(self.draft.read(name, self._buckets[name])))
         highest = (F.max(column).alias(column) for column in _HIGHEST_ID_NOTES if column in rows.columns)
         signed = rows.withColumn("writer", F.lit(self.draft.run))
         for column, value in self._table(name).write(signed, self._buckets[name], *highest).items():

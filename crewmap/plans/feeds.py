@@ -104,6 +104,10 @@ class Telematics(Upsert):
         """This is by far the largest feed, so of a table only the last report per key is stored."""
         if not self.run.inputs.has_table("telematics_reports"):
             super().prepare()
+        self.store_last_reports()
+
+    def store_last_reports(self) -> None:
+        """Reduce the reports once, since a merge looks at the people and assets several times."""
         self.people, self.assets = concurrently(
             self.run.spark, lambda: materialize(self.people), lambda: materialize(self.assets)
         )

@@ -64,11 +64,14 @@ class Log:
         folders = [part.folder for part in (self.parts() if parts is None else parts)]
         return self._version.read_folders(folders, self._declared or StructType.fromJson(stored))
 
-    def append(self, rows: DataFrame, number: str) -> DataFrame:
-        """Write rows as one part, whose range is that of an SQL expression, and return them as stored."""
+    def append(self, rows: DataFrame, number: str, **options: int) -> DataFrame:
+        """Write rows as one part, whose range is that of an SQL expression, and return them as stored.
+
+        The ``options`` are those of Spark's Parquet writer.
+        """
         folder, files, seen = self._version.new_folder(self._name), self._version.store.folder, Observation()
         bounds = F.expr(f"min({number}) AS low"), F.expr(f"max({number}) AS high")
-        rows.observe(seen, *bounds).write.parquet(files.path(folder))
+        rows.observe(seen, *bounds).write.options(**options).parquet(files.path(folder))
         part = Part(folder, size=files.size(folder), **seen.get)
         self.add([] if part.low is None else [part], rows.schema)
         return self._version.read_folders([folder], rows.schema)

@@ -9,6 +9,7 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewmap.fleet.quarantine import unreadable_payloads
@@ -24,6 +25,8 @@ from crewmap.streaming.arrivals import files_of_batch
 # A stream that removes no versions would otherwise remember every folder that it has ever written.
 _MOST_NAMES_REMEMBERED = 100_000
 
+_ROWS_PER_BACKLOG_FILE = 50_000
+
 
 class BatchFold(ABC):
     """A stream whose batches are folded into versioned tables with ordinary DataFrame code.
@@ -147,7 +150,9 @@ class BatchFold(ABC):
 class Backlog:
     """Input that waits in a draft until the time at which it was polled has its turn.
 
-    Each batch is written once, as a part of its own, and a turn reads only the parts that it reaches.
+    Each batch is written once, as a part of its own, and a turn reads only the files that it reaches.
+    Input comes in order of time, so the rows of a turn lie together. The files are small, or a few
+    tasks would get all of them.
     """
 
     def __init__(self, draft: Draft) -> None:
@@ -163,7 +168,7 @@ class Backlog:
         taken = self._draft.notes.get(self._taken_note)
         earliest = "NULL" if taken is None else taken + 1
         rows = rows.selectExpr("*", f"greatest(unix_micros(polled_at), {earliest}) AS due")
-        return self._log.append(rows, "due").drop("due")
+        return self._log.append(rows, "due", maxRecordsPerFile=_ROWS_PER_BACKLOG_FILE).drop("due")
 
     def take(self, until: int | None) -> DataFrame | None:
         """Remove and return the rows due up to a time in microseconds, or all of them for ``None``.
@@ -177,7 +182,9 @@ class Backlog:
             return None
         self._log.drop(part for part in reached if part.high <= limit)
         bounds = (f"due {sign} {bound}" for sign, bound in ((">", taken), ("<=", until)) if bound is not None)
-        return self._log.read(reached).where(" AND ".join(bounds) or "true").drop("due")
+        due = self._log.read(reached).where(" AND ".join(bounds) or "true")
+        files = [name for (name,) in due.select("_metadata.file_name").distinct().collect()]
+        return due.where(F.col("_metadata.file_name").isin(files)).drop("due")
 
 
 def advance_clocks(batch: DataFrame, draft: Draft, *feeds: str) -> list[int | None]:

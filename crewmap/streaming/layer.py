@@ -241,7 +241,9 @@ class LayerEdits(MapStream):
 
     def advance(self, fleet: Fleet, due: DataFrame | None, tick: datetime) -> None:
         if due is not None:
-            StreamedTelematics(self.run, due, now=instant(tick)).merge(fleet)
+            feed = StreamedTelematics(self.run, due, now=instant(tick))
+            feed.store_last_reports()
+            feed.merge(fleet)
 
 
 class ConfirmedMap(LayerEdits):

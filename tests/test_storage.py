@@ -117,6 +117,15 @@ def test_a_waiting_row_is_written_once(spark, store):
     assert len({file.rpartition("/")[0] for file in due.inputFiles()}) == 2
 
 
+def test_the_rows_of_a_turn_are_shared_among_tasks_and_no_task_is_idle(spark, store, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    backlog = Backlog(Draft(store, "stream"))
+    backlog.add(spark.range(500_000, numPartitions=1).selectExpr("timestamp_micros(id) AS polled_at"))
+    tasks = backlog.take(until=199_999).selectExpr("spark_partition_id() AS task")
+    assert values(tasks.groupBy("task").count(), "count") == [50_000] * 4
+    assert tasks.rdd.getNumPartitions() == 4
+
+
 def test_a_plain_report_needs_no_shared_folder(spark, odd_world, monkeypatch):
     monkeypatch.setattr("crewmap.queries.shared_folder", None)
     assert driver_map_points(spark, odd_world.folder).count() > 0
