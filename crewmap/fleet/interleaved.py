@@ -22,10 +22,11 @@ from crewmap.fleet.vehicles import (
     upsert_vehicles,
 )
 from crewmap.operators.keyed import last_per_key, look_up, summarize
+from crewmap.operators.sieve import Sieve
 from crewmap.operators.timeline import as_of_join, value_runs
 from crewmap.operators.upsert import update
 from crewmap.rules import Rules
-from crewmap.session import concurrently, materialize
+from crewmap.session import concurrently, materialize, materialize_observed
 from crewmap.sources.availability import unit_records
 from crewmap.sources.telematics import accepted_reports
 
@@ -88,24 +89,30 @@ def link_contractor_records(
     )
 
 
+def reported_assets(reports: DataFrame) -> list[DataFrame]:
+    """Store all that the vehicles need of the reports: each asset's last one, and its serials' periods."""
+    accepted = accepted_reports(reports)
+    return concurrently(
+        reports.sparkSession,
+        lambda: materialize(last_per_key(accepted, "asset_id", ["polled_at", "seq"])),
+        lambda: _serial_runs(accepted),
+    )
+
+
 def merge_vehicles_in_poll_order(
     vehicles: DataFrame,
     drivers: DataFrame,
-    reports: DataFrame,
+    last_reports: DataFrame,
+    serial_runs: DataFrame,
     linked_contractor: DataFrame,
     availability: DataFrame,
     ids_above: int,
 ) -> DataFrame:
     """The vehicles after all three feeds, with each record's poll time as its run time."""
-    accepted = accepted_reports(reports)
-    changes, serial_runs = concurrently(
-        vehicles.sparkSession,
-        lambda: materialize(_vehicle_changes(accepted, linked_contractor, drivers)),
-        lambda: materialize(_serial_runs(accepted)),
-    )
+    changes = materialize(_vehicle_changes(last_reports, linked_contractor, drivers))
     either_feed = {"asset_id", "driver_id", "last_updated", *CONTRACTOR_COLUMNS}
     values = {
-        name: f"IF(change.first_reported IS NULL, {name}, change.{name})"
+        name: f"IF(change.polled_at IS NULL, {name}, change.{name})"
         for name in set(changes.columns) - either_feed
     }
     values["status"] = "coalesce(change.status, status)"
@@ -119,11 +126,8 @@ def merge_vehicles_in_poll_order(
     return update(merged, by_reported_serial.select("asset_id", "status"), "asset_id")
 
 
-def _vehicle_changes(accepted: DataFrame, linked: DataFrame, drivers: DataFrame) -> DataFrame:
+def _vehicle_changes(last_reports: DataFrame, linked: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per asset, its last report overlaid with its last contractor record if that came later."""
-    last_reports = last_per_key(
-        accepted, "asset_id", ["polled_at", "seq"], "min(polled_at) AS first_reported"
-    )
     reported = telematics_changes(last_reports, drivers)
     listed = last_per_key(
         linked.where("driver_id IS NOT NULL").withColumn("last_updated", F.expr("polled_at")),
@@ -143,11 +147,22 @@ def _vehicle_changes(accepted: DataFrame, linked: DataFrame, drivers: DataFrame)
 
 
 def _serial_runs(accepted: DataFrame) -> DataFrame:
-    """The periods, ``since`` and ``until``, in which reports gave an asset each of its serials."""
+    """The periods, ``since`` and ``until``, in which reports gave an asset each of its serials.
+
+    An asset with one serial has one period, so only the reports of the others are put in order.
+    """
     serials = accepted.select("asset_id", "polled_at", "seq", "serial_no")
-    per_poll = last_per_key(serials, ["polled_at", "asset_id"], "seq")
+    pairs = summarize(serials, ["asset_id", "serial_no"], "min(polled_at) AS since")
+    summary = "min(serial_no) AS serial_no", "min(since) AS since", "count(*) > 1 AS swaps"
+    assets, seen = materialize_observed(summarize(pairs, "asset_id", *summary), "count_if(swaps) AS swaps")
+    steady = assets.selectExpr("asset_id", "serial_no", "since", "TIMESTAMP(NULL) AS until")
+    if not seen["swaps"]:
+        return steady
+    swapping = Sieve.of(assets.where("swaps").select("asset_id"))
+    per_poll = last_per_key(swapping.caught(serials), ["polled_at", "asset_id"], "seq")
     runs = value_runs(per_poll, "asset_id", "polled_at", "serial_no", "polled_at")
-    return runs.selectExpr("asset_id", "serial_no", "polled_at AS since", "run_end AS until")
+    periods = runs.selectExpr("asset_id", "serial_no", "polled_at AS since", "run_end AS until")
+    return materialize(periods.union(swapping.rest(steady)))
 
 
 def _statuses_received(
@@ -156,29 +171,31 @@ def _statuses_received(
     """The last status heard in each period of carrying a serial, unless the contractor's is newer.
 
     Periods of a stored serial have a ``vehicle_id``; those of a reported one go by ``asset_id``.
+    The first report ends the period of the stored serial, unless all reports confirm that serial.
     """
     stored = vehicles.select("vehicle_id", "asset_id", "serial_no")
     carried = stored.unionByName(serial_runs, allowMissingColumns=True).where("serial_no != ''")
-    periods = look_up(
-        carried, changes.select("asset_id", "first_reported", "listed_at"), "asset_id"
-    ).withColumn("until", F.expr("IF(vehicle_id IS NULL, until, first_reported)"))
+    assets = summarize(
+        serial_runs.unionByName(changes.select("asset_id", "listed_at"), allowMissingColumns=True),
+        "asset_id",
+        "max(listed_at) AS listed_at",
+        "min(since) AS first_reported",
+        "IF(count(until) = 0, min(serial_no), NULL) AS only_serial",
+    )
+    until = "IF(vehicle_id IS NULL, until, IF(serial_no = only_serial, NULL, first_reported))"
+    periods = look_up(carried, assets, "asset_id").withColumn("until", F.expr(until))
+    periods, seen = materialize_observed(periods, "count(until) AS ended")
 
     records = unit_records(availability).selectExpr(
         "serial_no", "payload_id", "pos", "polled_at AS heard_at", "status"
     )
     arrival = ["heard_at", "payload_id", "pos"]
-    per_poll = last_per_key(records, ["heard_at", "serial_no"], arrival)
-    still_open = look_up(
-        periods.where("until IS NULL"), last_per_key(records, "serial_no", arrival), "serial_no"
-    )
-    ended = as_of_join(
-        periods.where("until IS NOT NULL"),
-        per_poll.selectExpr("*", "heard_at AS until"),
-        "serial_no",
-        "until",
-    )
-    return (
-        still_open.unionByName(ended)
-        .where("heard_at IS NOT NULL AND (heard_at <= greatest(since, listed_at)) IS NOT TRUE")
-        .select("vehicle_id", "asset_id", "heard_at", "status")
-    )
+    heard = look_up(periods.where("until IS NULL"), last_per_key(records, "serial_no", arrival), "serial_no")
+    if seen["ended"]:
+        ended = periods.where("until IS NOT NULL")
+        of_ended = Sieve.of(ended.select("serial_no")).caught(records)
+        per_poll = last_per_key(of_ended, ["heard_at", "serial_no"], arrival)
+        facts = per_poll.selectExpr("*", "heard_at AS until")
+        heard = heard.unionByName(as_of_join(ended, facts, "serial_no", "until"))
+    is_news = "heard_at IS NOT NULL AND (heard_at <= greatest(since, listed_at)) IS NOT TRUE"
+    return heard.where(is_news).select("vehicle_id", "asset_id", "heard_at", "status")

@@ -10,6 +10,7 @@ from crewmap.functions.access import is_technician
 from crewmap.functions.text import PHONE_LENGTH, display_phone, email_key, phone_key
 from crewmap.functions.times import parse_date
 from crewmap.operators.keyed import look_up, summarize
+from crewmap.operators.sieve import Sieve
 from crewmap.rules import DEFAULT_RULES, Rules
 from crewmap.session import materialize
 
@@ -54,12 +55,13 @@ def is_eligible(rules: Rules) -> Column:
     return own | (F.expr("mobile_phone != ''") & external)
 
 
-def drivers_by_match_key(drivers: DataFrame) -> DataFrame:
+def drivers_by_match_key(drivers: DataFrame, sought: DataFrame | None = None) -> DataFrame:
     """For every key that fits any driver: the lowest such driver, and how many there are.
 
     'Ends with' and 'starts with' would need a nested-loop join. Listing the few keys that can fit
     each driver turns them into an equi-join, and reducing to one row per key first means that a
     one-digit key, which fits a tenth of all drivers, costs no more than any other.
+    Given the ``rule`` and ``match_key`` that are ``sought``, other keys may be left out.
     """
     keyed = drivers.selectExpr(
         "driver_id",
@@ -84,7 +86,7 @@ def drivers_by_match_key(drivers: DataFrame) -> DataFrame:
         "seniority",
     ).where("match_key NOT IN ('', '@')")
     return summarize(
-        keys,
+        keys if sought is None else Sieve.of(sought.select("rule", "match_key")).caught(keys),
         ["match_key", "rule"],
         "min_by(driver_id, seniority) AS driver_id",
         "min_by(prevent_update, seniority) AS prevent_update",
@@ -105,7 +107,7 @@ def match_employees(
         .withColumns({"rule": F.expr(_RULE), "eligible": is_eligible(rules)})
         .withColumn("match_key", F.expr(_MATCH_KEY))
     )
-    matched = look_up(keyed, drivers_by_match_key(drivers), ["rule", "match_key"])
+    matched = look_up(keyed, drivers_by_match_key(drivers, keyed), ["rule", "match_key"])
     return matched.withColumn("outcome", F.expr(_OUTCOME)).drop("eligible", "prevent_update")
 
 

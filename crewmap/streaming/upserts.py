@@ -160,14 +160,24 @@ def merge_in_poll_order(run: Run, rows: DataFrame, fleet: Fleet, part: str) -> N
     spark, rules = run.spark, run.rules
     by_feed = {feed: rows.where(f"feed = '{feed}'") for feed in MINUTE_FEEDS}
     reports = by_feed["telematics"].select("report.*")
-    availability, contractor, (driver_id, vehicle_id) = concurrently(
+
+    def payloads(feed: str) -> DataFrame:
+        # However many splits the rows have, the payloads of one feed fill only a few of them.
+        return by_feed[feed].repartition(spark.sparkContext.defaultParallelism, "payload_id")
+
+    def people() -> tuple[DataFrame, DataFrame]:
+        listed = materialize(parse_contractor(payloads("contractor"), rules))
+        return listed, materialize(interleaved.driver_sightings(reported_drivers(reports), listed, rules))
+
+    position = "latitude", "longitude", "direction", "location_timestamp"
+    availability, (contractor, sightings), (assets, serial_runs), (driver_id, vehicle_id) = concurrently(
         spark,
-        lambda: materialize(parse_availability(spread(by_feed["availability"]))),
-        lambda: materialize(parse_contractor(spread(by_feed["contractor"]), rules)),
+        lambda: materialize(parse_availability(payloads("availability")).drop(*position)),
+        people,
+        lambda: interleaved.reported_assets(reports),
         fleet.used_ids,
     )
-    sightings = materialize(interleaved.driver_sightings(reported_drivers(reports), contractor, rules))
-    fleet = fleet.holding([sightings], [reports, contractor], [carriers(fleet.vehicles, availability)])
+    fleet = fleet.holding([sightings], [assets, contractor], [carriers(fleet.vehicles, availability)])
     before = fleet.drivers
     fleet.write_drivers(interleaved.merge_sightings(before, sightings, driver_id))
     linked = interleaved.link_contractor_records(contractor, sightings, before, fleet.drivers, rules)
@@ -183,7 +193,7 @@ def merge_in_poll_order(run: Run, rows: DataFrame, fleet: Fleet, part: str) -> N
         lambda: run.quarantine(part, reduce(DataFrame.unionByName, rejects)),
         lambda: fleet.write_vehicles(
             interleaved.merge_vehicles_in_poll_order(
-                fleet.vehicles, fleet.drivers, reports, linked, availability, vehicle_id
+                fleet.vehicles, fleet.drivers, assets, serial_runs, linked, availability, vehicle_id
             )
         ),
     )
