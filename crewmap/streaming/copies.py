@@ -18,10 +18,11 @@ from crewmap.functions.times import instant
 from crewmap.layer.edits import FEATURE, apply_changes
 from crewmap.layer.requests import in_calls
 from crewmap.layer.results import decide
-from crewmap.operators.keyed import last_per_key, look_up, summarize, unknown_to
+from crewmap.operators.keyed import look_up, summarize, unknown_to
+from crewmap.operators.sieve import Sieve
 from crewmap.plans.map_sync import LayerSync, published_layer
 from crewmap.plans.run import Run
-from crewmap.session import concurrently
+from crewmap.session import concurrently, materialize
 from crewmap.storage.logs import Log
 from crewmap.storage.outputs import empty_table
 from crewmap.storage.versions import Draft
@@ -92,7 +93,10 @@ class ConfirmedCopy(LayerCopy):
         held = self._open_adds().select("asset_id", "sent_at", "call_id")
 
         def sendable(edits: DataFrame) -> DataFrame:
-            free = unknown_to(edits.select("*", "attributes.asset_id"), held, "asset_id")
+            # The edits are counted before they are dealt out, which would compare the whole layer twice.
+            due = materialize(edits).select("*", "attributes.asset_id")
+            waiting = Sieve.of(held.select("asset_id"))
+            free = waiting.rest(due).union(unknown_to(waiting.caught(due), held, "asset_id"))
             return in_calls(free.drop("asset_id"), issue)
 
         def send() -> None:
@@ -134,11 +138,17 @@ class ConfirmedCopy(LayerCopy):
 
 
 def _after_accepted(features: DataFrame, edits: DataFrame) -> DataFrame:
-    """Per feature the edit of the highest call counts, in whichever order the answers came."""
+    """Per feature the edit of the highest call counts, in whichever order the answers came.
+
+    A feature has one row and at most one edit per tick, so reducing them before the shuffle gains nothing.
+    """
     stored = features.selectExpr("'add' AS op", *FEATURE, "call_id")
     versions = stored.unionByName(edits.select(stored.columns))
-    exists = "bool_or(op = 'add') AND NOT bool_or(op = 'delete') AS remains"
-    return last_per_key(versions, "object_id", "call_id", exists).where("remains").select(features.columns)
+    latest_first = "PARTITION BY object_id ORDER BY call_id DESC"
+    whole = f"({latest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    exists = f"bool_or(op = 'add') OVER {whole} AND NOT bool_or(op = 'delete') OVER {whole}"
+    judged = versions.selectExpr("*", f"lag(op) OVER ({latest_first}) IS NULL AND {exists} AS remains")
+    return judged.where("remains").select(features.columns)
 
 
 class AssumedCopy(LayerCopy):
